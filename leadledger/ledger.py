@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Cadence, Settings
 from leadledger.operators import classify, fact, kpis
 from leadledger.operators.attribution import attribute_patients
+from leadledger.operators.bundle import build_bundles
 from leadledger.operators.fees import allocate_fees
 from leadledger.operators.outcomes import clean_outcomes
 from leadledger.sources.tables import Tables
@@ -24,8 +25,8 @@ class Ledger:
     x channels rows, however much traffic it has, so one shuffle by tenant serves all later windows
     and aggregations.
 
-    A job that reads a step several times names it in `reuse`, as "cells" or "attributed". It is
-    then computed once, on first use.
+    A job that reads a step several times names it in `reuse`, as "cells", "attributed" or "kpis".
+    It is then computed once, on first use.
     """
 
     def __init__(
@@ -40,6 +41,11 @@ class Ledger:
         self.cadence = cadence
         self.reuse = reuse
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Ledger:
+        """The weekly ledger of the input tables in a folder."""
+        return cls(Tables(spark, folder), settings)
+
     @property
     def tenants(self) -> DataFrame:
         """Each tenant's settings."""
@@ -113,12 +119,13 @@ class Ledger:
     @cached_property
     def kpis(self) -> DataFrame:
         """The reporting month's KPIs at all four levels."""
-        return self._reporting_kpis(tuple(kpis.LEVELS))
+        return self._step("kpis", self._reporting_kpis(tuple(kpis.LEVELS)))
 
     @cached_property
     def overview(self) -> DataFrame:
         """The reporting month's headline figures."""
-        return kpis.overview_of(self._reporting_kpis(["overview"]))
+        levels = self.kpis if "kpis" in self.reuse else self._reporting_kpis(["overview"])
+        return kpis.overview_of(levels)
 
     @cached_property
     def kpi_history(self) -> DataFrame:
@@ -126,6 +133,16 @@ class Ledger:
         months = kpis.mark_complete_months(self.attributed, self.settings)
         return kpis.monthly_kpis(months, self.outcomes, self.tenants)
 
+    @cached_property
+    def bundles(self) -> DataFrame:
+        """Each tenant's nested KPI bundle. It reads the attributed fact four times."""
+        return build_bundles(self.kpis, self.attributed, self.outcomes, self.tenants, self.cadence)
+
+    def fact_of(self, activity: DataFrame) -> DataFrame:
+        """The fact of any other traffic and ad rows, under the same tenants' rules."""
+        classified = classify.assign_market(activity, self.rules, self.settings)
+        return fact.build_fact(fact.period_cells(classified, self.cadence), self.cadence)
+
     def with_fees(self, fact_rows: DataFrame) -> DataFrame:
         """Cost any fact rows that cover whole periods of their tenants."""
         return allocate_fees(fact_rows, self.tenants, self.settings, self.cadence)

@@ -15,6 +15,10 @@ DIRECT = "direct_from_key_events"
 PROPORTIONAL = "proportional_from_online_leads"
 UNAVAILABLE = "unavailable"
 
+ATTRIBUTED_FIGURES = (
+    "leads", "media_spend", "agency_fee", "all_in_cost", "online_lead_share", "attributed_patients"
+)
+
 
 def attribute_patients(
     costed: DataFrame, outcomes: DataFrame, settings: Settings = DEFAULTS

@@ -62,5 +62,9 @@ AD_COLUMNS = ("date", "campaign_name", "clicks", "impressions", "cost", "convers
 SUMMARY_MEASURES = ("new_patients_online", "total_leads", "paid_conversions", "organic_conversions")
 SUMMARY_COLUMNS = ("year", "month", "market", *SUMMARY_MEASURES)
 
-# The traffic columns without which no fact can be built.
-ESSENTIAL_TRAFFIC_COLUMNS = ("date", "channel_group", "city", "sessions", "conversions")
+# The columns that each staged table must have. The other traffic columns never reach the fact.
+REQUIRED_COLUMNS = {
+    "web_traffic": ("date", "channel_group", "city", "sessions", "conversions"),
+    "ad_spend": AD_COLUMNS,
+    "monthly_outcomes": SUMMARY_COLUMNS,
+}

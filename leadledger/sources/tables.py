@@ -23,13 +23,19 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
         self.spark = spark
         self.folder = folder
-        self._frames = frames
+        self._given = frames
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            reader = self.spark.read.schema(schemas.BY_TABLE[name])
-            self._frames[name] = reader.parquet(self._path(name))
-        return self._frames[name]
+        """The table with all the columns of its schema; those that it lacks are null."""
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def missing_columns(self, name: str) -> list[str]:
+        """The required columns that a table lacks, ascending."""
+        found = self._given.get(name) or self.spark.read.parquet(self._path(name))
+        return sorted(set(schemas.REQUIRED_COLUMNS[name]) - set(found.columns))
 
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """The table's files as a stream, in the order in which they land."""
@@ -43,7 +49,7 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with some of them swapped."""
-        return Tables(self.spark, self.folder, **(self._frames | frames))
+        return Tables(self.spark, self.folder, **(self._given | frames))
 
     def loaded_before(self, cutoff: datetime) -> Tables:
         """The tables as a run at that time saw them."""
@@ -53,13 +59,13 @@ class Tables:
         """The tables with only the traffic and ad rows that arrived at or after that time."""
         return self._staged_where(F.col("loaded_at") >= as_utc(cutoff))
 
-    def require_columns(self, *names: str) -> None:
-        """Raise if a table lacks a column, which reading with a schema would turn into nulls."""
-        for name in names:
-            found = self._frames.get(name) or self.spark.read.parquet(self._path(name))
-            missing = set(StructType.fromDDL(schemas.BY_TABLE[name]).names) - set(found.columns)
-            if missing:
-                raise ValueError(f"table {name} lacks columns: {', '.join(sorted(missing))}")
+    def _open(self, name: str) -> DataFrame:
+        schema = schemas.BY_TABLE[name]
+        if name not in self._given:
+            return self.spark.read.schema(schema).parquet(self._path(name))
+        frame = self._given[name]
+        absent = [field for field in StructType.fromDDL(schema) if field.name not in frame.columns]
+        return frame.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
     def _staged_where(self, condition: Column) -> Tables:
         return self.replacing(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     files.create_temporary_folder(spark, path)
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. It leaves nothing behind, so streams can use it.
+
+    The lineage is kept, and partitions lost with an executor are computed again.
+    """
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

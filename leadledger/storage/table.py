@@ -95,6 +95,17 @@ class Table:
             rows = rows.where(F.col("load") >= F.coalesce("replaced_by", F.lit(0)))
         return rows.select(*self.schema.names)
 
+    def read_range(self, column: str, values: DataFrame) -> DataFrame:
+        """The current rows whose column lies within that column's range in another frame.
+
+        Loads follow the calendar, so for a date or period column the scan skips the older files.
+        """
+        rows = self.read()
+        if not self.exists():
+            return rows
+        least, greatest = values.agg(F.min(column), F.max(column)).first()
+        return rows.where(F.col(column).between(least, greatest))
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these rows the whole table."""
         if not self.holds(label):

@@ -25,9 +25,13 @@ class Warehouse:
         """The table of that layout."""
         return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
+    def section(self, folder: str) -> Warehouse:
+        """A sub-folder as a warehouse of its own."""
+        return Warehouse(self.spark, f"{self.root}/{folder}")
+
     def snapshot(self, run_date: date) -> Warehouse:
         """The tables kept for one day's run. Writing to them touches no other day."""
-        return Warehouse(self.spark, f"{self.root}/snapshots/{_RUN_PREFIX}{run_date.isoformat()}")
+        return self.section(f"snapshots/{_RUN_PREFIX}{run_date.isoformat()}")
 
     def run_dates(self) -> list[date]:
         """The days for which anything is stored, oldest first."""
