@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger import Cadence, Ledger, Tables, Warehouse
 from leadledger.jobs.exports import export_bundles, render_site
-from leadledger.jobs.refresh import run_direct_refresh, run_refresh
+from leadledger.jobs.refresh import publication, run_direct_refresh, run_refresh
 from leadledger.operators.bundle import bundle_figures
 from leadledger.operators.pages import page_grid
 from leadledger.plans import AS_OF
@@ -32,7 +32,7 @@ def monthly_refresh(
     """Run the refresh over completed calendar months, and return the KPIs that it published."""
     warehouse, cadence = Warehouse(spark, output_dir), Cadence.MONTHLY
     run_refresh(Tables(spark, data_dir), warehouse, as_of, cadence)
-    return warehouse.section(cadence.value).table(layout.PUBLISHED_KPIS).read()
+    return publication(warehouse, cadence).table(layout.PUBLISHED_KPIS).read()
 
 
 def direct_refresh(

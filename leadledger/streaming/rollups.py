@@ -38,7 +38,7 @@ def follow_traffic(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP)
     """Keep sessions and leads per week, market and channel current."""
     settings, table = ledger.settings, warehouse.table(TRAFFIC_ROLLUP)
     landed = ledger.tables.stream("web_traffic", pace.files_per_trigger)
-    visits = classify.label_traffic(landed.where(in_time(settings.lookback_days)), settings).select(
+    visits = classify.label_traffic(landed.where(_in_time(settings.lookback_days)), settings).select(
         *classify.LABEL_KEY, week_start("date").alias("period_start"), "channel", "sessions", "leads"
     )
 
@@ -47,7 +47,11 @@ def follow_traffic(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP)
             classify.assign_market(batch, ledger.rules, settings)
             .where(F.col("market") != UNCLASSIFIED)
             .groupBy(*CELL)
-            .agg(*traffic_sums())
+            .agg(
+                F.count("*").alias("row_count"),
+                F.sum("sessions").alias("sessions"),
+                F.sum("leads").alias("leads"),
+            )
             .withColumn("period", week_label("period_start"))
         )
         stored = table.read_range("period_start", batch)
@@ -60,7 +64,7 @@ def follow_spend(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) ->
     """Keep ad spend per calendar month, market and campaign type current."""
     settings, table = ledger.settings, warehouse.table(SPEND_ROLLUP)
     landed = ledger.tables.stream("ad_spend", pace.files_per_trigger)
-    days = classify.label_ads(landed.where(in_time(settings.lookback_days)), settings).select(
+    days = classify.label_ads(landed.where(_in_time(settings.lookback_days)), settings).select(
         *classify.LABEL_KEY,
         month_label("date").alias("month"),
         F.col("cost").alias("spend"),
@@ -108,16 +112,11 @@ def follow_attribution(
     return follow(landed.drop("source", "kind"), merge, warehouse, "attribution", pace)
 
 
-def in_time(days: int) -> Column:
+def _in_time(days: int) -> Column:
     """Whether a row is dated, and was loaded at most that many days after its date."""
     return F.datediff(utc_day("loaded_at"), "date") <= days
 
 
-def traffic_sums() -> list[Column]:
-    """The aggregates of the traffic rollup."""
-    return [F.count("*").alias("row_count"), *[F.sum(n).alias(n) for n in ("sessions", "leads")]]
-
-
 def _add(sums: DataFrame, stored: DataFrame, table: Table, measures: Sequence[str]) -> DataFrame:
     """A batch's sums plus the stored ones of the same keys, which are kept in `stored`."""
     key = list(table.spec.key)

@@ -33,15 +33,14 @@ def follow(
     name: str,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Call `merge` with each batch's new or changed rows and a label that a replay repeats.
+    """Call `merge` with each batch and a label that a replay repeats.
 
     Progress is kept in the warehouse beside the tables that it describes, so starting the same
     stream on the same warehouse resumes it.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: merge(batch, f"{name}-{number}"))
+        stream.writeStream.foreachBatch(lambda batch, number: merge(batch, f"{name}-{number}"))
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()

@@ -31,6 +31,11 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The frame's plan; once it has been collected, the one that adaptive execution ended with."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table in the folder."""
     connection = duckdb.connect()
