@@ -23,7 +23,7 @@ from leadledger.storage.warehouse import Warehouse
 RUN_TIME = time(12)
 
 # A day before every run, whose snapshot is therefore empty.
-NEVER = date.min
+NEVER = date(1970, 1, 1)
 
 RAW_STAGE = tuple(layout.RAW.values())
 BOTH_STAGES = (*RAW_STAGE, layout.ATTRIBUTED_SNAPSHOT)

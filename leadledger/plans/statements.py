@@ -20,7 +20,12 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained statement over views that are named after the input tables."""
-    text, replaced = _FILES[name].read_text(), True
+    return expand(_FILES[name].read_text())
+
+
+def expand(text: str) -> str:
+    """SQL with everything that it includes written out, innermost first."""
+    replaced = True
     while replaced:
         text, replaced = _INCLUDE.subn(_included, text)
     return text
