@@ -17,6 +17,7 @@ from leadledger.functions.dates import as_utc
 from leadledger.jobs import control, exports, extraction, history, refresh, staging
 from leadledger.operators.control import DASHBOARD_URL
 from leadledger.session import build_session
+from leadledger.sources.landed import with_landed_files
 from leadledger.storage import layout
 from leadledger.streaming import health, landing, pairs, rollups
 from leadledger.streaming.runner import Pace
@@ -120,13 +121,15 @@ def stream(run: Run) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A tenant that fails its checks is reported, and does not fail the command."""
+    """Run one command. A tenant that fails its checks is reported without failing the command."""
     options = _parser().parse_args(arguments)
     overrides = json.loads(options.settings.read_text()) if options.settings else {}
     settings = Settings.from_dict(overrides)
     spark = build_session()
     as_of = as_utc(options.as_of or datetime.now(timezone.utc))
     tables, warehouse = Tables(spark, options.data), Warehouse(spark, options.warehouse)
+    if options.landed:
+        tables = with_landed_files(tables, options.landed)
     options.action(Run(tables, warehouse, as_of, settings, options))
 
 
@@ -139,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         sub.add_argument("--data", required=True, help="folder of the input tables")
         sub.add_argument("--warehouse", required=True, help="folder of the results")
+        sub.add_argument("--landed", help="folder of CSV and JSON files to use as raw sources")
         sub.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time; default: now")
         sub.add_argument("--settings", type=Path, help="JSON file of settings to override")
         return sub.add_argument

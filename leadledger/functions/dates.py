@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadledger.config import Cadence
-from leadledger.functions.text import as_column
+from leadledger.functions.columns import as_column
+from leadledger.functions.text import matches
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -30,14 +31,14 @@ def as_utc(moment: date | datetime) -> datetime:
 def parse_iso_date(text: Column | str) -> Column:
     """A real day written exactly YYYY-MM-DD, else null."""
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text.try_cast("date"))
+    return F.when(matches(text, _ISO_DAY), text.try_cast("date"))
 
 
 def parse_compact_date(text: Column | str) -> Column:
     """A real day written exactly YYYYMMDD, else null."""
     text = as_column(text)
     dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
+    return F.when(matches(text, "(?!0000)[0-9]{8}"), dashed.try_cast("date"))
 
 
 def parse_iso_time(text: Column | str) -> Column:

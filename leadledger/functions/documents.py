@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.functions.columns import computed_once
 from leadledger.functions.text import or_empty
 
 # One cell and the comma after it. Possessive quantifiers keep long cells from backtracking.
@@ -30,17 +31,14 @@ def unquoted(cell: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def json_object(text: Column | str, members: str) -> Column:
-    """Parse a JSON object into `struct<value, closed>`; pass the result to `if_complete`.
+def with_json_object(rows: DataFrame, name: str, text: Column | str, members: str) -> DataFrame:
+    """Add a JSON text's members as a struct, which is null unless the text is one whole object.
 
     from_json ignores whatever follows the first value and salvages what it can of a cut-off one.
     So the text is parsed inside an envelope, whose last member is reached only if the text is
     exactly one well-formed value.
     """
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"value struct<{members}>, closed boolean", _STRICT_JSON)
-
-
-def if_complete(parsed: Column) -> Column:
-    """The object that `json_object` parsed, or null unless the text was one complete object."""
-    return F.when(parsed["closed"], parsed["value"])
+    parsed = F.from_json(envelope, f"value struct<{members}>, closed boolean", _STRICT_JSON)
+    value = F.when(F.col(name)["closed"], F.col(name)["value"])
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, value)

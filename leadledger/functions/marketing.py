@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
-from leadledger.functions.text import as_column, or_empty
+from leadledger.functions.columns import as_column
+from leadledger.functions.text import or_empty
 
 BRAND = "brand"
 NON_BRAND = "non_brand"

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadledger.functions.text import as_column
+from leadledger.functions.columns import as_column
+from leadledger.functions.text import matches, trimmed
 
 MONEY = "decimal(18,6)"
 MONEY_TOTAL = "decimal(28,6)"
 
 _NUMERAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_NUMBER_CELL = rf"\A\p{{IsWhite_Space}}*+({_NUMERAL})\p{{IsWhite_Space}}*+\z"
+_PLAIN_NUMERAL = r"[0-9]{1,14}+(?:\.[0-9]*+)?"
 _NUMBER_LIMIT = 1e15
 
 # Sums of doubles depend on the order of addition in their last bits, so figures are settled at
@@ -25,8 +26,13 @@ def parse_number(cell: Column | str) -> Column:
 
     A plain cast is too lenient for typed cells: it accepts 'NaN', 'Infinity' and '5d'.
     """
-    value = F.regexp_extract(cell, _NUMBER_CELL, 1).try_cast("double")
-    return F.when(F.abs(value) < _NUMBER_LIMIT, value)
+    cell = as_column(cell)
+    text = trimmed(cell)
+    value = text.try_cast("double")
+    # Nearly all cells are plain digits, which need neither trimming nor a check of their size.
+    return F.when(matches(cell, _PLAIN_NUMERAL), cell.try_cast("double")).when(
+        matches(text, _NUMERAL) & (F.abs(value) < _NUMBER_LIMIT), value
+    )
 
 
 def number_or_zero(cell: Column | str) -> Column:

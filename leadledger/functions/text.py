@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadledger.functions.columns import as_column
+
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
@@ -12,11 +14,6 @@ WHITE_SPACE = (
 )
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def or_empty(text: Column | str) -> Column:
     """The text, with null as ''."""
     return F.coalesce(text, F.lit(""))
@@ -27,6 +24,11 @@ def is_present(text: Column | str) -> Column:
     return as_column(text) != ""
 
 
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches a regular expression."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without white space at either end; Spark's own trim removes only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

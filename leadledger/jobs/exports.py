@@ -9,7 +9,8 @@ from leadledger.config import DEFAULTS, Settings
 from leadledger.ledger import Ledger
 from leadledger.operators.leads import match_patients, paid_conversions
 from leadledger.operators.pages import render_pages
-from leadledger.quality.assessment import check_all_layers
+from leadledger.quality.assessment import check_inputs, check_results
+from leadledger.session import run_together, shuffle_width
 from leadledger.sources.tables import Tables
 from leadledger.storage import layout
 from leadledger.storage.site import write_pages
@@ -17,7 +18,9 @@ from leadledger.storage.table import TableSpec
 from leadledger.storage.warehouse import Warehouse
 
 
-def export_bundles(tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+def export_bundles(
+    tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write each tenant's KPI bundle as one line of JSON, with undefined figures as null."""
     bundles = Ledger(tables, settings, reuse=["attributed"]).bundles
     return _export(bundles, warehouse, layout.BUNDLE_EXPORT)
@@ -26,9 +29,12 @@ def export_bundles(tables: Tables, warehouse: Warehouse, settings: Settings = DE
 def export_quality_report(
     tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write every check of every tenant as a JSON record."""
-    records = check_all_layers(Ledger(tables, settings, reuse=["cells"]))
-    return _export(records, warehouse, layout.QUALITY_RECORDS)
+    """Write every check of every tenant as a JSON record, those after an error too."""
+    ledger = Ledger(tables, settings, reuse=["cells", "kpis"])
+    inputs, results = run_together(
+        tables.spark, lambda: check_inputs(ledger), lambda: check_results(ledger)
+    )
+    return _export(inputs.unionByName(results), warehouse, layout.QUALITY_RECORDS)
 
 
 def export_conversions(
@@ -37,8 +43,9 @@ def export_conversions(
     """Write the paid clicks that became patients, in one folder per tenant, for the ad platform."""
     matches = match_patients(tables["patient_intakes"], tables["lead_captures"], settings)
     conversions = paid_conversions(matches, tables["tenants"], settings)
-    # Rebalancing gives most tenants one file, and splits a large one's rows among several tasks.
-    return _export(conversions.hint("rebalance", "tenant_id"), warehouse, layout.CONVERSION_EXPORT)
+    # Ranges give most tenants one file, and split a large tenant's rows among several tasks.
+    ranges = conversions.repartitionByRange(shuffle_width(tables.spark), "tenant_id", "click_id")
+    return _export(ranges, warehouse, layout.CONVERSION_EXPORT)
 
 
 def render_site(

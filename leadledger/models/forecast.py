@@ -81,7 +81,8 @@ def nowcast_patients(
     patients, leads = F.col("past_patients"), F.col("past_leads")
     tenant = Window.partitionBy("tenant_id")
     overall_rate = markets.agg(or_zero(ratio(F.sum(patients), F.sum(leads)))).scalar()
-    tenant_rate = drawn_toward(overall_rate, F.sum(patients).over(tenant), F.sum(leads).over(tenant))
+    tenant_totals = F.sum(patients).over(tenant), F.sum(leads).over(tenant)
+    tenant_rate = drawn_toward(overall_rate, *tenant_totals)
     estimate = F.col("leads") * drawn_toward(tenant_rate, patients, leads)
     return markets.select(
         "tenant_id", "market", "reported_patients", estimate.alias("estimated_patients")

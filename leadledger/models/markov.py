@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadledger.config import DEFAULTS, Settings
 from leadledger.functions.numbers import or_zero, ratio
 from leadledger.functions.text import is_present
-from leadledger.models.matrices import inverse, solution, with_inverse
+from leadledger.models.matrices import dot, with_inverse
 from leadledger.operators.contacts import CONTACT
 from leadledger.operators.leads import distinct_leads
 from leadledger.operators.ordering import with_previous
@@ -37,13 +37,14 @@ def channel_credit(
         # An unvisited channel gets a row of the identity, which keeps the matrix invertible.
         return F.greatest(f"visits_{i}", F.lit(1)) - steps if i == j else -steps
 
-    chains = with_inverse(_chain_counts(leads, matches, settings), len(channels), entry)
-    win_chances = solution([F.col(f"wins_{i}") for i in states])
+    matrix = [[entry(i, j) for j in states] for i in states]
+    chains, inverse = with_inverse(_chain_counts(leads, matches, settings), matrix)
+    wins = [F.col(f"wins_{i}") for i in states]
     effects = [
         F.struct(
             F.lit(channels[i]).alias("channel"),
             F.col(f"journeys_{i}").alias("journeys"),
-            or_zero(ratio(win_chances[i] / inverse(i, i), "won")).alias("removal_effect"),
+            or_zero(ratio(dot(inverse[i], wins) / inverse[i][i], "won")).alias("removal_effect"),
         )
         for i in states
     ]
@@ -69,10 +70,9 @@ def _chain_counts(leads: DataFrame, matches: DataFrame, settings: Settings) -> D
         F.col("lead_id").alias("tiebreak"),
         (F.array_position(F.lit(channels), F.col("channel")) - 1).alias("value"),
     )
-    tallies = {f"visits_{i}": F.col("value") == i for i in states} | {
-        f"steps_{i}_{j}": (F.col("previous") == i) & (F.col("value") == j)
-        for i, j in product(states, repeat=2)
-    }
+    came_from, is_at = ([F.col(name) == i for i in states] for name in ("previous", "value"))
+    tallies = {f"visits_{i}": is_at[i] for i in states}
+    tallies |= {f"steps_{i}_{j}": came_from[i] & is_at[j] for i, j in product(states, repeat=2)}
     journeys = with_previous(touches, CONTACT).groupBy(*CONTACT).agg(
         F.max_by("value", F.struct("instant", "tiebreak")).alias("last"),
         *[F.count_if(condition).alias(name) for name, condition in tallies.items()],

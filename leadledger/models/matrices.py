@@ -2,49 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from itertools import product
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Matrix = Sequence[Sequence[Column]]
 
-def with_inverse(rows: DataFrame, size: int, entry: Callable[[int, int], Column]) -> DataFrame:
-    """Invert the square matrix that `entry` gives for each row; read the result with `inverse`.
+
+def with_inverse(rows: DataFrame, matrix: Matrix) -> tuple[DataFrame, Matrix]:
+    """The rows with the inverse of a square matrix of columns, and the columns that hold it.
 
     This is Gauss-Jordan elimination without row swaps, one projection per pivot, so the matrix must
     be positive definite or diagonally dominant.
     """
-    cells = list(product(range(size), repeat=2))
+    indexes = range(len(matrix))
+    names = {(i, j): f"inverse_{i}_{j}" for i, j in product(indexes, repeat=2)}
+    cells = [[F.col(names[i, j]) for j in indexes] for i in indexes]
 
     def eliminated(i: int, j: int, pivot: int) -> Column:
-        scale = 1 / inverse(pivot, pivot)
+        scaled = (1 if j == pivot else cells[pivot][j]) / cells[pivot][pivot]
         if i == pivot:
-            return scale if j == pivot else inverse(i, j) * scale
-        factor = inverse(i, pivot) * scale
-        return -factor if j == pivot else inverse(i, j) - factor * inverse(pivot, j)
-
-    rows = rows.withColumns({_name(i, j): entry(i, j).cast("double") for i, j in cells})
-    for pivot in range(size):
-        rows = rows.withColumns({_name(i, j): eliminated(i, j, pivot) for i, j in cells})
-    return rows
+            return scaled
+        return (0 if j == pivot else cells[i][j]) - cells[i][pivot] * scaled
 
-
-def inverse(i: int, j: int) -> Column:
-    """An entry of the matrix that `with_inverse` added."""
-    return F.col(_name(i, j))
+    rows = rows.withColumns({name: matrix[i][j] for (i, j), name in names.items()})
+    for pivot in indexes:
+        rows = rows.withColumns({name: eliminated(i, j, pivot) for (i, j), name in names.items()})
+    return rows, cells
 
 
 def dot(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """The inner product of two vectors of columns."""
-    return sum((a * b for a, b in zip(left, right, strict=True)), F.lit(0.0))
-
-
-def solution(targets: Sequence[Column]) -> list[Column]:
-    """The vector that the matrix given to `with_inverse` maps to the targets."""
-    indexes = range(len(targets))
-    return [dot([inverse(i, j) for j in indexes], targets) for i in indexes]
-
-
-def _name(i: int, j: int) -> str:
-    return f"inverse_{i}_{j}"
+    return reduce(add, (a * b for a, b in zip(left, right, strict=True)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
 from leadledger.functions.numbers import or_zero
-from leadledger.models.matrices import dot, solution, with_inverse
+from leadledger.models.matrices import dot, with_inverse
 from leadledger.operators.outcomes import MARKET_MONTH
 
 # Each coefficient of the yield regression and the channel whose leads it weighs.
@@ -47,11 +47,11 @@ def channel_yields(
     def entry(i: int, j: int) -> Column:
         return F.col(f"xx_{min(i, j)}_{max(i, j)}") + (penalty if i == j else 0.0)
 
-    coefficients = solution([F.col(f"xy_{i}") for i in indexes])
+    solved, inverse = with_inverse(sums, [[entry(i, j) for j in indexes] for i in indexes])
+    targets = [F.col(f"xy_{i}") for i in indexes]
     error = F.col("new_patients") - dot([F.col(name) for name in YIELDS], inputs)
     return (
-        with_inverse(sums, len(inputs), entry)
-        .withColumns(dict(zip(YIELDS, coefficients)))
+        solved.withColumns({name: dot(row, targets) for name, row in zip(YIELDS, inverse)})
         .groupBy("tenant_id")
         .agg(
             F.count("*").alias("observations"),

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.dates import as_utc, hours_between
-from leadledger.functions.numbers import or_zero
 from leadledger.functions.text import is_present
 from leadledger.operators.leads import CLICK, distinct_leads
 from leadledger.operators.ordering import as_of_join
@@ -24,12 +23,12 @@ ENGAGEMENT = ("pages_viewed", "seconds_on_site")
 
 def label_conversions(leads: DataFrame, intakes: DataFrame, within_hours: float = 720) -> DataFrame:
     """The leads with a click identifier, `converted` if an intake with it followed soon enough."""
-    tracked = distinct_leads(leads.where(is_present("click_id")))
+    tracked = leads.where(is_present("click_id"))
     followed = as_of_join(
         tracked, intakes, CLICK, "captured_at", "intake_at", F.col("intake_at"), forward=True
     )
     in_time = hours_between("captured_at", "match") <= within_hours
-    return followed.select(
+    return distinct_leads(followed).select(
         "lead_id", "tenant_id", "captured_at", *CATEGORIES, *ENGAGEMENT,
         in_time.eqNullSafe(True).alias("converted"),
     )
@@ -45,21 +44,17 @@ def score_leads(labelled: DataFrame, train_before: date) -> DataFrame:
     features = _features()
     leads = materialize(labelled).withColumns(features)
     is_training = F.col("captured_at") < as_utc(train_before)
-    inputs = [*CATEGORIES, *features]
-    cells = materialize(
-        leads.where(is_training).groupBy(*inputs, F.col("converted").cast("int").alias("label")).count()
-    )
+    earlier, newer = leads.where(is_training), leads.where(~is_training)
 
-    newer = leads.where(~is_training)
-    won, total = cells.agg(
-        or_zero(F.sum(F.col("label") * F.col("count"))), or_zero(F.sum("count"))
-    ).first()
+    won, total = earlier.agg(F.count_if("converted"), F.count("*")).first()
     if won in (0, total):
         # There is no contrast to learn from, so every lead gets the smoothed base rate.
         scored = newer.withColumn("score", F.lit((won + 1) / (total + 2)))
     else:
-        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << 12)
-        regression = LogisticRegression(weightCol="count", regParam=10 / total, tol=1e-4)
+        inputs = [*CATEGORIES, *features]
+        cells = earlier.groupBy(*inputs, F.col("converted").cast("int").alias("label")).count()
+        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1024)
+        regression = LogisticRegression(weightCol="count", regParam=10 / total, tol=1e-3)
         model = Pipeline(stages=[hasher, regression]).fit(cells)
         scored = model.transform(newer).withColumn("score", vector_to_array("probability")[1])
     return scored.select("lead_id", "tenant_id", "converted", "score")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.config import ALL, Cadence
-from leadledger.functions.text import as_column
+from leadledger.functions.columns import as_column
 from leadledger.operators import trends
 from leadledger.operators.kpis import FIGURES, FIGURES_SCHEMA, LEVELS
 from leadledger.operators.outcomes import reported_patients

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, PENDING_STATUS, SECONDARY_PROPERTY, UNCLASSIFIED, Settings
+from leadledger.functions.columns import computed_once
 from leadledger.functions.dates import period_labels, week_start
 from leadledger.functions.marketing import campaign_type, channel_of, has_word, is_branded
 from leadledger.functions.numbers import finite_or_zero, or_zero
@@ -65,8 +66,7 @@ def match_market(rows: DataFrame, rules: DataFrame, settings: Settings = DEFAULT
     """Add `market` by trying the tokens on every row. Meant for rows that are already grouped."""
     pinned = F.when(F.col("secondary"), F.col("secondary_market"))
     market = F.coalesce(pinned, first_market(matching_rules(settings.whole_word_tokens)))
-    # Generating the column keeps later filters on it from repeating the search.
-    return with_rules(rows, rules).select(*rows.columns, F.explode(F.array(market)).alias("market"))
+    return with_rules(rows, rules).select(*rows.columns, computed_once(market).alias("market"))
 
 
 def assign_market(rows: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,7 +84,7 @@ def label_traffic(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """Traffic rows with their label, channel, and `sessions` and `leads` that can be summed."""
     return traffic.withColumns(
         {
-            "secondary": F.col("property") == SECONDARY_PROPERTY,
+            "secondary": F.col("property").eqNullSafe(SECONDARY_PROPERTY),
             "label": or_empty("city"),
             "channel": channel_of("channel_group", settings),
             "sessions": or_zero("sessions"),

@@ -117,6 +117,19 @@ def overview_of(kpis: DataFrame) -> DataFrame:
     return overview.select("tenant_id", "reporting_month", *FIGURES)
 
 
+def topline_cards(kpis: DataFrame, referral_shares: DataFrame) -> DataFrame:
+    """The five cards atop the overview and each market's page.
+
+    The two referral shares come from single intakes, and are null for tenants that record none.
+    """
+    key = ["tenant_id", "level", "market", "reporting_month"]
+    shares = referral_shares.withColumnRenamed("month", "reporting_month")
+    return kpis.where(F.col("level").isin("overview", "market")).join(shares, key, "left").select(
+        *key, "roi", "online_new_patients", "online_pct_of_self_referrals",
+        "self_referrals_pct_of_total", "cost_per_online_new_patient",
+    )
+
+
 def compare_with_benchmark(kpis: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each KPI row's cost per lead against the industry benchmark."""
     cpl, gap = F.col("blended_cpl"), F.col("gap")

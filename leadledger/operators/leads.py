@@ -47,8 +47,8 @@ def match_patients(
         "email_key",
     )
     tracked = leads.where(is_present("click_id"))
-    matched = as_of_join(distinct_intakes(intakes), tracked, CLICK, "intake_at", "captured_at", lead)
-    return matched.select(
+    matched = as_of_join(intakes, tracked, CLICK, "intake_at", "captured_at", lead)
+    return distinct_intakes(matched).select(
         "intake_id", *CLICK, "intake_at", "month", "market",
         "match.lead_id", "match.channel", "match.campaign_name", "match.email_key",
         hours_between("match.captured_at", "intake_at").alias("lag_hours"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,11 +32,17 @@ def with_previous(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Events are ordered by `instant`, in microseconds, then by `tiebreak`. One window per key would
     send a busy key's events to one task. So each key is cut into hours; windows run within an
-    hour, and only each hour's last value passes through a window over the whole key.
+    hour, and only each hour's last value passes through a window over the whole key. Events with a
+    null key or instant are left out.
     """
     hour_key = [*keys, "hour"]
     hour = F.floor(F.col("instant") / MICROS_PER_HOUR).alias("hour")
-    hourly = events.select(*keys, "instant", "tiebreak", "value", hour).repartition(*hour_key)
+    # Both branches below read exactly these rows and columns, so they share one shuffle.
+    hourly = (
+        events.select(*keys, "instant", "tiebreak", "value", hour)
+        .where(_all_present(hour_key))
+        .repartition(*hour_key)
+    )
 
     def last_before(partition: Sequence[str], *order: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*order)
@@ -73,10 +81,11 @@ def as_of_join(
         return (-F.unix_micros(time) if forward else F.unix_micros(time)).alias("instant")
 
     asked = probes.select("*", instant(probe_time))
+    questions = asked.where(_all_present(keys)).select(*keys, "instant")
     timeline = (
-        events.select(*keys, instant(event_time), payload.alias("value"))
-        .unionByName(asked.select(*keys, "instant"), allowMissingColumns=True)
-        .dropna(subset=list(keys))
+        skew_join(events, questions.select(*keys).distinct(), keys, "left_semi")
+        .select(*keys, instant(event_time), payload.alias("value"))
+        .unionByName(questions, allowMissingColumns=True)
         .groupBy(*keys, "instant")
         .agg(F.max("value").alias("value"), F.bool_or(F.col("value").isNull()).alias("tiebreak"))
     )
@@ -87,3 +96,7 @@ def as_of_join(
         .select(*keys, "instant", F.coalesce("value", "previous").alias("match"))
     )
     return skew_join(asked, answers, [*keys, "instant"], "left").drop("instant")
+
+
+def _all_present(columns: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, columns))

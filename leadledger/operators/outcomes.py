@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.functions.columns import computed_once
 from leadledger.functions.dates import month_key
 from leadledger.functions.numbers import or_zero, parse_number, whole_number
 from leadledger.functions.text import normalized_key
@@ -18,8 +19,7 @@ def typed_summary(cells: DataFrame) -> DataFrame:
     numeric = ("year", "month", *SUMMARY_MEASURES)
     numbers = F.struct(*[parse_number(name).alias(name) for name in numeric])
     others = [name for name in cells.columns if name not in numeric]
-    # Generating the numbers keeps later filters on them from parsing each cell again.
-    parsed = cells.select(*others, F.inline(F.array(numbers)))
+    parsed = cells.withColumn("numbers", computed_once(numbers)).select(*others, "numbers.*")
     return parsed.withColumns(
         {
             "year": whole_number("year", 0, 9999),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.config import ALL, DEFAULTS, Settings
 from leadledger.functions.numbers import exceeds_share, or_zero, ratio
-from leadledger.functions.text import normalized_key
+from leadledger.functions.text import trimmed
 from leadledger.operators.joins import skew_join
 from leadledger.operators.leads import distinct_intakes
 
@@ -64,9 +64,10 @@ def place_intakes(intakes: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
     An intake whose answer is not a category lies at the root.
     """
+    said = F.lower(trimmed("referral_category")).alias("said")
     answers = (
         distinct_intakes(intakes)
-        .groupBy("tenant_id", "month", "market", normalized_key("referral_category").alias("said"))
+        .groupBy("tenant_id", "month", "market", said)
         .agg(F.count("*").alias("patients"))
     )
     known = taxonomy.select(F.col("node").alias("said"), "node")
@@ -131,7 +132,7 @@ def self_referral_shares(placed: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 
 def _walk(tree: DataFrame) -> DataFrame:
-    """Each node's path, found in a map of all links. No path has more steps than there are links."""
+    """Each node's path, found in a map of all links. No path is longer than the map."""
     links = F.col("links")
 
     def step(path: Column, _: Column) -> Column:
@@ -141,7 +142,7 @@ def _walk(tree: DataFrame) -> DataFrame:
     return (
         tree.agg(F.map_from_entries(F.collect_list(F.struct("category", "parent"))).alias("links"))
         .select(links, F.explode(links).alias("node", "parent"))
-        .select("node", F.aggregate(F.map_keys(links), F.array("node", "parent"), step).alias("path"))
+        .withColumn("path", F.aggregate(F.map_keys(links), F.array("node", "parent"), step))
     )
 
 

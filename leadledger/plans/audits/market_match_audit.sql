@@ -1,5 +1,7 @@
 WITH labels AS (
-    SELECT tenant_id, 'city' AS kind, city AS value, count(*) AS row_count FROM web_traffic GROUP BY ALL
+    SELECT tenant_id, 'city' AS kind, city AS value, count(*) AS row_count
+    FROM web_traffic
+    GROUP BY ALL
     UNION ALL SELECT tenant_id, 'campaign', campaign_name, count(*) FROM ad_spend GROUP BY ALL
 ),
 matches AS (

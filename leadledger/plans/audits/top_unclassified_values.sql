@@ -13,7 +13,8 @@ WITH unmatched AS (
 )
 SELECT
     tenant_id, kind,
-    (row_number() OVER (PARTITION BY tenant_id, kind ORDER BY row_count DESC, value))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY tenant_id, kind ORDER BY row_count DESC, value))::INTEGER
+        AS place,
     value, row_count, lost
 FROM unmatched
 QUALIFY place <= 10

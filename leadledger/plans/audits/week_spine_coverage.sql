@@ -8,5 +8,6 @@ SELECT
     tenant_id, window_kind, {{monday: date}} AS period_start,
     count(*)::INTEGER AS window_days, count(covered)::INTEGER AS covered_days
 FROM days
-LEFT JOIN (SELECT DISTINCT tenant_id, date, true AS covered FROM web_traffic) USING (tenant_id, date)
+LEFT JOIN (SELECT DISTINCT tenant_id, date, true AS covered FROM web_traffic)
+    USING (tenant_id, date)
 GROUP BY ALL

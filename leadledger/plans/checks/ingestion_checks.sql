@@ -33,7 +33,8 @@ sources AS (
         [count(*) FILTER (new_patients_online < 0), count(DISTINCT market) FILTER (known IS NULL)]
     FROM tenants
     LEFT JOIN {{clean_outcomes}} USING (tenant_id)
-    LEFT JOIN (SELECT DISTINCT tenant_id, market, true AS known FROM markets) USING (tenant_id, market)
+    LEFT JOIN (SELECT DISTINCT tenant_id, market, true AS known FROM markets)
+        USING (tenant_id, market)
     GROUP BY tenant_id
 ),
 checks AS (

@@ -8,7 +8,8 @@ FROM (
         SELECT
             fact.*, spend::DOUBLE AS media_spend,
             greatest(monthly_fee::DOUBLE, 0) / $2
-                * CASE channel WHEN 'paid_search' THEN 0.6 WHEN 'organic' THEN 0.4 ELSE 0 END AS pool,
+                * CASE channel WHEN 'paid_search' THEN 0.6 WHEN 'organic' THEN 0.4 ELSE 0 END
+                AS pool,
             greatest(CASE channel WHEN 'paid_search' THEN spend::DOUBLE ELSE leads END, 0) AS weight
         FROM $1 AS fact JOIN tenants USING (tenant_id)
     )

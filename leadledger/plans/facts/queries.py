@@ -47,7 +47,9 @@ def agency_fee_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The costed fact with each market's monthly patients shared out by online leads."""
     attributed = Ledger.open(spark, data_dir).attributed
-    return attributed.select(*fact.GRAIN, "sessions", "clicks", *ATTRIBUTED_FIGURES, "attribution_method")
+    return attributed.select(
+        *fact.GRAIN, "sessions", "clicks", *ATTRIBUTED_FIGURES, "attribution_method"
+    )
 
 
 def fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ SELECT
     earlier.cost AS old_cost, later.cost AS new_cost,
     earlier.conversions AS old_conversions, later.conversions AS new_conversions
 FROM {{campaign_day_sums: replaced}} AS earlier
-FULL JOIN {{campaign_day_sums: {{ads_staging_load}} }} AS later USING (tenant_id, date, campaign_name)
+FULL JOIN {{campaign_day_sums: {{ads_staging_load}} }} AS later
+    USING (tenant_id, date, campaign_name)
 WHERE earlier.clicks IS DISTINCT FROM later.clicks
     OR earlier.cost <> later.cost
     OR abs(earlier.conversions - later.conversions) > 0.000001

@@ -31,7 +31,7 @@ def snapshot_history_write(
 def previous_snapshot_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Snapshot the last three runs' inputs, and recompute the headline figures of the one before."""
+    """Snapshot three weekly runs' inputs, and recompute last week's headline figures from them."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     snapshots.take_snapshots(tables, warehouse, _weekly_runs(as_of, 3), snapshots.RAW_STAGE)
     return snapshots.replay_previous(tables, warehouse, as_of.date())

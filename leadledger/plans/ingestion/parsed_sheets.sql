@@ -11,7 +11,7 @@ FROM (
             CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
             FOR cell IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ]
-        FOR line IN string_split(replace(coalesce(content, ''), chr(13) || chr(10), chr(10)), chr(10))
+        FOR line IN regexp_split_to_array(coalesce(content, ''), '\r\n|\n')
         IF line <> ''
     ] AS grid
     FROM sheet_files

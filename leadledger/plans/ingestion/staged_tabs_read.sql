@@ -1,5 +1,6 @@
 WITH tabs AS (
-    SELECT DISTINCT tenant_id, unnest(['traffic_main', 'traffic_secondary', 'ads', 'summary']) AS tab
+    SELECT DISTINCT
+        tenant_id, unnest(['traffic_main', 'traffic_secondary', 'ads', 'summary']) AS tab
     FROM sheet_files
     WHERE sheet_files.tab IN ('traffic_main', 'traffic_secondary', 'ads')
 ),

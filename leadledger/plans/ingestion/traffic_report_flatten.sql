@@ -3,14 +3,16 @@ WITH pages AS (
         page_id, tenant_id, property, fetched_at,
         [header ->> 'name' FOR header IN json_extract(report, '$.dimensionHeaders[*]')]
             AS dimension_names,
-        [header ->> 'name' FOR header IN json_extract(report, '$.metricHeaders[*]')] AS metric_names,
+        [header ->> 'name' FOR header IN json_extract(report, '$.metricHeaders[*]')]
+            AS metric_names,
         report -> '$.rows[*]' AS entries
     FROM {{parsed_pages}}
 ),
 entries AS (
     SELECT * EXCLUDE (entry), entry -> 'dimensionValues' AS dims, entry -> 'metricValues' AS metrics
     FROM (
-        SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS row_no
+        SELECT
+            * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS row_no
         FROM pages
     )
 ),

@@ -20,7 +20,7 @@ def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting month's ROI and cost per patient: overall, by market, by channel and by both."""
+    """The reporting month's ROI and cost per patient: overall, by market, channel and both."""
     return Ledger.open(spark, data_dir).kpis
 
 

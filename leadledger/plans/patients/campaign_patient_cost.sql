@@ -5,7 +5,9 @@ WITH media AS (
     FROM ad_spend
     GROUP BY ALL
 ),
-won AS (SELECT tenant_id, campaign_name, count(*) AS intakes FROM {{patient_lead_match}} GROUP BY ALL)
+won AS (
+    SELECT tenant_id, campaign_name, count(*) AS intakes FROM {{patient_lead_match}} GROUP BY ALL
+)
 SELECT
     tenant_id, campaign_name,
     coalesce(cost, 0)::DECIMAL(28, 6) AS spend,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger import Ledger, Tables, Warehouse
 from leadledger.jobs.exports import export_conversions
-from leadledger.operators import contacts, leads, referrals
+from leadledger.operators import contacts, kpis, leads, referrals
 from leadledger.operators.attribution import attribute_directly
 from leadledger.operators.identity import identity_groups
 
@@ -26,6 +26,13 @@ def self_referral_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrals.self_referral_shares(_placed_intakes(Tables(spark, data_dir)))
 
 
+def topline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting month's ROI and patient figures beside its referral shares, by market."""
+    ledger = Ledger.open(spark, data_dir)
+    shares = referrals.self_referral_shares(_placed_intakes(ledger.tables))
+    return kpis.topline_cards(ledger.kpis, shares)
+
+
 def patient_lead_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new patient with the lead that it came from, found by click identifier."""
     return _matches(Tables(spark, data_dir)).drop("click_id", "intake_at", "email_key")

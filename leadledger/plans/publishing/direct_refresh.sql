@@ -17,7 +17,8 @@ monthly_outcomes AS (
 unreadable AS (
     SELECT tenant_id FROM {{latest_traffic_pulls}} WHERE failed
     UNION SELECT tenant_id FROM ad_pulls WHERE failed
-    UNION (SELECT tenant_id FROM tenants EXCEPT SELECT tenant_id FROM {{summary_sheets}} WHERE is_latest)
+    UNION SELECT tenant_id FROM tenants
+    WHERE tenant_id NOT IN (SELECT tenant_id FROM {{summary_sheets}} WHERE is_latest)
 )
 SELECT * FROM {{gated_outcomes: unreadable; 'source_failed'}}
 WHERE tenant_id IN (SELECT tenant_id FROM traffic_pages)

@@ -2,7 +2,8 @@ WITH levels AS {{kpi_levels}},
 roi_months AS {{monthly_roi_trend}},
 spend_weeks AS {{weekly_spend_leads_trend}},
 figures (tenant_id, section, entry, item, value) AS (
-    SELECT tenant_id, 'meta', '', 'revenue_per_new_patient', revenue_per_patient::DOUBLE FROM tenants
+    SELECT tenant_id, 'meta', '', 'revenue_per_new_patient', revenue_per_patient::DOUBLE
+    FROM tenants
     UNION ALL
     SELECT
         tenant_id,

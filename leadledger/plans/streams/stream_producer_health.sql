@@ -9,7 +9,8 @@ WITH entries AS (
 marked AS (
     SELECT
         *, status LIKE 'error%' OR status LIKE 'skipped%' AS failed,
-        max(place) FILTER (status = 'success') OVER (PARTITION BY tenant_id, producer) AS success_place
+        max(place) FILTER (status = 'success') OVER (PARTITION BY tenant_id, producer)
+            AS success_place
     FROM entries
 )
 SELECT

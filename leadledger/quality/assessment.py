@@ -12,53 +12,66 @@ from leadledger.config import Settings
 from leadledger.functions.markup import as_currency, as_number, as_percent
 from leadledger.ledger import Ledger
 from leadledger.operators.control import source_freshness
+from leadledger.operators.joins import of_tenants
 from leadledger.quality.ingestion import ingestion_checks
 from leadledger.quality.output import output_checks
-from leadledger.quality.report import ERROR, STAGES, as_records, summarize
+from leadledger.quality.report import ERROR, as_records, summarize
 from leadledger.quality.transform import transform_checks
 from leadledger.session import run_together
+from leadledger.sources.schemas import SUMMARY_COLUMNS
+from leadledger.sources.sheets import missing_columns
 from leadledger.storage.scratch import materialize
 
 PUBLISHED = "published"
 HEADLINE = ("reporting_month", "roi", "online_new_patients", "cost_per_online_new_patient")
 
 
-def check_all_layers(ledger: Ledger, staged: Ledger | None = None) -> DataFrame:
-    """The report records of all three layers. Every layer is evaluated, even after an error.
+def check_inputs(ledger: Ledger, *gates: DataFrame) -> DataFrame:
+    """The report records of the input checks, with those of any gates that come before them."""
+    records = as_records(ingestion_checks(ledger), "ingestion")
+    return materialize(reduce(DataFrame.unionByName, gates, records))
 
-    The ledger should reuse its cells. Input checks look at `staged` instead if the ledger holds
-    only part of the staged rows.
-    """
-    spark = ledger.tables.spark
-
-    def check_inputs() -> list[DataFrame]:
-        return [materialize(as_records(ingestion_checks(staged or ledger), "ingestion"))]
-
-    def check_results() -> list[DataFrame]:
-        transform = as_records(transform_checks(ledger), "transform", "fact")
-        return run_together(
-            spark,
-            lambda: materialize(transform),
-            lambda: as_records(output_checks(ledger.overview, ledger.tenants), "output", "kpis"),
-        )
 
-    inputs, results = run_together(spark, check_inputs, check_results)
-    return reduce(DataFrame.unionByName, inputs + results)
+def check_results(ledger: Ledger) -> DataFrame:
+    """The report records of the transform and output checks. The ledger should reuse its cells."""
+    transform = as_records(transform_checks(ledger), "transform", "fact")
+    transform, output = run_together(
+        ledger.tables.spark,
+        lambda: materialize(transform),
+        lambda: output_checks(ledger.overview, ledger.tenants),
+    )
+    return transform.unionByName(as_records(output, "output", "kpis"))
 
 
 def freshness_records(state: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
     """One report record per tenant and gating producer, which fails unless that is fresh."""
     verdicts = source_freshness(state, as_of, settings)
-    checks = verdicts.where(F.col("producer").isin(*settings.gating_producers)).withColumns(
-        {
-            "source": F.col("producer"),
-            "check_name": F.lit("producer_fresh"),
-            "passed": F.col("verdict") == "fresh",
-            "severity": F.lit(ERROR),
-            "detail": F.format_string("%s, last status '%s'", "verdict", "status"),
-        }
+    gating = verdicts.where(F.col("producer").isin(list(settings.gating_producers)))
+    problem = F.when(
+        F.col("verdict") != "fresh", F.format_string("%s, last status '%s'", "verdict", "status")
+    )
+    return _gate_records(gating, "freshness", "producer_fresh", F.col("producer"), problem)
+
+
+def source_records(
+    tenants: DataFrame, traffic_pulls: DataFrame, ad_pulls: DataFrame, summaries: DataFrame
+) -> DataFrame:
+    """Report records that fail for an incomplete pull or an absent or malformed summary sheet."""
+
+    def records(rows: DataFrame, source: Column, problem: Column) -> DataFrame:
+        known = of_tenants(rows, tenants)
+        return _gate_records(known, "source", "source_readable", source, problem)
+
+    incomplete = F.when(F.col("failed"), "the latest pull is incomplete")
+    missing = missing_columns(SUMMARY_COLUMNS)
+    malformed = F.when(F.isnull("file_id"), "there is no sheet").when(
+        F.size(missing) > 0, F.concat(F.lit("the sheet lacks "), F.array_join(missing, ", "))
+    )
+    return (
+        records(tenants.join(summaries, "tenant_id", "left"), F.lit("summary"), malformed)
+        .unionByName(records(traffic_pulls, F.col("property"), incomplete))
+        .unionByName(records(ad_pulls, F.lit("ads"), incomplete))
     )
-    return as_records(checks, "freshness")
 
 
 def decide_outcomes(records: DataFrame, ledger: Ledger) -> DataFrame:
@@ -87,10 +100,19 @@ def decide_outcomes(records: DataFrame, ledger: Ledger) -> DataFrame:
     )
 
 
-def cleared(outcomes: DataFrame, stage: str) -> DataFrame:
-    """The tenants that have no error up to and including a stage."""
-    blocking = STAGES[: STAGES.index(stage) + 1]
-    return outcomes.where(F.isnull("halted_at") | ~F.col("halted_at").isin(*blocking))
+def _gate_records(
+    rows: DataFrame, stage: str, name: str, source: Column, problem: Column
+) -> DataFrame:
+    """One record per row, which fails as an error if the row has a problem."""
+    checks = rows.select(
+        "tenant_id",
+        source.alias("source"),
+        F.lit(name).alias("check_name"),
+        problem.isNull().alias("passed"),
+        F.lit(ERROR).alias("severity"),
+        F.coalesce(problem, F.lit("ok")).alias("detail"),
+    )
+    return as_records(checks, stage)
 
 
 def _notice() -> Column:

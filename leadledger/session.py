@@ -20,6 +20,8 @@ SESSION_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+MAX_CONCURRENT_ACTIONS = 16
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -31,11 +33,20 @@ def build_session(
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Adaptive execution sizes tasks by their bytes. A step that is costly for its size, such as
+    writing many small files, asks for this number outright so that it is not run in one task.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks idle no executors.
 
     Returns their results in order. If any fails, the others finish before it is raised.
     """
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

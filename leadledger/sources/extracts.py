@@ -44,8 +44,8 @@ def traffic_rows(pages: DataFrame, pulls: DataFrame) -> DataFrame:
 
 def live_campaign_rows(batches: DataFrame, pulls: DataFrame) -> DataFrame:
     """The results of the given pulls, except those of removed campaigns. Paused ones stay."""
-    results = campaign_reports.flatten_batches(responses_of(batches, pulls, campaign_reports.SERIES))
-    return results.where(F.col("status") != "REMOVED")
+    pulled = responses_of(batches, pulls, campaign_reports.SERIES)
+    return campaign_reports.flatten_batches(pulled).where(F.col("status") != "REMOVED")
 
 
 def as_staged_traffic(report_rows: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ class Tables:
 
     def missing_columns(self, name: str) -> list[str]:
         """The required columns that a table lacks, ascending."""
-        found = self._given.get(name) or self.spark.read.parquet(self._path(name))
+        found = self._given.get(name)
+        if found is None:
+            found = self.spark.read.parquet(self._path(name))
         return sorted(set(schemas.REQUIRED_COLUMNS[name]) - set(found.columns))
 
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:

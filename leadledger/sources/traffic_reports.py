@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.dates import parse_compact_date
-from leadledger.functions.documents import if_complete, json_object
+from leadledger.functions.documents import with_json_object
 from leadledger.functions.numbers import integer_or_zero, number_or_zero, or_zero
 from leadledger.functions.text import or_empty
 
@@ -114,9 +114,7 @@ def pull_health(pages: DataFrame) -> DataFrame:
 def _with_report(pages: DataFrame, members: str) -> DataFrame:
     """Pages with their parsed `report`, which is null for a failed page."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    # Generating the parsed value keeps later filters from parsing the body again.
-    parsed = F.explode(F.array(json_object(body, members))).alias("report")
-    return pages.select("page_id", *PULL, parsed).withColumn("report", if_complete(F.col("report")))
+    return with_json_object(pages, "report", body, members)
 
 
 def _last_position(headers: str, names: Sequence[str]) -> Column:

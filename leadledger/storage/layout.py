@@ -1,4 +1,4 @@
-"""Every table of the warehouse: its folder, its columns and the key that replaces its rows."""
+"""The tables that batch jobs write. Streams declare theirs, under live/, beside their code."""
 
 from leadledger.operators.bundle import BUNDLE_SCHEMA
 from leadledger.operators.kpis import FIGURES_SCHEMA

@@ -37,7 +37,8 @@ def follow_reports(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP)
 
     def merge(batch: DataFrame, label: str) -> None:
         known = pages.read()
-        with cached(latest_fetches(batch.select(*PULL).union(known.select(*PULL)), SERIES)) as newest:
+        pulls = batch.select(*PULL).unionByName(known.select(*PULL))
+        with cached(latest_fetches(pulls, SERIES)) as newest:
             unseen = skew_join(batch, known.select("page_id"), ["page_id"], "left_anti")
             fresh = responses_of(unseen, newest, SERIES)
             superseded = skew_join(known, newest, PULL, "left_anti")

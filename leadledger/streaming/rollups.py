@@ -38,8 +38,10 @@ def follow_traffic(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP)
     """Keep sessions and leads per week, market and channel current."""
     settings, table = ledger.settings, warehouse.table(TRAFFIC_ROLLUP)
     landed = ledger.tables.stream("web_traffic", pace.files_per_trigger)
-    visits = classify.label_traffic(landed.where(_in_time(settings.lookback_days)), settings).select(
-        *classify.LABEL_KEY, week_start("date").alias("period_start"), "channel", "sessions", "leads"
+    visits = (
+        classify.label_traffic(landed.where(_in_time(settings.lookback_days)), settings)
+        .withColumn("period_start", week_start("date"))
+        .select(*classify.LABEL_KEY, "period_start", "channel", "sessions", "leads")
     )
 
     def merge(batch: DataFrame, label: str) -> None:

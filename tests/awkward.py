@@ -22,7 +22,8 @@ OWNERS = (1, 1, 2, 3, 4, 9)
 
 CITIES = (
     "Portland", "PORTLAND ", "Salem", "Bangor", "Orono", "Émile", "E\N{COMBINING ACUTE ACCENT}mile",
-    "a.b c", "axb", "Duluth", "東京or", "\N{MATHEMATICAL BOLD SMALL A}or", "or 7", "(not set)", "", None,
+    "a.b c", "axb", "Duluth", "東京or", "\N{MATHEMATICAL BOLD SMALL A}or", "or 7", "(not set)",
+    "", None,
 )
 GROUPS = (
     "Paid Search", "Cross-network", "Organic Search", "Organic Search", "Direct", "Referral",
@@ -109,7 +110,7 @@ def _visit(random: Random) -> dict:
         random.choice([None, 0, 3, 20, 51, -2]),
         random.choice([None, NAN, INFINITY, 0.0, 0.0, 0.25, 1.0, 2.0, 7.5, -1.0]),
         tenant_id=owner,
-        property=random.choice(["main", "main", "main", "secondary", "blog"]),
+        property=random.choice(["main", "main", "main", "secondary", "ads"]),
         source=random.choice(["seek", "seek", "Seek", f"site{random.randint(1, 99)}", "", None]),
         loaded_at=_loaded_at(random),
     )
@@ -170,7 +171,8 @@ def _sheet(random: Random, number: int) -> dict:
     for values in (line() for _ in range(random.choice([0, 12, 12, 25]))):
         cells = [*(values.get(name) for name in header), "repeated", "surplus"]
         writer.writerow(cells[: random.choice([3, 99, 99, 99])])
-    content = text.getvalue() if owner in TIDY else random.choice([text.getvalue()] * 4 + ["", None])
+    is_lost = owner not in TIDY and random.random() < 0.3
+    content = random.choice(["", None]) if is_lost else text.getvalue()
     uploaded_at = NOW - timedelta(days=random.randint(0, 3))
     return build.sheet(number, content, tab, tenant_id=owner, uploaded_at=uploaded_at)
 

@@ -68,9 +68,10 @@ def stopping_at(spec: TableSpec) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         finish(table, *load)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_finish", finish_unless_stopped)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def tenant(tenant_id: int = 1, fee: int = 4330, **columns) -> dict:

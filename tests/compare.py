@@ -43,7 +43,8 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     for name in BY_TABLE:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 

@@ -136,8 +136,8 @@ def test_cpc_percentiles_lie_within_a_hundredth_of_their_rank(spark, folder):
     for row, (month, kind, prices) in zip(found, exact.itertuples(index=False), strict=True):
         assert row[:3] == (month, kind, len(prices))
         for estimate, quantile in zip(row[3:], (0.25, 0.5, 0.75, 0.95), strict=True):
-            ranks = np.floor(len(prices) * (quantile - 0.01)), np.ceil(len(prices) * (quantile + 0.01))
-            low, high = np.clip(ranks, 1, len(prices)).astype(int)
+            least, greatest = len(prices) * (quantile - 0.01), len(prices) * (quantile + 0.01)
+            low, high = np.clip([np.floor(least), np.ceil(greatest)], 1, len(prices)).astype(int)
             assert prices[low - 1] <= estimate <= prices[high - 1]
 
 
@@ -172,7 +172,10 @@ def test_scores_do_not_depend_on_the_scored_leads_outcomes(spark, awkward_dir):
     labelled = label_conversions(tables["lead_captures"], tables["patient_intakes"])
     is_scored = F.expr("captured_at >= timestamp '2026-03-01 00:00:00Z'")
     flipped = labelled.withColumn("converted", F.col("converted") != is_scored)
-    first, second = (dict(rows_of(score_leads(x, cutoff), "lead_id", "score")) for x in (labelled, flipped))
+    first, second = (
+        dict(rows_of(score_leads(leads, cutoff), "lead_id", "score"))
+        for leads in (labelled, flipped)
+    )
     assert first == pytest.approx(second, abs=1e-6)
 
 
@@ -194,7 +197,8 @@ def test_the_forecast_sees_only_the_past_and_reports_the_actual_weeks(ledger):
     blind = forecast_leads(ledger.fact.where(F.col("period_start") < monday), monday)
     assert_rows(forecast.drop("actual_leads"), blind.drop("actual_leads"))
 
-    actual = forecast.join(ledger.fact.groupBy(*key).agg(F.sum("leads").alias("leads")), key, "left")
+    weeks = ledger.fact.groupBy(*key).agg(F.sum("leads").alias("leads"))
+    actual = forecast.join(weeks, key, "left")
     assert actual.where("actual_leads != coalesce(leads, 0)").isEmpty()
     mondays = {monday + timedelta(weeks=n) for n in range(4)}
     assert {day for (day,) in rows_of(forecast, "period_start")} == mondays

@@ -17,7 +17,8 @@ from tests.compare import rows_of
 
 def documents(warehouse, spec, pattern: str = "**/*.json") -> list[dict]:
     (folder,) = warehouse.table(spec).folders()
-    return [json.loads(line) for path in Path(folder).glob(pattern) for line in path.read_text().splitlines()]
+    texts = [path.read_text() for path in Path(folder).glob(pattern)]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
 def test_a_bundle_is_one_document_that_spells_out_undefined_figures(spark, warehouse):

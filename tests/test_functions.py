@@ -28,8 +28,8 @@ def check(spark, function, expected: dict, kind="string") -> None:
 
 def test_only_plain_numerals_are_numbers(spark):
     readable = {"07": 7, "7.": 7, ".5": 0.5, "-1e2": -100, "\t+3.7\N{NO-BREAK SPACE}": 3.7}
-    unreadable = ["NaN", "Infinity", "$5", "1,050", "5d", "0x1p3", "12abc", ".", "1e15", "٣", "", None]
-    check(spark, numbers.parse_number, readable | dict.fromkeys(unreadable))
+    unreadable = ["NaN", "Infinity", "$5", "1,050", "5d", "0x1p3", "12abc", ".", "1e15", "٣", ""]
+    check(spark, numbers.parse_number, readable | dict.fromkeys([*unreadable, None]))
 
 
 def test_integers_are_cut_toward_zero(spark):
@@ -88,8 +88,8 @@ def test_a_week_has_its_iso_label_and_its_mondays_month(spark):
 
 
 def test_channel_groups_match_exactly_and_the_first_channel_wins(spark):
-    expected = {"Organic Search": "organic", "Referral": "direct", "paid search": "other", None: "other"}
-    check(spark, marketing.channel_of, expected)
+    expected = {"Organic Search": "organic", "Referral": "direct", "paid search": "other"}
+    check(spark, marketing.channel_of, expected | {None: "other"})
 
 
 def test_non_brand_mentions_brand_but_is_not_of_that_type(spark):
@@ -107,11 +107,9 @@ def test_only_one_well_formed_object_is_complete(spark):
     # The malformed documents are made up for the test.
     complete = ["{}", ' {"a": "1"}\n', '{"a": [1], "b": {"c": null}}']
     broken = ['{"a": "1"', '{"a": "1"} x', "{}{}", "{}}", "[{}]", "null", "{'a': 1}", "", None]
-
-    def is_complete(body):
-        return documents.if_complete(documents.json_object(body, "a string")).isNotNull()
-
-    check(spark, is_complete, dict.fromkeys(complete, True) | dict.fromkeys(broken, False))
+    bodies = frame(spark, "body string", [(body,) for body in complete + broken])
+    parsed = documents.with_json_object(bodies, "parsed", "body", "a string")
+    assert [body for (body,) in rows_of(parsed.dropna(), "body")] == sorted(complete)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -127,8 +125,10 @@ def test_csv_written_by_python_is_read_back(spark, grid, quoting):
     def cells(line):
         return F.transform(documents.csv_cells(line), documents.unquoted)
 
-    read = evaluate(spark, lambda x: F.transform(documents.csv_lines(x), cells), [content.getvalue()])
-    assert read == [grid]
+    def read(document):
+        return F.transform(documents.csv_lines(document), cells)
+
+    assert evaluate(spark, read, [content.getvalue()]) == [grid]
 
 
 def test_markup_escapes_text_and_formats_figures(spark):

@@ -57,18 +57,20 @@ def test_restating_ads_again_changes_nothing(spark, warehouse):
     )
     changes = [("corrected", "changed"), ("gone", "removed"), ("new", "added")]
     for expected in (changes, []):
-        assert rows_of(history.restate_ads(tables, warehouse), "campaign_name", "change_kind") == expected
+        found = history.restate_ads(tables, warehouse)
+        assert rows_of(found, "campaign_name", "change_kind") == expected
         assert rows_of(warehouse.table(layout.AD_HISTORY).read(), "campaign_name", "cost") == [
             ("corrected", 1), ("new", 1), ("other tenant", 100), ("undated", 100),
         ]
 
 
-def test_an_incremental_update_writes_only_touched_months_and_only_once(spark, warehouse, sample_dir):
+def test_an_update_writes_only_touched_months_and_only_once(spark, warehouse, sample_dir):
     for _ in range(2):
         updated = incremental_attribution_refresh(spark, sample_dir, warehouse.root)
     assert_matches_statement(updated, "incremental_attribution_refresh", sample_dir)
     _, update = warehouse.table(layout.ATTRIBUTION).folders()
-    assert spark.read.parquet(update).count() == updated.where("refreshed").count() < updated.count()
+    written = spark.read.parquet(update).count()
+    assert written == updated.where("refreshed").count() < updated.count()
 
 
 def test_a_stopped_update_is_counted_once(spark, warehouse):
@@ -82,7 +84,8 @@ def test_a_stopped_update_is_counted_once(spark, warehouse):
 
 def test_a_backfill_replaces_only_the_months_it_covers(spark, warehouse):
     for days, leads in ((["2026-03-02", "2026-04-06"], 1), (["2026-04-06"], 7)):
-        tables = tables_of(spark, web_traffic=[visit(d, "Bend", leads=leads) for d in days], **SETUP)
+        traffic = [visit(day, "Bend", leads=leads) for day in days]
+        tables = tables_of(spark, web_traffic=traffic, **SETUP)
         stored = history.backfill_kpis(Ledger(tables), warehouse)
     overview = stored.where("level = 'overview'")
     assert rows_of(overview, "month", "total_leads") == [("2026-03", 1), ("2026-04", 7)]

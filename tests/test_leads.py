@@ -27,7 +27,8 @@ def test_as_of_join_finds_the_nearest_event(spark, forward):
 
     def rows() -> list[tuple]:
         keys = ["busy"] * 5 + ["a", "b", None]
-        return [(n, random.choice(keys), at_hour(random.randrange(-40, 160) / 4)) for n in range(90)]
+        times = [at_hour(random.randrange(-40, 160) / 4) for _ in range(90)]
+        return [(n, random.choice(keys), time) for n, time in enumerate(times)]
 
     def nearest(key, time):
         sign = 1 if forward else -1
@@ -87,7 +88,8 @@ def flooded_groups(leads: list[dict]) -> list[tuple]:
         group, frontier = set(), {min(unplaced)}
         while frontier:
             group |= frontier
-            frontier = {n for member in frontier for key in links[member] for n in holders[key]} - group
+            keys = {key for member in frontier for key in links[member]}
+            frontier = {n for key in keys for n in holders[key]} - group
         unplaced -= group
         first_seen = min(by_id[n]["captured_at"] for n in group)
         rows += [(n, by_id[n]["tenant_id"], min(group), len(group), first_seen) for n in group]
@@ -97,7 +99,8 @@ def flooded_groups(leads: list[dict]) -> list[tuple]:
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_identity_groups_equal_flooding(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert_rows(lead_identity_groups(spark, folder), flooded_groups(read_rows(folder, "lead_captures")))
+    expected = flooded_groups(read_rows(folder, "lead_captures"))
+    assert_rows(lead_identity_groups(spark, folder), expected)
 
 
 def test_a_tenant_too_large_for_one_task_is_contracted_first(spark):

@@ -191,5 +191,6 @@ def test_costs_and_patients_are_conserved(spark, sample_dir):
         assert row.fee_allocated + row.fee_unallocated == pytest.approx(row.fee_due)
 
     months = reconcile_outcomes(ledger.outcomes, ledger.attributed, ledger.tables["markets"])
-    in_fact, in_sheet = zip(*rows_of(months.where("finding = 'ok'"), "fact_patients", "sheet_patients"))
+    agreeing = months.where("finding = 'ok'")
+    in_fact, in_sheet = zip(*rows_of(agreeing, "fact_patients", "sheet_patients"))
     assert in_fact == pytest.approx(in_sheet)

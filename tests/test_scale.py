@@ -1,4 +1,4 @@
-"""Plans under the conditions of a large cluster: nothing small enough to broadcast, and hot keys."""
+"""Plans as on a large cluster: nothing is small enough to broadcast, and some keys are hot."""
 
 from __future__ import annotations
 
@@ -65,7 +65,8 @@ def test_nothing_that_grows_with_the_data_is_forced_into_a_broadcast(cluster, sa
 
 
 def test_the_kpis_read_only_the_traffic_columns_they_need(spark, sample_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(Ledger.open(spark, sample_dir).kpis))
+    plan = physical_plan(Ledger.open(spark, sample_dir).kpis)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     read = {name for scan in scans if "city" in scan for name in re.findall(r"(\w+)#", scan)}
     assert read == {"tenant_id", "property", "date", "channel_group", "city", "conversions"}
 

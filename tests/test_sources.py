@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
+from leadledger import Tables
 from leadledger.sources import sheets
 from leadledger.sources.campaign_reports import flatten_batches
+from leadledger.sources.landed import with_landed_files
 from leadledger.sources.schemas import AD_COLUMNS, TRAFFIC_COLUMNS
 from leadledger.sources.traffic_reports import flatten_pages, pull_health
 from tests.builders import SUMMARY_HEADER, batch, frame, page, result, sheet
@@ -33,8 +35,8 @@ def test_failed_pages_give_no_rows_and_are_counted(spark):
     flagged = {"dataLossFromOtherRow": True}
     cut_off = page(3, row)
     cut_off["body"] = cut_off["body"][:-1]
-    pages = [page(1, row, metadata=flagged), page(2, row, metadata=flagged, http_status=500), cut_off]
-    pages = frame(spark, "traffic_pages", pages)
+    refused = page(2, row, metadata=flagged, http_status=500)
+    pages = frame(spark, "traffic_pages", [page(1, row, metadata=flagged), refused, cut_off])
     assert rows_of(flatten_pages(pages), "page_id") == [(1,)]
     counts = ("pages", "failed_pages", "flagged_pages", "report_rows")
     assert rows_of(pull_health(pages), *counts) == [(3, 2, 1, 1)]
@@ -65,7 +67,8 @@ def test_sheets_are_read_by_header_name(spark):
     )
     opened = sheets.open_sheets(frame(spark, "sheet_files", [sheet(1, content)]))
     lines = sheets.summary_lines(opened)
-    assert rows_of(lines, "line_no", "year", "month", "market", "new_patients_online", "total_leads") == [
+    columns = ("line_no", "year", "month", "market", "new_patients_online", "total_leads")
+    assert rows_of(lines, *columns) == [
         (1, 2026, 3, "maine", 7, None),
         (2, None, None, "idaho", None, None),
     ]
@@ -84,5 +87,29 @@ def test_tabs_are_typed_and_an_empty_one_keeps_its_columns(spark):
         ("traffic_main", "empty"),
         ("traffic_secondary", "missing_tab"),
     ]
-    assert rows_of(sheets.ads_tab_rows(tabs), *AD_COLUMNS) == [(date(2026, 3, 1), "A ", 3, 0, 1.5, 0)]
+    ads = sheets.ads_tab_rows(tabs)
+    assert rows_of(ads, *AD_COLUMNS) == [(date(2026, 3, 1), "A ", 3, 0, 1.5, 0)]
     assert rows_of(sheets.traffic_tab_rows(tabs), *TRAFFIC_COLUMNS) == []
+
+
+def test_landed_files_stand_in_for_the_raw_tables(spark, tmp_path):
+    pull = "traffic/tenant_id=7/property=main/fetched=20260608T114951Z"
+    contents = {
+        "sheets/tenant_id=7/tab=summary/may.csv": f"{SUMMARY_HEADER}\r\n2026,5,maine\r\n",
+        "sheets/tenant_id=7/tab=summary/notes.txt": "not a sheet",
+        f"{pull}/1.json": page(1, [["20260601", "Direct", "Bend"]])["body"],
+        f"{pull}/2.json": '{"error": {"code": 429}}',
+        f"{pull}/3.json": "{",
+        "ads/tenant_id=7/fetched=20260608T091100Z/1.json": batch(1, [result("", "A")])["body"],
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+
+    tables = with_landed_files(Tables(spark), str(tmp_path))
+    lines = sheets.summary_lines(sheets.open_sheets(tables["sheet_files"]))
+    assert rows_of(lines, "tenant_id", "month", "market") == [(7, 5, "maine")]
+    assert rows_of(flatten_batches(tables["campaign_batches"]), "campaign_name") == [("A",)]
+    assert rows_of(pull_health(tables["traffic_pages"])) == [
+        (7, "main", datetime(2026, 6, 8, 11, 49, 51), 3, 2, 0, 1, False)
+    ]

@@ -24,7 +24,9 @@ def notes(spark):
 
 
 @pytest.mark.parametrize(
-    "spec", [NOTES, replace(NOTES, format="json", partition_by=("tenant_id",))], ids=["plain", "split"]
+    "spec",
+    [NOTES, replace(NOTES, format="json", partition_by=("tenant_id",))],
+    ids=["parquet", "partitioned json"],
 )
 def test_an_upsert_replaces_only_its_keys_even_by_nothing(warehouse, notes, spec):
     table = warehouse.table(spec)
