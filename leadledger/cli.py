@@ -19,12 +19,13 @@ from leadledger.operators.control import DASHBOARD_URL
 from leadledger.session import build_session
 from leadledger.sources.landed import with_landed_files
 from leadledger.storage import layout
-from leadledger.streaming import health, landing, pairs, rollups
+from leadledger.streaming import health, landing, pairs, recent, rollups
 from leadledger.streaming.runner import Pace
 
 STREAMS = {
     "traffic": rollups.follow_traffic,
     "spend": rollups.follow_spend,
+    "weeks": recent.follow_weeks,
     "attribution": rollups.follow_attribution,
     "reports": landing.follow_reports,
     "producers": health.follow_producers,

@@ -57,6 +57,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(time) / MICROS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The timestamp at which a UTC calendar day starts."""
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * MICROS_PER_DAY)
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """The unrounded hours from one timestamp to another."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_HOUR

@@ -10,7 +10,7 @@ from leadledger.ledger import Ledger
 from leadledger.operators.leads import match_patients, paid_conversions
 from leadledger.operators.pages import render_pages
 from leadledger.quality.assessment import check_inputs, check_results
-from leadledger.session import run_together, shuffle_width
+from leadledger.session import run_together, task_slots
 from leadledger.sources.tables import Tables
 from leadledger.storage import layout
 from leadledger.storage.site import write_pages
@@ -44,7 +44,7 @@ def export_conversions(
     matches = match_patients(tables["patient_intakes"], tables["lead_captures"], settings)
     conversions = paid_conversions(matches, tables["tenants"], settings)
     # Ranges give most tenants one file, and split a large tenant's rows among several tasks.
-    ranges = conversions.repartitionByRange(shuffle_width(tables.spark), "tenant_id", "click_id")
+    ranges = conversions.repartitionByRange(task_slots(tables.spark), "tenant_id", "click_id")
     return _export(ranges, warehouse, layout.CONVERSION_EXPORT)
 
 

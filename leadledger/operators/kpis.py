@@ -100,7 +100,7 @@ def monthly_kpis(
             *key,
             "complete",
             rounded(patients, 1).alias("online_new_patients"),
-            rounded(leads, 0).cast("bigint").alias("total_leads"),
+            rounded(leads, 0).try_cast("bigint").alias("total_leads"),
             rounded("all_in_cost", 2).alias("all_in_cost"),
             rounded("media_spend", 2).alias("media_spend"),
             rounded(settled_ratio(profit(patients), "all_in_cost"), 4).alias("roi"),

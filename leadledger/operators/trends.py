@@ -43,7 +43,7 @@ def spend_and_leads(fact: DataFrame) -> DataFrame:
     """Media spend, and leads cut to a whole number, per period."""
     return fact.groupBy("tenant_id", "period").agg(
         F.bround(F.sum("spend"), 2).cast("double").alias("media_spend"),
-        settled(F.sum("leads")).cast("bigint").alias("leads"),
+        settled(F.sum("leads")).try_cast("bigint").alias("leads"),
     )
 
 

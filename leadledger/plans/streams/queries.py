@@ -8,7 +8,7 @@ from leadledger import Ledger, Warehouse
 from leadledger.operators.attribution import ATTRIBUTED_FIGURES
 from leadledger.operators.fact import GRAIN
 from leadledger.storage import layout
-from leadledger.streaming import health, landing, pairs, rollups
+from leadledger.streaming import health, landing, pairs, recent, rollups
 
 
 def stream_traffic_rollup(
@@ -29,6 +29,15 @@ def stream_spend_rollup(
     return warehouse.table(rollups.SPEND_ROLLUP).read()
 
 
+def incremental_period_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The weekly fact from a watermarked stream, whose weeks stay open for 100 days."""
+    ledger, warehouse = Ledger.open(spark, data_dir), Warehouse(spark, output_dir)
+    recent.follow_weeks(ledger, warehouse).awaitTermination()
+    return recent.current_fact(ledger, warehouse)
+
+
 def stream_attribution_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -33,13 +33,13 @@ def build_session(
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions.
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster can run at once.
 
     Adaptive execution sizes tasks by their bytes. A step that is costly for its size, such as
-    writing many small files, asks for this number outright so that it is not run in one task.
+    writing many small files, asks for this many partitions so that it is not run in one task.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.sparkContext.defaultParallelism
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 from leadledger.operators.joins import skew_join
 from leadledger.storage import files
 
-# Readers join away replaced rows, so after this many upserts the table is written whole again.
-MAX_UPSERTS = 32
+# Every load costs its readers a little, so a table that has this many is written whole again.
+MAX_LOADS = 64
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -114,6 +114,7 @@ class Table:
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the table."""
         if not self.holds(label):
+            self._fold_if_due()
             self._finish(self._write_rows(rows), "append", label)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, label: str = "") -> None:
@@ -121,23 +122,21 @@ class Table:
 
         The work is that of the new rows alone; the other keys' rows are not rewritten.
         """
-        if self.holds(label):
-            return
-        key = self.spec.key
-        loads = self._current_loads()
-        if not loads:
+        if not self.exists():
             self.replace(rows, label)
-        elif sum(load.kind == "upsert" for load in loads) >= MAX_UPSERTS:
-            keys = (rows if replacing is None else replacing).select(*key).distinct()
-            kept = skew_join(self.read(), keys, key, "left_anti")
-            self.replace(kept.unionByName(rows.to(self.schema)), label)
-        else:
+        elif not self.holds(label):
+            self._fold_if_due()
             number = self._write_rows(rows)
             if replacing is None:
                 replacing = self._scan("rows", [number], self.schema)
-            self._save(replacing.select(*key).distinct(), self._folder("replaces", number))
+            keys = replacing.select(*self.spec.key).distinct()
+            self._save(keys, self._folder("replaces", number))
             self._finish(number, "upsert", label)
 
+    def _fold_if_due(self) -> None:
+        if len(self._current_loads()) >= MAX_LOADS:
+            self.replace(self.read())
+
     def _loads(self) -> list[_Load]:
         markers = (name.split(".", 2) for name in files.list_names(self.spark, f"{self.path}/done"))
         return sorted(_Load(int(number), kind, unquote(label)) for number, kind, label in markers)

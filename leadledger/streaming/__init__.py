@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
-Their results must not depend on the order of arrival, so no watermark could ever let Spark drop
-state. They therefore keep none in the state store: each micro-batch is merged into stored tables,
-reading only the rows that it touches. Batches are planned like batch jobs, with skew handling, and
-each write carries its batch's label, so a replayed batch is applied exactly once.
+`recent` is a watermarked aggregation, and drops rows that come too late. The results of the others
+must not depend on the order of arrival at all, so no watermark could ever let Spark drop their
+state. They therefore keep none in the state store, and merge each micro-batch into stored tables.
+Their batches are planned like batch jobs, with skew handling, and each write carries its batch's
+label, so a replayed batch is applied exactly once.
 """

@@ -24,7 +24,7 @@ def comparisons(request, spark):
         assert_matches_statement(result, name, folder)
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["tables"]): pool.submit(
             compare, case["name"], request.getfixturevalue(f"{case['tables']}_dir")

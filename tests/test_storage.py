@@ -58,12 +58,12 @@ def test_a_labelled_write_happens_once(warehouse, notes):
     assert rows_of(table.read()) == [(1, "a")]
 
 
-def test_many_upserts_are_folded_into_one_load(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPSERTS", 2)
+def test_many_loads_are_folded_into_one(warehouse, notes, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LOADS", 3)
     table = warehouse.table(NOTES)
     for number in range(4):
         table.upsert(notes((0, f"v{number}"), (number + 1, "kept")))
-    assert len(table.folders()) == 1
+    assert len(table.folders()) == 2
     assert rows_of(table.read()) == [(0, "v3"), *[(n, "kept") for n in (1, 2, 3, 4)]]
 
 
