@@ -70,7 +70,8 @@ def ads_extract(
 ) -> DataFrame:
     """The pulls' live campaign-days inside their lookback window, from the tenant's own accounts.
 
-    A tenant's `account_filter` is an unanchored regular expression; a blank one keeps all accounts.
+    A tenant's `account_filter` is an unanchored regular expression. A blank one keeps all accounts,
+    and an invalid one raises rather than silently staging no spend.
     """
     filters = tenants.where(is_present("account_filter")).select("tenant_id", "account_filter")
     # Unlike rlike, regexp_count compiles a pattern that comes from a column only when it changes.
