@@ -13,6 +13,16 @@ PENDING_STATUS = "tbd"
 MAIN_PROPERTY = "main"
 SECONDARY_PROPERTY = "secondary"
 
+# The producers of staged and published data, as the control sheet names them.
+TRAFFIC_PRODUCER = "apps_script"
+ADS_PRODUCER = "ads_script"
+REFRESH_PRODUCER = "python"
+PRODUCERS = (TRAFFIC_PRODUCER, ADS_PRODUCER, REFRESH_PRODUCER)
+
+# The severities of a check. Only an error halts a tenant.
+ERROR = "error"
+WARNING = "warning"
+
 
 class Cadence(Enum):
     """The length of a reporting period."""
@@ -48,6 +58,10 @@ class InputCheck:
     threshold: int | None = None
     severity: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.severity not in (None, ERROR, WARNING):
+            raise ValueError(f"check {self.name} has the unknown severity {self.severity!r}")
+
 
 # The standard channels. The first to list a group gets it, so no traffic reaches "gbp".
 CHANNELS = (
@@ -99,7 +113,7 @@ class Settings:
 
     # Gates
     freshness_hours: float = 36
-    gating_producers: tuple[str, ...] = ("apps_script",)
+    gating_producers: tuple[str, ...] = (TRAFFIC_PRODUCER,)
     input_checks: tuple[InputCheck, ...] = INPUT_CHECKS
     max_row_loss: float = 0.02
     max_row_growth: float = 1.5
@@ -114,6 +128,13 @@ class Settings:
     max_patient_drop: float = 0.2
     max_cpc_move: float = 0.15
 
+    def __post_init__(self) -> None:
+        named = {self.fallback_channel, self.paid_channel, *(p.channel for p in self.fee_pools)}
+        if unknown := named - {channel.id for channel in self.channels}:
+            raise ValueError(f"channels that are used but not listed: {', '.join(sorted(unknown))}")
+        if unknown := set(self.gating_producers) - set(PRODUCERS):
+            raise ValueError(f"unknown gating producers: {', '.join(sorted(unknown))}")
+
     @property
     def reachable_channels(self) -> tuple[str, ...]:
         """The channels that some channel group leads to, the fallback last."""

@@ -66,6 +66,11 @@ def micros_to_currency(micros: Column) -> Column:
     return (micros.cast("decimal(18,0)") * F.expr("0.000001")).cast(MONEY)
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates that sum each column under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def money_sum(amount: Column | str) -> Column:
     """The exact sum of amounts, 0 if there are none."""
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)

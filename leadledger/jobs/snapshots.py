@@ -77,12 +77,15 @@ def replay_previous(
     return overview.select("tenant_id", F.lit(run_date).alias("run_date"), *overview.columns[1:])
 
 
-def drift_since_previous(warehouse: Warehouse, run_date: date) -> DataFrame:
-    """The cells in which a day's stored fact differs from the latest one before it."""
-    previous = warehouse.latest_run_before(run_date, [layout.FACT_SNAPSHOT]) or NEVER
-    old, new = (
-        warehouse.snapshot(day).table(layout.FACT_SNAPSHOT).read() for day in (previous, run_date)
-    )
+def drift_since_previous(
+    warehouse: Warehouse, run_date: date, dataset: TableSpec = layout.FACT_SNAPSHOT
+) -> DataFrame:
+    """The cells in which a day's stored fact differs from the latest one before it.
+
+    To compare two refreshes, name the attributed snapshot, which is the one that they keep.
+    """
+    previous = warehouse.latest_run_before(run_date, [dataset]) or NEVER
+    old, new = (warehouse.snapshot(day).table(dataset).read() for day in (previous, run_date))
     return fact_drift(old, new, previous)
 
 

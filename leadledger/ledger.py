@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from datetime import date
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +14,25 @@ from leadledger.config import DEFAULTS, Cadence, Settings
 from leadledger.operators import classify, fact, kpis
 from leadledger.operators.attribution import attribute_patients
 from leadledger.operators.bundle import build_bundles
+from leadledger.operators.date_windows import keep_window
 from leadledger.operators.fees import allocate_fees
 from leadledger.operators.outcomes import clean_outcomes
 from leadledger.sources.tables import Tables
 from leadledger.storage.scratch import materialize
 
+Step = Literal["cells", "attributed", "kpis"]
+
 
 class Ledger:
     """Every derived table of one set of inputs.
 
     Only the steps up to `cells` see raw rows. From there on a tenant has at most periods x markets
-    x channels rows, however much traffic it has, so one shuffle by tenant serves all later windows
-    and aggregations.
+    x channels rows, however much traffic it has, so later steps can be partitioned by tenant.
+
+    With `window_as_of`, the fact holds only the completed periods of each tenant's trend window.
 
-    A job that reads a step several times names it in `reuse`, as "cells", "attributed" or "kpis".
-    It is then computed once, on first use.
+    A job that reads a step several times names it in `reuse`. It is then computed once, on first
+    use.
     """
 
     def __init__(
@@ -34,12 +40,14 @@ class Ledger:
         tables: Tables,
         settings: Settings = DEFAULTS,
         cadence: Cadence = Cadence.WEEKLY,
-        reuse: Collection[str] = (),
+        reuse: Collection[Step] = (),
+        window_as_of: date | None = None,
     ):
         self.tables = tables
         self.settings = settings
         self.cadence = cadence
         self.reuse = reuse
+        self.window_as_of = window_as_of
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Ledger:
@@ -89,7 +97,11 @@ class Ledger:
     @cached_property
     def fact(self) -> DataFrame:
         """The central fact, partitioned by tenant."""
-        return fact.build_fact(self.cells, self.cadence).repartition("tenant_id")
+        rows = fact.build_fact(self.cells, self.cadence)
+        if self.window_as_of:
+            kind, as_of = self.cadence.value, self.window_as_of
+            rows = keep_window(rows, self.tenants, kind, as_of, self.settings, day="period_start")
+        return rows.repartition("tenant_id")
 
     @cached_property
     def costed(self) -> DataFrame:
@@ -156,5 +168,5 @@ class Ledger:
             "tenant_id", *kpis.LEVEL_KEY, F.col("month").alias("reporting_month"), *kpis.FIGURES
         )
 
-    def _step(self, name: str, frame: DataFrame) -> DataFrame:
+    def _step(self, name: Step, frame: DataFrame) -> DataFrame:
         return materialize(frame) if name in self.reuse else frame

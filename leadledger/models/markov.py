@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
-from leadledger.functions.numbers import or_zero, ratio
+from leadledger.functions.numbers import or_zero, ratio, sums
 from leadledger.functions.text import is_present
 from leadledger.models.matrices import dot, with_inverse
 from leadledger.operators.contacts import CONTACT
@@ -83,7 +83,7 @@ def _chain_counts(leads: DataFrame, matches: DataFrame, settings: Settings) -> D
         .groupBy("tenant_id")
         .agg(
             F.count("won").alias("won"),
-            *[F.sum(name).alias(name) for name in tallies],
+            *sums(*tallies),
             *[F.count_if(F.col(f"visits_{i}") > 0).alias(f"journeys_{i}") for i in states],
             *[F.count_if(F.col("won") & (F.col("last") == i)).alias(f"wins_{i}") for i in states],
         )

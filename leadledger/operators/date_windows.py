@@ -59,13 +59,18 @@ def tenant_windows(
 
 
 def keep_window(
-    rows: DataFrame, tenants: DataFrame, kind: str, as_of: date, settings: Settings = DEFAULTS
+    rows: DataFrame,
+    tenants: DataFrame,
+    kind: str,
+    as_of: date,
+    settings: Settings = DEFAULTS,
+    day: str = "date",
 ) -> DataFrame:
-    """The rows of known tenants that are dated inside their tenant's window."""
+    """The rows of known tenants whose `day` lies inside their tenant's window."""
     start, end = window_bounds(kind, as_of, settings)
     starts = tenants.select("tenant_id", start.alias("window_start"))
-    joined = skew_join(rows.where(F.col("date") <= end), starts, ["tenant_id"])
-    return joined.where(F.col("date") >= F.col("window_start")).drop("window_start")
+    joined = skew_join(rows.where(F.col(day) <= end), starts, ["tenant_id"])
+    return joined.where(F.col(day) >= F.col("window_start")).drop("window_start")
 
 
 def week_spine(windows: DataFrame) -> DataFrame:

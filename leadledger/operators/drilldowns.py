@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
-from leadledger.functions.numbers import money_sum, ratio, rounded, settled_ratio
+from leadledger.functions.numbers import money_sum, ratio, rounded, settled_ratio, sums
 from leadledger.operators.classify import is_placed
 from leadledger.operators.joins import skew_join
 
@@ -32,10 +32,7 @@ def campaign_drilldown(campaign_weeks: DataFrame, reporting_months: DataFrame) -
     return (
         skew_join(placed, months, ["tenant_id", "month"], "left_semi")
         .groupBy("tenant_id", "campaign_name", "market", "campaign_type")
-        .agg(
-            money_sum("spend").alias("spend"),
-            *[F.sum(name).alias(name) for name in ("clicks", "impressions", "leads")],
-        )
+        .agg(money_sum("spend").alias("spend"), *sums("clicks", "impressions", "leads"))
         .withColumns({"cpc": ratio("spend", "clicks"), "cost_per_lead": ratio("spend", "leads")})
     )
 
@@ -66,7 +63,7 @@ def channel_mix(costed: DataFrame) -> DataFrame:
     """Each channel's share of its market's sessions, leads and all-in cost."""
     shares = {"session_share": "sessions", "lead_share": "leads", "cost_share": "all_in_cost"}
     market = Window.partitionBy("tenant_id", "market")
-    sums = costed.groupBy(*_PANEL).agg(*[F.sum(name).alias(name) for name in shares.values()])
-    return sums.withColumns(
+    channels = costed.groupBy(*_PANEL).agg(*sums(*shares.values()))
+    return channels.withColumns(
         {share: settled_ratio(name, F.sum(name).over(market)) for share, name in shares.items()}
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadledger.config import DEFAULTS, Cadence, Settings
 from leadledger.functions.dates import period_labels, period_start, week_label, week_start
 from leadledger.functions.marketing import campaign_type
-from leadledger.functions.numbers import MONEY, money_sum, ratio
+from leadledger.functions.numbers import MONEY, money_sum, ratio, sums
 from leadledger.operators.classify import (
     LABEL_KEY,
     is_placed,
@@ -91,8 +91,7 @@ def campaign_weeks(ads: DataFrame, rules: DataFrame, settings: Settings = DEFAUL
         .groupBy(*LABEL_KEY, week_start("date").alias("period_start"))
         .agg(
             money_sum("cost").alias("spend"),
-            F.sum("clicks").alias("clicks"),
-            F.sum("impressions").alias("impressions"),
+            *sums("clicks", "impressions"),
             F.sum("conversions").alias("leads"),
         )
     )
@@ -111,15 +110,11 @@ def lead_event_traffic(
     weeks = (
         label_traffic(report_rows.where(F.col("event_name") == settings.lead_event), settings)
         .groupBy(*LABEL_KEY, "channel", week_start("date").alias("period_start"))
-        .agg(
-            F.count("*").alias("report_rows"),
-            F.sum("sessions").alias("sessions"),
-            F.sum("leads").alias("leads"),
-        )
+        .agg(F.count("*").alias("report_rows"), *sums("sessions", "leads"))
     )
     return (
         match_market(weeks, rules, settings)
         .where(is_placed("period_start"))
         .groupBy("tenant_id", week_label("period_start").alias("period"), "market", "channel")
-        .agg(*[F.sum(name).alias(name) for name in ("report_rows", "sessions", "leads")])
+        .agg(*sums("report_rows", "sessions", "leads"))
     )

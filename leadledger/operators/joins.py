@@ -17,7 +17,7 @@ def skew_join(
     later relies on the join's partitioning. A plain join loses that whenever an aggregation on
     the same keys comes before or after it. A null-safe join on nullable keys is partitioned by
     expressions that no other operator shares, so it keeps it. Small sides are still broadcast by
-    Spark's own size check. Put the side that may be skewed on the left; its keys are the ones kept.
+    Spark's own size check. Put the side that may be skewed on the left; its keys are kept.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.config import ALL, DEFAULTS, Settings
-from leadledger.functions.numbers import rounded, settled_ratio
+from leadledger.functions.numbers import rounded, settled_ratio, sums
 
 # Each level and the dimensions that it keeps apart.
 LEVELS = {
@@ -17,6 +17,7 @@ LEVELS = {
     "channel": ("channel",),
     "market_channel": ("market", "channel"),
 }
+SUMMARY_LEVELS = ("overview", "market")
 LEVEL_KEY = ("level", "market", "channel")
 FIGURES = (
     "online_new_patients", "total_leads", "all_in_cost", "media_spend", "roi",
@@ -79,23 +80,18 @@ def monthly_kpis(
     Costs add up across levels; patients and leads need not.
     """
     key = ["tenant_id", "month", *LEVEL_KEY]
-    fact_totals = _level_sums(
-        attributed,
-        ["tenant_id", "month", "complete"],
-        levels,
-        ["all_in_cost", "media_spend", "attributed_patients", "leads"],
+    fact_totals = _at_levels(attributed, levels).groupBy(*key).agg(
+        F.bool_or("complete").alias("complete"),
+        *sums("all_in_cost", "media_spend", "attributed_patients", "leads"),
     )
-    sheet_totals = _level_sums(
-        outcomes,
-        ["tenant_id", "month"],
-        ["overview", "market"],
-        ["new_patients_online", "total_leads"],
+    sheet_totals = _at_levels(outcomes, SUMMARY_LEVELS).groupBy(*key).agg(
+        *sums("new_patients_online", "total_leads")
     )
     patients = F.coalesce("new_patients_online", "attributed_patients")
     leads = F.coalesce("total_leads", "leads")
     return (
-        fact_totals.join(tenants.select("tenant_id", "revenue_per_patient"), "tenant_id")
-        .join(sheet_totals, key, "left")
+        fact_totals.join(sheet_totals, key, "left")
+        .join(tenants.select("tenant_id", "revenue_per_patient"), "tenant_id")
         .select(
             *key,
             "complete",
@@ -124,7 +120,7 @@ def topline_cards(kpis: DataFrame, referral_shares: DataFrame) -> DataFrame:
     """
     key = ["tenant_id", "level", "market", "reporting_month"]
     shares = referral_shares.withColumnRenamed("month", "reporting_month")
-    return kpis.where(F.col("level").isin("overview", "market")).join(shares, key, "left").select(
+    return kpis.where(F.col("level").isin(*SUMMARY_LEVELS)).join(shares, key, "left").select(
         *key, "roi", "online_new_patients", "online_pct_of_self_referrals",
         "self_referrals_pct_of_total", "cost_per_online_new_patient",
     )
@@ -143,10 +139,11 @@ def compare_with_benchmark(kpis: DataFrame, settings: Settings = DEFAULTS) -> Da
     ).withColumn("verdict", verdict.otherwise("undefined"))
 
 
-def _level_sums(
-    rows: DataFrame, keys: Sequence[str], levels: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """Sum measures at several levels at once. Unlike a cube, this keeps the rows' partitioning."""
+def _at_levels(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Each row once per level, with '(all)' for the dimensions that the level sums over.
+
+    Unlike a cube, this keeps the rows' partitioning.
+    """
 
     def group(level: str) -> Column:
         dimensions = [
@@ -155,8 +152,5 @@ def _level_sums(
         ]
         return F.struct(F.lit(level).alias("level"), *dimensions)
 
-    return (
-        rows.select(*keys, *measures, F.inline(F.array(*map(group, levels))))
-        .groupBy(*keys, *LEVEL_KEY)
-        .agg(*[F.sum(name).alias(name) for name in measures])
-    )
+    others = [name for name in rows.columns if name not in LEVEL_KEY]
+    return rows.select(*others, F.inline(F.array(*map(group, levels))))

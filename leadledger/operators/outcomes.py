@@ -16,17 +16,14 @@ MARKET_MONTH = ("tenant_id", "month", "market")
 
 def typed_summary(cells: DataFrame) -> DataFrame:
     """Summary cells as numbers, unreadable ones null, with the market in its compared form."""
-    numeric = ("year", "month", *SUMMARY_MEASURES)
-    numbers = F.struct(*[parse_number(name).alias(name) for name in numeric])
-    others = [name for name in cells.columns if name not in numeric]
-    parsed = cells.withColumn("numbers", computed_once(numbers)).select(*others, "numbers.*")
-    return parsed.withColumns(
-        {
-            "year": whole_number("year", 0, 9999),
-            "month": whole_number("month", 0, 9999),
-            "market": normalized_key("market"),
-        }
-    ).select(*cells.columns)
+    when = F.struct(parse_number("year").alias("year"), parse_number("month").alias("month"))
+    typed = {
+        "year": whole_number("when.year", 0, 9999),
+        "month": whole_number("when.month", 0, 9999),
+        "market": normalized_key("market"),
+        **{name: parse_number(name) for name in SUMMARY_MEASURES},
+    }
+    return cells.withColumn("when", computed_once(when)).withColumns(typed).drop("when")
 
 
 def dated_summary(typed: DataFrame) -> DataFrame:

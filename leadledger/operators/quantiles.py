@@ -25,7 +25,7 @@ def exact_quantiles(
     """
     band_key = [*keys, "band"]
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD).alias("band")
-    tally = rows.where(F.col(value).isNotNull()).groupBy(*keys, band, value).count()
+    banded = rows.where(F.isnotnull(value)).select(*keys, band, value)
 
     def position(quantile: float) -> Column:
         return (F.col("size") - 1) * quantile
@@ -45,15 +45,17 @@ def exact_quantiles(
 
     ranks = [to_rank(position(q)) for q in quantiles.values() for to_rank in (F.floor, F.ceil)]
     wanted_bands = (
-        tally.groupBy(*band_key)
-        .agg(F.sum("count").alias("count"))
+        banded.groupBy(*band_key)
+        .count()
         .withColumn("size", F.sum("count").over(Window.partitionBy(*keys)))
         .withColumn("through", running_count(keys, "band"))
         .where(reduce(or_, map(holds, ranks)))
         .select(*band_key, "size", (F.col("through") - F.col("count")).alias("below"))
     )
     return (
-        skew_join(tally, wanted_bands, band_key)
+        skew_join(banded, wanted_bands, band_key)
+        .groupBy(*band_key, "size", "below", value)
+        .count()
         .withColumn("through", F.col("below") + running_count(band_key, value))
         .groupBy(*keys, "size")
         .agg(*[interpolated(quantile).alias(name) for name, quantile in quantiles.items()])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.dates import week_label
-from leadledger.functions.numbers import or_zero, rounded, settled, settled_ratio
+from leadledger.functions.numbers import or_zero, rounded, settled, settled_ratio, sums
 from leadledger.operators.date_windows import WEEKLY, tenant_windows, week_spine
 from leadledger.operators.kpis import profit
 
@@ -49,14 +49,13 @@ def spend_and_leads(fact: DataFrame) -> DataFrame:
 
 def profile_fact(attributed: DataFrame) -> DataFrame:
     """The size, totals and chart axes of each tenant's attributed fact."""
-    totals = ("media_spend", "agency_fee", "all_in_cost", "attributed_patients")
     return attributed.groupBy("tenant_id").agg(
         F.count("*").alias("fact_rows"),
         *[
             F.size(F.collect_set(name)).cast("bigint").alias(f"{name}_count")
             for name in ("market", "channel", "period")
         ],
-        *[F.sum(name).alias(name) for name in totals],
+        *sums("media_spend", "agency_fee", "all_in_cost", "attributed_patients"),
         F.sort_array(F.collect_set("month")).alias("months"),
         F.sort_array(F.collect_set("period")).alias("periods"),
     )

@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.config import Settings
+from leadledger.config import ERROR, Settings
 from leadledger.functions.markup import as_currency, as_number, as_percent
 from leadledger.ledger import Ledger
 from leadledger.operators.control import source_freshness
 from leadledger.operators.joins import of_tenants
 from leadledger.quality.ingestion import ingestion_checks
 from leadledger.quality.output import output_checks
-from leadledger.quality.report import ERROR, as_records, summarize
+from leadledger.quality.report import as_records, summarize
 from leadledger.quality.transform import transform_checks
 from leadledger.session import run_together
 from leadledger.sources.schemas import SUMMARY_COLUMNS

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadledger.config import PRODUCERS
 from leadledger.functions.numbers import or_zero
 from leadledger.functions.text import or_empty, trimmed
 from leadledger.ledger import Ledger
-from leadledger.operators.control import PRODUCERS, SUCCESS, status_field
+from leadledger.operators.control import SUCCESS, status_field
 from leadledger.operators.joins import skew_join
 from leadledger.storage.scratch import cached
 from leadledger.storage.table import TableSpec

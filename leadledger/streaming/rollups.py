@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadledger.config import UNCLASSIFIED
 from leadledger.functions.dates import month_label, utc_day, week_label, week_start
 from leadledger.functions.marketing import campaign_type
-from leadledger.functions.numbers import money_sum, or_zero
+from leadledger.functions.numbers import money_sum, or_zero, sums
 from leadledger.jobs.history import add_to_attribution
 from leadledger.ledger import Ledger
 from leadledger.operators import classify
@@ -49,11 +49,7 @@ def follow_traffic(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP)
             classify.assign_market(batch, ledger.rules, settings)
             .where(F.col("market") != UNCLASSIFIED)
             .groupBy(*CELL)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.sum("sessions").alias("sessions"),
-                F.sum("leads").alias("leads"),
-            )
+            .agg(F.count("*").alias("row_count"), *sums("sessions", "leads"))
             .withColumn("period", week_label("period_start"))
         )
         stored = table.read_range("period_start", batch)
@@ -76,8 +72,7 @@ def follow_spend(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) ->
     )
     totals = [
         money_sum("spend").alias("spend"),
-        F.sum("clicks").alias("clicks"),
-        F.sum("impressions").alias("impressions"),
+        *sums("clicks", "impressions"),
         F.max("last_date").alias("last_date"),
     ]
 
@@ -119,8 +114,8 @@ def _in_time(days: int) -> Column:
     return F.datediff(utc_day("loaded_at"), "date") <= days
 
 
-def _add(sums: DataFrame, stored: DataFrame, table: Table, measures: Sequence[str]) -> DataFrame:
+def _add(batch: DataFrame, stored: DataFrame, table: Table, measures: Sequence[str]) -> DataFrame:
     """A batch's sums plus the stored ones of the same keys, which are kept in `stored`."""
     key = list(table.spec.key)
-    joined = sums.join(stored.select(*key, F.struct("*").alias("stored")), key, "left")
+    joined = batch.join(stored.select(*key, F.struct("*").alias("stored")), key, "left")
     return joined.withColumns({name: F.col(name) + or_zero(f"stored.{name}") for name in measures})

@@ -20,8 +20,7 @@ def spark() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # Tests run many short queries, on which the optimizing compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "Pacific/Auckland",

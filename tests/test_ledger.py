@@ -148,7 +148,11 @@ def test_markets_go_by_rule_order_unless_the_property_is_pinned(spark, whole_wor
 def test_channels_and_fee_pools_are_configurable(spark):
     settings = Settings.from_dict(
         {
-            "channels": [{"id": "social", "label": "Social", "groups": ["Organic Social"]}],
+            "channels": [
+                {"id": "social", "label": "Social", "groups": ["Organic Social"]},
+                {"id": "other", "label": "Other"},
+            ],
+            "paid_channel": "social",
             "fee_pools": [{"channel": "social", "share": 1.0, "weight": "sessions"}],
         }
     )
@@ -162,6 +166,19 @@ def test_channels_and_fee_pools_are_configurable(spark):
     assert_rows(costed.select("market", "channel", "agency_fee"), expected)
 
 
+@pytest.mark.parametrize(
+    "typo",
+    [
+        {"paid_channel": "typo"},
+        {"gating_producers": ["typo"]},
+        {"input_checks": [{"source": "ads", "name": "cost_non_negative", "severity": "typo"}]},
+    ],
+)
+def test_a_typo_that_would_silently_switch_a_rule_off_is_refused(typo):
+    with pytest.raises(ValueError, match="typo"):
+        Settings.from_dict(typo)
+
+
 @pytest.mark.parametrize(
     "kind, as_of, exact, start, end",
     [

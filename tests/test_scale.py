@@ -14,7 +14,9 @@ from leadledger.operators.joins import skew_join
 from tests.catalog import QUERIES
 from tests.compare import physical_plan
 
+# Hot keys must be split on any session, so the option that forces it is turned off.
 CLUSTER_LIKE = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -23,11 +25,10 @@ CLUSTER_LIKE = {
 
 @pytest.fixture
 def cluster(spark):
+    session = spark.newSession()
     for name, value in CLUSTER_LIKE.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in CLUSTER_LIKE:
-        spark.conf.unset(name)
+        session.conf.set(name, value)
+    return session
 
 
 def final_plan(frame) -> str:
