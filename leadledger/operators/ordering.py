@@ -74,7 +74,7 @@ def as_of_join(
 
     With `forward`, it is the earliest event at or after it. Of simultaneous events the greatest
     payload wins, and null keys match nothing. No pairs are formed: both sides are merged into one
-    timeline with a row per key and instant, along which payloads are carried.
+    timeline of distinct keys and instants, along which payloads are carried.
     """
 
     def instant(time: str) -> Column:
@@ -82,19 +82,17 @@ def as_of_join(
 
     asked = probes.select("*", instant(probe_time))
     questions = asked.where(_all_present(keys)).select(*keys, "instant")
+    # Probes have no value, and come after the events of their own instant.
+    is_probe = F.isnull("value")
     timeline = (
         skew_join(events, questions.select(*keys).distinct(), keys, "left_semi")
         .select(*keys, instant(event_time), payload.alias("value"))
         .unionByName(questions, allowMissingColumns=True)
-        .groupBy(*keys, "instant")
-        .agg(F.max("value").alias("value"), F.bool_or(F.col("value").isNull()).alias("tiebreak"))
-    )
-    # Instants are unique within a key here, so the tiebreak is free to mark the probed ones.
-    answers = (
-        with_previous(timeline, keys)
-        .where("tiebreak")
-        .select(*keys, "instant", F.coalesce("value", "previous").alias("match"))
+        .groupBy(*keys, "instant", is_probe.alias("tiebreak"))
+        .agg(F.max("value").alias("value"))
     )
+    answers = with_previous(timeline, keys).where(is_probe)
+    answers = answers.select(*keys, "instant", F.col("previous").alias("match"))
     return skew_join(asked, answers, [*keys, "instant"], "left").drop("instant")
 
 

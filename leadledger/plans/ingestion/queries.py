@@ -58,10 +58,15 @@ def staged_tabs_read(
 
 
 def scheduled_extraction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    manual: bool = False,
 ) -> DataFrame:
     """Stage the traffic and summary of each tenant whose switches allow it; return each status."""
-    return run_extraction(Tables(spark, data_dir), Warehouse(spark, output_dir), as_of)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    return run_extraction(tables, warehouse, as_of, manual=manual)
 
 
 def control_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -19,11 +19,15 @@ _OUTCOME = ("tenant_id", "outcome", "warnings", *HEADLINE)
 
 
 def weekly_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Run the weekly refresh, and return each tenant's outcome and headline figures."""
-    outcomes = run_refresh(Tables(spark, data_dir), Warehouse(spark, output_dir), as_of)
-    return outcomes.select(*_OUTCOME)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    return run_refresh(tables, warehouse, as_of, dry_run=dry_run).select(*_OUTCOME)
 
 
 def monthly_refresh(
