@@ -51,8 +51,13 @@ def export_conversions(
 def render_site(
     bundles: DataFrame, tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write each tenant's dashboard pages into its own folder, and return the list of pages."""
-    pages = render_pages(bundles, tables["tenants"], tables["markets"], settings)
+    """Write each tenant's dashboard pages into its own folder, and return the list of pages.
+
+    A tenant that the warehouse's latest refresh halted or warned about gets a banner that says so.
+    """
+    outcomes = warehouse.latest_snapshot([layout.RUN_OUTCOMES]).table(layout.RUN_OUTCOMES).read()
+    banners = outcomes.where(F.isnotnull("reason") | (F.col("warnings") > 0))
+    pages = render_pages(bundles, tables["tenants"], tables["markets"], banners, settings)
     pages = pages.withColumn("bytes", F.octet_length("html"))
     written = write_pages(pages, f"{warehouse.root}/{layout.SITE_FOLDER}")
     return _export(written, warehouse, layout.SITE_PAGES)

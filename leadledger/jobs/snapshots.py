@@ -17,14 +17,11 @@ from leadledger.session import run_together
 from leadledger.sources.tables import Tables
 from leadledger.storage import layout
 from leadledger.storage.table import TableSpec
-from leadledger.storage.warehouse import Warehouse
+from leadledger.storage.warehouse import NEVER, Warehouse
 
 # The time of day, in UTC, at which a scheduled run starts.
 RUN_TIME = time(12)
 
-# A day before every run, whose snapshot is therefore empty.
-NEVER = date(1970, 1, 1)
-
 RAW_STAGE = tuple(layout.RAW.values())
 BOTH_STAGES = (*RAW_STAGE, layout.ATTRIBUTED_SNAPSHOT)
 

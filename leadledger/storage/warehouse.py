@@ -13,6 +13,9 @@ from leadledger.storage.table import Table, TableSpec
 
 _RUN_PREFIX = "run_date="
 
+# A day before every run, whose snapshot is therefore empty.
+NEVER = date(1970, 1, 1)
+
 
 class Warehouse:
     """The tables under one root folder. Without a root, a new one in the shared folder is used."""
@@ -47,3 +50,7 @@ class Warehouse:
             if run_date < day and all(snapshot.table(spec).exists() for spec in specs):
                 return run_date
         return None
+
+    def latest_snapshot(self, holding: Iterable[TableSpec]) -> Warehouse:
+        """The latest snapshot that has all those tables, or else an empty one."""
+        return self.snapshot(self.latest_run_before(date.max, holding) or NEVER)

@@ -25,6 +25,9 @@ LABEL_WEEKS = TableSpec(
     key=(*LABEL_KEY, "channel", "date"),
 )
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def follow_weeks(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep traffic and spend per label, channel and week current, with bounded state.
@@ -33,6 +36,10 @@ def follow_weeks(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) ->
     it are dropped. Rows dated after their own load are left out, because one mistyped year would
     otherwise close every week of every tenant.
     """
+    # The open weeks of all labels are too many for the heap, unless the session says otherwise.
+    options = warehouse.spark.conf
+    options.set(_STATE_STORE, options.get(_STATE_STORE, _ROCKS_DB))
+
     table = warehouse.table(LABEL_WEEKS)
     is_possible = F.col("date") <= utc_day("loaded_at")
     traffic, ads = (

@@ -11,7 +11,7 @@ from leadledger import Tables
 from leadledger.jobs import exports
 from leadledger.plans.publishing.queries import dashboard_page_grid, dashboard_pages_render
 from leadledger.storage import layout
-from tests.builders import markets, tables_of, tenant, visit
+from tests.builders import NOW, frame, markets, tables_of, tenant, visit
 from tests.compare import rows_of
 
 
@@ -89,6 +89,22 @@ def test_the_site_has_a_safe_linked_file_for_every_page(spark, tmp_path, awkward
     assert linked >= {(page.tenant_id, page.path) for page in pages if page.state != "tbd"}
 
 
+def test_only_halted_or_warned_tenants_get_a_banner(spark, warehouse):
+    outcomes = [
+        {"tenant_id": 1, "warnings": 0, "notice": "fine"},
+        {"tenant_id": 2, "warnings": 1, "notice": "a gap"},
+        {"tenant_id": 3, "reason": "stale", "notice": "not <refreshed>"},
+    ]
+    stored = warehouse.snapshot(NOW.date()).table(layout.RUN_OUTCOMES)
+    stored.replace(frame(spark, layout.RUN_OUTCOMES.schema, outcomes))
+    tables = tables_of(spark, tenants=[tenant(n) for n in (1, 2, 3)])
+    exports.render_site(warehouse.table(layout.PUBLISHED_BUNDLES).read(), tables, warehouse)
+
+    overviews = sorted(Path(warehouse.root, layout.SITE_FOLDER).glob("*/index.html"))
+    banners = [re.findall("<aside.*?>(.*)</aside>", page.read_text()) for page in overviews]
+    assert banners == [[], ["a gap"], ["not &lt;refreshed&gt;"]]
+
+
 def test_a_market_name_cannot_lead_out_of_the_site(spark, warehouse):
     tables = tables_of(
         spark,
