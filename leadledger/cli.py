@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -124,6 +125,8 @@ def stream(run: Run) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A tenant that fails its checks is reported without failing the command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("leadledger").setLevel(logging.INFO)
     overrides = json.loads(options.settings.read_text()) if options.settings else {}
     settings = Settings.from_dict(overrides)
     spark = build_session()

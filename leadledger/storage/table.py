@@ -12,6 +12,7 @@ A table expects one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -23,7 +24,11 @@ from pyspark.sql.types import StructType
 from leadledger.operators.joins import skew_join
 from leadledger.storage import files
 
-# Every load costs its readers a little, so a table that has this many is written whole again.
+logger = logging.getLogger(__name__)
+
+# Readers scan replaced rows too. So a table is written whole again once its upserts are this many
+# times the size of its last full load, or once it has this many loads.
+MAX_UPSERT_GROWTH = 2
 MAX_LOADS = 64
 
 _FORMAT_OPTIONS = {
@@ -76,7 +81,7 @@ class Table:
         return bool(label) and any(load.label == label for load in self._loads())
 
     def folders(self) -> list[str]:
-        """The folders that hold current rows. Any other folder under rows/ may be expired."""
+        """The folders that hold current rows. Loads with lower numbers may be expired."""
         return [self._folder("rows", load.number) for load in self._current_loads()]
 
     def read(self) -> DataFrame:
@@ -134,7 +139,12 @@ class Table:
             self._finish(number, "upsert", label)
 
     def _fold_if_due(self) -> None:
-        if len(self._current_loads()) >= MAX_LOADS:
+        def size(load: _Load) -> int:
+            return files.total_bytes(self.spark, self._folder("rows", load.number))
+
+        loads = self._current_loads()
+        upserted = sum(size(load) for load in loads if load.kind == "upsert")
+        if len(loads) >= MAX_LOADS or (upserted and upserted > MAX_UPSERT_GROWTH * size(loads[0])):
             self.replace(self.read())
 
     def _loads(self) -> list[_Load]:
@@ -172,3 +182,4 @@ class Table:
     def _finish(self, number: int, kind: str, label: str) -> None:
         marker = f"{number}.{kind}.{quote(label, safe='')}"
         files.create_marker(self.spark, f"{self.path}/done/{marker}")
+        logger.info("finished %s load %d of %s", kind, number, self.path)

@@ -67,6 +67,16 @@ def test_many_loads_are_folded_into_one(warehouse, notes, monkeypatch):
     assert rows_of(table.read()) == [(0, "v3"), *[(n, "kept") for n in (1, 2, 3, 4)]]
 
 
+def test_upserts_that_outgrow_the_table_are_folded_early(warehouse, notes):
+    table = warehouse.table(NOTES)
+    table.upsert(notes((1, "kept")))
+    table.upsert(notes(*[(2, f"note {number}") for number in range(5000)]))
+    outgrown = table.folders()
+    table.upsert(notes((2, "last")))
+    assert not set(outgrown) & set(table.folders())
+    assert rows_of(table.read()) == [(1, "kept"), (2, "last")]
+
+
 def test_a_root_may_hold_spaces(spark, tmp_path, notes):
     table = Warehouse(spark, str(tmp_path / "my results")).table(NOTES)
     table.replace(notes((1, "a")))
