@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
+from leadledger.functions.marketing import channel_of
 from leadledger.functions.numbers import or_zero, ratio, sums
 from leadledger.functions.text import is_present
 from leadledger.models.matrices import dot, with_inverse
 from leadledger.operators.contacts import CONTACT
-from leadledger.operators.leads import distinct_leads
 from leadledger.operators.ordering import with_previous
 
 
@@ -64,19 +64,24 @@ def _chain_counts(leads: DataFrame, matches: DataFrame, settings: Settings) -> D
     """
     channels = list(settings.reachable_channels)
     states = range(len(channels))
-    touches = distinct_leads(leads.where(is_present("email_key")), settings).select(
+    state = F.array_position(F.lit(channels), channel_of("channel_group", settings)) - 1
+    touches = leads.where(is_present("email_key")).select(
         *CONTACT,
         F.unix_micros("captured_at").alias("instant"),
         F.col("lead_id").alias("tiebreak"),
-        (F.array_position(F.lit(channels), F.col("channel")) - 1).alias("value"),
+        state.alias("value"),
     )
     came_from, is_at = ([F.col(name) == i for i in states] for name in ("previous", "value"))
     tallies = {f"visits_{i}": is_at[i] for i in states}
     tallies |= {f"steps_{i}_{j}": came_from[i] & is_at[j] for i, j in product(states, repeat=2)}
-    journeys = with_previous(touches, CONTACT).groupBy(*CONTACT).agg(
-        F.max_by("value", F.struct("instant", "tiebreak")).alias("last"),
-        *[F.count_if(condition).alias(name) for name, condition in tallies.items()],
+    journeys = with_previous(touches.distinct(), CONTACT).groupBy(*CONTACT).agg(
+        *[F.count_if(condition).alias(name) for name, condition in tallies.items()]
     )
+
+    def ends_in(i: int) -> Column:
+        """A journey ends in the one channel that it enters more often than it leaves."""
+        return F.col(f"visits_{i}") > sum(F.col(f"steps_{i}_{j}") for j in states)
+
     winners = matches.where(is_present("email_key")).select(*CONTACT, F.lit(True).alias("won"))
     return (
         journeys.join(winners.distinct(), list(CONTACT), "left")
@@ -85,6 +90,6 @@ def _chain_counts(leads: DataFrame, matches: DataFrame, settings: Settings) -> D
             F.count("won").alias("won"),
             *sums(*tallies),
             *[F.count_if(F.col(f"visits_{i}") > 0).alias(f"journeys_{i}") for i in states],
-            *[F.count_if(F.col("won") & (F.col("last") == i)).alias(f"wins_{i}") for i in states],
+            *[F.count_if(F.col("won") & ends_in(i)).alias(f"wins_{i}") for i in states],
         )
     )
