@@ -110,6 +110,11 @@ def restate(run: Run) -> None:
     RESTATEMENTS[run.options.name](run.tables, run.warehouse, run.settings)
 
 
+def update_attribution(run: Run) -> None:
+    """Add the rows loaded since the last update to the stored attributed fact."""
+    history.update_attribution(run.tables, run.warehouse, run.settings)
+
+
 def backfill(run: Run) -> None:
     """Store the KPIs of every past month."""
     history.backfill_kpis(Ledger(run.tables, run.settings), run.warehouse)
@@ -180,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("restate", restate)
     option("name", choices=RESTATEMENTS)
 
+    command("update-attribution", update_attribution)
     command("backfill", backfill)
 
     option = command("stream", stream)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def from_unix_micros(micros: int) -> datetime:
+    """The aware UTC time that lies so many microseconds after the epoch."""
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+
+
 def parse_iso_date(text: Column | str) -> Column:
     """A real day written exactly YYYY-MM-DD, else null."""
     text = as_column(text)

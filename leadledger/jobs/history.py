@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,16 +58,30 @@ def restate_ads(tables: Tables, warehouse: Warehouse, settings: Settings = DEFAU
     return campaign_day_changes(replaced, extract)
 
 
-def add_to_attribution(
-    arrivals: DataFrame, ledger: Ledger, warehouse: Warehouse, label: str
-) -> None:
-    """Add the fact of newly arrived rows to the stored attributed fact, once per label.
+def update_attribution(
+    tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add the rows loaded since the last update to the stored attributed fact, and return it.
+
+    Each update is labelled with the load time of its latest row, and the next starts after that.
+    So it may run at any interval, provided that rows are staged in the order of `loaded_at`.
+    """
+    table = warehouse.table(layout.ATTRIBUTION)
+    if mark := table.last_label():
+        tables = tables.loaded_after(datetime.fromisoformat(mark))
+    if newest := tables.last_loaded_at():
+        ledger = Ledger(tables, settings)
+        add_to_attribution(ledger.fact, ledger, table, newest.isoformat())
+    return table.read()
+
+
+def add_to_attribution(arrivals: DataFrame, ledger: Ledger, table: Table, label: str) -> None:
+    """Add the fact of newly arrived rows to a stored attributed fact, once per label.
 
     One new row can move every fee of its week and every patient of its month, so each touched
     tenant-month is attributed again. Its stored sums stand in for the raw rows behind them, so the
     work follows the size of the load and not that of the history. `written_by` keeps the label.
     """
-    table = warehouse.table(layout.ATTRIBUTION)
 
     def attribute(fact: DataFrame) -> None:
         attributed = ledger.with_patients(ledger.with_fees(fact))
@@ -77,7 +92,7 @@ def add_to_attribution(
     elif not table.holds(label):
         with cached(arrivals):
             stored = table.read_range("month", arrivals).select(*arrivals.columns)
-            touched = stored.join(arrivals, list(layout.ATTRIBUTION.key), "left_semi")
+            touched = stored.join(arrivals, list(table.spec.key), "left_semi")
             cells = touched.unionByName(arrivals).repartition("tenant_id")
             attribute(cells.groupBy(*GRAIN).agg(*measure_sums()))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger import Ledger, Tables, Warehouse
+from leadledger.functions.dates import as_utc
 from leadledger.jobs import history, snapshots
 from leadledger.operators import changes
 from leadledger.operators.attribution import ATTRIBUTED_FIGURES
@@ -75,16 +76,12 @@ def incremental_attribution_refresh(
 
     `refreshed` marks the tenant-months that the new rows touched; the others were left alone.
     """
-    ledger, warehouse = Ledger.open(spark, data_dir), Warehouse(spark, output_dir)
-    last_run = as_of - timedelta(weeks=1)
-    earlier, later = f"before-{last_run.date()}", f"since-{last_run.date()}"
-    for label, load in (
-        (earlier, ledger.tables.loaded_before(last_run)),
-        (later, ledger.tables.loaded_since(last_run)),
-    ):
-        history.add_to_attribution(Ledger(load).fact, ledger, warehouse, label)
-    refreshed = (F.col("written_by") == later).alias("refreshed")
-    return warehouse.table(layout.ATTRIBUTION).read().select(*GRAIN, *ATTRIBUTED_FIGURES, refreshed)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    last_run = as_utc(as_of) - timedelta(weeks=1)
+    history.update_attribution(tables.loaded_before(last_run), warehouse)
+    updated = history.update_attribution(tables, warehouse)
+    refreshed = F.col("written_by").cast("timestamp") >= last_run
+    return updated.select(*GRAIN, *ATTRIBUTED_FIGURES, refreshed.alias("refreshed"))
 
 
 def kpi_history_backfill(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from leadledger import Ledger, Warehouse
 from leadledger.operators.attribution import ATTRIBUTED_FIGURES
 from leadledger.operators.fact import GRAIN
-from leadledger.storage import layout
 from leadledger.streaming import health, landing, pairs, recent, rollups
 
 
@@ -44,7 +43,7 @@ def stream_attribution_refresh(
     """The costed, attributed fact, kept up as traffic and ad files land."""
     warehouse = Warehouse(spark, output_dir)
     rollups.follow_attribution(Ledger.open(spark, data_dir), warehouse).awaitTermination()
-    return warehouse.table(layout.ATTRIBUTION).read().select(*GRAIN, *ATTRIBUTED_FIGURES)
+    return warehouse.table(rollups.LIVE_ATTRIBUTION).read().select(*GRAIN, *ATTRIBUTED_FIGURES)
 
 
 def stream_report_landing(

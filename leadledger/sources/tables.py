@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadledger.functions.dates import as_utc
+from leadledger.functions.dates import as_utc, from_unix_micros
 from leadledger.sources import schemas
 from leadledger.storage import files
 
@@ -57,9 +57,15 @@ class Tables:
         """The tables as a run at that time saw them."""
         return self._staged_where(F.col("loaded_at") < as_utc(cutoff))
 
-    def loaded_since(self, cutoff: datetime) -> Tables:
-        """The tables with only the traffic and ad rows that arrived at or after that time."""
-        return self._staged_where(F.col("loaded_at") >= as_utc(cutoff))
+    def loaded_after(self, mark: datetime) -> Tables:
+        """The tables with only the traffic and ad rows that arrived after that time."""
+        return self._staged_where(F.col("loaded_at") > as_utc(mark))
+
+    def last_loaded_at(self) -> datetime | None:
+        """When the latest traffic or ad row arrived, if there is any."""
+        times = self["web_traffic"].select("loaded_at").union(self["ad_spend"].select("loaded_at"))
+        (micros,) = times.agg(F.unix_micros(F.max("loaded_at"))).first()
+        return None if micros is None else from_unix_micros(micros)
 
     def _open(self, name: str) -> DataFrame:
         schema = schemas.BY_TABLE[name]

@@ -80,6 +80,10 @@ class Table:
         """Whether a load with this label has been completed."""
         return bool(label) and any(load.label == label for load in self._loads())
 
+    def last_label(self) -> str | None:
+        """The label of the latest completed load that has one."""
+        return next((load.label for load in reversed(self._loads()) if load.label), None)
+
     def folders(self) -> list[str]:
         """The folders that hold current rows. Loads with lower numbers may be expired."""
         return [self._folder("rows", load.number) for load in self._current_loads()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from leadledger.jobs.history import add_to_attribution
 from leadledger.ledger import Ledger
 from leadledger.operators import classify
 from leadledger.operators.fact import CELL, activity
+from leadledger.storage.layout import ATTRIBUTION
 from leadledger.storage.table import Table, TableSpec
 from leadledger.storage.warehouse import Warehouse
 from leadledger.streaming.runner import CATCH_UP, Pace, follow
@@ -32,6 +34,7 @@ SPEND_ROLLUP = TableSpec(
     clicks bigint, impressions bigint, last_date date""",
     key=("tenant_id", "month", "market", "campaign_type"),
 )
+LIVE_ATTRIBUTION = replace(ATTRIBUTION, name="live/attributed")
 
 
 def follow_traffic(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -104,7 +107,7 @@ def follow_attribution(
     )
 
     def merge(batch: DataFrame, label: str) -> None:
-        add_to_attribution(ledger.fact_of(batch), ledger, warehouse, label)
+        add_to_attribution(ledger.fact_of(batch), ledger, warehouse.table(LIVE_ATTRIBUTION), label)
 
     return follow(landed.drop("source", "kind"), merge, warehouse, "attribution", pace)
 

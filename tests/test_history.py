@@ -73,13 +73,17 @@ def test_an_update_writes_only_touched_months_and_only_once(spark, warehouse, sa
     assert written == updated.where("refreshed").count() < updated.count()
 
 
-def test_a_stopped_update_is_counted_once(spark, warehouse):
-    ledger = Ledger(tables_of(spark, web_traffic=[visit("2026-03-02", "Bend", leads=2)], **SETUP))
-    history.add_to_attribution(ledger.fact, ledger, warehouse, "first")
+def test_updates_week_after_week_count_each_row_once_despite_a_stop(spark, warehouse):
+    def update(weeks: int):
+        load_times = [NOW + timedelta(weeks=n, microseconds=n) for n in range(weeks)]
+        traffic = [visit("2026-03-02", "Bend", loaded_at=time) for time in load_times]
+        return history.update_attribution(tables_of(spark, web_traffic=traffic, **SETUP), warehouse)
+
+    assert rows_of(update(1), "leads") == [(1,)]
     with stopping_at(layout.ATTRIBUTION):
-        history.add_to_attribution(ledger.fact, ledger, warehouse, "second")
-    history.add_to_attribution(ledger.fact, ledger, warehouse, "second")
-    assert rows_of(warehouse.table(layout.ATTRIBUTION).read(), "leads") == [(4,)]
+        update(2)
+    for weeks in (3, 3, 4):
+        assert rows_of(update(weeks), "leads") == [(weeks,)]
 
 
 def test_a_backfill_replaces_only_the_months_it_covers(spark, warehouse):
