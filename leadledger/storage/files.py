@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,8 +30,14 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. One that exists already raises."""
+    create_file(spark, path, b"")
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. One that exists already raises."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -32,6 +32,13 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/leadledger-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    path = fresh_path(spark, purpose)
+    files.create_temporary_folder(spark, path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as read back from the shared folder.
 
@@ -39,8 +46,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     size, column pruning and a short plan. It is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = fresh_path(spark, "scratch")
-    files.create_temporary_folder(spark, path)
+    path = temporary_folder(spark, "scratch")
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
