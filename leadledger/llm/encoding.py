@@ -24,7 +24,7 @@ from leadledger.llm.tasks import BATCH_BYTES, even_slices
 MAX_REMEMBERED_PIECES = 1_000_000
 MAX_REMEMBERED_BYTES = 32
 
-_PIECES_PER_CALL = 2048
+_PIECES_PER_CALL = 64
 
 # A tokenizer whose ids for this text change when it is split is given whole texts instead.
 _PROBE = "It's one  of the,\n\nend.\n 12 345\t\tx \r\ny ; é  Σ 世 界 ́a \n"

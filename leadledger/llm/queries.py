@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from leadledger.llm import quality_rules
 from leadledger.llm.decontamination import decontaminate
 from leadledger.llm.encoding import tokenizer_file
+from leadledger.llm.jaccard_join import JaccardJoin
+from leadledger.llm.language_model import PitmanYorModel
 from leadledger.llm.packing import pack_documents
 from leadledger.llm.secret_scan import SHAPES, scan_secrets
+from leadledger.llm.substring_dedup import remove_repeated_passages
 from leadledger.llm.token_counts import count_tokens
 from leadledger.llm.token_files import read_token_files, write_token_files
 from leadledger.llm.url_filter import UrlRule, judge_urls
@@ -26,6 +29,12 @@ URL_RULES = (
 )
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies."""
+    components = JaccardJoin(_documents(spark, sf_dir)).components()
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
 def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum in them."""
     path = temporary_folder(spark, "tokens")
@@ -42,6 +51,19 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", terms, "soft_weight")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages that it repeats from earlier ones, and what was cut."""
+    return remove_repeated_passages(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed_words",
+        (F.col("n_removed_words") > 0).alias("has_repeat"),
+        "source_ids",
+        _listed(F.col("spans"), "start", "end").alias("spans"),
+        F.col("clean_text").alias("text"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats the benchmark, and which of its items."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
@@ -53,7 +75,23 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents by a model that has learned from nine in ten of them."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = PitmanYorModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
     )
 
 

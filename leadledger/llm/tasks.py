@@ -42,11 +42,7 @@ def map_batches(
 
 
 def annotate(
-    frame: DataFrame,
-    function: Callable[..., Sequence],
-    schema: str,
-    *inputs: str | Column,
-    batch_bytes: int = BATCH_BYTES,
+    frame: DataFrame, function: Callable[..., Sequence], schema: str, *inputs: str | Column
 ) -> DataFrame:
     """Add the columns that a function computes from the inputs, of which the first is a text.
 
@@ -59,7 +55,7 @@ def annotate(
     def run(*arrays: pa.Array) -> pa.Array:
         parts = [
             _record_batch(function(*(array[part] for array in arrays)), fields).to_struct_array()
-            for part in _text_slices(arrays[0], batch_bytes)
+            for part in _text_slices(arrays[:1])
         ]
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
@@ -76,10 +72,10 @@ def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataF
     return widened.drop(*clashing) if clashing else widened
 
 
-def text_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches with at most so many bytes of `text`, or one longer text."""
+def text_batches(batches: Batches, *columns: str) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches with at most BATCH_BYTES of `text`, or of one longer row."""
     for batch in batches:
-        for part in _text_slices(batch["text"], batch_bytes):
+        for part in _text_slices([batch[name] for name in columns or ["text"]]):
             yield batch[part]
 
 
@@ -98,8 +94,9 @@ def by_number(frame: DataFrame, column: str, count: int, *order: str) -> DataFra
     return frame.repartitionById(tasks, F.col(column)).sortWithinPartitions(column, *order)
 
 
-def _text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
-    return even_slices(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), limit)
+def _text_slices(columns: Sequence[pa.Array]) -> Iterator[slice]:
+    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
+    return even_slices(offsets_of(sizes), BATCH_BYTES)
 
 
 def _record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
