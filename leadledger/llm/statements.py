@@ -10,23 +10,34 @@ _LOWERED_TEXT = f"translate(coalesce(text, ''), {_LETTERS})"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+_NUMBERED_WORDS = """
+    SELECT doc_id, len(w) AS n_words, unnest(w) AS word, generate_subscripts(w, 1) AS place
+    FROM words
+"""
+
+
+def _run(size: int | str, keys: str = "doc_id") -> str:
+    """So many words from the row's own on, or as many as are left."""
+    return f"""string_agg(word, ' ') OVER (
+        PARTITION BY {keys} ORDER BY place ROWS BETWEEN CURRENT ROW AND {size} - 1 FOLLOWING
+    )"""
+
+
 NEAR_DUPLICATE_COMPONENTS = f"""
 WITH RECURSIVE
 words AS (SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, {_WORD}) AS w FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 2)), lambda i: array_to_string(w[i:i + 4], ' ')
-    )) AS shingle
-    FROM words WHERE len(w) > 0
+    SELECT DISTINCT doc_id, {_run(5)} AS shingle FROM ({_NUMBERED_WORDS})
+    QUALIFY place <= greatest(n_words - 4, 1)
 ),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ),
 overlaps_found AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ),
-links AS (
+links AS MATERIALIZED (
     SELECT one, other FROM overlaps_found
     JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 80 * (a.n + b.n - common)
@@ -96,19 +107,20 @@ item_windows AS (
     FROM items
 ),
 document_windows AS (
-    SELECT doc_id, size, unnest(range(1, len(w) - size + 2)) AS place, unnest(list_transform(
-        range(1, len(w) - size + 2), lambda i: array_to_string(w[i:i + size - 1], ' ')
-    )) AS run
-    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM items)) AS size FROM words)
+    SELECT doc_id, size, place, {_run("size", "doc_id, size")} AS run
+    FROM (
+        SELECT *, unnest((SELECT list(DISTINCT size) FROM items)) AS size FROM ({_NUMBERED_WORDS})
+    )
+    QUALIFY place + size - 1 <= n_words
 ),
 hit_words AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS word
     FROM document_windows JOIN item_windows USING (run)
 )
-SELECT doc_id, len(w) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     count(word) > 0 AS contaminated
-FROM words LEFT JOIN hit_words USING (doc_id) GROUP BY 1, 2
+FROM (SELECT doc_id, len(w) AS n_words FROM words) LEFT JOIN hit_words USING (doc_id) GROUP BY ALL
 """
 
 _FAILURE_BITS = " + ".join(
@@ -117,15 +129,13 @@ _FAILURE_BITS = " + ".join(
 
 QUALITY_VERDICTS = rf"""
 WITH
-parts AS (
+words AS (
     SELECT doc_id, coalesce(text, '') AS t, regexp_extract_all(t, {_WORD}) AS w,
         list_filter(string_split(t, chr(10)), lambda line: regexp_matches(line, {_WORD})) AS lines
     FROM documents
 ),
 triples AS (
-    SELECT doc_id, unnest(range(1, len(w) - 1)) AS place,
-        unnest(list_transform(range(1, len(w) - 1), lambda i: w[i:i + 2])) AS triple
-    FROM parts
+    SELECT doc_id, place, {_run(3)} AS triple FROM ({_NUMBERED_WORDS}) QUALIFY place + 2 <= n_words
 ),
 repeats AS (
     SELECT doc_id, len(list_distinct(flatten(list(range(place, place + 3))))) AS covered
@@ -142,7 +152,7 @@ measured AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         len(list_filter(lines, lambda l: regexp_matches(l, '^\s*[-*•‣◦]\s'))) AS n_bullet_lines,
         len(list_filter(lines, lambda l: regexp_matches(l, '(\.\.\.|…) *$'))) AS n_ellipsis_lines
-    FROM parts LEFT JOIN repeats USING (doc_id)
+    FROM words LEFT JOIN repeats USING (doc_id)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
