@@ -31,7 +31,7 @@ def stream_spend_rollup(
 def incremental_period_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The weekly fact from a watermarked stream, whose weeks stay open for 100 days."""
+    """The weekly fact from sums by label that are kept up as traffic and ad files land."""
     ledger, warehouse = Ledger.open(spark, data_dir), Warehouse(spark, output_dir)
     recent.follow_weeks(ledger, warehouse).awaitTermination()
     return recent.current_fact(ledger, warehouse)

@@ -1,6 +1,6 @@
-"""The weekly fact from a watermarked aggregation, for feeds that land roughly in date order.
+"""The weekly fact from a stream of traffic and ad files, in whatever order they land.
 
-Sums are kept by label and not by market. So the stream needs no join, and a change to a tenant's
+Sums are kept by label and not by market. So the stream needs no rules, and a change to a tenant's
 market rules applies to all its history the next time that the fact is read.
 """
 
@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadledger.functions.dates import utc_day, utc_midnight
+from leadledger.functions.dates import week_start
 from leadledger.ledger import Ledger
 from leadledger.operators.classify import LABEL_KEY
-from leadledger.operators.fact import activity, measure_sums
+from leadledger.operators.fact import MEASURES, activity, measure_sums
 from leadledger.storage.table import TableSpec
 from leadledger.storage.warehouse import Warehouse
-from leadledger.streaming.runner import CATCH_UP, Pace, follow
+from leadledger.streaming.runner import CATCH_UP, Pace, add_stored, follow
 
 LABEL_WEEKS = TableSpec(
     "live/label_weeks",
@@ -25,43 +25,23 @@ LABEL_WEEKS = TableSpec(
     key=(*LABEL_KEY, "channel", "date"),
 )
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def follow_weeks(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep traffic and spend per label, channel and week current, with bounded state.
-
-    A week closes once the newest date seen is more than the lookback past its end; later rows for
-    it are dropped. Rows dated after their own load are left out, because one mistyped year would
-    otherwise close every week of every tenant.
-    """
-    # The open weeks of all labels are too many for the heap, unless the session says otherwise.
-    options = warehouse.spark.conf
-    options.set(_STATE_STORE, options.get(_STATE_STORE, _ROCKS_DB))
-
+    """Keep traffic and spend per label, channel and week current. No week ever closes."""
     table = warehouse.table(LABEL_WEEKS)
-    is_possible = F.col("date") <= utc_day("loaded_at")
-    traffic, ads = (
-        ledger.tables.stream(name, pace.files_per_trigger).where(is_possible)
-        for name in ("web_traffic", "ad_spend")
-    )
-    # Windows are counted from 1970-01-01, a Thursday, so Mondays are four days on.
-    week = F.window("day_start", "7 days", startTime="4 days")
-    weeks = (
-        activity(traffic, ads, ledger.settings)
-        .withColumn("day_start", utc_midnight("date"))
-        .withWatermark("day_start", f"{ledger.settings.lookback_days} days")
-        .groupBy(*LABEL_KEY, "channel", week)
-        .agg(*measure_sums())
-        .withColumn("date", utc_day("window.start"))
+    landed = activity(
+        ledger.tables.stream("web_traffic", pace.files_per_trigger),
+        ledger.tables.stream("ad_spend", pace.files_per_trigger),
+        ledger.settings,
     )
+    dated = landed.where(F.isnotnull("date")).withColumn("date", week_start("date"))
 
-    def merge(changed: DataFrame, label: str) -> None:
-        # The sums are whole, so a replay is harmless, and it must run to commit the stream's state.
-        table.upsert(changed)
+    def merge(batch: DataFrame, label: str) -> None:
+        weeks = batch.groupBy(*LABEL_WEEKS.key).agg(*measure_sums())
+        stored = table.read_range("date", batch)
+        table.upsert(add_stored(weeks, stored, LABEL_WEEKS.key, MEASURES), label=label)
 
-    return follow(weeks, merge, warehouse, "label_weeks", pace)
+    return follow(dated.select(*LABEL_WEEKS.key, *MEASURES), merge, warehouse, "label_weeks", pace)
 
 
 def current_fact(ledger: Ledger, warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from leadledger.config import UNCLASSIFIED
 from leadledger.functions.dates import month_label, utc_day, week_label, week_start
 from leadledger.functions.marketing import campaign_type
-from leadledger.functions.numbers import money_sum, or_zero, sums
+from leadledger.functions.numbers import money_sum, sums
 from leadledger.jobs.history import add_to_attribution
 from leadledger.ledger import Ledger
 from leadledger.operators import classify
 from leadledger.operators.fact import CELL, activity
 from leadledger.storage.layout import ATTRIBUTION
-from leadledger.storage.table import Table, TableSpec
+from leadledger.storage.table import TableSpec
 from leadledger.storage.warehouse import Warehouse
-from leadledger.streaming.runner import CATCH_UP, Pace, follow
+from leadledger.streaming.runner import CATCH_UP, Pace, add_stored, follow
 
 TRAFFIC_ROLLUP = TableSpec(
     "live/traffic_weeks",
@@ -48,15 +47,19 @@ def follow_traffic(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP)
     )
 
     def merge(batch: DataFrame, label: str) -> None:
+        measures = ("row_count", "sessions", "leads")
+        labels = batch.groupBy(*classify.LABEL_KEY, "period_start", "channel").agg(
+            F.count("*").alias("row_count"), *sums("sessions", "leads")
+        )
         weeks = (
-            classify.assign_market(batch, ledger.rules, settings)
+            classify.match_market(labels, ledger.rules, settings)
             .where(F.col("market") != UNCLASSIFIED)
             .groupBy(*CELL)
-            .agg(F.count("*").alias("row_count"), *sums("sessions", "leads"))
+            .agg(*sums(*measures))
             .withColumn("period", week_label("period_start"))
         )
         stored = table.read_range("period_start", batch)
-        table.upsert(_add(weeks, stored, table, ["row_count", "sessions", "leads"]), label=label)
+        table.upsert(add_stored(weeks, stored, CELL, measures), label=label)
 
     return follow(visits, merge, warehouse, "traffic_rollup", pace)
 
@@ -89,7 +92,7 @@ def follow_spend(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) ->
             .agg(*totals)
         )
         stored = table.read_range("month", batch)
-        merged = _add(months, stored, table, ["spend", "clicks", "impressions"])
+        merged = add_stored(months, stored, SPEND_ROLLUP.key, ["spend", "clicks", "impressions"])
         merged = merged.withColumn("last_date", F.greatest("last_date", "stored.last_date"))
         table.upsert(merged, label=label)
 
@@ -115,10 +118,3 @@ def follow_attribution(
 def _in_time(days: int) -> Column:
     """Whether a row is dated, and was loaded at most that many days after its date."""
     return F.datediff(utc_day("loaded_at"), "date") <= days
-
-
-def _add(batch: DataFrame, stored: DataFrame, table: Table, measures: Sequence[str]) -> DataFrame:
-    """A batch's sums plus the stored ones of the same keys, which are kept in `stored`."""
-    key = list(table.spec.key)
-    joined = batch.join(stored.select(*key, F.struct("*").alias("stored")), key, "left")
-    return joined.withColumns({name: F.col(name) + or_zero(f"stored.{name}") for name in measures})

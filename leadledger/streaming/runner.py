@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadledger.functions.numbers import or_zero
 from leadledger.storage.warehouse import Warehouse
 
 
@@ -46,3 +48,11 @@ def follow(
         .trigger(**trigger)
         .start()
     )
+
+
+def add_stored(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """A batch's sums plus the stored ones of the same keys, which are kept in `stored`."""
+    joined = batch.join(stored.select(*key, F.struct("*").alias("stored")), list(key), "left")
+    return joined.withColumns({name: F.col(name) + or_zero(f"stored.{name}") for name in measures})
