@@ -34,11 +34,22 @@ def unquoted(cell: Column) -> Column:
 def with_json_object(rows: DataFrame, name: str, text: Column | str, members: str) -> DataFrame:
     """Add a JSON text's members as a struct, which is null unless the text is one whole object.
 
-    from_json ignores whatever follows the first value and salvages what it can of a cut-off one.
-    So the text is parsed inside an envelope, whose last member is reached only if the text is
-    exactly one well-formed value.
+    A value of the wrong type becomes null, and its neighbours in a list keep their places.
+
+    Spark's parsers ignore whatever follows the first value. So the text is parsed as a list with a
+    seal after it, which comes second only if the text is exactly one well-formed value. The seal is
+    the text's own hash, so no text can bring it along.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"value struct<{members}>, closed boolean", _STRICT_JSON)
-    value = F.when(F.col(name)["closed"], F.col(name)["value"])
-    return rows.withColumn(name, computed_once(parsed)).withColumn(name, value)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    schema = f"array<struct<{', '.join(filter(None, [members, '_seal bigint']))}>>"
+    typed = F.from_json(sealed, f"list {schema}, _corrupt_record string", _STRICT_JSON)
+    # The typed parser gives up a whole list over one element. A variant is cast value by value.
+    salvaged = F.try_variant_get(F.try_parse_json(sealed), "$.list", schema)
+    parsed = F.col(name)
+    values = F.when(parsed["_corrupt_record"].isNull(), parsed["list"]).otherwise(salvaged)
+    return (
+        rows.withColumn(name, computed_once(typed))
+        .withColumn(name, computed_once(values))
+        .withColumn(name, F.when(F.get(parsed, 1)["_seal"] == seal, F.get(parsed, 0)))
+    )

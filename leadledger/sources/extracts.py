@@ -26,14 +26,21 @@ def responses_of(responses: DataFrame, pulls: DataFrame, series: Sequence[str])
     return skew_join(responses, pulls.select(*key), key, "left_semi")
 
 
+def latest_responses(responses: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The responses of each series' latest pull, picked by their keys without parsing any body."""
+    return responses_of(responses, latest_fetches(responses, series), series)
+
+
 def traffic_pulls(pages: DataFrame) -> DataFrame:
     """Each property's latest `fetched_at`, and whether any page of that pull `failed`."""
-    return _latest_pulls(traffic_reports.page_health(pages), traffic_reports.SERIES)
+    health = traffic_reports.page_health(latest_responses(pages, traffic_reports.SERIES))
+    return health.groupBy(*traffic_reports.PULL).agg(F.bool_or("failed").alias("failed"))
 
 
 def ad_pulls(batches: DataFrame, tenants: DataFrame) -> DataFrame:
     """Each known tenant's latest `fetched_at`, and whether any batch of that pull `failed`."""
-    pulls = _latest_pulls(campaign_reports.batch_health(batches), campaign_reports.SERIES)
+    health = campaign_reports.batch_health(latest_responses(batches, campaign_reports.SERIES))
+    pulls = health.groupBy(*campaign_reports.PULL).agg(F.bool_or("failed").alias("failed"))
     return pulls.join(tenants, "tenant_id", "left_semi")
 
 
@@ -79,8 +86,3 @@ def ads_extract(
     results = live_campaign_rows(batches, pulls)
     results = results.where(in_lookback("date", "fetched_at", settings.lookback_days))
     return as_staged_ads(skew_join(results, filters, ["tenant_id"], "left").where(is_own))
-
-
-def _latest_pulls(health: DataFrame, series: Sequence[str]) -> DataFrame:
-    latest = F.max(F.struct("fetched_at", "failed")).alias("latest")
-    return health.groupBy(*series).agg(latest).select(*series, "latest.*")

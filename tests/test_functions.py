@@ -107,6 +107,7 @@ def test_only_one_well_formed_object_is_complete(spark):
     # The malformed documents are made up for the test.
     complete = ["{}", ' {"a": "1"}\n', '{"a": [1], "b": {"c": null}}']
     broken = ['{"a": "1"', '{"a": "1"} x', "{}{}", "{}}", "[{}]", "null", "{'a': 1}", "", None]
+    broken += ['{"a": "1"},"x":1', "{},{}", '{}],"x":[{}', '{},{"_seal":1}]}', '"{}"', '{"a": NaN}']
     bodies = frame(spark, "body string", [(body,) for body in complete + broken])
     parsed = documents.with_json_object(bodies, "parsed", "body", "a string")
     assert [body for (body,) in rows_of(parsed.dropna(), "body")] == sorted(complete)

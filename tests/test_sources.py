@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from leadledger import Tables
 from leadledger.sources import sheets
-from leadledger.sources.campaign_reports import flatten_batches
+from leadledger.sources.campaign_reports import batch_health, flatten_batches
 from leadledger.sources.landed import with_landed_files
 from leadledger.sources.schemas import AD_COLUMNS, TRAFFIC_COLUMNS
 from leadledger.sources.traffic_reports import flatten_pages, pull_health
@@ -113,3 +113,22 @@ def test_landed_files_stand_in_for_the_raw_tables(spark, tmp_path):
     assert rows_of(pull_health(tables["traffic_pages"])) == [
         (7, "main", datetime(2026, 6, 8, 11, 49, 51), 3, 2, 0, 1, False)
     ]
+
+
+def test_a_stray_element_keeps_its_place_and_trailing_text_fails_the_response(spark):
+    # The damaged bodies are made up for the test.
+    good = page(1, [["20260601", "Direct", "Bend", "3", "1"]])
+    stray = good["body"].replace('"rows": [', '"rows": ["stray", ')
+    stray = stray.replace('{"value": "Direct"}', "7")
+    pages = [good | {"body": stray}, page(2, body=good["body"] + ',"x":1')]
+    pages = frame(spark, "traffic_pages", pages)
+    assert rows_of(flatten_pages(pages), "row_no", "channel_group", "city", "sessions") == [
+        (1, "", "", 0), (2, "", "Bend", 3),
+    ]
+    assert rows_of(pull_health(pages), "failed_pages", "report_rows") == [(1, 2)]
+
+    results = ["stray", result("2026-06-01", "Bend")]
+    batches = [batch(1, results), batch(2, body=batch(2, results[1:])["body"] + ',"x":1')]
+    batches = frame(spark, "campaign_batches", batches)
+    assert rows_of(flatten_batches(batches), "row_no", "campaign_name") == [(1, ""), (2, "Bend")]
+    assert rows_of(batch_health(batches), "failed") == [(False,), (True,)]
