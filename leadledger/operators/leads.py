@@ -38,7 +38,7 @@ def match_patients(
 
     `lead_id`, `channel`, `campaign_name`, `email_key` and `lag_hours` are null without a match.
     """
-    # The as-of join keeps one lead per instant, so redelivered leads need no pass of their own.
+    # The as-of join takes one lead for each intake, so redelivered leads do no harm.
     lead = F.struct(
         "lead_id",
         "captured_at",
@@ -47,9 +47,11 @@ def match_patients(
         "email_key",
     )
     tracked = leads.where(is_present("click_id"))
-    matched = as_of_join(intakes, tracked, CLICK, "intake_at", "captured_at", lead)
-    return distinct_intakes(matched).select(
-        "intake_id", *CLICK, "intake_at", "month", "market",
+    # Redeliveries are equal rows, so a plain hash aggregation drops them.
+    patients = intakes.select("intake_id", *CLICK, "intake_at", "market").distinct()
+    return as_of_join(patients, tracked, CLICK, "intake_at", "captured_at", lead).select(
+        "intake_id", *CLICK, "intake_at",
+        utc_month("intake_at").alias("month"), normalized_key("market").alias("market"),
         "match.lead_id", "match.channel", "match.campaign_name", "match.email_key",
         hours_between("match.captured_at", "intake_at").alias("lag_hours"),
     )

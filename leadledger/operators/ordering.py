@@ -9,8 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.functions.dates import MICROS_PER_HOUR
-from leadledger.operators.joins import skew_join
+_SLOT_MICROS = 10_000_000
 
 
 def prior_period(value: Column | str, keys: Sequence[str], index: Column, step: int = 1) -> Column:
@@ -31,17 +30,17 @@ def with_previous(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `previous`: the last non-null `value` among a key's earlier events.
 
     Events are ordered by `instant`, in microseconds, then by `tiebreak`. One window per key would
-    send a busy key's events to one task. So each key is cut into hours; windows run within an
-    hour, and only each hour's last value passes through a window over the whole key. Events with a
-    null key or instant are left out.
+    send a busy key's events to one task. So each key is cut into slots of ten seconds; windows run
+    within a slot, and only each slot's last value passes through a window over the whole key,
+    which the calendar bounds. Events with a null key or instant are left out.
     """
-    hour_key = [*keys, "hour"]
-    hour = F.floor(F.col("instant") / MICROS_PER_HOUR).alias("hour")
+    slot_key = [*keys, "slot"]
+    slot = F.floor(F.col("instant") / _SLOT_MICROS).alias("slot")
     # Both branches below read exactly these rows and columns, so they share one shuffle.
-    hourly = (
-        events.select(*keys, "instant", "tiebreak", "value", hour)
-        .where(_all_present(hour_key))
-        .repartition(*hour_key)
+    slotted = (
+        events.select(*keys, "instant", "tiebreak", "value", slot)
+        .where(_all_present(slot_key))
+        .repartition(*slot_key)
     )
 
     def last_before(partition: Sequence[str], *order: str) -> Column:
@@ -50,13 +49,13 @@ def with_previous(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     position = F.when(F.col("value").isNotNull(), F.struct("instant", "tiebreak"))
     carried = (
-        hourly.groupBy(*hour_key)
+        slotted.groupBy(*slot_key)
         .agg(F.max_by("value", position).alias("value"))
-        .select(*hour_key, last_before(keys, "hour").alias("carried"))
+        .select(*slot_key, last_before(keys, "slot").alias("carried"))
         .where(F.col("carried").isNotNull())
     )
-    previous = F.coalesce(last_before(hour_key, "instant", "tiebreak"), "carried")
-    return hourly.join(carried, hour_key, "left").select(
+    previous = F.coalesce(last_before(slot_key, "instant", "tiebreak"), "carried")
+    return slotted.join(carried, slot_key, "left").select(
         *keys, "instant", "tiebreak", "value", previous.alias("previous")
     )
 
@@ -74,26 +73,26 @@ def as_of_join(
 
     With `forward`, it is the earliest event at or after it. Of simultaneous events the greatest
     payload wins, and null keys match nothing. No pairs are formed: both sides are merged into one
-    timeline of distinct keys and instants, along which payloads are carried.
+    timeline, along which payloads are carried. Probes travel whole, so nothing is joined back.
     """
 
     def instant(time: str) -> Column:
         return (-F.unix_micros(time) if forward else F.unix_micros(time)).alias("instant")
 
-    asked = probes.select("*", instant(probe_time))
-    questions = asked.where(_all_present(keys)).select(*keys, "instant")
-    # Probes have no value, and come after the events of their own instant.
-    is_probe = F.isnull("value")
-    timeline = (
-        skew_join(events, questions.select(*keys).distinct(), keys, "left_semi")
-        .select(*keys, instant(event_time), payload.alias("value"))
-        .unionByName(questions, allowMissingColumns=True)
-        .groupBy(*keys, "instant", is_probe.alias("tiebreak"))
-        .agg(F.max("value").alias("value"))
+    def tiebreak(probe: Column, value: Column) -> Column:
+        """Events have no probe, and so come before the probes of their own instant."""
+        return F.struct(probe.alias("probe"), value.alias("value")).alias("tiebreak")
+
+    can_match, nothing = _all_present([*keys, probe_time]), F.lit(None)
+    facts = events.select(
+        *keys, instant(event_time), tiebreak(nothing, payload), payload.alias("value")
+    )
+    questions = probes.where(can_match).select(
+        *keys, instant(probe_time), tiebreak(F.struct(*probes.columns), nothing), nothing
     )
-    answers = with_previous(timeline, keys).where(is_probe)
-    answers = answers.select(*keys, "instant", F.col("previous").alias("match"))
-    return skew_join(asked, answers, [*keys, "instant"], "left").drop("instant")
+    answers = with_previous(facts.union(questions), keys).where(F.isnotnull("tiebreak.probe"))
+    matched = answers.select("tiebreak.probe.*", F.col("previous").alias("match"))
+    return matched.unionByName(probes.where(~can_match), allowMissingColumns=True)
 
 
 def _all_present(columns: Sequence[str]) -> Column:
