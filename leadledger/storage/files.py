@@ -8,6 +8,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder. A path that does not exist raises."""
     system, location = _locate(spark, path)

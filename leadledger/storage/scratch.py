@@ -27,14 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/leadledger-{purpose}-{uuid.uuid4().hex}"
-
-
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared one, which is removed when the application ends."""
-    path = fresh_path(spark, purpose)
+    path = f"{shared_folder(spark)}/leadledger-{purpose}-{uuid.uuid4().hex}"
     files.create_temporary_folder(spark, path)
     return path
 

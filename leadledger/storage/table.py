@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -27,10 +28,14 @@ from leadledger.storage import files
 logger = logging.getLogger(__name__)
 
 # Readers scan replaced rows too. So a table is written whole again once its upserts are this many
-# times the size of its last full load, or once it has this many loads.
+# times the size of its last full load, or once it has this many loads. If it was only ever appended
+# to, just its recent small loads are merged.
 MAX_UPSERT_GROWTH = 2
 MAX_LOADS = 64
 
+# A load of the kind "merge-7" holds the rows of the loads from 7 up to itself.
+_MERGE = "merge-"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {
@@ -78,19 +83,19 @@ class Table:
 
     def holds(self, label: str) -> bool:
         """Whether a load with this label has been completed."""
-        return bool(label) and any(load.label == label for load in self._loads())
+        return bool(label) and _holds(self._loads(), label)
 
     def last_label(self) -> str | None:
         """The label of the latest completed load that has one."""
         return next((load.label for load in reversed(self._loads()) if load.label), None)
 
     def folders(self) -> list[str]:
-        """The folders that hold current rows. Loads with lower numbers may be expired."""
-        return [self._folder("rows", load.number) for load in self._current_loads()]
+        """The folders that hold current rows. All other finished loads may be expired."""
+        return [self._folder("rows", load.number) for load in _current(self._loads())]
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written. Later writes do not show."""
-        loads = self._current_loads()
+        loads = _current(self._loads())
         if not loads:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
@@ -122,8 +127,9 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to the table."""
-        if not self.holds(label):
-            self._fold_if_due()
+        loads = self._loads()
+        if not _holds(loads, label):
+            self._fold_if_due(_current(loads))
             self._finish(self._write_rows(rows), "append", label)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, label: str = "") -> None:
@@ -131,10 +137,11 @@ class Table:
 
         The work is that of the new rows alone; the other keys' rows are not rewritten.
         """
-        if not self.exists():
-            self.replace(rows, label)
-        elif not self.holds(label):
-            self._fold_if_due()
+        loads = self._loads()
+        if not loads:
+            self._finish(self._write_rows(rows), "full", label)
+        elif not _holds(loads, label):
+            self._fold_if_due(_current(loads))
             number = self._write_rows(rows)
             if replacing is None:
                 replacing = self._scan("rows", [number], self.schema)
@@ -142,24 +149,33 @@ class Table:
             self._save(keys, self._folder("replaces", number))
             self._finish(number, "upsert", label)
 
-    def _fold_if_due(self) -> None:
+    def _fold_if_due(self, loads: list[_Load]) -> None:
         def size(load: _Load) -> int:
             return files.total_bytes(self.spark, self._folder("rows", load.number))
 
-        loads = self._current_loads()
-        upserted = sum(size(load) for load in loads if load.kind == "upsert")
-        if len(loads) >= MAX_LOADS or (upserted and upserted > MAX_UPSERT_GROWTH * size(loads[0])):
+        upserted = [size(load) for load in loads if load.kind == "upsert"]
+        too_many = len(loads) >= MAX_LOADS
+        if upserted and (too_many or sum(upserted) > MAX_UPSERT_GROWTH * size(loads[0])):
             self.replace(self.read())
+        elif too_many:
+            self._merge_recent([load.number for load in loads])
+
+    def _merge_recent(self, numbers: list[int]) -> None:
+        """Merge the latest loads, back to one that stands for as many writes as they all do.
+
+        So the older a row is, the more rarely it is written again.
+        """
+        writes = [number - before for before, number in pairwise([0, *numbers])]
+        first = len(numbers) - 2
+        while first > 0 and writes[first - 1] < sum(writes[first:]):
+            first -= 1
+        merged = self._write_rows(self._scan("rows", numbers[first:], self.schema))
+        self._finish(merged, f"{_MERGE}{numbers[first]}", "")
 
     def _loads(self) -> list[_Load]:
         markers = (name.split(".", 2) for name in files.list_names(self.spark, f"{self.path}/done"))
         return sorted(_Load(int(number), kind, unquote(label)) for number, kind, label in markers)
 
-    def _current_loads(self) -> list[_Load]:
-        loads = self._loads()
-        first = max((load.number for load in loads if load.kind == "full"), default=0)
-        return [load for load in loads if load.number >= first]
-
     def _folder(self, part: str, number: int) -> str:
         return f"{self.path}/{part}/load={number}"
 
@@ -187,3 +203,19 @@ class Table:
         marker = f"{number}.{kind}.{quote(label, safe='')}"
         files.create_marker(self.spark, f"{self.path}/done/{marker}")
         logger.info("finished %s load %d of %s", kind, number, self.path)
+
+
+def _holds(loads: list[_Load], label: str) -> bool:
+    return bool(label) and any(load.label == label for load in loads)
+
+
+def _current(loads: list[_Load]) -> list[_Load]:
+    """The loads that no later full load or merge has taken the place of."""
+    current: list[_Load] = []
+    for load in loads:
+        if load.kind == "full":
+            current = []
+        elif load.kind.startswith(_MERGE):
+            current = [kept for kept in current if kept.number < int(load.kind[len(_MERGE) :])]
+        current.append(load)
+    return current

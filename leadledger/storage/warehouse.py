@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from leadledger.storage import files
-from leadledger.storage.scratch import fresh_path
+from leadledger.storage.scratch import temporary_folder
 from leadledger.storage.table import Table, TableSpec
 
 _RUN_PREFIX = "run_date="
@@ -18,11 +18,11 @@ NEVER = date(1970, 1, 1)
 
 
 class Warehouse:
-    """The tables under one root folder. Without a root, a new one in the shared folder is used."""
+    """The tables under one root folder. Without a root, they last only as long as the session."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else fresh_path(spark, "warehouse")
+        self.root = str(root).rstrip("/") if root else temporary_folder(spark, "warehouse")
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that layout."""

@@ -25,7 +25,8 @@ PAIRS = TableSpec(
 CLICK_EVENTS = TableSpec(
     "live/click_events",
     """tenant_id bigint, click_id string, is_lead boolean, id bigint, happened_at timestamp,
-    channel string, campaign_name string, day date""",
+    channel string, campaign_name string, month date""",
+    partition_by=("month",),
 )
 
 
@@ -33,14 +34,15 @@ def follow_pairs(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) ->
     """Append each pair of a lead and an intake that follows it within the lookback, once.
 
     A pair is found by the batch that brings the second of its two halves, whichever that is. Only
-    stored events within the lookback of the batch's own days are read.
+    stored months within the lookback of the batch's own days are read.
     """
     days = ledger.settings.lookback_days
     pairs, events = warehouse.table(PAIRS), warehouse.table(CLICK_EVENTS)
 
     def merge(batch: DataFrame, label: str) -> None:
-        reach = F.explode(F.array(F.date_sub("day", days), F.date_add("day", days))).alias("day")
-        known = events.read_range("day", batch.select(reach))
+        day = utc_day("happened_at")
+        reach = F.explode(F.array(F.trunc(day - days, "month"), day + days)).alias("month")
+        known = events.read_range("month", batch.select(reach))
         unseen = batch.distinct().join(known, ["is_lead", "id"], "left_anti")
         with cached(unseen) as fresh:
             partners = skew_join(known, fresh.select(*CLICK).distinct(), CLICK, "left_semi")
@@ -70,7 +72,8 @@ def _click_events(ledger: Ledger, pace: Pace) -> DataFrame:
         F.col("intake_at").alias("happened_at"),
     )
     events = leads.unionByName(intakes, allowMissingColumns=True)
-    return events.where(is_present("click_id")).withColumn("day", utc_day("happened_at"))
+    month = F.trunc(utc_day("happened_at"), "month")
+    return events.where(is_present("click_id")).withColumn("month", month)
 
 
 def _pair(lead_events: DataFrame, intake_events: DataFrame, days: int) -> DataFrame:

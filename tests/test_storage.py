@@ -102,3 +102,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_appends_past_the_limit_merge_only_the_recent_loads(warehouse, notes, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LOADS", 5)
+    table, oldest = warehouse.table(NOTES), []
+    for number in range(11):
+        table.append(notes((number, "kept")), label=f"batch-{number}")
+        oldest.append(table.folders()[0])
+        assert len(table.folders()) <= 5
+    table.append(notes((0, "replayed")), label="batch-0")
+    assert len(set(oldest[5:])) == 1
+    assert rows_of(table.read()) == [(number, "kept") for number in range(11)]
