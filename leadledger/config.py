@@ -119,6 +119,10 @@ class Settings:
     max_row_growth: float = 1.5
     share_tolerance: float = 0.01
 
+    # Reactivation mails
+    lapse_days: int = 90
+    return_days: int = 60
+
     # Alerts
     max_roi_swing: float = 0.5
     max_unclassified_rate: float = 0.05

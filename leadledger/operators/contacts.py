@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from leadledger.config import ALL, DEFAULTS, Settings
 from leadledger.functions.dates import hours_between, utc_day, utc_month, week_start
 from leadledger.functions.marketing import channel_of
-from leadledger.functions.numbers import or_zero, ratio
+from leadledger.functions.numbers import ratio
 from leadledger.functions.text import is_present, normalized_key
-from leadledger.operators.joins import skew_join
-from leadledger.operators.leads import distinct_leads
+from leadledger.operators.ordering import as_of_join
 from leadledger.storage.scratch import materialize
 
 CONTACT = ("tenant_id", "email_key")
 NOT_SET = "(not set)"
 
-# How web analytics marks a visit that came from a mail.
-MAIL_CHANNEL_GROUP = "Email"
-MAIL_MEDIUM = "email"
-
 # Sketches of 2^14 registers have a standard error of 0.8%, and are all but exact when small.
 _SKETCH_BITS = 14
 
@@ -70,54 +65,58 @@ def unique_contacts(leads: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def reactivation_engagement(leads: DataFrame, matches: DataFrame) -> DataFrame:
-    """How each tenant's former patients respond to each mail `sequence`, and to '(all)' of them.
+def reactivation_engagement(
+    sends: DataFrame, addresses: DataFrame, intakes: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How lapsed patients respond to each tenant's mail `sequence`, and to '(all)' of them.
 
-    A contact is a former patient from the first intake matched to one of its leads. A response is
-    a later lead of that contact that came from a mail; its source tag names the sequence. A patient
-    is reactivated if another intake is matched to it at or after its first response.
+    A mail counts if its recipient's latest intake lies at least `lapse_days` before it, so mails to
+    recent patients and to mere leads do not. A click implies an opening, and neither counts if it
+    is timed before the mail. A patient is reactivated by another intake within `return_days` after
+    a mail, and the days to that return run from the last such mail.
     """
-    patients = materialize(
-        matches.where(is_present("email_key"))
-        .groupBy(*CONTACT)
-        .agg(F.min("intake_at").alias("first_intake"), F.max("intake_at").alias("last_intake"))
-    )
-    from_mail = (F.col("channel_group") == MAIL_CHANNEL_GROUP) | (
-        normalized_key("utm_medium") == MAIL_MEDIUM
-    )
-    mails = distinct_leads(leads.where(is_present("email_key") & from_mail)).select(
-        *CONTACT, "captured_at", utm_tag("utm_source").alias("source")
+    known = addresses.where(is_present("email_key"))
+    visits = known.join(intakes, ["tenant_id", "intake_id"]).select(*CONTACT, "intake_at")
+    visits = materialize(visits.distinct())
+
+    def followed(time: str) -> Column:
+        return (F.col(time) >= F.col("sent_at")).eqNullSafe(True)
+
+    def with_visit(mails: DataFrame, forward: bool) -> DataFrame:
+        times = "sent_at", "intake_at"
+        return as_of_join(materialize(mails), visits, CONTACT, *times, F.col("intake_at"), forward)
+
+    mails = sends.where(is_present("email_key")).select(
+        "send_id",
+        *CONTACT,
+        "sent_at",
+        utm_tag("sequence_name").alias("sequence"),
+        (followed("opened_at") | followed("clicked_at")).alias("opened"),
+        followed("clicked_at").alias("clicked"),
     )
+    has_lapsed = hours_between("match", "sent_at") >= 24 * settings.lapse_days
+    to_lapsed = with_visit(mails.distinct(), forward=False).where(has_lapsed).drop("match")
+    days = hours_between("sent_at", "match") / 24
     by_patient = (
-        skew_join(mails, patients, CONTACT)
-        .where(F.col("captured_at") > F.col("first_intake"))
-        .withColumn("sequence", F.explode(F.array_distinct(F.array("source", F.lit(ALL)))))
-        .groupBy(*CONTACT, "sequence", "first_intake", "last_intake")
-        .agg(F.count("*").alias("responses"), F.min("captured_at").alias("first_response"))
-    )
-    audiences = patients.groupBy("tenant_id").agg(F.count("*").alias("former_patients"))
-    # Tenants whose patients never responded still get their '(all)' row.
-    totals = audiences.select("tenant_id", F.lit(ALL).alias("sequence"))
-    came_back = F.col("last_intake") >= F.col("first_response")
-    days_to_response = hours_between("first_intake", "first_response") / 24
-    by_sequence = (
-        by_patient.unionByName(totals, allowMissingColumns=True)
-        .groupBy("tenant_id", "sequence")
+        with_visit(to_lapsed, forward=True)
+        .withColumn("sequence", F.explode(F.array_distinct(F.array("sequence", F.lit(ALL)))))
+        .groupBy(*CONTACT, "sequence")
         .agg(
-            F.count("first_response").alias("engaged_patients"),
-            or_zero(F.sum("responses")).alias("responses"),
-            F.count_if(came_back).alias("reactivated_patients"),
-            F.avg(days_to_response).alias("mean_days_to_response"),
+            F.count("*").alias("mails"),
+            F.bool_or("opened").alias("opened"),
+            F.bool_or("clicked").alias("clicked"),
+            F.min(F.when(days <= settings.return_days, days)).alias("days_to_return"),
         )
     )
-    return skew_join(by_sequence, audiences, ["tenant_id"]).select(
-        "tenant_id",
-        "sequence",
-        "former_patients",
-        "engaged_patients",
-        "responses",
-        "reactivated_patients",
-        ratio("engaged_patients", "former_patients").alias("engagement_rate"),
-        ratio("reactivated_patients", "engaged_patients").alias("reactivation_rate"),
-        "mean_days_to_response",
+    by_sequence = by_patient.groupBy("tenant_id", "sequence").agg(
+        F.sum("mails").alias("mails"),
+        F.count("*").alias("lapsed_patients"),
+        F.count_if("opened").alias("opened_patients"),
+        F.count_if("clicked").alias("clicked_patients"),
+        F.count("days_to_return").alias("reactivated_patients"),
+        F.avg("days_to_return").alias("mean_days_to_return"),
+    )
+    rates = {"open_rate": "opened", "click_rate": "clicked", "reactivation_rate": "reactivated"}
+    return by_sequence.withColumns(
+        {rate: ratio(f"{who}_patients", "lapsed_patients") for rate, who in rates.items()}
     )

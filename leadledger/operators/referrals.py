@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,53 +12,41 @@ from leadledger.functions.numbers import exceeds_share, or_zero, ratio
 from leadledger.functions.text import trimmed
 from leadledger.operators.joins import skew_join
 from leadledger.operators.leads import distinct_intakes
+from leadledger.storage.scratch import materialize
 
 # The categories that the reports single out.
 ROOT = "total_new_patients"
 SELF_REFERRALS = "self_referrals"
 ONLINE = "online"
 
-# A taxonomy of up to this many categories is walked in one task and broadcast.
-SMALL_TAXONOMY = 500
+# Each round of the climb makes the known stretch above a node this many times as long.
+_HOPS_PER_ROUND = 8
 
 _GROUP = ("tenant_id", "month", "level", "market")
 
-_CLIMB = """
-    WITH RECURSIVE climb(node, lineage, parent) MAX RECURSION LEVEL {depth} AS (
-        SELECT category, array(category), parent FROM {tree}
-        UNION ALL
-        SELECT climb.node, array_append(climb.lineage, climb.parent), above.parent
-        FROM climb LEFT JOIN {tree} AS above ON above.category = climb.parent
-        WHERE NOT array_contains(climb.lineage, climb.parent)
-    )
-    SELECT node, array_append(lineage, parent) AS path
-    FROM climb
-    WHERE parent IS NULL OR array_contains(lineage, parent)
-"""
-
 
-def lineages(tree: DataFrame, small_taxonomy: int = SMALL_TAXONOMY) -> DataFrame:
+def lineages(tree: DataFrame) -> DataFrame:
     """For each category as `node`, the names that it lies `under`, itself included.
 
     `sources` are those of them whose parent is the self-referrals category. Links may run to any
     depth, and may loop. The root is a node even if the taxonomy leaves it out.
+
+    Every node jumps along the stretches that the round before found for the nodes above it, so
+    the number of rounds grows only with the logarithm of the depth.
     """
     root = tree.sparkSession.range(1).select(F.lit(ROOT).alias("category"))
     tree = tree.unionByName(root, allowMissingColumns=True)
-    size = tree.count()
-    tree = tree.groupBy("category").agg(F.max("parent").alias("parent"))
-    is_small = size <= small_taxonomy
-    paths = _walk(tree) if is_small else tree.sparkSession.sql(_CLIMB, tree=tree, depth=size + 2)
-
-    # A path lists a node and its ancestors, and ends in null or in the first name that repeats.
-    path = F.col("path")
-    sources = F.filter(path, lambda _, index: F.get(path, index + 1) == SELF_REFERRALS)
-    result = paths.select(
-        "node",
-        F.array_distinct(F.array_compact(path)).alias("under"),
-        F.array_distinct(sources).alias("sources"),
+    own, is_source = F.array("category"), F.col("next") == SELF_REFERRALS
+    stretches = tree.groupBy("category").agg(F.max("parent").alias("next")).select(
+        F.col("category").alias("node"),
+        own.alias("under"),
+        F.when(is_source, own).otherwise(F.array()).alias("sources"),
+        "next",
     )
-    return F.broadcast(result) if is_small else result
+    while True:
+        stretches = materialize(_climb(stretches))
+        if stretches.where(F.isnotnull("next")).isEmpty():
+            return stretches.drop("next")
 
 
 def place_intakes(intakes: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -131,19 +121,23 @@ def self_referral_shares(placed: DataFrame, settings: Settings = DEFAULTS) -> Da
     )
 
 
-def _walk(tree: DataFrame) -> DataFrame:
-    """Each node's path, found in a map of all links. No path is longer than the map."""
-    links = F.col("links")
-
-    def step(path: Column, _: Column) -> Column:
-        top = F.element_at(path, -1)
-        return F.when(top.isNull(), path).otherwise(F.array_append(path, links[top]))
-
-    return (
-        tree.agg(F.map_from_entries(F.collect_list(F.struct("category", "parent"))).alias("links"))
-        .select(links, F.explode(links).alias("node", "parent"))
-        .withColumn("path", F.aggregate(F.map_keys(links), F.array("node", "parent"), step))
-    )
+def _climb(stretches: DataFrame) -> DataFrame:
+    """Lengthen each stretch. Its `next` name becomes null at the top, or once a loop is closed."""
+    hops = stretches.selectExpr("node", "struct(under, sources, next) AS hop0")
+    names = [f"hop{number}" for number in range(_HOPS_PER_ROUND)]
+    joined, under = hops, ["hop0.under"]
+    for before, name in pairwise(names):
+        above = hops.toDF(f"{name}_node", name)
+        joined = joined.join(above, F.expr(f"{before}.next <=> {name}_node"), "left")
+        # A parent that the taxonomy does not list is a last stretch of its own.
+        under.append(f"coalesce({name}.under, array({before}.next))")
+    sources = [f"{name}.sources" for name in names]
+    return joined.selectExpr(
+        "node",
+        f"array_distinct(array_compact(concat({', '.join(under)}))) AS under",
+        f"array_distinct(flatten(array_compact(array({', '.join(sources)})))) AS sources",
+        f"{names[-1]}.next",
+    ).withColumn("next", F.when(~F.array_contains("under", F.col("next")), F.col("next")))
 
 
 def _by_level(placed: DataFrame) -> DataFrame:

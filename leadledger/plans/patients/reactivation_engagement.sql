@@ -1,34 +1,38 @@
-WITH leads AS (SELECT DISTINCT * FROM lead_captures WHERE email_key <> ''),
-patients AS (
-    SELECT tenant_id, email_key, min(intake_at) AS first_intake, max(intake_at) AS last_intake
-    FROM {{matched_intakes}} JOIN leads USING (tenant_id, lead_id)
-    GROUP BY ALL
-),
-responses AS (
-    SELECT *, unnest(list_distinct([
-        coalesce(nullif({{typed_key: utm_source}}, ''), '(not set)'), '(all)'
-    ])) AS sequence
-    FROM leads JOIN patients USING (tenant_id, email_key)
-    WHERE captured_at > first_intake
-        AND (channel_group = 'Email' OR {{typed_key: utm_medium}} = 'email')
+WITH visits AS (
+    SELECT DISTINCT tenant_id, email_key, intake_at
+    FROM intake_contacts JOIN patient_intakes USING (tenant_id, intake_id)
+    WHERE email_key <> ''
 ),
-responders AS (
+mails AS (
     SELECT
-        tenant_id, sequence, email_key, first_intake, last_intake,
-        count(*) AS mails, min(captured_at) AS first_response
-    FROM responses
+        send_id, tenant_id, email_key, sent_at,
+        coalesce(nullif({{typed_key: sequence_name}}, ''), '(not set)') AS name,
+        coalesce(clicked_at >= sent_at, false) AS clicked,
+        coalesce(opened_at >= sent_at OR clicked_at >= sent_at, false) AS opened,
+        max(intake_at) FILTER (intake_at <= sent_at) AS last_visit,
+        min(intake_at) FILTER (intake_at >= sent_at) AS next_visit
+    FROM mail_sends JOIN visits USING (tenant_id, email_key)
     GROUP BY ALL
 ),
-audiences AS (SELECT tenant_id, count(*) AS former_patients FROM patients GROUP BY ALL)
+patients AS (
+    SELECT
+        tenant_id, email_key, sequence, count(*) AS mails, bool_or(opened) AS opened,
+        bool_or(clicked) AS clicked, min(wait) FILTER (wait <= 60) AS days_to_return
+    FROM (
+        SELECT
+            *, unnest(list_distinct([name, '(all)'])) AS sequence,
+            {{hours: sent_at; next_visit}} / 24 AS wait
+        FROM mails
+        WHERE {{hours: last_visit; sent_at}} >= 90 * 24
+    )
+    GROUP BY ALL
+)
 SELECT
-    tenant_id, sequence, former_patients,
-    count(email_key) AS engaged_patients,
-    coalesce(sum(mails), 0)::BIGINT AS responses,
-    count(*) FILTER (last_intake >= first_response) AS reactivated_patients,
-    engaged_patients / former_patients AS engagement_rate,
-    {{quotient: reactivated_patients; engaged_patients}} AS reactivation_rate,
-    avg({{hours: first_intake; first_response}} / 24) AS mean_days_to_response
-FROM (SELECT tenant_id, sequence FROM responders UNION SELECT tenant_id, '(all)' FROM audiences)
-JOIN audiences USING (tenant_id)
-LEFT JOIN responders USING (tenant_id, sequence)
-GROUP BY tenant_id, sequence, former_patients
+    tenant_id, sequence, sum(mails)::BIGINT AS mails, count(*) AS lapsed_patients,
+    count(*) FILTER (opened) AS opened_patients, count(*) FILTER (clicked) AS clicked_patients,
+    count(days_to_return) AS reactivated_patients, avg(days_to_return) AS mean_days_to_return,
+    opened_patients / lapsed_patients AS open_rate,
+    clicked_patients / lapsed_patients AS click_rate,
+    reactivated_patients / lapsed_patients AS reactivation_rate
+FROM patients
+GROUP BY tenant_id, sequence

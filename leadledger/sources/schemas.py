@@ -37,6 +37,11 @@ PATIENT_INTAKES = """
     referral_category string, click_id string
 """
 REFERRAL_TREE = "category string, parent string"
+INTAKE_CONTACTS = "intake_id bigint, tenant_id bigint, email_key string"
+MAIL_SENDS = """
+    send_id bigint, tenant_id bigint, email_key string, sequence_name string, step int,
+    sent_at timestamp, opened_at timestamp, clicked_at timestamp
+"""
 
 BY_TABLE = {
     "tenants": TENANTS,
@@ -51,6 +56,8 @@ BY_TABLE = {
     "lead_captures": LEAD_CAPTURES,
     "patient_intakes": PATIENT_INTAKES,
     "referral_tree": REFERRAL_TREE,
+    "intake_contacts": INTAKE_CONTACTS,
+    "mail_sends": MAIL_SENDS,
 }
 
 # The columns that each source carries once it is staged.

@@ -73,6 +73,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "lead_captures": _repeated(random, [_lead(random, number) for number in range(500)]),
         "patient_intakes": _repeated(random, [_intake(random, number) for number in range(300)]),
         "referral_tree": list(TREE),
+        "intake_contacts": _repeated(random, [_address(random) for _ in range(900)]),
+        "mail_sends": _repeated(random, [_mail(random, number) for number in range(600)]),
     }
 
 
@@ -291,3 +293,15 @@ def _intake(random: Random, number: int) -> dict:
         referral_category=random.choice(answers),
         click_id=_key(random, 25),
     )
+
+
+def _address(random: Random) -> tuple:
+    return random.randrange(320), random.choice(OWNERS), _key(random, 20)
+
+
+def _mail(random: Random, number: int) -> dict:
+    hour = _hour(random) + random.choice([0, 2160])
+    opened, clicked = random.choices([None, None, hour - 1, hour, hour + 5], k=2)
+    name = random.choice(["Recall", " recall", "Été", "(all)", "", None])
+    owner = random.choice(OWNERS)
+    return build.mail(number, hour, _key(random, 20), name, opened, clicked, tenant_id=owner)

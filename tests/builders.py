@@ -200,6 +200,19 @@ def intake(intake_id: int, hour: float = 0, **columns) -> dict:
     return {"intake_id": intake_id, "tenant_id": 1, "intake_at": at_hour(hour), **columns}
 
 
+def mail(send_id, hour, address, sequence="recall", opened=None, clicked=None, **columns) -> dict:
+    return {
+        "send_id": send_id,
+        "tenant_id": 1,
+        "email_key": address,
+        "sequence_name": sequence,
+        "sent_at": at_hour(hour),
+        "opened_at": None if opened is None else at_hour(opened),
+        "clicked_at": None if clicked is None else at_hour(clicked),
+        **columns,
+    }
+
+
 def at_hour(hour: float) -> datetime:
     """So many hours into 2026."""
     return datetime(2026, 1, 1) + timedelta(hours=hour)

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from leadledger.operators.contacts import reactivation_engagement
 from leadledger.operators.identity import identity_groups
-from leadledger.operators.leads import match_patients
 from leadledger.operators.ordering import as_of_join
 from leadledger.operators.quantiles import exact_quantiles
 from leadledger.operators.referrals import ROOT, lineages
 from leadledger.plans.patients.queries import lead_identity_groups
 from tests.awkward import TREE
-from tests.builders import at_hour, frame, intake, lead, read_rows
+from tests.builders import at_hour, frame, intake, lead, mail, read_rows
 from tests.compare import assert_rows, rows_of
 
 
@@ -56,9 +55,11 @@ def test_exact_quantiles_equal_numpys(spark):
     assert_rows(quantiles, expected)
 
 
-@pytest.mark.parametrize("small_taxonomy", [500, 0], ids=["walked", "joined"])
-def test_lineages_follow_links_to_any_depth_and_survive_loops(spark, small_taxonomy):
-    parents = dict(TREE) | {f"deep{n + 1}": f"deep{n}" for n in range(8)} | {"deep0": "map"}
+@pytest.mark.parametrize("branches", [0, 80_000])
+def test_lineages_follow_links_to_any_depth_and_survive_loops(spark, branches):
+    parents = dict(TREE) | {f"deep{n + 1}": f"deep{n}" for n in range(50)} | {"deep0": "map"}
+    parents |= {f"ring{n}": f"ring{(n + 1) % 19}" for n in range(19)}
+    parents |= {f"b{n}": f"b{n // 2}" for n in range(1, branches)}
     parents[ROOT] = "phone"
 
     def above(node: str) -> list[str]:
@@ -71,7 +72,7 @@ def test_lineages_follow_links_to_any_depth_and_survive_loops(spark, small_taxon
         (node, above(node), [n for n in above(node) if parents.get(n) == "self_referrals"])
         for node in parents
     ]
-    assert_rows(lineages(frame(spark, "referral_tree", parents.items()), small_taxonomy), expected)
+    assert_rows(lineages(frame(spark, "referral_tree", parents.items())), expected)
 
 
 def flooded_groups(leads: list[dict]) -> list[tuple]:
@@ -114,18 +115,24 @@ def test_a_tenant_too_large_for_one_task_is_contracted_first(spark):
     assert_rows(groups, flooded_groups(leads))
 
 
-def test_only_mail_after_a_first_visit_counts_as_reactivation(spark):
-    mail = {"channel_group": "Email", "utm_source": "Recall"}
-    leads = [
-        lead(1, 0, email_key="returns", click_id="a", **mail),
-        lead(2, 58, email_key="returns", click_id="b", **mail),
-        lead(3, 0, email_key="silent", click_id="c"),
-        lead(4, 58, email_key="never a patient", **mail),
-    ]
-    leads = frame(spark, "lead_captures", leads * 2)
-    intakes = [intake(1, 10, click_id="a"), intake(2, 70, click_id="b"), intake(3, 5, click_id="c")]
-    matches = match_patients(frame(spark, "patient_intakes", intakes), leads)
-    assert rows_of(reactivation_engagement(leads, matches)) == [
-        (1, "(all)", 2, 1, 1, 1, 0.5, 1, 2),
-        (1, "recall", 2, 1, 1, 1, 0.5, 1, 2),
+def test_only_mail_to_a_lapsed_patient_counts_and_only_a_timely_return(spark):
+    day = 24
+    visits = {
+        "returns": [0, 156 * day],
+        "returns too late": [0, 150 * day + 1],
+        "just too recent": [1],
+        "came again since": [-200 * day, 30 * day],
+        "lead": [100 * day],
+    }
+    owners = [(address, hour) for address, hours in visits.items() for hour in hours]
+    intakes = [intake(number, hour) for number, (_, hour) in enumerate(owners)]
+    addresses = [(number, 1, address) for number, (address, _) in enumerate(owners)]
+    sends = [mail(n, 90 * day, address, opened=89 * day) for n, address in enumerate(visits)]
+    sends.append(mail(9, 96 * day, "returns", " Winter", clicked=96 * day))
+    tables = {"mail_sends": sends, "intake_contacts": addresses, "patient_intakes": intakes}
+    report = reactivation_engagement(*[frame(spark, name, tables[name] * 2) for name in tables])
+    assert rows_of(report) == [
+        (1, "(all)", 3, 2, 1, 1, 1, 60, 0.5, 0.5, 0.5),
+        (1, "recall", 2, 2, 0, 0, 0, None, 0, 0, 0),
+        (1, "winter", 1, 1, 1, 1, 1, 60, 1, 1, 1),
     ]
