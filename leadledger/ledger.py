@@ -4,30 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Cadence, Settings
-from leadledger.operators import classify, fact, kpis
+from leadledger.operators import classify, fact, kpis, referrals
 from leadledger.operators.attribution import attribute_patients
 from leadledger.operators.bundle import build_bundles
-from leadledger.operators.date_windows import keep_window
+from leadledger.operators.date_windows import in_any_window, keep_window
 from leadledger.operators.fees import allocate_fees
 from leadledger.operators.outcomes import clean_outcomes
+from leadledger.session import run_together
 from leadledger.sources.tables import Tables
 from leadledger.storage.scratch import materialize
 
-Step = Literal["cells", "attributed", "kpis"]
+Step = Literal["traffic_days", "source_cells", "cells", "attributed", "kpis", "intakes"]
 
 
 class Ledger:
     """Every derived table of one set of inputs.
 
-    Only the steps up to `cells` see raw rows. From there on a tenant has at most periods x markets
-    x channels rows, however much traffic it has, so later steps can be partitioned by tenant.
+    Raw rows are read once and summed by label before they are classified. From `cells` on a tenant
+    has at most periods x markets x channels rows, so later steps can be partitioned by tenant.
 
     With `window_as_of`, the fact holds only the completed periods of each tenant's trend window.
 
@@ -89,10 +90,30 @@ class Ledger:
         """Ad spend by campaign and week."""
         return fact.campaign_weeks(self.tables["ad_spend"], self.token_rules, self.settings)
 
+    @cached_property
+    def in_scope(self) -> Column:
+        """Whether a row's `date` is one that the cells cover."""
+        if self.window_as_of is None:
+            return F.lit(True)
+        return in_any_window(self.tenants, self.cadence.value, self.window_as_of, self.settings)
+
+    @cached_property
+    def traffic_days(self) -> DataFrame:
+        """How many `rows` each property has on each date, which is all that most checks need."""
+        days = self.tables["web_traffic"].groupBy("tenant_id", "property", "date")
+        return self._step("traffic_days", days.agg(F.count("*").alias("rows")))
+
+    @cached_property
+    def source_cells(self) -> DataFrame:
+        """The cells with each `source` kept apart."""
+        return self._step("source_cells", self._cells(self.activity.where(self.in_scope), "source"))
+
     @cached_property
     def cells(self) -> DataFrame:
-        """Sums by period, market and channel that still account for every input row."""
-        return self._step("cells", fact.period_cells(self.classified, self.cadence))
+        """Sums by period, market and channel that still account for every row in scope."""
+        if "source_cells" in self.reuse:
+            return self._step("cells", fact.period_cells(self.source_cells))
+        return self._step("cells", self._cells(self.activity.where(self.in_scope)))
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -150,10 +171,25 @@ class Ledger:
         """Each tenant's nested KPI bundle. It reads the attributed fact four times."""
         return build_bundles(self.kpis, self.attributed, self.outcomes, self.tenants, self.cadence)
 
+    @cached_property
+    def intakes(self) -> DataFrame:
+        """Single patients by month, market and referral category; none if they are not tracked."""
+        taxonomy = referrals.lineages(self.tables.optional("referral_tree"))
+        placed = referrals.place_intakes(self.tables.optional("patient_intakes"), taxonomy)
+        return self._step("intakes", placed)
+
+    @cached_property
+    def referral_shares(self) -> DataFrame:
+        """The online share of self-referrals and their share of all patients, by month."""
+        return referrals.self_referral_shares(self.intakes, self.settings)
+
+    def prepare(self, *steps: Step) -> None:
+        """Compute reused steps side by side. None of them may build on another."""
+        run_together(self.tables.spark, *[partial(getattr, self, step) for step in steps])
+
     def fact_of(self, activity: DataFrame) -> DataFrame:
         """The fact of any other traffic and ad rows, under the same tenants' rules."""
-        classified = classify.assign_market(activity, self.rules, self.settings)
-        return fact.build_fact(fact.period_cells(classified, self.cadence), self.cadence)
+        return fact.build_fact(self._cells(activity), self.cadence)
 
     def with_fees(self, fact_rows: DataFrame) -> DataFrame:
         """Cost any fact rows that cover whole periods of their tenants."""
@@ -163,6 +199,10 @@ class Ledger:
         """Attribute any costed rows that cover whole months of their tenants."""
         return attribute_patients(costed_rows, self.outcomes, self.settings)
 
+    def _cells(self, activity: DataFrame, *by: str) -> DataFrame:
+        labels = fact.label_periods(activity, self.cadence, *by)
+        return fact.period_cells(classify.match_market(labels, self.rules, self.settings), *by)
+
     def _reporting_kpis(self, levels: Sequence[str]) -> DataFrame:
         return kpis.monthly_kpis(self.reporting, self.outcomes, self.tenants, levels).select(
             "tenant_id", *kpis.LEVEL_KEY, F.col("month").alias("reporting_month"), *kpis.FIGURES

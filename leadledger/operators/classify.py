@@ -73,11 +73,10 @@ def assign_market(rows: DataFrame, rules: DataFrame, settings: Settings = DEFAUL
     """Add `market` to raw rows, trying the tokens only once for each distinct label.
 
     Labels repeat day after day, so this saves most of the searching, and joining by label spreads
-    a large tenant over many tasks. Each partition of labels is distinct and smaller than the rows
-    it serves, so it is hashed, which spares the rows a sort.
+    a large tenant over many tasks. Where only sums are wanted, group first and use `match_market`.
     """
     labels = match_market(rows.select(*LABEL_KEY).distinct(), rules, settings)
-    return skew_join(rows, labels.hint("shuffle_hash"), LABEL_KEY)
+    return skew_join(rows, labels, LABEL_KEY)
 
 
 def label_traffic(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -73,6 +73,14 @@ def keep_window(
     return joined.where(F.col(day) >= F.col("window_start")).drop("window_start")
 
 
+def in_any_window(
+    tenants: DataFrame, kind: str, as_of: date, settings: Settings = DEFAULTS
+) -> Column:
+    """Whether `date` lies in the longest of the tenants' windows, in a form that reaches scans."""
+    start, end = window_bounds(kind, as_of, settings)
+    return F.col("date").between(tenants.agg(F.min(start)).first()[0], end)
+
+
 def week_spine(windows: DataFrame) -> DataFrame:
     """One row per week that shares a day with a window, with its Monday as `period_start`."""
     mondays = F.sequence(week_start("window_start"), "window_end", F.expr("interval 7 days"))

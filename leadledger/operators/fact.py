@@ -56,13 +56,23 @@ def measure_sums() -> list[Column]:
     return [(money_sum(name) if name == "spend" else F.sum(name)).alias(name) for name in MEASURES]
 
 
-def period_cells(classified: DataFrame, cadence: Cadence = Cadence.WEEKLY) -> DataFrame:
-    """Classified activity summed by period, undated and unclassified rows still included."""
-    return (
-        classified.withColumn("period_start", period_start("date", cadence))
-        .groupBy(*CELL)
-        .agg(F.count("*").alias("row_count"), *measure_sums())
-    )
+def label_sums(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Activity summed by label, channel and further columns, with its `row_count`.
+
+    This is the one pass over raw rows. It needs no rules, so rows are summed where they are read.
+    """
+    groups = rows.groupBy(*LABEL_KEY, "channel", *by)
+    return groups.agg(F.count("*").alias("row_count"), *measure_sums())
+
+
+def label_periods(rows: DataFrame, cadence: Cadence = Cadence.WEEKLY, *by: str) -> DataFrame:
+    """Activity summed by label, channel, period and any further columns."""
+    return label_sums(rows, period_start("date", cadence).alias("period_start"), *by)
+
+
+def period_cells(classified: DataFrame, *by: str) -> DataFrame:
+    """Sums that have their market, added up by cell. Undated and unclassified ones are included."""
+    return classified.groupBy(*CELL, *by).agg(*sums("row_count"), *measure_sums())
 
 
 def build_fact(cells: DataFrame, cadence: Cadence = Cadence.WEEKLY) -> DataFrame:
@@ -71,10 +81,13 @@ def build_fact(cells: DataFrame, cadence: Cadence = Cadence.WEEKLY) -> DataFrame
     return placed.withColumns(period_labels("period_start", cadence)).select(*GRAIN, *MEASURES)
 
 
-def daily_performance(classified: DataFrame) -> DataFrame:
-    """The fact's measures by day, with cost per click and per lead."""
+def daily_performance(
+    rows: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The fact's measures of some activity by day, with cost per click and per lead."""
     return (
-        classified.where(is_placed())
+        match_market(label_sums(rows, "date"), rules, settings)
+        .where(is_placed())
         .groupBy("tenant_id", "date", "market", "channel")
         .agg(*measure_sums())
         .withColumns({"cpc": ratio("spend", "clicks"), "cost_per_lead": ratio("spend", "leads")})

@@ -53,4 +53,5 @@ def weekly_trend_series(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, leads and spend per day, market and channel."""
-    return fact.daily_performance(Ledger.open(spark, data_dir).classified)
+    ledger = Ledger.open(spark, data_dir)
+    return fact.daily_performance(ledger.activity, ledger.rules)

@@ -13,24 +13,23 @@ from leadledger.operators.identity import identity_groups
 
 def referral_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new patients at every node of the referral taxonomy."""
-    return referrals.tree_rollup(_placed_intakes(Tables(spark, data_dir)))
+    return referrals.tree_rollup(Ledger.open(spark, data_dir).intakes)
 
 
 def self_referral_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's share of a month's self-referred patients, by market and overall."""
-    return referrals.self_referral_composition(_placed_intakes(Tables(spark, data_dir)))
+    return referrals.self_referral_composition(Ledger.open(spark, data_dir).intakes)
 
 
 def self_referral_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online share of self-referrals and their share of all patients, checked to add up."""
-    return referrals.self_referral_shares(_placed_intakes(Tables(spark, data_dir)))
+    return Ledger.open(spark, data_dir).referral_shares
 
 
 def topline_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting month's ROI and patient figures beside its referral shares, by market."""
     ledger = Ledger.open(spark, data_dir)
-    shares = referrals.self_referral_shares(_placed_intakes(ledger.tables))
-    return kpis.topline_cards(ledger.kpis, shares)
+    return kpis.topline_cards(ledger.kpis, ledger.referral_shares)
 
 
 def patient_lead_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +67,11 @@ def lead_qualification_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reactivation_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many former patients respond to each mail sequence, how soon, and how many return."""
+    """How many lapsed patients open and click each mail sequence, and how many then return."""
     tables = Tables(spark, data_dir)
-    return contacts.reactivation_engagement(tables["lead_captures"], _matches(tables))
+    return contacts.reactivation_engagement(
+        tables["mail_sends"], tables["intake_contacts"], tables["patient_intakes"]
+    )
 
 
 def lead_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,3 @@ def lead_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matches(tables: Tables) -> DataFrame:
     return leads.match_patients(tables["patient_intakes"], tables["lead_captures"])
-
-
-def _placed_intakes(tables: Tables) -> DataFrame:
-    taxonomy = referrals.lineages(tables["referral_tree"])
-    return referrals.place_intakes(tables["patient_intakes"], taxonomy)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from collections.abc import Iterator
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from leadledger import Ledger, Tables
+from leadledger import Cadence, Ledger, Tables
 from leadledger.operators.date_windows import keep_window
 from leadledger.operators.joins import skew_join
+from leadledger.operators.ordering import with_previous
+from leadledger.sources import extracts
+from tests.builders import NOW, batch, frame, page, tenant
 from tests.catalog import QUERIES
 from tests.compare import physical_plan
 
@@ -31,9 +35,25 @@ def cluster(spark):
     return session
 
 
-def final_plan(frame) -> str:
-    frame.collect()
-    return physical_plan(frame).partition("== Initial Plan ==")[0]
+def final_plan(rows) -> str:
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
+def metric(rows, pattern: str, name: str) -> list[int]:
+    """Run a query, and give a metric of each step that ran and whose description matches."""
+
+    def steps(node) -> Iterator:
+        yield node
+        if node.nodeName().endswith("QueryStage"):
+            yield from steps(node.plan())
+        for place in range(node.children().size()):
+            yield from steps(node.children().apply(place))
+
+    rows.collect()
+    ran = steps(rows._jdf.queryExecution().executedPlan().executedPlan())
+    matching = [step for step in ran if re.search(pattern, step.simpleString(100))]
+    return [step.metrics().apply(name).value() for step in matching]
 
 
 def test_a_hot_key_is_split_between_aggregations_where_a_plain_join_is_not(cluster):
@@ -57,7 +77,56 @@ def test_one_city_with_most_of_the_traffic_is_classified_in_many_tasks(cluster,
         F.rand(1).alias("conversions"),
     )
     traffic = tables["web_traffic"].unionByName(hot, allowMissingColumns=True)
-    assert "skew=true" in final_plan(Ledger(tables.replacing(web_traffic=traffic)).fact)
+    ledger = Ledger(tables.replacing(web_traffic=traffic))
+    assert "skew=true" in final_plan(ledger.classified.groupBy("market").sum("leads"))
+    # The fact needs no splitting, because the hot city's rows are summed where they are read.
+    assert max(metric(ledger.fact, "^Exchange", "shuffleRecordsWritten")) < 100_000
+
+
+def test_the_fact_scans_each_table_once_and_shuffles_only_sums(cluster, sample_dir):
+    fact = QUERIES["weekly_fact"](cluster, sample_dir)
+    lines = physical_plan(fact).splitlines()
+    scans = [n for n, line in enumerate(lines) if re.search("Scan.*(city|campaign_name)#", line)]
+    last_shuffle = max(n for n, line in enumerate(lines[: scans[-1]]) if "Exchange" in line)
+    assert len(scans) == 2 and last_shuffle < scans[0] and "partial_sum" in lines[last_shuffle + 1]
+    assert "Hint" not in fact._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_monthly_window_reaches_the_scans_of_the_fact(spark, sample_dir):
+    tables = Tables(spark, sample_dir, tenants=frame(spark, "tenants", [tenant(trend_window=1)]))
+    ledger = Ledger(tables, cadence=Cadence.MONTHLY, window_as_of=date(2026, 6, 8))
+    pushed = "GreaterThanOrEqual(date,2026-03-01), LessThanOrEqual(date,2026-05-31)"
+    assert physical_plan(ledger.fact).count(pushed) == 2
+
+
+def test_only_the_latest_pulls_are_parsed(spark):
+    times = [NOW - timedelta(weeks=weeks) for weeks in range(30)]
+    pages = frame(spark, "traffic_pages", [page(n, fetched_at=at) for n, at in enumerate(times)])
+    batches = [batch(n, fetched_at=at) for n, at in enumerate(times)]
+    batches = frame(spark, "campaign_batches", batches)
+    tenants = frame(spark, "tenants", [tenant()])
+    for pulls in (extracts.traffic_pulls(pages), extracts.ad_pulls(batches, tenants)):
+        assert metric(pulls, "Generate.*from_json", "numOutputRows") == [1]
+
+
+def test_matching_patients_takes_few_shuffles_and_reads_each_table_at_most_twice(
+    cluster, sample_dir
+):
+    matches = QUERIES["patient_lead_match"](cluster, sample_dir)
+    assert len(metric(matches, "^Exchange", "shuffleRecordsWritten")) <= 5
+    assert len(metric(matches, "Scan.*intake_at", "numOutputRows")) <= 2
+    assert len(metric(matches, "Scan.*captured_at", "numOutputRows")) == 1
+
+
+def test_one_keys_burst_within_an_hour_spreads_over_tasks(cluster):
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "20k")
+    burst = cluster.range(0, 36_000, numPartitions=4).selectExpr(
+        "'hot' AS key", "id * 100000 AS instant", "0 AS tiebreak", "id AS value"
+    )
+    ordered = with_previous(burst, ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = ordered.where("previous = value - 1").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 35_999 and max(sizes) < 12_000
 
 
 @pytest.mark.parametrize("name", ["kpi_levels", "patient_lead_match", "ingestion_checks"])
