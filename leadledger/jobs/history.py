@@ -5,14 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
-from leadledger.functions.dates import utc_day
+from leadledger.functions.dates import as_utc, month_label, period_labels, utc_day, week_start
+from leadledger.functions.numbers import money_sum, settled, sums
 from leadledger.ledger import Ledger
 from leadledger.operators.changes import campaign_day_changes, split_by_lookback
-from leadledger.operators.fact import GRAIN, measure_sums
+from leadledger.operators.classify import is_placed, match_market
+from leadledger.operators.digests import TENANT_MONTH, differing, digest_by, including
+from leadledger.operators.fact import (
+    CELL,
+    GRAIN,
+    MEASURES,
+    build_fact,
+    label_periods,
+    measure_sums,
+    period_cells,
+)
+from leadledger.operators.joins import skew_join
 from leadledger.sources import campaign_reports, extracts, traffic_reports
 from leadledger.sources.tables import Tables
 from leadledger.storage import layout
@@ -20,6 +32,8 @@ from leadledger.storage.scratch import cached, materialize
 from leadledger.storage.table import Table
 from leadledger.storage.warehouse import Warehouse
 
+_STAGED = ("web_traffic", "ad_spend")
+
 
 def restate_traffic(
     tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
@@ -58,20 +72,68 @@ def restate_ads(tables: Tables, warehouse: Warehouse, settings: Settings = DEFAU
     return campaign_day_changes(replaced, extract)
 
 
+def restate_markets(
+    tables: Tables, new_markets: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the weekly fact under other market rules than the tables', and return what moves.
+
+    The result has one row per tenant, month, `old_market` and `new_market`.
+    """
+    old, new = Ledger(tables, settings), Ledger(tables.replacing(markets=new_markets), settings)
+    weeks = label_periods(old.activity.where(F.isnotnull("date")))
+    before = match_market(weeks, old.rules, settings).withColumnRenamed("market", "old_market")
+    cells = materialize(period_cells(match_market(before, new.rules, settings), "old_market"))
+    warehouse.table(layout.RESTATED_FACT).replace(build_fact(period_cells(cells)))
+
+    moved = cells.where(F.col("market") != F.col("old_market"))
+    month = month_label("period_start").alias("month")
+    return moved.groupBy("tenant_id", month, "old_market", F.col("market").alias("new_market")).agg(
+        F.sum("row_count").alias("moved_rows"),
+        *sums("sessions", "leads"),
+        money_sum("spend").alias("spend"),
+    )
+
+
 def update_attribution(
-    tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
+    tables: Tables, warehouse: Warehouse, as_of: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Add the rows loaded since the last update to the stored attributed fact, and return it.
+    """Bring the stored attributed fact up to date with the tables, and return it.
 
-    Each update is labelled with the load time of its latest row, and the next starts after that.
-    So it may run at any interval, provided that rows are staged in the order of `loaded_at`.
+    For each tenant and month, a digest records the loads and summary lines that went into it.
+    Where it differs, the month's rows are summed again, and if its figures can have changed it is
+    rewritten with `as_of` in `written_by`. So loads may land in any order, or be withdrawn. A
+    corrected row must carry a new `loaded_at`; of untouched months, no other values are read.
     """
-    table = warehouse.table(layout.ATTRIBUTION)
-    if mark := table.last_label():
-        tables = tables.loaded_after(datetime.fromisoformat(mark))
-    if newest := tables.last_loaded_at():
-        ledger = Ledger(tables, settings)
-        add_to_attribution(ledger.fact, ledger, table, newest.isoformat())
+    table, basis = warehouse.table(layout.ATTRIBUTION), warehouse.table(layout.ATTRIBUTION_BASIS)
+    whole, key = Ledger(tables, settings), list(TENANT_MONTH)
+    terms = [
+        digest_by(whole.outcomes, key, "row_id", "market", "new_patients_online"),
+        digest_by(whole.outcomes.select("tenant_id").distinct(), ["tenant_id"], "tenant_id"),
+        digest_by(whole.tenants, ["tenant_id"], "monthly_fee", F.lit(repr(settings))),
+    ]
+    rules = digest_by(whole.rules, ["tenant_id"], "rules", "secondary_market")
+
+    def changed(current: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+        known = stored.select(*key, F.col(name).alias("digest"))
+        return materialize(differing(including(current, *terms), known, key))
+
+    suspect = changed(including(_load_digests(tables), rules), basis.read(), "loads")
+    first, last = suspect.agg(F.min("month"), F.max("month")).first()
+    if first is None:
+        return table.read()
+
+    ledger = Ledger(_rows_of_months(tables, suspect, first, last), settings, reuse=["cells"])
+    cells = ledger.cells.where(is_placed("period_start")).withColumns(period_labels("period_start"))
+    figures = [*CELL, "row_count", *map(settled, MEASURES)]
+    before = basis.read().join(suspect, key, "left_semi")
+    touched = changed(digest_by(cells, key, *figures), before, "figures")
+    rows = ledger.with_patients(ledger.with_fees(skew_join(ledger.fact, touched, key, "left_semi")))
+    table.upsert(rows.withColumn("written_by", F.lit(as_utc(as_of).isoformat())), touched)
+
+    # The digests go last: until they are stored, another run finds the same months changed.
+    kept = before.join(touched, key, "left_anti").select(*key, "figures")
+    latest = kept.unionByName(touched.withColumnRenamed("digest", "figures"))
+    basis.upsert(suspect.withColumnRenamed("digest", "loads").join(latest, key, "left"))
     return table.read()
 
 
@@ -104,6 +166,28 @@ def backfill_kpis(ledger: Ledger, warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def _load_digests(tables: Tables) -> DataFrame:
+    traffic, ads = (
+        tables[name].select("tenant_id", "date", "loaded_at", F.lit(name).alias("source"))
+        for name in _STAGED
+    )
+    dated = traffic.union(ads).where(F.isnotnull("date")).withColumn("month", _month_of_week())
+    return digest_by(dated, TENANT_MONTH, "source", "date", "loaded_at")
+
+
+def _rows_of_months(tables: Tables, months: DataFrame, first: str, last: str) -> Tables:
+    """The tables with the traffic and ads of some tenant-months, whose range reaches the scans."""
+    start, end = (F.lit(f"{month}-01").cast("date") for month in (first, last))
+    in_range = tables.staged_where(F.col("date").between(start, F.last_day(end) + 6))
+    rows = {name: in_range[name].withColumn("month", _month_of_week()) for name in _STAGED}
+    wanted = {name: skew_join(rows[name], months, TENANT_MONTH, "left_semi") for name in _STAGED}
+    return tables.replacing(**wanted)
+
+
+def _month_of_week() -> Column:
+    return month_label(week_start("date"))
+
+
 def _restate(
     table: Table,
     seed: DataFrame,

@@ -61,6 +61,15 @@ def ads_restatement_changes(
     return history.restate_ads(Tables(spark, data_dir), Warehouse(spark, output_dir))
 
 
+def market_rules_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restate the fact with all pending markets live, and list the traffic and spend that move."""
+    tables = Tables(spark, data_dir)
+    all_live = tables["markets"].withColumn("status", F.lit("live"))
+    return history.restate_markets(tables, all_live, Warehouse(spark, output_dir))
+
+
 def summary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each well-formed upload of a tenant's summary added, removed or corrected."""
     files = Tables(spark, data_dir)["sheet_files"].where(F.col("tab") == sheets.SUMMARY_TAB)
@@ -77,10 +86,11 @@ def incremental_attribution_refresh(
     `refreshed` marks the tenant-months that the new rows touched; the others were left alone.
     """
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    last_run = as_utc(as_of) - timedelta(weeks=1)
-    history.update_attribution(tables.loaded_before(last_run), warehouse)
-    updated = history.update_attribution(tables, warehouse)
-    refreshed = F.col("written_by").cast("timestamp") >= last_run
+    if not warehouse.table(layout.ATTRIBUTION_BASIS).exists():
+        last_run = as_of - timedelta(weeks=1)
+        history.update_attribution(tables.loaded_before(last_run), warehouse, last_run)
+    updated = history.update_attribution(tables, warehouse, as_of)
+    refreshed = F.col("written_by") == as_utc(as_of).isoformat()
     return updated.select(*GRAIN, *ATTRIBUTED_FIGURES, refreshed.alias("refreshed"))
 
 

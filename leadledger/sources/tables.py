@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadledger.functions.dates import as_utc, from_unix_micros
+from leadledger.functions.dates import as_utc
 from leadledger.sources import schemas
 from leadledger.storage import files
 
@@ -32,6 +32,12 @@ class Tables:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def optional(self, name: str) -> DataFrame:
+        """A table that not every installation keeps. If it is absent, it has no rows."""
+        if name in self._given or (self.folder and files.exists(self.spark, self._path(name))):
+            return self[name]
+        return Tables(self.spark, **{name: self.spark.range(0).drop("id")})[name]
+
     def missing_columns(self, name: str) -> list[str]:
         """The required columns that a table lacks, ascending."""
         found = self._given.get(name)
@@ -55,17 +61,14 @@ class Tables:
 
     def loaded_before(self, cutoff: datetime) -> Tables:
         """The tables as a run at that time saw them."""
-        return self._staged_where(F.col("loaded_at") < as_utc(cutoff))
-
-    def loaded_after(self, mark: datetime) -> Tables:
-        """The tables with only the traffic and ad rows that arrived after that time."""
-        return self._staged_where(F.col("loaded_at") > as_utc(mark))
+        return self.staged_where(F.col("loaded_at") < as_utc(cutoff))
 
-    def last_loaded_at(self) -> datetime | None:
-        """When the latest traffic or ad row arrived, if there is any."""
-        times = self["web_traffic"].select("loaded_at").union(self["ad_spend"].select("loaded_at"))
-        (micros,) = times.agg(F.unix_micros(F.max("loaded_at"))).first()
-        return None if micros is None else from_unix_micros(micros)
+    def staged_where(self, condition: Column) -> Tables:
+        """The tables with only the traffic and ad rows that meet a condition."""
+        return self.replacing(
+            web_traffic=self["web_traffic"].where(condition),
+            ad_spend=self["ad_spend"].where(condition),
+        )
 
     def _open(self, name: str) -> DataFrame:
         schema = schemas.BY_TABLE[name]
@@ -75,12 +78,6 @@ class Tables:
         absent = [field for field in StructType.fromDDL(schema) if field.name not in frame.columns]
         return frame.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
-    def _staged_where(self, condition: Column) -> Tables:
-        return self.replacing(
-            web_traffic=self["web_traffic"].where(condition),
-            ad_spend=self["ad_spend"].where(condition),
-        )
-
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise KeyError(f"table {name} was not given, and there is no folder to read it from")

@@ -1,5 +1,6 @@
 """The tables that batch jobs write. Streams declare theirs, under live/, beside their code."""
 
+from leadledger.functions.numbers import MONEY
 from leadledger.operators.bundle import BUNDLE_SCHEMA
 from leadledger.operators.kpis import FIGURES_SCHEMA
 from leadledger.quality.report import RECORD_SCHEMA
@@ -33,6 +34,7 @@ CONTROL = TableSpec("control", schemas.CONTROL_LOG, key=("tenant_id", "field"))
 STAGED_TRAFFIC = TableSpec("staging/web_traffic", schemas.WEB_TRAFFIC, key=_PROPERTY)
 STAGED_ADS = TableSpec("staging/ad_spend", schemas.AD_SPEND)
 STAGED_SHEETS = TableSpec("staging/sheets", schemas.SHEET_FILES, key=("tenant_id", "tab"))
+SEEDED_OUTCOMES = TableSpec("staging/monthly_outcomes", schemas.MONTHLY_OUTCOMES)
 STAGED_SUMMARY = TableSpec("staging/summary", f"tenant_id bigint, {_SUMMARY}")
 REFUSED_SUMMARIES = TableSpec(
     "staging/refused_summaries", "tenant_id bigint, file_id bigint, missing_columns array<string>"
@@ -51,12 +53,15 @@ SUMMARY_TABS = TableSpec("tabs/summary", f"tenant_id bigint, tab string, {_SUMMA
 # Kept for each run, under snapshots/run_date=<day>/
 
 RAW = {
-    name: TableSpec(f"raw/{name}", schemas.BY_TABLE[name])
+    name: TableSpec(f"raw/{name}", schemas.BY_TABLE[name].replace(MONEY, SHEET_MONEY))
     for name in ("web_traffic", "ad_spend", "monthly_outcomes")
 }
 FACT_SNAPSHOT = TableSpec("transformed/fact", _FACT)
 ATTRIBUTED_SNAPSHOT = TableSpec("transformed/attributed", _ATTRIBUTED)
 QUALITY_RECORDS = TableSpec("quality/checks", RECORD_SCHEMA, format="json")
+DIAGNOSTICS = TableSpec(
+    "quality/diagnostics", "tenant_id bigint, diagnostic string, subject string, observed double"
+)
 RUN_OUTCOMES = TableSpec(
     "quality/outcomes",
     """tenant_id bigint, outcome string, warnings bigint, reporting_month string, roi double,
@@ -79,6 +84,11 @@ SITE_PAGES = TableSpec(
 # Exports
 
 BUNDLE_EXPORT = TableSpec("exports/kpi_bundles", BUNDLE_SCHEMA, key=(), format="json")
+FAILURE_EXPORT = TableSpec(
+    "quality/failures",
+    "tenant_id bigint, source string, check_name string, severity string, detail string",
+    format="json",
+)
 CONVERSION_EXPORT = TableSpec(
     "exports/offline_conversions",
     """tenant_id bigint, click_id string, conversion_time timestamp, campaign_name string,
@@ -98,6 +108,12 @@ AD_HISTORY = TableSpec("history/ad_spend", schemas.AD_SPEND, key=("tenant_id", "
 ATTRIBUTION = TableSpec(
     "history/attributed", f"{_ATTRIBUTED}, written_by string", key=("tenant_id", "month")
 )
+ATTRIBUTION_BASIS = TableSpec(
+    "history/attributed_basis",
+    "tenant_id bigint, month string, loads bigint, figures bigint",
+    key=("tenant_id", "month"),
+)
+RESTATED_FACT = TableSpec("history/restated_fact", _FACT)
 KPI_HISTORY = TableSpec(
     "history/kpis",
     f"tenant_id bigint, month string, {_LEVEL}, complete boolean, {FIGURES_SCHEMA}",

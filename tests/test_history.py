@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import pytest
+
 from leadledger import Ledger
 from leadledger.jobs import history, snapshots
 from leadledger.plans.history.queries import incremental_attribution_refresh
@@ -12,15 +14,17 @@ from tests.builders import (
     NOW,
     ad,
     batch,
+    frame,
     markets,
     page,
     result,
     stopping_at,
+    summary,
     tables_of,
     tenant,
     visit,
 )
-from tests.compare import assert_matches_statement, rows_of
+from tests.compare import assert_matches_statement, assert_rows, rows_of
 
 SETUP = {"tenants": [tenant()], "markets": markets(oregon=["Bend"])}
 
@@ -73,19 +77,70 @@ def test_an_update_writes_only_touched_months_and_only_once(spark, warehouse, sa
     assert written == updated.where("refreshed").count() < updated.count()
 
 
-def test_updates_week_after_week_count_each_row_once_despite_a_stop(spark, warehouse):
+@pytest.mark.parametrize("stopped", [layout.ATTRIBUTION, layout.ATTRIBUTION_BASIS])
+def test_updates_week_after_week_count_each_row_once_despite_a_stop(spark, warehouse, stopped):
     def update(weeks: int):
         load_times = [NOW + timedelta(weeks=n, microseconds=n) for n in range(weeks)]
         traffic = [visit("2026-03-02", "Bend", loaded_at=time) for time in load_times]
-        return history.update_attribution(tables_of(spark, web_traffic=traffic, **SETUP), warehouse)
+        tables = tables_of(spark, web_traffic=traffic, **SETUP)
+        return history.update_attribution(tables, warehouse, NOW)
 
     assert rows_of(update(1), "leads") == [(1,)]
-    with stopping_at(layout.ATTRIBUTION):
+    with stopping_at(stopped):
         update(2)
     for weeks in (3, 3, 4):
         assert rows_of(update(weeks), "leads") == [(weeks,)]
 
 
+def test_an_update_equals_the_batch_after_tied_late_and_withdrawn_loads(spark, warehouse):
+    setup = {"tenants": [tenant(1), tenant(2)]}
+    setup["markets"] = markets(1, oregon=["Bend"]) + markets(2, oregon=["Bend"])
+
+    def update(days: int, traffic: list, lines: list) -> list[tuple]:
+        tables = tables_of(spark, web_traffic=traffic, monthly_outcomes=lines, **setup)
+        stored = history.update_attribution(tables, warehouse, NOW + timedelta(days=days))
+        assert_rows(stored.drop("written_by"), Ledger(tables).attributed)
+        written = stored.selectExpr("tenant_id", "month", "substr(written_by, 9, 2)")
+        return rows_of(written.distinct())
+
+    march, april = visit("2026-04-05", "Bend"), visit("2026-04-06", "Bend")
+    earlier = visit("2026-03-02", "Bend", tenant_id=2, loaded_at=NOW - timedelta(weeks=9))
+    lines = summary((2026, 4, "oregon", 3))
+    assert update(0, [march, april], []) == [(1, "2026-03", "08"), (1, "2026-04", "08")]
+    assert update(1, [march, march, april, visit("2026-04-06", "Elsewhere"), earlier], []) == [
+        (1, "2026-03", "09"), (1, "2026-04", "08"), (2, "2026-03", "09"),
+    ]
+    assert update(2, [march, march, april], lines) == [(1, "2026-03", "10"), (1, "2026-04", "10")]
+    assert update(3, [march, march, april], summary((2026, 4, "oregon", 5))) == [
+        (1, "2026-03", "10"), (1, "2026-04", "11"),
+    ]
+
+
+def test_new_market_rules_move_rows_and_restate_the_fact_once(spark, warehouse):
+    tokens = {"idaho": ["Boise", "Bend East"], "oregon": ["Bend"]}
+    tables = tables_of(
+        spark,
+        tenants=[tenant(secondary_market="oregon")],
+        markets=markets(pending=["idaho"], **tokens),
+        web_traffic=[
+            *[visit("2026-04-01", "Bend East")] * 2,
+            visit("2026-04-01", "Bend East", property="secondary"),
+            visit(None, "Boise"),
+        ],
+        ad_spend=[ad("2026-04-06", "Boise", 40)],
+    )
+    all_live = frame(spark, "markets", markets(**tokens))
+    for _ in range(2):
+        assert rows_of(history.restate_markets(tables, all_live, warehouse)) == [
+            (1, "2026-03", "oregon", "idaho", 2, 20, 2, 0),
+            (1, "2026-04", "unclassified", "idaho", 1, 0, 0, 40),
+        ]
+        restated = warehouse.table(layout.RESTATED_FACT).read()
+        assert rows_of(restated, "market", "sessions", "spend") == [
+            ("idaho", 0, 40), ("idaho", 20, 0), ("oregon", 10, 0),
+        ]
+
+
 def test_a_backfill_replaces_only_the_months_it_covers(spark, warehouse):
     for days, leads in ((["2026-03-02", "2026-04-06"], 1), (["2026-04-06"], 7)):
         traffic = [visit(day, "Bend", leads=leads) for day in days]
