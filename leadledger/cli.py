@@ -15,14 +15,22 @@ from pyspark.sql import functions as F
 
 from leadledger import Cadence, Ledger, Settings, Tables, Warehouse
 from leadledger.functions.dates import as_utc
-from leadledger.jobs import control, exports, extraction, history, refresh, staging
+from leadledger.jobs import control, cycle, exports, extraction, history, refresh, site, staging
 from leadledger.operators.control import DASHBOARD_URL
 from leadledger.session import build_session
 from leadledger.sources.landed import with_landed_files
+from leadledger.sources.sheets import staged_tabs
 from leadledger.storage import layout
 from leadledger.streaming import health, landing, pairs, recent, rollups
 from leadledger.streaming.runner import Pace
 
+logger = logging.getLogger(__name__)
+
+REFRESHES = {
+    "tables": refresh.run_refresh,
+    "staging": refresh.run_staged_refresh,
+    "tabs": refresh.run_tabs_refresh,
+}
 STREAMS = {
     "traffic": rollups.follow_traffic,
     "spend": rollups.follow_spend,
@@ -35,6 +43,7 @@ STREAMS = {
 EXPORTS = {
     "bundles": exports.export_bundles,
     "quality": exports.export_quality_report,
+    "failures": exports.export_failures,
     "conversions": exports.export_conversions,
 }
 RESTATEMENTS = {"traffic": history.restate_traffic, "ads": history.restate_ads}
@@ -72,15 +81,18 @@ def extract_ads(run: Run) -> None:
 
 def refresh_staged(run: Run) -> None:
     """Check the staged data, and publish the KPIs of every tenant that passes."""
-    options, tables = run.options, run.tables
-    if options.from_staging:
-        tables = staging.staged_tables(tables, run.warehouse)
-    outcomes = refresh.run_refresh(
-        tables, run.warehouse, run.as_of, options.cadence, run.settings, options.dry_run
+    options = run.options
+    outcomes = REFRESHES[options.source](
+        run.tables, run.warehouse, run.as_of, options.cadence, run.settings, options.dry_run
     )
     _print_counts(outcomes, "outcome")
 
 
+def weekly_cycle(run: Run) -> None:
+    """Stage ads, traffic and summaries, then refresh from what was staged."""
+    _print_counts(cycle.run_cycle(run.tables, run.warehouse, run.as_of, run.settings), "outcome")
+
+
 def refresh_direct(run: Run) -> None:
     """Refresh straight from the raw responses, without staging."""
     outcomes = refresh.run_direct_refresh(
@@ -91,9 +103,18 @@ def refresh_direct(run: Run) -> None:
 
 def render(run: Run) -> None:
     """Write the dashboard pages of the published KPIs."""
-    warehouse = refresh.publication(run.warehouse, Cadence(run.options.cadence))
+    cadence, tables = Cadence(run.options.cadence), run.tables
+    if run.options.source == "staging":
+        tables = staging.staged_tables(tables, run.warehouse)
+    elif run.options.source == "tabs":
+        tabs = staging.tab_tables(tables, staged_tabs(tables["sheet_files"]), run.as_of)
+        tables = tabs.replacing(tenants=tables["tenants"])
+    window_as_of = run.as_of.date() if cadence is Cadence.MONTHLY else None
+    ledger = Ledger(tables, run.settings, cadence, ["attributed", "intakes"], window_as_of)
+    warehouse = refresh.publication(run.warehouse, cadence)
     bundles = warehouse.table(layout.PUBLISHED_BUNDLES).read()
-    pages = exports.render_site(bundles, run.tables, warehouse, run.settings)
+    pages = site.render_site(bundles, ledger, warehouse)
+    logger.info("the pages to serve are in %s", site.current_site(warehouse))
     if run.options.base_url:
         url = F.concat(F.lit(run.options.base_url.rstrip("/") + "/"), "tenant_id", F.lit("/"))
         control.record_fields(bundles, {DASHBOARD_URL: url}, run.warehouse, run.as_of)
@@ -110,9 +131,15 @@ def restate(run: Run) -> None:
     RESTATEMENTS[run.options.name](run.tables, run.warehouse, run.settings)
 
 
+def restate_markets(run: Run) -> None:
+    """Store the weekly fact under new market rules."""
+    new_markets = run.tables.spark.read.parquet(run.options.markets)
+    history.restate_markets(run.tables, new_markets, run.warehouse, run.settings)
+
+
 def update_attribution(run: Run) -> None:
-    """Add the rows loaded since the last update to the stored attributed fact."""
-    history.update_attribution(run.tables, run.warehouse, run.settings)
+    """Rewrite the tenant-months of the stored attributed fact whose inputs have changed."""
+    history.update_attribution(run.tables, run.warehouse, run.as_of, run.settings)
 
 
 def backfill(run: Run) -> None:
@@ -156,6 +183,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--settings", type=Path, help="JSON file of settings to override")
         return sub.add_argument
 
+    def add_sources(option: Callable[..., argparse.Action]) -> None:
+        source = {"action": "store_const", "dest": "source", "default": "tables"}
+        option("--from-staging", const="staging", help="read what the extractions staged", **source)
+        option("--from-tabs", const="tabs", help="read the uploaded sheet tabs", **source)
+
     cadence = {"choices": [c.value for c in Cadence], "default": Cadence.WEEKLY.value}
     dry_run = {"action": "store_true", "help": "report the outcomes, but write nothing"}
 
@@ -170,7 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("refresh", refresh_staged)
     option("--cadence", **cadence)
     option("--dry-run", **dry_run)
-    option("--from-staging", action="store_true", help="read what the extract commands staged")
+    add_sources(option)
+
+    command("cycle", weekly_cycle)
 
     option = command("refresh-direct", refresh_direct)
     option("--dry-run", **dry_run)
@@ -178,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("render", render)
     option("--cadence", **cadence)
     option("--base-url", help="where the site is served; recorded in the control table")
+    add_sources(option)
 
     option = command("export", export)
     option("name", choices=EXPORTS)
@@ -185,6 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("restate", restate)
     option("name", choices=RESTATEMENTS)
 
+    option = command("restate-markets", restate_markets)
+    option("markets", help="Parquet table of the new rules, in the shape of the markets table")
+
     command("update-attribution", update_attribution)
     command("backfill", backfill)
 

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
 from leadledger.ledger import Ledger
 from leadledger.operators.leads import match_patients, paid_conversions
-from leadledger.operators.pages import render_pages
 from leadledger.quality.assessment import check_inputs, check_results
+from leadledger.quality.culprits import failure_culprits, failure_records
 from leadledger.session import run_together, task_slots
 from leadledger.sources.tables import Tables
 from leadledger.storage import layout
-from leadledger.storage.site import write_pages
+from leadledger.storage.scratch import materialize
 from leadledger.storage.table import TableSpec
 from leadledger.storage.warehouse import Warehouse
 
@@ -30,11 +29,18 @@ def export_quality_report(
     tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every check of every tenant as a JSON record, those after an error too."""
-    ledger = Ledger(tables, settings, reuse=["cells", "kpis"])
-    inputs, results = run_together(
-        tables.spark, lambda: check_inputs(ledger), lambda: check_results(ledger)
-    )
-    return _export(inputs.unionByName(results), warehouse, layout.QUALITY_RECORDS)
+    ledger = Ledger(tables, settings, reuse=["traffic_days", "cells", "kpis"])
+    return _export(_all_checks(ledger), warehouse, layout.QUALITY_RECORDS)
+
+
+def export_failures(
+    tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write each failed check as a JSON record that names its culprits; return one row for each."""
+    ledger = Ledger(tables, settings, reuse=["traffic_days", "cells", "attributed", "kpis"])
+    culprits = materialize(failure_culprits(ledger, _all_checks(ledger)))
+    warehouse.table(layout.FAILURE_EXPORT).replace(failure_records(culprits))
+    return culprits
 
 
 def export_conversions(
@@ -48,19 +54,12 @@ def export_conversions(
     return _export(ranges, warehouse, layout.CONVERSION_EXPORT)
 
 
-def render_site(
-    bundles: DataFrame, tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Write each tenant's dashboard pages into its own folder, and return the list of pages.
-
-    A tenant that the warehouse's latest refresh halted or warned about gets a banner that says so.
-    """
-    outcomes = warehouse.latest_snapshot([layout.RUN_OUTCOMES]).table(layout.RUN_OUTCOMES).read()
-    banners = outcomes.where(F.isnotnull("reason") | (F.col("warnings") > 0))
-    pages = render_pages(bundles, tables["tenants"], tables["markets"], banners, settings)
-    pages = pages.withColumn("bytes", F.octet_length("html"))
-    written = write_pages(pages, f"{warehouse.root}/{layout.SITE_FOLDER}")
-    return _export(written, warehouse, layout.SITE_PAGES)
+def _all_checks(ledger: Ledger) -> DataFrame:
+    ledger.prepare("traffic_days", "cells")
+    inputs, results = run_together(
+        ledger.tables.spark, lambda: check_inputs(ledger), lambda: check_results(ledger)
+    )
+    return inputs.unionByName(results)
 
 
 def _export(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger import Ledger, Tables, Warehouse
-from leadledger.jobs.exports import export_quality_report
+from leadledger.jobs.exports import export_failures, export_quality_report
 from leadledger.operators import control
 from leadledger.operators.trends import monthly_roi
 from leadledger.plans import AS_OF
@@ -65,3 +65,10 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export all three layers of checks as JSON, and return one status per tenant."""
     records = export_quality_report(Tables(spark, data_dir), Warehouse(spark, output_dir))
     return report.summarize(records).drop("reason")
+
+
+def check_failure_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export every failed check with the columns, days, markets or campaigns that are to blame."""
+    return export_failures(Tables(spark, data_dir), Warehouse(spark, output_dir))

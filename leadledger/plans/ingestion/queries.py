@@ -14,6 +14,7 @@ from leadledger.operators import control
 from leadledger.plans import AS_OF
 from leadledger.sources.campaign_reports import flatten_batches
 from leadledger.sources.traffic_reports import flatten_pages
+from leadledger.storage import layout
 
 
 def traffic_report_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,6 @@ def scheduled_extraction(
 
 def control_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the control log into the control table, and return each tenant's current fields."""
-    tables = Tables(spark, data_dir)
-    entries = apply_entries(tables["control_log"], Warehouse(spark, output_dir))
-    return control.control_state(entries, tables["tenants"])
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    apply_entries(tables["control_log"], warehouse)
+    return control.control_state(warehouse.table(layout.CONTROL).read(), tables["tenants"])

@@ -5,15 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadledger import Cadence, Ledger, Tables, Warehouse
-from leadledger.jobs.exports import export_bundles, render_site
-from leadledger.jobs.refresh import publication, run_direct_refresh, run_refresh
+from leadledger.functions.dates import as_utc
+from leadledger.jobs.cycle import run_cycle
+from leadledger.jobs.exports import export_bundles
+from leadledger.jobs.refresh import publication, run_direct_refresh, run_refresh, run_tabs_refresh
+from leadledger.jobs.site import render_site
 from leadledger.operators.bundle import bundle_figures
 from leadledger.operators.pages import page_grid
 from leadledger.plans import AS_OF
 from leadledger.quality.assessment import HEADLINE
 from leadledger.storage import layout
+from leadledger.storage.scratch import materialize
 
 _OUTCOME = ("tenant_id", "outcome", "warnings", *HEADLINE)
 
@@ -47,6 +52,37 @@ def direct_refresh(
     return outcomes.select(*_OUTCOME)
 
 
+def staged_tabs_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Run the weekly refresh from each tenant's uploaded sheet tabs, and name the unusable ones."""
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    outcomes = run_tabs_refresh(tables, warehouse, as_of, dry_run=dry_run)
+    return outcomes.select("tenant_id", "outcome", "bad_tabs", "warnings", *HEADLINE)
+
+
+def extraction_refresh_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Stage the landed ads, traffic and summaries, refresh from them, and return each status."""
+    outcomes = run_cycle(Tables(spark, data_dir), Warehouse(spark, output_dir), as_of)
+    return outcomes.select("tenant_id", "extraction_status", "ads_status", *_OUTCOME[1:])
+
+
+def refresh_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Run the weekly refresh, and return the findings that it stored without halting anyone."""
+    warehouse, run_date = Warehouse(spark, output_dir), as_utc(as_of).date()
+    run_refresh(Tables(spark, data_dir), warehouse, as_of)
+    findings = warehouse.snapshot(run_date).table(layout.DIAGNOSTICS).read()
+    return findings.select(F.lit(run_date).alias("run_date"), "*")
+
+
 def refresh_notices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Rehearse the weekly refresh, and return the message that each tenant's team would get."""
     outcomes = run_refresh(Tables(spark, data_dir), Warehouse(spark), as_of, dry_run=True)
@@ -71,4 +107,6 @@ def dashboard_pages_render(
 ) -> DataFrame:
     """Write every tenant's static dashboard pages from its KPI bundle, and list the files."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    return render_site(export_bundles(tables, warehouse), tables, warehouse)
+    ledger = Ledger(tables, reuse=["attributed", "intakes"])
+    ledger.prepare("attributed", "intakes")
+    return render_site(materialize(ledger.bundles), ledger, warehouse)

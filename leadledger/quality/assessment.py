@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from leadledger.config import ERROR, Settings
 from leadledger.functions.markup import as_currency, as_number, as_percent
+from leadledger.functions.text import trimmed
 from leadledger.ledger import Ledger
-from leadledger.operators.control import source_freshness
+from leadledger.operators.control import DASHBOARD_URL, source_freshness
 from leadledger.operators.joins import of_tenants
-from leadledger.quality.ingestion import ingestion_checks
+from leadledger.quality.ingestion import COLUMNS_PRESENT, ingestion_checks
 from leadledger.quality.output import output_checks
 from leadledger.quality.report import as_records, summarize
 from leadledger.quality.transform import transform_checks
 from leadledger.session import run_together
-from leadledger.sources.schemas import SUMMARY_COLUMNS
-from leadledger.sources.sheets import missing_columns
+from leadledger.sources.sheets import SECONDARY_TAB, missing_tab_columns
 from leadledger.storage.scratch import materialize
 
 PUBLISHED = "published"
@@ -63,10 +63,7 @@ def source_records(
         return _gate_records(known, "source", "source_readable", source, problem)
 
     incomplete = F.when(F.col("failed"), "the latest pull is incomplete")
-    missing = missing_columns(SUMMARY_COLUMNS)
-    malformed = F.when(F.isnull("file_id"), "there is no sheet").when(
-        F.size(missing) > 0, F.concat(F.lit("the sheet lacks "), F.array_join(missing, ", "))
-    )
+    malformed = F.when(F.isnull("file_id"), "there is no sheet").otherwise(_lacking_columns())
     return (
         records(tenants.join(summaries, "tenant_id", "left"), F.lit("summary"), malformed)
         .unionByName(records(traffic_pulls, F.col("property"), incomplete))
@@ -74,11 +71,39 @@ def source_records(
     )
 
 
-def decide_outcomes(records: DataFrame, ledger: Ledger) -> DataFrame:
+def summary_records(tenants: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Report records that fail for a staged summary whose lines cannot be read by column name."""
+    problem = F.when(F.size("lines") > 0, _lacking_columns())
+    known = of_tenants(summaries, tenants)
+    return _gate_records(known, "source", COLUMNS_PRESENT, F.col("tab"), problem)
+
+
+def tab_records(tenants: DataFrame, tabs: DataFrame) -> DataFrame:
+    """Report records that fail for a sheet tab that is missing or lacks a column.
+
+    Only a tenant that pins its secondary property to a market must have that tab.
+    """
+    is_needed = (F.col("tab") != SECONDARY_TAB) | F.isnotnull("secondary_market")
+    problem = F.when((F.col("status") == "missing_tab") & is_needed, "the tab is missing").when(
+        F.col("status") == "missing_columns", _lacking_columns()
+    )
+    known = tabs.join(tenants, "tenant_id")
+    return _gate_records(known, "source", COLUMNS_PRESENT, F.col("tab"), problem)
+
+
+def decide_outcomes(
+    records: DataFrame, ledger: Ledger, state: DataFrame | None = None
+) -> DataFrame:
     """Each tenant's `outcome`, with its headline figures or the `reason` that it was halted.
 
     `notice` says the same in a sentence, ready to be sent to the people who look after the tenant.
+    It links to the dashboard if the control `state` knows its address.
     """
+    online = ledger.referral_shares.where(F.col("level") == "overview").select(
+        "tenant_id", F.col("month").alias("reporting_month"), "online_pct_of_self_referrals"
+    )
+    if state is None:
+        state = ledger.tenants.withColumn(DASHBOARD_URL, F.lit(None).cast("string"))
     halted_at = F.col("halted_at")
     outcome = (
         F.when(halted_at.isNull(), PUBLISHED)
@@ -88,7 +113,9 @@ def decide_outcomes(records: DataFrame, ledger: Ledger) -> DataFrame:
     return (
         summarize(records)
         .join(ledger.tenants.select("tenant_id", "tenant_name"), "tenant_id")
+        .join(state.select("tenant_id", DASHBOARD_URL), "tenant_id", "left")
         .join(ledger.overview, "tenant_id", "left")
+        .join(online, ["tenant_id", "reporting_month"], "left")
         .select(
             "tenant_id",
             outcome.alias("outcome"),
@@ -115,6 +142,12 @@ def _gate_records(
     return as_records(checks, stage)
 
 
+def _lacking_columns() -> Column:
+    missing = missing_tab_columns()
+    listed = F.concat(F.lit("the sheet lacks "), F.array_join(missing, ", "))
+    return F.when(F.size(missing) > 0, listed)
+
+
 def _notice() -> Column:
     figures = F.format_string(
         "%s: ROI %s, %s new patients at %s each",
@@ -123,12 +156,17 @@ def _notice() -> Column:
         as_number(F.col("online_new_patients"), 1),
         as_currency(F.col("cost_per_online_new_patient")),
     )
+    share = F.col("online_pct_of_self_referrals")
+    online = F.format_string("%s of self-referrals online", as_percent(share))
+    figures = F.concat_ws(", ", figures, F.when(share.isNotNull(), online))
     news = (
         F.when(F.isnotnull("halted_at"), F.concat(F.lit("was not refreshed: "), "reason"))
         .when(F.isnull("reporting_month"), "was refreshed, but has no figures yet")
         .otherwise(F.concat(F.lit("was refreshed for "), figures))
     )
-    return F.format_string(
+    message = F.format_string(
         "%s %s. Checks: %d, errors: %d, warnings: %d.",
         "tenant_name", news, "checks", "errors", "warnings",
     )
+    address = F.nullif(trimmed(DASHBOARD_URL), F.lit(""))
+    return F.concat_ws(" Dashboard: ", message, address)

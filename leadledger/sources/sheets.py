@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.dates import parse_iso_date
 from leadledger.functions.documents import csv_cells, csv_lines, unquoted
-from leadledger.functions.numbers import integer_or_zero, number_or_zero, or_zero
+from leadledger.functions.numbers import integer_or_zero, number_or_zero, or_zero, parse_number
 from leadledger.functions.text import or_empty, trimmed
 from leadledger.operators.outcomes import typed_summary
 from leadledger.sources import schemas
 
 SUMMARY_TAB = "summary"
 ADS_TAB = "ads"
-TRAFFIC_TABS = ("traffic_main", "traffic_secondary")
+SECONDARY_TAB = "traffic_secondary"
+TRAFFIC_TABS = ("traffic_main", SECONDARY_TAB)
 TAB_COLUMNS = {
     **dict.fromkeys(TRAFFIC_TABS, schemas.TRAFFIC_COLUMNS),
     ADS_TAB: schemas.AD_COLUMNS,
@@ -42,11 +43,11 @@ def open_sheets(files: DataFrame) -> DataFrame:
     )
 
 
-def latest_files(files: DataFrame, tabs: Sequence[str]) -> DataFrame:
-    """Each tenant's last upload of each of these tabs."""
+def latest_files(files: DataFrame, tabs: Sequence[str] | None = None) -> DataFrame:
+    """Each tenant's last upload of each of these tabs, or of every tab."""
     upload = F.struct("file_id", "uploaded_at", "content")
     return (
-        files.where(F.col("tab").isin(*tabs))
+        (files if tabs is None else files.where(F.col("tab").isin(*tabs)))
         .groupBy("tenant_id", "tab")
         .agg(F.max_by(upload, F.struct("uploaded_at", "file_id")).alias("upload"))
         .select("tenant_id", "tab", "upload.*")
@@ -129,6 +130,12 @@ def staged_tabs(files: DataFrame) -> DataFrame:
     )
 
 
+def missing_tab_columns() -> Column:
+    """The columns that a staged tab's header lacks, ascending."""
+    by_tab = TAB_COLUMNS.items()
+    return F.coalesce(*[F.when(F.col("tab") == tab, missing_columns(of)) for tab, of in by_tab])
+
+
 def traffic_tab_rows(tabs: DataFrame) -> DataFrame:
     """The typed rows of both traffic tabs. Bad dates are null and bad numbers 0."""
     cells = sheet_cells(tabs.where(F.col("tab").isin(*TRAFFIC_TABS)), schemas.TRAFFIC_COLUMNS)
@@ -139,7 +146,9 @@ def ads_tab_rows(tabs: DataFrame) -> DataFrame:
     """The typed rows of the ads tabs. Bad dates are null and bad numbers 0."""
     cells = sheet_cells(tabs.where(F.col("tab") == ADS_TAB), schemas.AD_COLUMNS)
     rows = _daily_rows(cells, integers=("clicks", "impressions"))
-    return rows.withColumn("cost", number_or_zero("cost").cast(SHEET_MONEY))
+    # The cell itself is rounded, because a double would lose the last places of a large amount.
+    exact = F.when(parse_number("cost").isNotNull(), trimmed("cost").try_cast(SHEET_MONEY))
+    return rows.withColumn("cost", F.coalesce(exact, number_or_zero("cost").cast(SHEET_MONEY)))
 
 
 def summary_tab_rows(tabs: DataFrame) -> DataFrame:

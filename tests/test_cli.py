@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from leadledger.cli import main
+from leadledger.jobs.site import current_site
 from leadledger.storage import layout
 from leadledger.streaming.health import PRODUCER_STATUS
 from tests.builders import SUMMARY_HEADER, batch, markets, page, result, sheet, tenant, write_tables
@@ -44,10 +45,12 @@ def test_from_raw_responses_to_dashboard_pages(run, warehouse):
     assert run("extract") == {"success": 1}
     run("extract-ads")
     assert run("refresh", "--from-staging") == {"published": 1}
-    assert run("render", "--base-url", "https://reports.example/") == {"data": 4, "empty": 8}
+    rendered = run("render", "--from-staging", "--base-url", "https://reports.example/")
+    assert rendered == {"data": 4, "empty": 8}
 
-    overview = Path(warehouse.root, layout.SITE_FOLDER, "1/index.html").read_text()
+    overview = Path(current_site(warehouse), "1/index.html").read_text()
     assert "<dt>Cost per new patient</dt><dd>$500.00</dd>" in overview
+    assert "<th>2026-05-04</th><td>9</td><td>1.0</td><td>$600.00</td>" in overview
     control = dict(rows_of(warehouse.table(layout.CONTROL).read(), "field", "value"))
     assert control["last_dashboard_url"] == "https://reports.example/1/"
     assert control["python_status"] == "success"

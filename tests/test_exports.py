@@ -7,11 +7,25 @@ import re
 from pathlib import Path
 from urllib.parse import unquote
 
-from leadledger import Tables
+from leadledger import Ledger, Tables, Warehouse
 from leadledger.jobs import exports
+from leadledger.jobs.site import current_site, render_site
 from leadledger.plans.publishing.queries import dashboard_page_grid, dashboard_pages_render
 from leadledger.storage import layout
-from tests.builders import NOW, frame, markets, tables_of, tenant, visit
+from tests.awkward import TREE
+from tests.builders import (
+    NOW,
+    ad,
+    frame,
+    intake,
+    markets,
+    sheet,
+    stopping_at,
+    summary,
+    tables_of,
+    tenant,
+    visit,
+)
 from tests.compare import rows_of
 
 
@@ -21,6 +35,17 @@ def documents(warehouse, spec, pattern: str = "**/*.json") -> list[dict]:
     return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
+def render(tables, warehouse):
+    ledger = Ledger(tables, reuse=["attributed", "intakes"])
+    return render_site(exports.export_bundles(tables, warehouse), ledger, warehouse)
+
+
+def panel(page: Path, caption: str) -> list[list[str]]:
+    """The cells of a page's panel, without its header."""
+    (table,) = re.findall(f"<summary>{caption}</summary>(.*?)</details>", page.read_text())
+    return [re.findall("<t[hd]>(.*?)</t[hd]>", row) for row in table.split("<tr>")[2:]]
+
+
 def test_a_bundle_is_one_document_that_spells_out_undefined_figures(spark, warehouse):
     traffic = [visit(day, "Bend", "Direct") for day in ("2026-04-06", "2026-03-02")]
     tables = tables_of(
@@ -72,7 +97,7 @@ def test_the_site_has_a_safe_linked_file_for_every_page(spark, tmp_path, awkward
     root = tmp_path / "my site"
     pages = dashboard_pages_render(spark, awkward_dir, str(root)).collect()
     grid = {row[:3]: row for row in dashboard_page_grid(spark, awkward_dir).collect()}
-    site = root / layout.SITE_FOLDER
+    site = Path(current_site(Warehouse(spark, str(root))))
     assert sorted(page[:3] for page in pages) == sorted(grid)
     assert len(list(site.glob("*/**/*.html"))) == len(grid)
 
@@ -98,9 +123,9 @@ def test_only_halted_or_warned_tenants_get_a_banner(spark, warehouse):
     stored = warehouse.snapshot(NOW.date()).table(layout.RUN_OUTCOMES)
     stored.replace(frame(spark, layout.RUN_OUTCOMES.schema, outcomes))
     tables = tables_of(spark, tenants=[tenant(n) for n in (1, 2, 3)])
-    exports.render_site(warehouse.table(layout.PUBLISHED_BUNDLES).read(), tables, warehouse)
+    render_site(warehouse.table(layout.PUBLISHED_BUNDLES).read(), Ledger(tables), warehouse)
 
-    overviews = sorted(Path(warehouse.root, layout.SITE_FOLDER).glob("*/index.html"))
+    overviews = sorted(Path(current_site(warehouse)).glob("*/index.html"))
     banners = [re.findall("<aside.*?>(.*)</aside>", page.read_text()) for page in overviews]
     assert banners == [[], ["a gap"], ["not &lt;refreshed&gt;"]]
 
@@ -112,8 +137,101 @@ def test_a_market_name_cannot_lead_out_of_the_site(spark, warehouse):
         markets=markets(**{"../../a|b c": ["Bend"]}),
         web_traffic=[visit("2026-03-02", "Bend")],
     )
-    pages = exports.render_site(exports.export_bundles(tables, warehouse), tables, warehouse)
+    pages = render(tables, warehouse)
     assert ("detail/..%2F..%2Fa|b c--organic.html", "data") in rows_of(pages, "path", "state")
-    folder = Path(warehouse.root, layout.SITE_FOLDER, "1")
+    folder = Path(current_site(warehouse), "1")
     assert len(list(folder.glob("**/*.html"))) == 12
     assert 'href="markets/..%252F..%252Fa%7Cb%20c.html"' in (folder / "index.html").read_text()
+
+
+def test_a_rerender_serves_no_stale_page_and_long_names_stop_nobody(spark, warehouse):
+    def render_markets(*names: str) -> None:
+        configured = markets(**dict.fromkeys(names, ["Bend"]))
+        render(tables_of(spark, tenants=[tenant()], markets=configured), warehouse)
+
+    def served() -> list[str]:
+        return sorted(page.name for page in Path(current_site(warehouse)).glob("1/markets/*.html"))
+
+    render_markets("idaho", "oregon")
+    with stopping_at(layout.SITE_PAGES):
+        render_markets("utah")
+    assert served() == ["idaho.html", "oregon.html"]
+    render_markets("oregon", "é" * 260, "é" * 261)
+    assert [name[:6] for name in served()] == ["oregon", "éééééé", "éééééé"]
+
+
+def test_pages_show_their_detail_panels(spark, warehouse):
+    answers = enumerate(["map", "online", "online", "phone", "unknown"])
+    tables = tables_of(
+        spark,
+        tenants=[tenant()],
+        markets=markets(oregon=["Bend"], idaho=["Boise"]),
+        web_traffic=[
+            visit("2025-12-01", "Bend", "Paid Search", 7, 0),
+            visit("2026-01-05", "Bend", "Paid Search", 40, 4),
+            visit("2026-01-06", "Bend", "Organic Search", 10, 1),
+            visit("2026-01-06", "Boise", "Direct", 50, 5),
+        ],
+        ad_spend=[ad("2026-01-05", "Bend", 1000, 80)],
+        monthly_outcomes=summary((2026, 1, "oregon", 2.5, 5)),
+        patient_intakes=[intake(n, 200, market="Oregon", referral_category=a) for n, a in answers],
+        referral_tree=TREE,
+    )
+    render(tables, warehouse)
+    site = Path(current_site(warehouse), "1")
+    overview, oregon = site / "index.html", site / "markets/oregon.html"
+    paid = site / "detail/oregon--paid_search.html"
+
+    for page in (overview, oregon):
+        assert "<dt>Online share of self-referrals</dt><dd>75.00%</dd>" in page.read_text()
+        assert "<dt>Self-referred share of patients</dt><dd>80.00%</dd>" in page.read_text()
+        assert panel(page, "Self-referral sources") == [
+            ["online", "3", "75.00%"], ["phone", "1", "25.00%"],
+        ]
+    assert panel(oregon, "Channel mix") == [
+        ["organic", "20.00%", "20.00%", "20.00%"], ["paid_search", "80.00%", "80.00%", "80.00%"],
+    ]
+    assert panel(overview, "Channel mix")[0] == ["direct", "50.00%", "50.00%", "0.00%"]
+    assert panel(paid, "Funnel") == [
+        ["1. spend", "1,000.0", "n/a"],
+        ["2. clicks", "80.0", "8.00%"],
+        ["3. sessions", "40.0", "50.00%"],
+        ["4. leads", "4.0", "10.00%"],
+        ["5. patients", "2.0", "50.00%"],
+    ]
+    assert panel(oregon, "Trend by period") == [
+        ["2025-W49", "7", "0.0", "$0.00", "n/a"], ["2026-W02", "50", "5.0", "$1,000.00", "$12.50"],
+    ]
+    assert panel(paid, "Daily performance") == [["2026-01-05", "40", "4.0", "$1,000.00", "$12.50"]]
+
+
+def test_failed_checks_are_exported_with_their_culprits(spark, warehouse):
+    tables = tables_of(
+        spark,
+        tenants=[tenant()],
+        markets=markets(oregon=["Bend"]),
+        web_traffic=[visit("2026-03-02", "Bend", leads=0), visit("2026-03-05", "Bend", leads=0)],
+        ad_spend=[ad(None, "Bend", -1), ad(None, "Bend", -2), ad(None, None, -1, conversions=-1.0)],
+        monthly_outcomes=summary((2026, 2, "Utah", -1), (2026, 1, "utah", 1), (2026, 1, " ", 1)),
+        sheet_files=[sheet(1, "", "ads"), sheet(2, "date,campaign_name,clicks,impressions", "ads")],
+    )
+    culprits = exports.export_failures(tables, warehouse)
+    assert rows_of(culprits, "check_name", "culprit", "row_count") == [
+        ("columns_present", "conversions", None),
+        ("columns_present", "cost", None),
+        ("conversions_non_negative", "", 1),
+        ("cost_non_negative", "", 1),
+        ("cost_non_negative", "Bend", 2),
+        ("date_continuity", "2026-03-03", None),
+        ("date_continuity", "2026-03-04", None),
+        ("market_in_allowlist", "", 1),
+        ("market_in_allowlist", "utah", 2),
+        ("new_patients_non_negative", "2026-02|utah", 1),
+        ("row_count_min", "(all)", None),
+        ("shares_sum_to_one", "2026-W10|oregon", None),
+    ]
+    details = {r["check_name"]: r["detail"] for r in documents(warehouse, layout.FAILURE_EXPORT)}
+    assert len(details) == 8 and details["date_continuity"] == "2026-03-03, 2026-03-04"
+
+    report = exports.export_quality_report(tables, warehouse)
+    assert ("2 unknown markets ('', 'utah'); needs at most 0",) in rows_of(report, "detail")
