@@ -1,17 +1,19 @@
 """Turning batches of texts into token ids.
 
 Texts are split where the tokenizer would split them anyway: before white space that follows
-something else. The pieces are handled in batches of even bytes, however long a text is, and only
-those that the worker has not met yet reach the tokenizer's library. As most words of a corpus are
-repeats, that is many times faster than encoding whole texts, and gives the same ids.
+something else, and before punctuation that follows a letter. The pieces are handled in batches of
+even bytes, however long a text is, and only those that the worker has not met yet reach the
+tokenizer's library. As most words of a corpus are repeats, that is many times faster than encoding
+whole texts, and gives the same ids.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+import string
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,17 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from leadledger.llm.arrays import binary_array, offsets_of, ranges, utf8
-from leadledger.llm.tasks import BATCH_BYTES, even_slices
+from leadledger.llm.tasks import even_slices
+from leadledger.llm.words import first_bytes, hash_spans
 
-MAX_REMEMBERED_PIECES = 1_000_000
-MAX_REMEMBERED_BYTES = 32
+PIECE_BATCH_BYTES = 1 << 20
+MAX_REMEMBERED_PIECES = 1 << 21
 
-_PIECES_PER_CALL = 64
+_PIECES_PER_CALL = 128
+_PUNCTUATION = b".,;:!?#$%&*"
 
 # A tokenizer whose ids for this text change when it is split is given whole texts instead.
-_PROBE = "It's one  of the,\n\nend.\n 12 345\t\tx \r\ny ; é  Σ 世 界 ́a \n"
+_PROBE = "It's one  of the,\n\nend.\n 12 345\t\tx \r\ny; z.z?! é  Σ 世 界 ́a \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,25 +51,26 @@ class Encoder:
     It adds no special tokens, and neither pads nor truncates. A null text is an empty one.
     """
 
-    def __init__(self, path: str, batch_bytes: int = BATCH_BYTES):
-        self._encode = _library_encoder(path)
+    def __init__(self, path: str, batch_bytes: int = PIECE_BATCH_BYTES):
+        self._library = _SentencePiece(path) if path.endswith(".model") else _Tokenizers(path)
         self._batch_bytes = batch_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._splits = True
-        self._splits = self.ids(pa.array([_PROBE]))[0].tolist() == self._encode([_PROBE])[0]
+        self._memory = _Memory(len(_PROBE))
+        if self.ids(pa.array([_PROBE]))[0].tolist() != self._library.encode_each([_PROBE])[0]:
+            self._library.splits = False
+        self._memory = _Memory(MAX_REMEMBERED_PIECES)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         data, cuts, first_pieces = self._split(texts)
-        counts = [lengths for _, _, lengths in self._encoded_pieces(data, cuts)]
+        counts = [lengths for _, lengths in self._remembered(data, cuts)]
         return np.diff(offsets_of(_joined(counts, np.int64))[first_pieces])
 
     def ids(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if given, and the offsets between."""
         data, cuts, first_pieces = self._split(texts)
         parts, counts = [], []
-        for distinct_ids, starts, lengths in self._encoded_pieces(data, cuts):
-            parts.append(distinct_ids[ranges(starts, lengths)])
+        for starts, lengths in self._remembered(data, cuts):
+            parts.append(self._memory.ids[ranges(starts, lengths)])
             counts.append(lengths)
         ids = _joined(parts, np.uint32)
         offsets = offsets_of(_joined(counts, np.int64))[first_pieces]
@@ -74,67 +79,158 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' bytes, the offsets between their pieces, and each text's first piece."""
+        """The texts' padded bytes, the offsets between pieces, and each text's first piece."""
         data, bounds = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits:
-            blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-            before = data[blanks].astype(np.uint16) << 8 | data[blanks + 1]
-            is_cut[blanks + 2] = ~_may_end_white_space()[before]
+        data = np.append(data, np.zeros(8, np.uint8))
+        is_cut = np.zeros(len(data), bool)
+        if self._library.splits:
+            kinds, safe = _cutting_tables()
+            kind = np.frombuffer(data[2:].tobytes().translate(kinds), np.uint8)
+            places = np.flatnonzero(kind != 0)
+            before = data[places].astype(np.uint16) << 8 | data[places + 1]
+            is_cut[places + 2] = safe[before] & kind[places]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return data, cuts, np.searchsorted(cuts, bounds)
 
-    def _encoded_pieces(self, data: np.ndarray, cuts: np.ndarray) -> Iterator[tuple]:
-        """For each batch of pieces, an array of ids with each piece's start and length in it."""
+    def _remembered(self, data: np.ndarray, cuts: np.ndarray) -> Iterator[tuple]:
+        """For each batch of pieces, the start and length of their ids in the memory."""
         for part in even_slices(cuts, self._batch_bytes):
-            pieces = binary_array(data, cuts[part.start : part.stop + 1]).dictionary_encode()
-            encoded = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-            packed, bounds = utf8(pa.array(encoded, pa.large_binary()))
-            bounds, which = bounds // 4, pieces.indices.to_numpy()
-            yield packed.view(np.uint32), bounds[which], np.diff(bounds)[which]
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """Each piece's ids as 32-bit integers, from memory or else from the library."""
-        known = self._known
-        found = list(map(known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._encode([pieces[at].decode() for at in places])):
-                found[place] = array("I", ids).tobytes()
-                if len(pieces[place]) <= MAX_REMEMBERED_BYTES:
-                    known[pieces[place]] = found[place]
-        # Frequent words are met early, so it is the newest pieces that make room.
-        if len(known) > MAX_REMEMBERED_PIECES:
-            for _ in range(len(known) - MAX_REMEMBERED_PIECES * 3 // 4):
-                known.popitem()
-        return found
-
-
-def _library_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """A batch encoder that keeps to the one core that its task has."""
-    if path.endswith(".model"):
-        processor = SentencePieceProcessor(model_file=path)
-        return lambda texts: processor.encode(texts, num_threads=1)
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [
-        encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    ]
+            edges = cuts[part.start : part.stop + 1]
+            spans = data, edges[:-1], np.diff(edges)
+            hashes, heads = hash_spans(*spans), first_bytes(*spans)
+            starts, lengths, new = self._memory.recall(hashes, heads)
+            if len(new):
+                pieces = binary_array(data, edges).take(new).dictionary_encode()
+                which = pieces.indices.to_numpy()
+                firsts = new[np.unique(which, return_index=True)[1]]
+                encoded = self._library.encode(pieces.dictionary.cast(pa.large_string()))
+                stored = self._memory.learn(hashes[firsts], heads[firsts], *encoded)
+                starts[new], lengths[new] = stored[which], encoded[2][which]
+            yield starts, lengths
+
+
+class _Memory:
+    """A hash table from pieces to their ids, which starts afresh once it is full.
+
+    A piece is recognised by its hash and its first eight bytes. It takes its slot from any other.
+    """
+
+    def __init__(self, capacity: int):
+        self.ids = np.zeros(0, np.uint32)
+        self._capacity = capacity
+        self._slots = np.zeros(4 << (capacity - 1).bit_length(), np.int32)
+        self._entries = np.zeros((1, 3), np.uint64)
+        self._n_entries, self._n_ids = 1, 0
+
+    def recall(self, hashes: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The start and length of each piece's ids, and the places of the pieces that are new."""
+        if self._n_entries > self._capacity or self._n_ids > 4 * self._capacity:
+            self._slots[:], self._n_entries, self._n_ids = 0, 1, 0
+        numbers = self._slots[self._slot_of(hashes)]
+        entries = self._entries.take(numbers, axis=0)
+        new = (entries[:, 0] != hashes) | (entries[:, 1] != heads) | (numbers == 0)
+        extents = entries[:, 2].view(np.int64)
+        return extents >> 32, extents & 0xFFFFFFFF, np.flatnonzero(new)
+
+    def learn(self, hashes: np.ndarray, heads: np.ndarray, *encoded: np.ndarray) -> np.ndarray:
+        """Store distinct pieces with their ids, starts and lengths, and return their new starts."""
+        ids, starts, lengths = encoded
+        starts = starts + self._n_ids
+        entries = np.column_stack([hashes, heads, (starts << 32 | lengths).view(np.uint64)])
+        self._slots[self._slot_of(hashes)] = self._n_entries + np.arange(len(hashes))
+        self._entries = _written(self._entries, self._n_entries, entries, self._capacity)
+        self.ids = _written(self.ids, self._n_ids, ids, 4 * self._capacity)
+        self._n_entries += len(entries)
+        self._n_ids += len(ids)
+        return starts
+
+    def _slot_of(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & len(self._slots) - 1
+
+
+class _SentencePiece:
+    """Its pieces depend on the white space around them, so it is given whole texts."""
+
+    splits = False
+
+    def __init__(self, path: str):
+        self._processor = SentencePieceProcessor(model_file=path)
+
+    def encode_each(self, texts: list[str]) -> list[list[int]]:
+        return self._processor.encode(texts, num_threads=1)
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, lengths = _flattened(self.encode_each(pieces.to_pylist()))
+        return ids, offsets_of(lengths)[:-1], lengths
+
+
+class _Tokenizers:
+    """The tokenizers library, kept to the one core that a task has."""
+
+    splits = True
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
+
+    def encode_each(self, texts: list[str]) -> list[list[int]]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [encoded.ids for chunk in _chunks(texts) for encoded in encode(chunk)]
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, and each piece's start and length among them.
+
+        Pieces that part safely from any neighbour are strung together, which halves their cost.
+        """
+        texts = pieces.to_numpy(zero_copy_only=False)
+        parts = np.array([text[0] in " \n" and not text[-1].isspace() for text in texts])
+        parts &= self.splits
+        encoded = [_flattened(self.encode_each(texts[~parts].tolist()))]
+        encoded += map(self._encode_strung, _chunks(texts[parts].tolist()))
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        places = np.argsort(np.argsort(parts, kind="stable"))
+        return ids, offsets_of(lengths)[places], lengths[places]
+
+    def _encode_strung(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode("".join(pieces), add_special_tokens=False)
+        ends = np.cumsum(list(map(len, pieces)))
+        owners = np.searchsorted(ends, [start for start, _ in encoded.offsets], "right")
+        return np.array(encoded.ids, np.uint32), np.bincount(owners, minlength=len(pieces))
 
 
 @lru_cache(maxsize=1)
-def _may_end_white_space() -> np.ndarray:
-    """For every two bytes, whether a white-space character in UTF-8 can end with them."""
-    table = np.zeros((256, 256), bool)
+def _cutting_tables() -> tuple[bytes, np.ndarray]:
+    """Each byte's kind, and for every two bytes the kinds before which a cut after them is safe."""
+    blank, punctuation = 1, 2
+    kinds = bytes(blank * (b in b" \n") + punctuation * (b in _PUNCTUATION) for b in range(256))
+    safe = np.full((256, 256), blank, np.uint8)
+    safe[:, list(string.ascii_letters.encode())] |= punctuation
     for character in filter(str.isspace, map(chr, range(0x3001))):
         code = character.encode()
-        table[code[-2] if len(code) > 1 else slice(None), code[-1]] = True
-    return table.ravel()
+        safe[code[-2] if len(code) > 1 else slice(None), code[-1]] = 0
+    return kinds, safe.ravel()
+
+
+def _chunks(items: list) -> Iterator[list]:
+    return (items[at : at + _PIECES_PER_CALL] for at in range(0, len(items), _PIECES_PER_CALL))
+
+
+def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain(*lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+
+
+def _written(store: np.ndarray, at: int, values: np.ndarray, spare: int) -> np.ndarray:
+    """The store with the values from a place on, enlarged with room to spare if they do not fit."""
+    if at + len(values) > len(store):
+        kept, store = store[:at], np.zeros((len(values) + spare + 1, *store.shape[1:]), store.dtype)
+        store[:at] = kept
+    store[at : at + len(values)] = values
+    return store
 
 
 def _joined(parts: list[np.ndarray], dtype: type) -> np.ndarray:
-    return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, dtype), *parts])
+    return np.concatenate([np.empty(0, dtype), *parts])

@@ -55,19 +55,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        lengths = self.ends - self.starts
-        hashes = eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = mix(hashes + lengths.view(np.uint64) * _ODD_FACTOR)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONG_WORD, 8):
-            left = lengths[longer] - done
-            part = eights[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = mix(hashes[longer] ^ part)
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        return hash_spans(self.data, self.starts, self.ends - self.starts)
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every run of `size` words, in order, and the offsets between texts.
@@ -91,3 +79,22 @@ class Words:
         own = self.data[self.text_starts[text] : self.text_starts[text + 1]]
         continuations = np.flatnonzero((own & 0xC0) == 0x80)
         return places - np.searchsorted(continuations, places)
+
+
+def first_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes of each span as one integer. The data must go on for eight more."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. The data must go on for eight more."""
+    hashes = mix(first_bytes(data, starts, lengths) + lengths.view(np.uint64) * _ODD_FACTOR)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        left = lengths[longer] - done
+        hashes[longer] = mix(hashes[longer] ^ first_bytes(data, starts[longer] + done, left))
+        longer = longer[left > 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] :][: lengths[span]])
+    return hashes
