@@ -68,7 +68,7 @@ class Scanner:
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """The (kind, start, end) of each secret, by start; at equal starts, shapes come first."""
         shaped = [
-            (kind, *match.span())
+            (kind, *match.span(match.lastindex))
             for kind, pattern, min_length in SHAPES
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[match.lastindex]) >= min_length
@@ -121,7 +121,8 @@ def scan_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """Add `secrets`, a list of (kind, start, end) in code points, and the `masked_text`.
 
     Matches of one shape are leftmost and do not overlap; those of different kinds may, and are
-    masked as one. A random stretch is listed unless shapes cover it. Nothing is shuffled.
+    masked as one. The span of an assignment is its value. A random stretch is listed unless shapes
+    cover it. Nothing is shuffled.
 
     A null or empty text has no secrets and stays as it is. Each row is scanned on its own,
     whatever its id. Other columns are kept, unless they have one of the two names.

@@ -83,7 +83,7 @@ def test_digests_list_items_as_strings_and_spans_by_start(spark, tmp_path):
         queries.benchmark_overlap(spark, folder),
         [(1, 4, 2, 2, sha256("10,9"), True), (2, 0, 0, 0, sha256(""), False)],
     )
-    spans = "assign:9:31,hex:15:31"
+    spans = "assign:15:31,hex:15:31"
     assert_rows(
         queries.secret_findings(spark, folder),
         [(1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")],
@@ -106,7 +106,7 @@ def test_every_stage_s_decisions_reach_the_packed_tokens(spark, tmp_path):
         (7, f"{own[2]} password=correct-horse-battery"),
         (None, own[3]),
     ]
-    kept = {0: own[0], 5: f"{own[1]} […].", 7: f"{own[2]} [SECRET]", None: own[3]}
+    kept = {0: own[0], 5: f"{own[1]} […].", 7: f"{own[2]} password=[SECRET]", None: own[3]}
     folder = write_corpus(spark, tmp_path, texts, [(1, item), (2, long_item)])
 
     docs = original = spark.read.parquet(f"{folder}/documents.parquet")
