@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from bisect import bisect_right, insort
 from collections import Counter, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -72,7 +72,8 @@ def pack_documents(
     texts = texts_of(docs)
     pools = text_bytes(texts) // pool_bytes + 1
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), pools).cast("int"))
-    pack = partial(_pack_pools, tokenizer_path, end_id, capacity, max_slack)
+    fill = partial(fill_sequences, capacity=capacity, max_slack=max_slack)
+    pack = partial(_pack_pools, partial(_encoded, tokenizer_path, end_id), fill, pool_bytes)
     return map_batches(by_number(pooled, "pool", pools, "doc_id", "text"), pack, _PIECES)
 
 
@@ -167,19 +168,12 @@ class _Waiting:
             yield self.lengths[place], len(self._pieces[self.lengths[place]])
 
 
-def _pack_pools(
-    tokenizer_path: str, end_id: int, capacity: int, max_slack: int, batches: Batches
-) -> Iterator[tuple]:
-    for pool, documents in groupby(_encoded(tokenizer_path, end_id, batches), itemgetter(0)):
-        rows = []
-        sequences = fill_sequences(map(itemgetter(1), documents), capacity, max_slack)
-        for sequence_id, sequence in enumerate(sequences, pool << 32):
-            offset = 0
-            for doc_id, start, doc_tokens, ids in sequence:
-                rows.append((doc_id, start, doc_tokens, sequence_id, offset, len(ids), ids))
-                offset += len(ids)
-        for first in range(0, len(rows), _PIECES_PER_BATCH):
-            *columns, lengths, ids = zip(*rows[first : first + _PIECES_PER_BATCH])
+def _pack_pools(encode: Callable, fill: Callable, max_tokens: int, batches: Batches) -> Iterator:
+    for pool, own in groupby(encode(batches), itemgetter(0)):
+        lots = _lots(map(itemgetter(1), own), max_tokens)
+        rows = _placed(chain.from_iterable(map(fill, lots)), first_id=pool << 32)
+        while some := list(islice(rows, _PIECES_PER_BATCH)):
+            *columns, lengths, ids = zip(*some)
             yield *columns, lengths, binary_array(np.concatenate(ids), offsets_of(lengths))
 
 
@@ -189,3 +183,23 @@ def _encoded(tokenizer_path: str, end_id: int, batches: Batches) -> Iterator[tup
         pools, doc_ids = batch["pool"].to_pylist(), batch["doc_id"].to_pylist()
         for pool, doc_id, own in zip(pools, doc_ids, np.split(ids, offsets[1:-1])):
             yield pool, Piece(doc_id, 0, len(own), own)
+
+
+def _lots(documents: Iterable[Piece], max_tokens: int) -> Iterator[list[Piece]]:
+    """A pool is one lot, unless wholly equal rows, which no hash can part, have swollen it."""
+    lot, tokens = [], 0
+    for document in documents:
+        lot.append(document)
+        tokens += document.doc_tokens
+        if tokens >= max_tokens:
+            yield lot
+            lot, tokens = [], 0
+    yield lot
+
+
+def _placed(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
+    for sequence_id, sequence in enumerate(sequences, first_id):
+        offset = 0
+        for doc_id, start, doc_tokens, ids in sequence:
+            yield doc_id, start, doc_tokens, sequence_id, offset, len(ids), ids
+            offset += len(ids)

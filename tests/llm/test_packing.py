@@ -82,3 +82,9 @@ def test_null_and_repeated_ids_are_packed_and_only_a_power_of_two_goes_unpadded(
     assert sequences([(None, "a"), (4, ""), (4, "")]) == [([0, 2, 3], [64, 1, 1, 1])]
     assert sequences([(None, "a"), (4, None)]) == [([0, 2], [64, 1, 1, 9, 9, 9, 9, 9])]
     assert sequences([]) == []
+
+
+def test_a_pool_swollen_by_equal_rows_is_packed_in_lots(spark):
+    docs = documents(spark, [(7, "a")] * 3000)
+    pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), 1, 8, pool_bytes=400)
+    assert_rows(assemble_sequences(pieces, 0, 8).groupBy("n_tokens").count(), [(8, 750)])
