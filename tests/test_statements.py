@@ -6,6 +6,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadledger.plans.statements import has_statement
 from tests.catalog import QUERIES
@@ -15,7 +16,24 @@ UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPytho
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def guarded_writes():
+    """A query that writes does its work there, so every write's plan is checked too."""
+
+    def guarded(write):
+        def check_and_write(writer, *arguments, **options):
+            assert not UNSCALABLE.search(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, guarded(getattr(DataFrameWriter, name)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, guarded_writes):
     """The selected cases, started side by side because each is too small to fill the cores."""
 
     def compare(name: str, folder: str) -> None:
