@@ -42,7 +42,7 @@ _FIXED_POINT = float(1 << 32)
 _BASE_SMOOTHING = 0.1
 _SIGN_BIT = -(1 << 63)
 _SHARDS = "shard int, counts binary, repeated_pairs binary, tokens bigint"
-_SUMS = "doc_id bigint, n_tokens int, n_known int, base_cost bigint, cost bigint"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -182,14 +182,9 @@ class PitmanYorModel:
         seated = map_batches(self.shards.select("shard", "counts"), seat, parcels.PARCELS)
         tokens = parcels.scatter(texts, partial(_route_tokens, routes), count)
         both = seated.withColumn("turn", F.lit(0)).union(tokens.withColumn("turn", F.lit(1)))
-        predict = partial(_predict_tokens, posterior)
-        sums = map_batches(by_number(both, "shard", count, "turn"), predict, _SUMS)
-        scored = sums.groupBy("doc_id").agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum("n_known").alias("n_known"),
-            (-F.sum("base_cost") / _FIXED_POINT).alias("base_score"),
-            (-F.sum("cost") / _FIXED_POINT).alias("score"),
-        )
+        predict = partial(_predict_tokens, posterior, count)
+        parts = parcels.scatter(by_number(both, "shard", count, "turn"), predict, count)
+        scored = map_batches(by_number(parts, "shard", count), _add_parts, _SCORES)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -325,8 +320,12 @@ def _route_tokens(routes: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
         yield np.stack([targets, keys, documents])
 
 
-def _predict_tokens(state: Broadcast, batches: Batches) -> Iterator[tuple]:
-    """Add up by document what each lane's tokens cost. A lane's counts come before its tokens."""
+def _predict_tokens(state: Broadcast, shards: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Add up by document what each lane's tokens cost. A lane's counts come before its tokens.
+
+    With many lanes, nearly every token of a document lies in another. So these parts can be as
+    many as the tokens, and go back to their documents as parcels too.
+    """
     for own in parcels.parcels_by_shard(batches):
         first = parcels.unpack(next(own))
         # A shard that got nothing in training has no counts, and its lane begins with tokens.
@@ -336,13 +335,31 @@ def _predict_tokens(state: Broadcast, batches: Batches) -> Iterator[tuple]:
             starts, repeats = runs(keys)
             keys = keys[starts]
             costs = _costs(state.value, keys, *figures.take(find(seated[1], keys), axis=1))
-            rows, doc_ids = pd.factorize(documents)
-            sums = [np.bincount(rows, np.repeat(values, repeats)) for values in costs]
-            yield doc_ids, *(values.astype(np.int64) for values in sums)
+            sums = _by_document(documents, [np.repeat(values, repeats) for values in costs])
+            yield np.vstack([parcels.shard_of(sums[0], shards), sums])
+
+
+def _add_parts(batches: Batches) -> Iterator[tuple]:
+    for own in parcels.parcels_by_shard(batches):
+        sums = np.empty((5, 0), np.int64)
+        for block in parcels.blocks_of(own):
+            documents, *values = np.hstack([sums, block[1:]])
+            sums = _by_document(documents, values)
+        documents, tokens, unknown = sums[:3]
+        yield documents, tokens, tokens - unknown, *(-sums[3:] / _FIXED_POINT)
+
+
+def _by_document(documents: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+    """The distinct documents, ascending, above the sum of each column for them."""
+    rows, distinct = pd.factorize(documents, sort=True)
+    sums = np.zeros((len(columns), len(distinct)), np.int64)
+    for total, values in zip(sums, columns):
+        np.add.at(total, rows, values.astype(np.int64, copy=False))
+    return np.vstack([distinct, sums])
 
 
 def _costs(posterior: Posterior, keys: np.ndarray, counts: np.ndarray, tables: np.ndarray) -> tuple:
-    """What each key adds to the tokens, the known tokens, the base cost and the cost."""
+    """What each key adds to the tokens, the unknown tokens, the base cost and the cost."""
     menu, discount = posterior.menu, posterior.settings.discount
     concentration, is_pair = posterior.settings.concentration, keys >= 0
     contexts, dishes = menu.split(np.where(is_pair, keys, RARE << menu.dish_bits))
@@ -360,4 +377,4 @@ def _costs(posterior: Posterior, keys: np.ndarray, counts: np.ndarray, tables: n
     distinct = np.count_nonzero(menu.counts[END]) + len(menu.words) + menu.rare_words
     base = (seen + _BASE_SMOOTHING) / (menu.counts.sum() + _BASE_SMOOTHING * (distinct + 1))
     base_cost, cost = (np.rint(-np.log10(share) * _FIXED_POINT) for share in (base, likelihood))
-    return is_pair, tells_word & (seen > 0), tells_word * base_cost, cost
+    return is_pair, tells_word & (seen == 0), tells_word * base_cost, cost

@@ -53,7 +53,8 @@ def _draw_exactly(
     size: int, appeal: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
     per_table = np.log(np.maximum(discount * appeal, np.finfo(float).tiny))
-    weights = np.outer(np.arange(size), per_table) + log_stirling(discount)[size, 1 : size + 1, None]
+    weights = np.outer(np.arange(size), per_table)
+    weights += log_stirling(discount)[size, 1 : size + 1, None]
     weights = np.exp(np.maximum(weights - weights.max(axis=0), -50)).cumsum(axis=0)
     return 1 + np.count_nonzero(weights < random.random(len(appeal)) * weights[-1], axis=0)
 
