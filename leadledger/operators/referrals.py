@@ -19,8 +19,8 @@ ROOT = "total_new_patients"
 SELF_REFERRALS = "self_referrals"
 ONLINE = "online"
 
-# Each round of the climb makes the known stretch above a node this many times as long.
-_HOPS_PER_ROUND = 8
+# Each pass of the climb makes the known stretch above a node this many times as long.
+_HOPS_PER_PASS = 8
 
 _GROUP = ("tenant_id", "month", "level", "market")
 
@@ -31,8 +31,8 @@ def lineages(tree: DataFrame) -> DataFrame:
     `sources` are those of them whose parent is the self-referrals category. Links may run to any
     depth, and may loop. The root is a node even if the taxonomy leaves it out.
 
-    Every node jumps along the stretches that the round before found for the nodes above it, so
-    the number of rounds grows only with the logarithm of the depth.
+    Every node jumps along the stretches that the pass before found for the nodes above it, so
+    the number of passes grows only with the logarithm of the depth.
     """
     root = tree.sparkSession.range(1).select(F.lit(ROOT).alias("category"))
     tree = tree.unionByName(root, allowMissingColumns=True)
@@ -124,7 +124,7 @@ def self_referral_shares(placed: DataFrame, settings: Settings = DEFAULTS) -> Da
 def _climb(stretches: DataFrame) -> DataFrame:
     """Lengthen each stretch. Its `next` name becomes null at the top, or once a loop is closed."""
     hops = stretches.selectExpr("node", "struct(under, sources, next) AS hop0")
-    names = [f"hop{number}" for number in range(_HOPS_PER_ROUND)]
+    names = [f"hop{number}" for number in range(_HOPS_PER_PASS)]
     joined, under = hops, ["hop0.under"]
     for before, name in pairwise(names):
         above = hops.toDF(f"{name}_node", name)
