@@ -67,8 +67,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     proposals = materialize(_proposals(windows, rule))
 
     confirmed = _by_document(_confirm(proposals.where("source_id IS NOT NULL"), texts, rule))
+    # Equal passages agree under every hash function, so the first one's windows find them all.
+    windows = windows.where(F.pmod("signature", MAX_HASHES) == 0)
     doubtful = _doubtful_windows(windows, proposals.where("source_id IS NULL"), confirmed)
-    exact = _by_document(_exact_repeats(doubtful, texts, rule))
+    exact = _by_document(_exact_repeats(doubtful, windows, texts, rule))
 
     marked = docs.drop("spans").alias("doc")
     for name, repeats in (("confirmed", confirmed), ("exact", exact)):
@@ -109,11 +111,7 @@ def _confirm(proposals: DataFrame, texts: DataFrame, rule: PassageRule) -> DataF
 
 
 def _doubtful_windows(windows: DataFrame, older: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """All holders of the signatures of passages that may be exact repeats but are unconfirmed.
-
-    Equal passages agree under every hash function, so the first one's windows are enough.
-    """
-    windows = windows.where(F.pmod("signature", MAX_HASHES) == 0)
+    """The parts of windows whose signatures are all older, but that were not confirmed."""
     overlap = F.expr("w.doc_id = o.doc_id AND w.start < o.stop AND o.start < w.stop")
     suspects = (
         windows.alias("w")
@@ -124,16 +122,25 @@ def _doubtful_windows(windows: DataFrame, older: DataFrame, confirmed: DataFrame
     )
     repeats = confirmed.select("doc_id", F.inline_outer("repeats"))
     covered = F.expr("s.doc_id <=> r.doc_id AND r.start <= s.start AND s.end <= r.end")
-    unsettled = suspects.alias("s").join(repeats.alias("r"), covered, "anti")
-    return skew_join(windows, unsettled.select("signature").distinct(), ["signature"], "semi")
+    return suspects.alias("s").join(repeats.alias("r"), covered, "anti")
+
+
+def _exact_repeats(
+    doubtful: DataFrame, windows: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The shortest passages of the doubtful windows that an earlier holder has word for word."""
 
+    def passages(sliced: DataFrame) -> DataFrame:
+        schema = "doc_id bigint, start int, end int, passage bigint"
+        split = partial(_shortest_passages, rule)
+        return map_batches(sliced.select("doc_id", "start", "text"), split, schema)
 
-def _exact_repeats(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    sliced = _with_passage(windows, texts, "doc_id", "").select("doc_id", "start", "text")
-    schema = "doc_id bigint, start int, end int, passage bigint"
-    passages = map_batches(sliced, partial(_shortest_passages, rule), schema)
-    firsts = passages.groupBy("passage").agg(F.min("doc_id").alias("source_id"))
-    return skew_join(passages, firsts, ["passage"]).where("source_id < doc_id")
+    holders = skew_join(windows, doubtful.select("signature").distinct(), ["signature"], "semi")
+    wordings = _with_passage(holders, texts, "doc_id", "").groupBy("text")
+    offered = passages(wordings.agg(F.min("doc_id").alias("doc_id"), F.lit(0).alias("start")))
+    firsts = offered.groupBy("passage").agg(F.min("doc_id").alias("source_id"))
+    sought = passages(_with_passage(doubtful, texts, "doc_id", ""))
+    return skew_join(sought, firsts, ["passage"]).where("source_id < doc_id")
 
 
 def _with_passage(rows: DataFrame, texts: DataFrame, key: str, prefix: str) -> DataFrame:

@@ -70,9 +70,8 @@ def test_the_interval_join_finds_exactly_the_deep_positions(intervals, depth):
     groups, starts, lengths = np.array(intervals, np.int64).reshape(-1, 3).T
     found = deep_intervals(groups, np.stack([starts, *[starts + lengths] * 2]), depth)
     covered = [(group, at) for group, start, n in intervals for at in range(start, start + n)]
-    assert [(group, at) for group, start, stop, _ in found.T for at in range(start, stop)] == sorted(
-        {place for place in covered if covered.count(place) >= depth}
-    )
+    deep = sorted({place for place in covered if covered.count(place) >= depth})
+    assert [(group, at) for group, start, stop, _ in found.T for at in range(start, stop)] == deep
 
 
 @pytest.mark.parametrize("percent", [80, 100])
