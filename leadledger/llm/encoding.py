@@ -25,7 +25,7 @@ from leadledger.llm.tasks import even_slices
 from leadledger.llm.words import first_bytes, hash_spans
 
 PIECE_BATCH_BYTES = 1 << 20
-MAX_REMEMBERED_PIECES = 1 << 21
+MAX_REMEMBERED_PIECES = 1 << 20
 
 _PIECES_PER_CALL = 128
 _PUNCTUATION = b".,;:!?#$%&*"

@@ -37,6 +37,8 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield _record_batch(columns, fields)
+        # Workers outlive their tasks, and Arrow would otherwise hold on to their peak.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
