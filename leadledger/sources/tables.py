@@ -25,6 +25,7 @@ class Tables:
         self.folder = folder
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
+        self._as_stored = dict(frames)
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table with all the columns of its schema; those that it lacks are null."""
@@ -39,11 +40,10 @@ class Tables:
         return Tables(self.spark, **{name: self.spark.range(0).drop("id")})[name]
 
     def missing_columns(self, name: str) -> list[str]:
-        """The required columns that a table lacks, ascending."""
-        found = self._given.get(name)
-        if found is None:
-            found = self.spark.read.parquet(self._path(name))
-        return sorted(set(schemas.REQUIRED_COLUMNS[name]) - set(found.columns))
+        """The required columns that a table lacks, ascending. Its files are inspected only once."""
+        if name not in self._as_stored:
+            self._as_stored[name] = self.spark.read.parquet(self._path(name))
+        return sorted(set(schemas.REQUIRED_COLUMNS[name]) - set(self._as_stored[name].columns))
 
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """The table's files as a stream, in the order in which they land."""
