@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.operators.joins import skew_join
+from leadledger.storage.scratch import materialize
 
 # Each band spans about 0.4% of a value's size, so the doubles fall in a bounded number of bands.
 _BANDS_PER_E_FOLD = 256
+_SLOTS_PER_BAND = 1 << 16
 
 
 def exact_quantiles(
@@ -21,11 +23,13 @@ def exact_quantiles(
     """Linearly interpolated quantiles of each group's finite, non-null values.
 
     Spark's percentile gathers a group's values in one task's memory. Here a histogram first finds
-    the narrow bands that hold the wanted ranks, and only the distinct values in those are sorted.
+    the narrow bands that hold the wanted ranks, and a second one the slots within them. Only the
+    distinct values in those slots are sorted, so a group whose values crowd one band is split too.
     """
-    band_key = [*keys, "band"]
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD).alias("band")
-    banded = rows.where(F.isnotnull(value)).select(*keys, band, value)
+    band_key, slot_key = [*keys, "band"], [*keys, "slot"]
+    scale = F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD
+    band, slot = F.floor(scale).alias("band"), F.floor(scale * _SLOTS_PER_BAND).alias("slot")
+    banded = rows.where(F.isnotnull(value)).select(*keys, band, slot, value)
 
     def position(quantile: float) -> Column:
         return (F.col("size") - 1) * quantile
@@ -43,20 +47,27 @@ def exact_quantiles(
         )
         return low + (high - low) * (position(quantile) % 1)
 
-    ranks = [to_rank(position(q)) for q in quantiles.values() for to_rank in (F.floor, F.ceil)]
-    wanted_bands = (
+    def wanted(counted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stretches that hold a wanted rank, with the number of values `below` each."""
+        ranks = [to_rank(position(q)) for q in quantiles.values() for to_rank in (F.floor, F.ceil)]
+        below = (F.col("through") - F.col("count")).alias("below")
+        return counted.where(reduce(or_, map(holds, ranks))).select(*key, "size", below)
+
+    def counted_by(part: str, values: DataFrame, key: Sequence[str]) -> DataFrame:
+        counts = values.groupBy(*key, "size", "below", part).count()
+        return counts.withColumn("through", F.col("below") + running_count(key, part))
+
+    bands = (
         banded.groupBy(*band_key)
         .count()
         .withColumn("size", F.sum("count").over(Window.partitionBy(*keys)))
         .withColumn("through", running_count(keys, "band"))
-        .where(reduce(or_, map(holds, ranks)))
-        .select(*band_key, "size", (F.col("through") - F.col("count")).alias("below"))
     )
+    in_bands = materialize(skew_join(banded, wanted(bands, band_key), band_key))
+    slots = wanted(counted_by("slot", in_bands, band_key), slot_key)
+    in_slots = skew_join(in_bands.select(*slot_key, value), slots, slot_key)
     return (
-        skew_join(banded, wanted_bands, band_key)
-        .groupBy(*band_key, "size", "below", value)
-        .count()
-        .withColumn("through", F.col("below") + running_count(band_key, value))
+        counted_by(value, in_slots, slot_key)
         .groupBy(*keys, "size")
         .agg(*[interpolated(quantile).alias(name) for name, quantile in quantiles.items()])
         .drop("size")
