@@ -83,7 +83,7 @@ class Ledger:
     @cached_property
     def classified(self) -> DataFrame:
         """Every traffic and ad row with its market."""
-        return classify.assign_market(self.activity, self.rules, self.settings)
+        return classify.match_market(self.activity, self.rules, self.settings)
 
     @cached_property
     def campaign_weeks(self) -> DataFrame:

@@ -20,6 +20,9 @@ from leadledger.operators.joins import skew_join
 
 LABEL_KEY = ("tenant_id", "secondary", "label")
 
+# So many of a tenant's tokens are tried by compiled code, and any further ones by a lambda.
+COMPILED_TOKENS = 32
+
 
 def market_rules(markets: DataFrame, tenants: DataFrame | None = None) -> DataFrame:
     """One row per tenant: its active tokens in order as `rules`, and its `secondary_market`.
@@ -51,10 +54,10 @@ def with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.withColumn("lower_label", F.lower("label"))
 
 
-def matching_rules(whole_words: bool) -> Column:
+def matching_rules(whole_words: bool, rules: Column | str = "rules") -> Column:
     """The rules whose token occurs in the row's label, in order."""
     occurs = has_word if whole_words else F.contains
-    return F.filter("rules", lambda rule: occurs(F.col("lower_label"), rule["token"]))
+    return F.filter(rules, lambda rule: occurs(F.col("lower_label"), rule["token"]))
 
 
 def first_market(rules: Column) -> Column:
@@ -63,20 +66,16 @@ def first_market(rules: Column) -> Column:
 
 
 def match_market(rows: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add `market` by trying the tokens on every row. Meant for rows that are already grouped."""
+    """Add `market` by trying the tokens on every row. Where only sums are wanted, group first."""
     pinned = F.when(F.col("secondary"), F.col("secondary_market"))
-    market = F.coalesce(pinned, first_market(matching_rules(settings.whole_word_tokens)))
-    return with_rules(rows, rules).select(*rows.columns, computed_once(market).alias("market"))
-
-
-def assign_market(rows: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add `market` to raw rows, trying the tokens only once for each distinct label.
-
-    Labels repeat day after day, so this saves most of the searching, and joining by label spreads
-    a large tenant over many tasks. Where only sums are wanted, group first and use `match_market`.
-    """
-    labels = match_market(rows.select(*LABEL_KEY).distinct(), rules, settings)
-    return skew_join(rows, labels, LABEL_KEY)
+    if settings.whole_word_tokens:
+        matched = first_market(matching_rules(whole_words=True))
+    else:
+        matched = _market_of_first_token()
+    market = F.coalesce(pinned, matched).alias("market")
+    # A projection is compiled, whereas a generator would interpret the whole expression.
+    placed = with_rules(rows, rules).select(*rows.columns, market)
+    return placed.withColumn("market", computed_once(F.col("market")))
 
 
 def label_traffic(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,7 +110,7 @@ def classify_traffic(
     traffic: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every traffic row with its market, channel and week."""
-    return _with_week(assign_market(label_traffic(traffic, settings), rules, settings)).select(
+    return _with_week(match_market(label_traffic(traffic, settings), rules, settings)).select(
         "tenant_id", "property", "date", "city", "channel_group", "market", "channel",
         "period", "period_start", "month", "sessions", "leads",
     )
@@ -119,7 +118,7 @@ def classify_traffic(
 
 def classify_ads(ads: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every campaign-day row with its market, brand flag, campaign type and week."""
-    return _with_week(assign_market(label_ads(ads, settings), rules, settings)).select(
+    return _with_week(match_market(label_ads(ads, settings), rules, settings)).select(
         "tenant_id", "date", "campaign_name", "market",
         is_branded("campaign_name").alias("is_branded"),
         campaign_type("campaign_name").alias("campaign_type"),
@@ -132,6 +131,21 @@ def is_placed(day: str = "date") -> Column:
     return F.col(day).isNotNull() & (F.col("market") != UNCLASSIFIED)
 
 
+def _market_of_first_token() -> Column:
+    """The market of the first token that occurs anywhere in the label, or 'unclassified'.
+
+    Spark interprets a lambda, and runs it to the end of its list. Tests that are spelled out are
+    compiled and stop at the first hit, and for most tenants they cover the whole list.
+    """
+    tests = " ".join(
+        f"WHEN contains(lower_label, get(rules, {place}).token) THEN {place}"
+        for place in range(COMPILED_TOKENS)
+    )
+    early = F.get("rules", F.expr(f"CASE {tests} END"))["market"]
+    further = F.slice("rules", COMPILED_TOKENS + 1, F.array_size("rules"))
+    return F.coalesce(early, first_market(matching_rules(whole_words=False, rules=further)))
+
+
 def _with_week(rows: DataFrame) -> DataFrame:
     dated = rows.withColumn("period_start", week_start("date"))
     return dated.withColumns(period_labels("period_start"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadledger import Cadence, Ledger, Settings, Tables
 from leadledger.config import ALL
+from leadledger.operators.classify import COMPILED_TOKENS
 from leadledger.operators.date_windows import tenant_windows
 from leadledger.operators.kpis import FIGURES, reporting_months
 from leadledger.operators.trends import monthly_roi
@@ -145,6 +146,18 @@ def test_markets_go_by_rule_order_unless_the_property_is_pinned(spark, whole_wor
     assert [market for _, market in rows_of(ledger.classified, "sessions", "market")] == expected
 
 
+def test_rule_order_holds_before_at_and_past_the_last_compiled_token(spark):
+    edge = COMPILED_TOKENS
+    named = [(0, edge + 2), (edge, edge - 1), (edge + 1, edge), (edge + 2,), (edge + 3,), ()]
+    cities = ["".join(f"<Town {number}>" for number in numbers) for numbers in named]
+    visits = [visit("2026-03-02", city, sessions=n) for n, city in enumerate(cities)]
+    visits.append(visit("2026-03-02", "<Town 0>", sessions=9, tenant_id=2))
+    rules = markets(**{f"m{number}": [f"<town {number}>"] for number in range(edge + 3)})
+    classified = ledger_of(spark, web_traffic=visits, markets=rules).classified
+    expected = ["m0", f"m{edge - 1}", f"m{edge}", f"m{edge + 2}", *["unclassified"] * 3]
+    assert [market for _, market in rows_of(classified, "sessions", "market")] == expected
+
+
 def test_channels_and_fee_pools_are_configurable(spark):
     settings = Settings.from_dict(
         {

@@ -13,6 +13,7 @@ from leadledger import Cadence, Ledger, Tables
 from leadledger.operators.date_windows import keep_window
 from leadledger.operators.joins import skew_join
 from leadledger.operators.ordering import with_previous
+from leadledger.operators.quantiles import exact_quantiles
 from leadledger.sources import extracts
 from tests.builders import NOW, batch, frame, page, tenant
 from tests.catalog import QUERIES
@@ -92,6 +93,22 @@ def test_the_fact_scans_each_table_once_and_shuffles_only_sums(cluster, sample_d
     assert "Hint" not in fact._jdf.queryExecution().analyzed().toString()
 
 
+@pytest.mark.parametrize("name", ["classified_traffic", "classified_ads"])
+def test_raw_rows_are_classified_where_they_are_read(spark, sample_dir, name):
+    rows = QUERIES[name](spark, sample_dir)
+    (raw,) = metric(rows, "Scan.*(city|campaign_name)#", "numOutputRows")
+    shuffled = metric(rows, "^Exchange", "shuffleRecordsWritten")
+    broadcast = metric(rows, "^BroadcastExchange", "numOutputRows")
+    assert max(shuffled + broadcast) < raw / 100
+
+
+def test_values_that_crowd_one_band_are_not_sorted_together(cluster):
+    crowd = cluster.range(0, 300_001, numPartitions=4).selectExpr("'hot' key", "100 + id / 1e8 x")
+    medians = exact_quantiles(crowd, ["key"], "x", {"median": 0.5})
+    assert medians.collect()[0]["median"] == 100 + 150_000 / 1e8
+    assert max(metric(medians, "^HashAggregate", "numOutputRows")) < 3_000
+
+
 def test_a_monthly_window_reaches_the_scans_of_the_fact(spark, sample_dir):
     tables = Tables(spark, sample_dir, tenants=frame(spark, "tenants", [tenant(trend_window=1)]))
     ledger = Ledger(tables, cadence=Cadence.MONTHLY, window_as_of=date(2026, 6, 8))
