@@ -50,7 +50,8 @@ def test_from_raw_responses_to_dashboard_pages(run, warehouse):
 
     overview = Path(current_site(warehouse), "1/index.html").read_text()
     assert "<dt>Cost per new patient</dt><dd>$500.00</dd>" in overview
-    assert "<th>2026-05-04</th><td>9</td><td>1.0</td><td>$600.00</td>" in overview
+    detail = Path(current_site(warehouse), "1/detail/oregon--paid_search.html").read_text()
+    assert "<th>2026-05-04</th><td>9</td><td>1.0</td><td>$600.00</td>" in detail
     control = dict(rows_of(warehouse.table(layout.CONTROL).read(), "field", "value"))
     assert control["last_dashboard_url"] == "https://reports.example/1/"
     assert control["python_status"] == "success"
