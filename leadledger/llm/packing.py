@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leadledger.llm.arrays import binary_array, offsets_of
 from leadledger.llm.corpus import text_bytes, texts_of
-from leadledger.llm.encoding import encoder_for
+from leadledger.llm.encoding import PIECE_BATCH_BYTES, encoder_for
 from leadledger.llm.tasks import Batches, by_number, map_batches, text_batches
 
 POOL_BYTES = 8 << 20
@@ -178,7 +178,8 @@ def _pack_pools(encode: Callable, fill: Callable, max_tokens: int, batches: Batc
 
 
 def _encoded(tokenizer_path: str, end_id: int, batches: Batches) -> Iterator[tuple[int, Piece]]:
-    for batch in text_batches(batches):
+    # The worker also holds the tokenizer and a whole pool's ids, so it takes small batches.
+    for batch in text_batches(batches, limit=PIECE_BATCH_BYTES):
         ids, offsets = encoder_for(tokenizer_path).ids(batch["text"], end_id)
         pools, doc_ids = batch["pool"].to_pylist(), batch["doc_id"].to_pylist()
         for pool, doc_id, own in zip(pools, doc_ids, np.split(ids, offsets[1:-1])):

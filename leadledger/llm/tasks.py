@@ -74,10 +74,15 @@ def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataF
     return widened.drop(*clashing) if clashing else widened
 
 
-def text_batches(batches: Batches, *columns: str) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches with at most BATCH_BYTES of `text`, or of one longer row."""
+def text_batches(
+    batches: Batches, *columns: str, limit: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches with at most `limit` bytes of `text`, or of one longer row.
+
+    The limit is BATCH_BYTES unless given.
+    """
     for batch in batches:
-        for part in _text_slices([batch[name] for name in columns or ["text"]]):
+        for part in _text_slices([batch[name] for name in columns or ["text"]], limit):
             yield batch[part]
 
 
@@ -96,9 +101,9 @@ def by_number(frame: DataFrame, column: str, count: int, *order: str) -> DataFra
     return frame.repartitionById(tasks, F.col(column)).sortWithinPartitions(column, *order)
 
 
-def _text_slices(columns: Sequence[pa.Array]) -> Iterator[slice]:
+def _text_slices(columns: Sequence[pa.Array], limit: int | None = None) -> Iterator[slice]:
     sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
-    return even_slices(offsets_of(sizes), BATCH_BYTES)
+    return even_slices(offsets_of(sizes), limit or BATCH_BYTES)
 
 
 def _record_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
