@@ -146,6 +146,23 @@ def similar_stretches(own: Words, source: Words, rule: PassageRule) -> np.ndarra
     return np.stack([rows, start - origins, end - origins])[:, last - first + 1 >= size]
 
 
+def possible_stretches(places: np.ndarray, rule: PassageRule) -> list[np.ndarray]:
+    """Of the ascending places of the tokens that any source has, those that can lie in a repeat.
+
+    A similar passage lacks at most (100 - percent) / (100 + percent) of its tokens, and joined
+    ones twice that share. Each array is one stretch that is long and dense enough for that.
+    """
+    if not len(places):
+        return []
+    missing = places - np.arange(len(places))
+    slack = 2 * (100 - rule.percent) * places - (100 + rule.percent) * missing
+    ahead = np.maximum.accumulate(slack[::-1])[::-1] + 2 * (100 - rule.percent)
+    lasts = np.searchsorted(-ahead, -slack, "right") - 1
+    starts = np.flatnonzero(places[lasts] - places + 1 >= rule.min_tokens)
+    reach = np.maximum.accumulate(lasts[starts])
+    return [places[starts[at] : reach[at + n - 1] + 1] for at, n in zip(*_islands(starts, reach))]
+
+
 def _occurrences(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A key for each token that also tells its text, and how often the text had it before."""
     keys = mix(tokens + np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets)))

@@ -103,6 +103,25 @@ def test_near_copies_go_though_they_share_no_fifty_words_and_distant_ones_stay(s
     assert len(found) >= 57 and all(result[n].source_ids == [n - 100] for n in found)
 
 
+def variant(doc_id, passage, changed):
+    words = [f"x{doc_id}" if at in changed else word for at, word in enumerate(passage)]
+    return doc_id, " ".join(words)
+
+
+def test_earlier_holders_that_do_not_match_hide_no_near_copy(spark):
+    misleading, pairs = [], []
+    for number in range(60):
+        passage = prose(f"held{number}", 80)
+        misleading += [variant(number, passage, (15, 38, 62))]
+        misleading += [variant(100 + number, passage[: 45 + number % 3 * 10], ())]
+        pairs += [variant(200 + number, passage, ()), variant(300 + number, passage, (40,))]
+    alone = by_id(remove_repeated_passages(documents(spark, pairs)))
+    misled = by_id(remove_repeated_passages(documents(spark, misleading + pairs)))
+    copies = range(300, 360)
+    assert sum(alone[n].n_removed_words > 0 for n in copies) >= 57
+    assert [n for n in copies if not removed_words(alone[n]) <= removed_words(misled[n])] == []
+
+
 def test_the_length_limit_and_odd_rows(spark):
     passage, long = prose("edge", 50), " ".join(prose("long", 120_000))
     rows = [(1, " ".join(passage * 2)), (2, "é " + " ".join(passage) + " z"), (4, long), (5, long)]
