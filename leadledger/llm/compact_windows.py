@@ -119,6 +119,7 @@ def similar_stretches(own: Words, source: Words, rule: PassageRule) -> np.ndarra
     Each occurrence of a token is paired with the same occurrence in the source. A shortest
     passage is then compared with the part of the source that its pairs span. Passages that reach
     the rule's Jaccard similarity are joined, and trimmed to their first and last paired token.
+    Longer ones are compared too, as they can be similar where no shortest one is.
     """
     size = rule.min_tokens
     tokens, offsets = own.shingles(rule.shingle_words)
@@ -140,10 +141,18 @@ def similar_stretches(own: Words, source: Words, rule: PassageRule) -> np.ndarra
     paired_tokens = np.flatnonzero(paired)
     first = paired_tokens[before[starts[firsts]]]
     last = paired_tokens[before[starts[firsts + lengths - 1] + size] - 1]
+    longer = _long_stretches(paired_tokens, partners[paired].astype(np.int64), offsets, rule)
+    found = np.hstack([[first, last], longer])
+    found = found[:, found[1] - found[0] + 1 >= size]
+    first, last = found[:, np.argsort(found[0])]
+    reach = np.maximum.accumulate(last)
+    firsts, lengths = _islands(first, reach)
+    first, last = first[firsts], reach[firsts + lengths - 1]
+
     rows = np.searchsorted(offsets, first, "right") - 1
     to_word, origins = own.offsets[rows] - offsets[rows], own.text_starts[rows]
     start, end = own.starts[first + to_word], own.ends[last + to_word + rule.shingle_words - 1]
-    return np.stack([rows, start - origins, end - origins])[:, last - first + 1 >= size]
+    return np.stack([rows, start - origins, end - origins])
 
 
 def possible_stretches(places: np.ndarray, rule: PassageRule) -> list[np.ndarray]:
@@ -156,13 +165,39 @@ def possible_stretches(places: np.ndarray, rule: PassageRule) -> list[np.ndarray
         return []
     missing = places - np.arange(len(places))
     slack = 2 * (100 - rule.percent) * places - (100 + rule.percent) * missing
-    ahead = np.maximum.accumulate(slack[::-1])[::-1] + 2 * (100 - rule.percent)
-    lasts = np.searchsorted(-ahead, -slack, "right") - 1
+    lasts = _furthest(slack, 2 * (100 - rule.percent))
     starts = np.flatnonzero(places[lasts] - places + 1 >= rule.min_tokens)
     reach = np.maximum.accumulate(lasts[starts])
     return [places[starts[at] : reach[at + n - 1] + 1] for at, n in zip(*_islands(starts, reach))]
 
 
+def _long_stretches(
+    places: np.ndarray, partners: np.ndarray, offsets: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """The first and last token of similar stretches that begin and end with a pair.
+
+    Each text is tried from its first pair to its last, in whatever order the source has them. A
+    stray pair can spoil that, so the longest similar stretch from each pair on is taken as well.
+    """
+    firsts, common = runs(np.searchsorted(offsets, places, "right"))
+    whole = np.stack([places[firsts], places[firsts + common - 1]])
+    in_source = np.maximum.reduceat(partners, firsts) - np.minimum.reduceat(partners, firsts) + 1
+    union = whole[1] - whole[0] + 1 + in_source - common
+
+    # The steps between partners add up to their span if they keep their order, and else to more.
+    steps = np.diff(places, prepend=0) + np.abs(np.diff(partners, prepend=0))
+    gains = 100 - rule.percent * (steps - 1)
+    gains[firsts] = -100 * len(places)
+    lasts = _furthest(np.cumsum(gains), 100 - rule.percent)
+    return np.hstack([whole[:, 100 * common >= rule.percent * union], [places, places[lasts]]])
+
+
+def _furthest(values: np.ndarray, margin: int) -> np.ndarray:
+    """For each value, the last place of one that is at most `margin` below it."""
+    ahead = np.maximum.accumulate(values[::-1])[::-1] + margin
+    return np.searchsorted(-ahead, -values, "right") - 1
+
+
 def _occurrences(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A key for each token that also tells its text, and how often the text had it before."""
     keys = mix(tokens + np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets)))

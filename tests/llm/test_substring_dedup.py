@@ -6,14 +6,21 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadledger.llm import substring_dedup
 from leadledger.llm.arrays import mix, offsets_of
-from leadledger.llm.compact_windows import PassageRule, cartesian_nodes, deep_intervals
+from leadledger.llm.compact_windows import (
+    PassageRule,
+    cartesian_nodes,
+    deep_intervals,
+    similar_stretches,
+)
 from leadledger.llm.substring_dedup import remove_repeated_passages
+from leadledger.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 
 
@@ -122,6 +129,28 @@ def test_earlier_holders_that_do_not_match_hide_no_near_copy(spark):
     assert [n for n in copies if not removed_words(alone[n]) <= removed_words(misled[n])] == []
 
 
+def test_a_long_passage_is_similar_though_none_of_its_shortest_ones_is():
+    passage, stray = prose("licence", 80), " ".join(prose("stray", 5))
+    source, copy = " ".join(passage), variant(1, passage, (39, 40))[1]
+    tails = [" ".join(["", *prose(seed, 30), stray]) for seed in range(2)]
+    cases = [
+        (copy, source, copy),
+        (copy + tails[0], source + tails[1], copy),
+        # 48 shingles of 60 are enough, and 47 of 59 are not.
+        (short := variant(1, passage[:58], (28, 29))[1], " ".join(passage[:58]), short),
+        (variant(1, passage[:57], (28, 29))[1], " ".join(passage[:57]), None),
+        (variant(1, passage, (20, 39, 40, 60))[1], source, None),
+        (" ".join(passage[:49]), source, None),
+    ]
+    own, sources = (Words.of(pa.array([case[side] for case in cases])) for side in (0, 1))
+    found = similar_stretches(own, sources, PassageRule()).T
+    assert [(row, cases[row][0].encode()[start:end].decode()) for row, start, end in found] == [
+        (row, case[2]) for row, case in enumerate(cases) if case[2]
+    ]
+    unrelated = (Words.of(pa.array([text])) for text in (source, stray))
+    assert not similar_stretches(*unrelated, PassageRule()).size
+
+
 def test_the_length_limit_and_odd_rows(spark):
     passage, long = prose("edge", 50), " ".join(prose("long", 120_000))
     rows = [(1, " ".join(passage * 2)), (2, "é " + " ".join(passage) + " z"), (4, long), (5, long)]
