@@ -1,20 +1,24 @@
 """A hierarchical Pitman-Yor bigram model (Teh, 2006), fitted and applied across the cluster.
 
 Each previous token has a restaurant. All of them share one parent, the root, to which each of
-their tables sends a customer. The commonest words are dishes of their own. All other words are
-the dish RARE, and one more restaurant with their exact counts says which of them it is. So the
-state that Gibbs sweeps pass around has a fixed size, while the counts, which grow with the
-corpus, stay in shards. Texts are scored by sending each token to the shard that knows it.
+their tables sends a customer. Every word of the training texts is a dish and a context of its own.
+
+Pairs are counted in shards by context, and a hot context is split over several. The totals of a
+word lie in its home. In a Gibbs sweep the homes draw their words' variables and send them to the
+shards, which seat their pairs and report the tables back. Texts are scored by sending each token
+to the shard of its pair, and on to its home if that shard does not know the word.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and then one END.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import chain
+from functools import cached_property, partial, reduce
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,24 +28,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.llm import parcels
-from leadledger.llm.arrays import find, offsets_of, runs
+from leadledger.llm.arrays import find, mix, offsets_of, runs
 from leadledger.llm.corpus import one_row_per_id, text_bytes, texts_of
 from leadledger.llm.seating import draw_tables
 from leadledger.llm.tasks import Batches, by_number, map_batches, text_batches
 from leadledger.llm.words import Words
 from leadledger.storage.scratch import materialize
 
-# END also stands before a text's first word.
-END, RARE = 0, 1
+# END also stands before a text's first word. TOTAL is no token, but marks a sum over words.
+END, TOTAL = 0, 1
 
 SHARD_TOKENS = 1 << 20
 LANE_BYTES = 16 << 20
+SHORT_CODES = 1 << 18
 
 # Sums of logarithms are kept as integers, so that their order cannot change a score.
 _FIXED_POINT = float(1 << 32)
 _BASE_SMOOTHING = 0.1
 _SIGN_BIT = -(1 << 63)
-_SHARDS = "shard int, counts binary, repeated_pairs binary, tokens bigint"
+_SHARDS_PER_GROUP = 8
+_PARTS_PER_SHARD = 16
+_SHARDS = "shard int, parcel binary, repeated binary, tokens bigint"
+_HOMES = "shard int, parcel binary, repeated binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -54,111 +62,93 @@ class ModelSettings:
     burn_in: int = 4
     samples: int = 4
     seed: int = 0
-    max_dishes: int = 1 << 18
 
     def __post_init__(self) -> None:
         if not 0 < self.discount < 1 or self.concentration <= 0:
             raise ValueError("the discount must lie between 0 and 1, the concentration above 0")
-        if self.samples < 1 or self.max_dishes < 2:
-            raise ValueError("at least one sample and two dishes are needed")
+        if self.samples < 1:
+            raise ValueError("at least one sample is needed")
 
 
 @dataclass(frozen=True)
-class Menu:
-    """The hashes of the words that are dishes from 2 on, and the training count of every dish."""
+class Codebook:
+    """The code of every word, and the shard of every pair.
+
+    A word's code is its hash, made negative. Only so that records pack well, the commonest
+    `words` have short codes from 2 on instead. `parts` says how many ways each of those is split.
+    """
 
     words: np.ndarray
-    counts: np.ndarray
-    rare_words: int
+    parts: np.ndarray
+    shards: int
 
     @cached_property
     def _places(self) -> pd.Index:
         return pd.Index(self.words)
 
-    @property
-    def dish_bits(self) -> int:
-        return (len(self.counts) - 1).bit_length()
-
-    def keys_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A key for each token's context and dish and a negative one for each rare word.
-
-        The second array gives the text that each key comes from.
-        """
+    def pairs_of(self, texts: pa.Array) -> np.ndarray:
+        """The context, the dish and the text of each token."""
         words = Words.of(texts)
-        hashes, rows = words.hashes.view(np.int64), np.arange(len(texts))
-        dishes = self._places.get_indexer(hashes) + 2
-        rare = np.flatnonzero(dishes == RARE)
-        dishes = np.insert(dishes, words.offsets[1:], END)
-        pairs = np.roll(dishes, 1) << self.dish_bits | dishes
-        owners = np.repeat(rows, words.counts + 1), np.repeat(rows, words.counts)[rare]
-        return np.concatenate([pairs, hashes[rare] | _SIGN_BIT]), np.concatenate(owners)
-
-    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts and the dishes of keys."""
-        return pairs >> self.dish_bits, pairs & (1 << self.dish_bits) - 1
-
-
-@dataclass(frozen=True)
-class Sweep:
-    """What a sweep draws first: each restaurant's gamma variable, and the root's distribution."""
+        hashes = words.hashes.view(np.int64)
+        places = self._places.get_indexer(hashes)
+        codes = np.where(places < 0, hashes | _SIGN_BIT, places + 2)
+        dishes = np.insert(codes, words.offsets[1:], END)
+        rows = np.repeat(np.arange(len(texts)), words.counts + 1)
+        return np.stack([np.roll(dishes, 1), dishes, rows])
 
-    number: int
-    gammas: np.ndarray
-    root: np.ndarray
+    def shard_of(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+        """The shard of each pair."""
+        parts = np.where(contexts < 0, 1, self.parts[np.maximum(contexts, 0)])
+        keys = mix(contexts).view(np.int64) + parcels.shard_of(dishes, parts)
+        return parcels.shard_of(keys, self.shards)
 
 
 @dataclass(frozen=True)
-class Posterior:
-    """The sweeps that are averaged, and for each of them a column in the two arrays.
-
-    `back_off` is the weight that a context gives the root, and `root` is the root's prediction.
-    """
+class Outline:
+    """The settings, and how many training tokens, distinct dishes and homes there are."""
 
     settings: ModelSettings
-    menu: Menu
-    sweeps: list[Sweep]
-    back_off: np.ndarray | None = None
-    root: np.ndarray | None = None
-
-    def tables(self, shard: int, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The tables of a shard's repeated pairs, added over the sweeps.
+    tokens: int
+    dishes: int
+    homes: int
 
-        A draw is seeded by its sweep and shard. So a lost task draws the same again, and
-        seatings need not be stored.
-        """
-        contexts, dishes = self.menu.split(pairs)
-        total = np.zeros(len(pairs), np.int64)
-        for sweep in self.sweeps:
-            random = np.random.default_rng([self.settings.seed, sweep.number, shard])
-            appeal = sweep.gammas[contexts] * sweep.root[dishes]
-            total += draw_tables(counts, appeal, self.settings.discount, random)
-        return total
+    @property
+    def unknown_weight(self) -> float:
+        """In the root each dish has one table, and a new table serves END or an unknown word."""
+        return (self.settings.concentration + self.settings.discount * self.dishes) / 2
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A fitted model: its stored shards of counts, the tokens in each, and the posterior."""
+    """A fitted model. Its pairs, their seatings and its words are stored tables of parcels.
 
-    shards: DataFrame
+    `root_customers` has a number for each sample, and `shard_tokens` one for each shard.
+    """
+
+    outline: Outline
+    codebook: Codebook
     shard_tokens: np.ndarray
-    posterior: Posterior
+    pairs: DataFrame
+    seatings: DataFrame
+    words: DataFrame
+    root_customers: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> PitmanYorModel:
         """Learn from every row's `text`. A null is an empty text, and no rows give the prior."""
         texts = docs.select("text")
-        menu = _build_menu(texts, settings.max_dishes)
-        count = int(menu.counts.sum()) // SHARD_TOKENS + 1
-        shared_menu = docs.sparkSession.sparkContext.broadcast(menu)
-        counted = parcels.scatter(texts, partial(_count_keys, shared_menu, count), count)
+        outline, codebook = _lay_out(texts, settings)
+        count, shared = codebook.shards, docs.sparkSession.sparkContext.broadcast(codebook)
+        counted = parcels.scatter(texts, partial(_count_pairs, shared), count)
         shards = materialize(map_batches(by_number(counted, "shard", count), _add_counts, _SHARDS))
         sizes = shards.select("shard", "tokens").toArrow()
         tokens = np.bincount(sizes["shard"].to_numpy(), sizes["tokens"].to_numpy(), count)
-        return cls(shards, tokens, _sample_posterior(shards, menu, settings))
+        pairs = shards.select("shard", "parcel")
+        return cls(outline, codebook, tokens, pairs, *_sample_posterior(shards, outline))
 
     @property
     def train_tokens(self) -> int:
-        return int(self.posterior.menu.counts.sum())
+        return self.outline.tokens
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each `doc_id` with `n_tokens`, `n_known` from training, and how likely its text is.
@@ -174,70 +164,135 @@ class PitmanYorModel:
         # A shard is copied into as many lanes as its share of the tokens needs, however hot it is.
         shares = self.shard_tokens / max(self.shard_tokens.sum(), 1)
         lanes = offsets_of((shares * text_bytes(texts) / LANE_BYTES).astype(np.int64) + 1)
-        count = int(lanes[-1])
-        broadcast = docs.sparkSession.sparkContext.broadcast
-        posterior, routes = broadcast(self.posterior), broadcast((self.posterior.menu, lanes))
-
-        seat = partial(_seat_shards, posterior, routes)
-        seated = map_batches(self.shards.select("shard", "counts"), seat, parcels.PARCELS)
-        tokens = parcels.scatter(texts, partial(_route_tokens, routes), count)
-        both = seated.withColumn("turn", F.lit(0)).union(tokens.withColumn("turn", F.lit(1)))
-        predict = partial(_predict_tokens, posterior, count)
-        parts = parcels.scatter(by_number(both, "shard", count, "turn"), predict, count)
+        count, homes = int(lanes[-1]), self.outline.homes
+        home_lanes = np.arange(homes + 1) * (count // self.codebook.shards)
+        codebook = docs.sparkSession.sparkContext.broadcast(self.codebook)
+        posterior = self.outline, self.root_customers
+
+        asked = parcels.scatter(self.pairs, partial(_ask_for_words, homes), homes)
+        answer = partial(_answer_with_words, self.outline, codebook)
+        answers = parcels.scatter(_meet(homes, self.words, asked), answer, self.codebook.shards)
+        known = [_in_lanes(side, lanes) for side in (self.pairs, self.seatings, answers)]
+        tokens = parcels.scatter(texts, partial(_route_tokens, codebook, lanes), count)
+
+        targets = int(home_lanes[-1]) + count
+        predict = partial(_predict_in_shards, *posterior, home_lanes, count)
+        passed = parcels.scatter(_meet(count, *known, tokens), predict, targets)
+        at_home = _meet(targets, _in_lanes(self.words, home_lanes), passed)
+        finish = partial(_predict_in_homes, *posterior, home_lanes, count)
+        parts = parcels.scatter(at_home, finish, count)
         scored = map_batches(by_number(parts, "shard", count), _add_parts, _SCORES)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _build_menu(texts: DataFrame, max_dishes: int) -> Menu:
-    """Count all words, and make dishes of those above the least count that leaves few enough."""
+def _lay_out(texts: DataFrame, settings: ModelSettings) -> tuple[Outline, Codebook]:
+    """Count all words, to size the shards and to choose those that get short codes."""
     partial_counts = map_batches(texts, _count_words, "word bigint, count bigint")
     vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     # N tokens have fewer than sqrt(2 N) different counts, so this list stays short.
     spectrum = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     counts, words = (column.to_numpy() for column in spectrum.sort_by([("count", "descending")]))
-    rare = np.cumsum(words) > max_dishes - 2
+    rare = np.cumsum(words) > SHORT_CODES - 2
     common = vocabulary.where(F.col("count") > int(counts[rare].max(initial=0))).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
-    totals = np.append([texts.count(), (counts * words)[rare].sum()], common["count"].to_numpy())
-    return Menu(common["word"].to_numpy(), totals, int(words[rare].sum()))
-
-
-def _sample_posterior(shards: DataFrame, menu: Menu, settings: ModelSettings) -> Posterior:
-    """Blocked Gibbs sampling, from a start in which every customer sits alone."""
-    discount, concentration, size = settings.discount, settings.concentration, len(menu.counts)
-
-    def add_tables(column: str, sweeps: list[Sweep]) -> np.ndarray:
-        state = shards.sparkSession.sparkContext.broadcast(Posterior(settings, menu, sweeps))
-        count = partial(_count_tables, state)
-        parts = map_batches(shards.select("shard", column), count, "slot int, tables bigint")
-        sums = parts.groupBy("slot").agg(F.sum("tables").alias("tables")).toArrow()
-        state.destroy()
-        totals = np.bincount(sums["slot"].to_numpy(), sums["tables"].to_numpy(), 2 * size)
-        return totals.reshape(2, size)
-
-    random = np.random.default_rng(settings.seed)
-    first_tables = add_tables("counts", [])
-    by_context = by_dish = menu.counts
-    kept = []
-    for number in range(1, settings.burn_in + settings.samples + 1):
-        gammas = random.gamma(concentration / discount + by_context)
-        root = random.gamma(_root_weights(by_dish, settings))
-        sweep = Sweep(number, gammas, root / root.sum())
-        by_context, by_dish = first_tables + add_tables("repeated_pairs", [sweep])
+
+    ends = texts.count()
+    tokens = ends + int(counts @ words)
+    shards = tokens // SHARD_TOKENS + 1
+    parts = np.append([ends, 0], common["count"].to_numpy()) * _PARTS_PER_SHARD // SHARD_TOKENS + 1
+    homes = math.ceil(shards / _SHARDS_PER_GROUP)
+    outline = Outline(settings, tokens, bool(ends) + int(words.sum()), homes)
+    return outline, Codebook(common["word"].to_numpy(), parts, shards)
+
+
+def _sample_posterior(
+    shards: DataFrame, outline: Outline
+) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """Blocked Gibbs sampling, from a start in which every customer sits alone.
+
+    A pair's first table is certain, so sweeps only concern the repeated pairs and their words.
+    Shards take part in groups, as many as there are homes, so that each word is sent less often.
+    """
+    settings, homes = outline.settings, outline.homes
+    counted = parcels.scatter(shards.select("parcel"), partial(_count_customers, homes), homes)
+    words = materialize(map_batches(by_number(counted, "shard", homes), _add_customers, _HOMES))
+    repeated_words = words.selectExpr("shard", "repeated AS parcel")
+    groups = shards.selectExpr(f"int(shard div {_SHARDS_PER_GROUP}) shard", "repeated AS parcel")
+
+    drawn, reports, seatings = [], [], []
+    for number in range(settings.burn_in + settings.samples + 1):
+        seat = partial(_seat_pairs, outline, number)
+        targets = homes * (1 + _SHARDS_PER_GROUP)
+        seated = materialize(parcels.scatter(_meet(homes, groups, *drawn), seat, targets))
+        report = seated.where(F.col("shard") < homes)
+        draw = partial(_draw_words, outline, number + 1)
+        drawn = [parcels.scatter(_meet(homes, repeated_words, report), draw, homes)]
         if number > settings.burn_in:
-            back_off = (concentration + discount * by_context) / (concentration + menu.counts)
-            weights = _root_weights(by_dish, settings)
-            kept.append((sweep, back_off, weights / weights.sum()))
-    sweeps, back_offs, roots = zip(*kept)
-    return Posterior(settings, menu, list(sweeps), *map(np.column_stack, (back_offs, roots)))
+            reports.append(report)
+            seatings.append(seated.withColumn("shard", F.col("shard") - homes).where("shard >= 0"))
+
+    sampled = _meet(homes, words.select("shard", "parcel"), *reports)
+    schema = f"{parcels.PARCELS}, tables array<bigint>"
+    words = materialize(map_batches(sampled, partial(_add_samples, settings.samples), schema))
+    tables = sum((row.tables for row in words.select("tables").collect()), np.zeros(len(reports)))
+    return _union(seatings), words.select("shard", "parcel"), tables
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.union(right), frames)
+
+
+def _meet(count: int, *sides: DataFrame) -> DataFrame:
+    """Bring the parcels of several tables together by shard, in the order of the tables."""
+    turns = (side.withColumn("turn", F.lit(turn)) for turn, side in enumerate(sides))
+    return by_number(_union(turns), "shard", count, "turn")
+
+
+def _sides(batches: Batches, count: int) -> Iterator[tuple]:
+    """Each shard that has met, with its parcels from each table. The last one's are not held."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for shard, own in groupby(rows, itemgetter(0)):
+        held, last = [[] for _ in range(count - 1)], []
+        for _, parcel, turn in own:
+            if turn == count - 1:
+                last = chain([parcel], map(itemgetter(1), own))
+                break
+            held[turn].append(parcel)
+        yield shard, *held, last
+
+
+def _in_lanes(stored: DataFrame, lanes: np.ndarray) -> DataFrame:
+    """A copy of each parcel for every lane of its shard."""
+    if lanes[-1] == len(lanes) - 1:
+        return stored
+    return map_batches(stored, partial(_copy_parcels, lanes), parcels.PARCELS)
+
+
+def _copy_parcels(lanes: np.ndarray, batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        for shard, parcel in zip(batch["shard"].to_pylist(), batch["parcel"].to_pylist()):
+            for lane in range(lanes[shard], lanes[shard + 1]):
+                yield [lane], [parcel]
+
+
+def _lane_of(shards: np.ndarray, documents: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    first = lanes[shards]
+    return first + parcels.shard_of(documents, lanes[shards + 1] - first)
+
+
+def _each_parcel(batches: Batches) -> Iterator[np.ndarray]:
+    return (parcels.unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+
 
+def _unpack_all(own: Iterable[bytes], fields: int) -> np.ndarray:
+    return np.hstack([np.empty((fields, 0), np.int64), *map(parcels.unpack, own)])
 
-def _root_weights(customers: np.ndarray, settings: ModelSettings) -> np.ndarray:
-    """In the root each dish has one table, and a new table serves END or RARE."""
-    weights = np.maximum(customers - settings.discount, 0)
-    new_table = settings.concentration + settings.discount * np.count_nonzero(customers)
-    weights[[END, RARE]] += new_table / 2
-    return weights
+
+def _keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
+    """One number for each pair: its two short codes side by side, or else a negative hash."""
+    keys, long = contexts << 32 | dishes, np.flatnonzero((contexts | dishes) < 0)
+    keys[long] = mix(mix(contexts[long]).view(np.int64) + dishes[long]).view(np.int64) | _SIGN_BIT
+    return keys
 
 
 def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -253,6 +308,32 @@ def _add_up(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.nda
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
+def _by_pair(contexts: np.ndarray, dishes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The distinct pairs in the order of their keys, above the sum of their counts."""
+    keys = _keys(contexts, dishes)
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    firsts = order[starts]
+    return np.stack([contexts[firsts], dishes[firsts], np.add.reduceat(counts[order], starts)])
+
+
+def _by_key(keys: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+    """The distinct keys, ascending, above the sum of each column for them."""
+    rows, distinct = pd.factorize(keys, sort=True)
+    sums = np.zeros((len(columns), len(distinct)), np.int64)
+    for total, values in zip(sums, columns):
+        np.add.at(total, rows, values.astype(np.int64, copy=False))
+    return np.vstack([distinct, sums])
+
+
+def _by_word(contexts: np.ndarray, dishes: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """The pairs' distinct words, ascending, above each column's sums by context and by dish."""
+    places, words = pd.factorize(np.concatenate([contexts, dishes]), sort=True)
+    sides = np.split(places, 2)
+    sums = [np.bincount(side, values, len(words)) for values in columns for side in sides]
+    return np.vstack([words, np.array(sums, np.int64)])
+
+
 def _count_words(batches: Batches) -> Iterator[tuple]:
     held = nothing = _tally(np.empty(0, np.int64))
     for batch in text_batches(batches):
@@ -263,118 +344,245 @@ def _count_words(batches: Batches) -> Iterator[tuple]:
     yield held
 
 
-def _count_keys(menu: Broadcast, shards: int, batches: Batches) -> Iterator[np.ndarray]:
+def _count_pairs(codebook: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
     for batch in text_batches(batches):
-        keys, counts = _tally(menu.value.keys_of(batch["text"])[0])
-        yield np.stack([parcels.shard_of(keys, shards), keys, counts])
+        contexts, dishes, _ = codebook.value.pairs_of(batch["text"])
+        pairs = _by_pair(contexts, dishes, np.ones_like(dishes))
+        yield np.vstack([codebook.value.shard_of(*pairs[:2]), pairs])
 
 
 def _add_counts(batches: Batches) -> Iterator[tuple]:
     for own in parcels.parcels_by_shard(batches):
-        keys, counts = _tally(np.empty(0, np.int64))
-        for shards, *more in parcels.blocks_of(own):
-            keys, counts = _add_up((keys, counts), more)
-        records = np.stack([np.full(len(keys), shards[0]), keys, counts])
-        repeated = records[:, (keys >= 0) & (counts > 1)]
-        yield shards[:1], [parcels.pack(records)], [parcels.pack(repeated)], [counts.sum()]
-
-
-def _count_tables(state: Broadcast, batches: Batches) -> Iterator[tuple]:
-    """Tables by context and then by dish: each pair's first, or given a sweep its further ones."""
-    posterior = state.value
-    size = len(posterior.menu.counts)
-    totals = np.zeros((2, size))
-    for batch in batches:
-        for shard, parcel in zip(*(column.to_pylist() for column in batch.columns)):
-            records = parcels.unpack(parcel)
-            _, pairs, counts = records[:, records[1] >= 0]
-            tables = posterior.tables(shard, pairs, counts) - 1 if posterior.sweeps else None
-            totals += [np.bincount(side, tables, size) for side in posterior.menu.split(pairs)]
-    slots = np.flatnonzero(totals)
-    yield slots, totals.ravel()[slots].astype(np.int64)
-
-
-def _seat_shards(state: Broadcast, routes: Broadcast, batches: Batches) -> Iterator[tuple]:
-    """Give each lane its shard's keys and counts, with their tables added over the samples."""
-    posterior, (_, lanes) = state.value, routes.value
-    for batch in batches:
-        for shard, parcel in zip(batch["shard"].to_pylist(), batch["counts"].to_pylist()):
-            _, keys, counts = records = parcels.unpack(parcel)
-            repeated = np.flatnonzero((keys >= 0) & (counts > 1))
-            tables = np.full(len(keys), len(posterior.sweeps))
-            tables[repeated] = posterior.tables(shard, keys[repeated], counts[repeated])
-            seated = parcels.pack(np.vstack([records, tables]))
-            for lane in range(lanes[shard], lanes[shard + 1]):
-                yield [lane], [seated]
+        pairs = np.empty((3, 0), np.int64)
+        for block in parcels.blocks_of(own):
+            shard, pairs = block[0, 0], _by_pair(*np.hstack([pairs, block[1:]]))
+        records = np.vstack([np.full(pairs.shape[1], shard), pairs])
+        repeated = records[:, pairs[2] > 1]
+        yield [shard], [parcels.pack(records)], [parcels.pack(repeated)], [pairs[2].sum()]
+
+
+def _count_customers(homes: int, batches: Batches) -> Iterator[np.ndarray]:
+    for _, contexts, dishes, counts in _each_parcel(batches):
+        sums = _by_word(contexts, dishes, np.ones_like(counts), counts - 1)
+        yield np.vstack([parcels.shard_of(sums[0], homes), sums])
+
+
+def _add_customers(batches: Batches) -> Iterator[tuple]:
+    """Each home's words, with their counts and their first tables by context and by dish.
 
+    The second parcel has the words of repeated pairs and then the TOTAL of all others. In place
+    of a count, it gives the number of dishes that each record stands for.
+    """
+    for own in parcels.parcels_by_shard(batches):
+        home, sums = _add_blocks(own)
+        words, by_context, by_dish, *further = sums
+        homes = np.full(len(words), home)
+        records = np.stack([homes, words, by_dish + further[1], by_context, by_dish])
+        fixed = (sum(further) == 0) & (words != END)
+        total = [home, TOTAL, np.count_nonzero(fixed), 0, by_dish[fixed].sum()]
+        repeated = np.column_stack([records[:, ~fixed], total])
+        repeated[2, :-1] = 1
+        yield [home], [parcels.pack(records)], [parcels.pack(repeated)]
+
+
+def _draw_words(outline: Outline, number: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Draw each restaurant's gamma variable and each dish's weight in the root.
+
+    They go to the groups that reported the word, and the TOTAL of the weights to all. Every draw
+    is seeded by its sweep and place, so a lost task draws the same again.
+    """
+    settings = outline.settings
+    for home, (stored,), reports in _sides(batches, 2):
+        _, words, dishes, *firsts = parcels.unpack(stored)
+        _, reported, *further, groups = _unpack_all(reports, 5)
+        places = find(words[:-1], reported)
+        by_context, by_dish = np.add(firsts, [np.bincount(places, n, len(words)) for n in further])
+
+        random = np.random.default_rng([settings.seed, number, 1, home])
+        gammas = random.gamma(settings.concentration / settings.discount + by_context)
+        weights = by_dish - settings.discount * dishes + outline.unknown_weight * (words == END)
+        root = random.gamma(weights)
+        root[-1] = root.sum()
+
+        groups = np.append(groups, np.arange(outline.homes))
+        places = np.append(places, np.full(outline.homes, len(words) - 1))
+        bits = np.array([gammas, root], np.float32).view(np.int32)
+        yield np.vstack([groups, words[places], bits[:, places]])
 
-def _route_tokens(routes: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
-    menu, lanes = routes.value
+
+def _seat_pairs(outline: Outline, number: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Draw the further tables of the repeated pairs, and report them to their words' homes.
+
+    A sweep that is kept also addresses them to their shards, which are numbered after the homes.
+    """
+    settings = outline.settings
+    unknown = np.random.default_rng([settings.seed, number]).gamma(outline.unknown_weight)
+    for group, stored, drawn in _sides(batches, 2):
+        records = _unpack_all(drawn, 4)
+        _, words, *bits = records.take(np.argsort(records[1]), axis=1)
+        gammas, root = np.array(bits, np.int32).view(np.float32).astype(float)
+        root /= math.fsum(root[words == TOTAL]) + unknown
+
+        seated = [np.empty((3, 0), np.int64)]
+        for shards, contexts, dishes, tables in map(parcels.unpack, stored):
+            if number and len(shards):
+                random = np.random.default_rng([settings.seed, number, 2, shards[0]])
+                appeal = gammas[find(words, contexts)] * root[find(words, dishes)]
+                tables = draw_tables(tables, appeal, settings.discount, random)
+            seated.append(np.stack([contexts, dishes, tables - 1]))
+            if number > settings.burn_in:
+                yield _widen([outline.homes + shards, np.arange(len(shards)), tables - 1], 5)
+        sums = _by_word(*np.hstack(seated))
+        homes = parcels.shard_of(sums[0], outline.homes)
+        yield np.vstack([homes, sums, np.full(len(homes), group)])
+
+
+def _widen(rows: list[np.ndarray], fields: int) -> np.ndarray:
+    """Records filled up with zeros, as all that are scattered together must be equally wide."""
+    records = np.vstack(rows)
+    return np.pad(records, ((0, fields - len(records)), (0, 0)))
+
+
+def _add_samples(samples: int, batches: Batches) -> Iterator[tuple]:
+    """Add to each home's words their further tables by context and by dish, for each sample."""
+    for home, (stored,), *sampled in _sides(batches, 1 + samples):
+        records, further = parcels.unpack(stored), []
+        for reports in sampled:
+            _, reported, *tables, _ = _unpack_all(reports, 5)
+            places = find(records[1], reported)
+            further += [np.bincount(places, side, records.shape[1]) for side in tables]
+        further = np.array(further, np.int64)
+        totals = records[4].sum() + further[1::2].sum(axis=1)
+        yield [home], [parcels.pack(np.vstack([records, further]))], [totals.tolist()]
+
+
+def _ask_for_words(homes: int, batches: Batches) -> Iterator[np.ndarray]:
+    for records in _each_parcel(batches):
+        words, _ = _tally(records[1:3].ravel())
+        yield np.stack([parcels.shard_of(words, homes), words, np.full(len(words), records[0, 0])])
+
+
+def _answer_with_words(
+    outline: Outline, codebook: Broadcast, batches: Batches
+) -> Iterator[np.ndarray]:
+    """Send each shard the words of its pairs, and all split contexts, as it may lack a part."""
+    split, shards = np.flatnonzero(codebook.value.parts > 1), np.arange(codebook.value.shards)
+    for home, (stored,), asked in _sides(batches, 2):
+        records = parcels.unpack(stored)
+        own = split[parcels.shard_of(split, outline.homes) == home]
+        unasked = home, np.tile(own, len(shards)), np.repeat(shards, len(own))
+        for _, words, targets in chain([unasked], map(parcels.unpack, asked)):
+            yield np.vstack([targets, records[1:].take(find(records[1], words), axis=1)])
+
+
+def _route_tokens(codebook: Broadcast, lanes: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
     for batch in text_batches(batches):
-        keys, rows = menu.keys_of(batch["text"])
-        order = np.argsort(keys)
-        keys, documents = keys[order], batch["doc_id"].to_numpy()[rows[order]]
-        shards = parcels.shard_of(keys, len(lanes) - 1)
-        first = lanes[shards]
-        targets = first + parcels.shard_of(documents, lanes[shards + 1] - first)
-        yield np.stack([targets, keys, documents])
+        tokens = codebook.value.pairs_of(batch["text"])
+        contexts, dishes, rows = tokens = tokens.take(np.argsort(_keys(*tokens[:2])), axis=1)
+        documents = batch["doc_id"].to_numpy()[rows]
+        targets = _lane_of(codebook.value.shard_of(contexts, dishes), documents, lanes)
+        yield np.stack([targets, contexts, dishes, documents])
+
+
+def _word_figures(own: Iterable[bytes], samples: int) -> tuple[np.ndarray, ...]:
+    """Ascending words, and their count above their tables in each sample, by context and by dish.
+
+    A last column of zeros stands for any other word.
+    """
+    records = _unpack_all(own, 5 + 2 * samples)
+    records = np.pad(records.take(np.argsort(records[1]), axis=1), ((0, 0), (0, 1)))
+    figures = (np.vstack([records[2], records[at] + records[at + 2 :: 2]]) for at in (3, 4))
+    return records[1, :-1].copy(), *figures
 
 
-def _predict_tokens(state: Broadcast, shards: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Add up by document what each lane's tokens cost. A lane's counts come before its tokens.
+def _predict_in_shards(
+    outline: Outline, roots: np.ndarray, home_lanes: np.ndarray, count: int, batches: Batches
+) -> Iterator[np.ndarray]:
+    """Add up by document what each lane's tokens cost, or pass them on with their context.
 
     With many lanes, nearly every token of a document lies in another. So these parts can be as
-    many as the tokens, and go back to their documents as parcels too.
+    many as the tokens, and travel as parcels too, to targets numbered after the homes' lanes.
     """
-    for own in parcels.parcels_by_shard(batches):
-        first = parcels.unpack(next(own))
-        # A shard that got nothing in training has no counts, and its lane begins with tokens.
-        seated, early = (first, []) if len(first) == 4 else (np.empty((4, 0), np.int64), [first])
-        figures = np.pad(seated[2:], ((0, 0), (0, 1)))
-        for _, keys, documents in chain(early, parcels.blocks_of(own)):
-            starts, repeats = runs(keys)
-            keys = keys[starts]
-            costs = _costs(state.value, keys, *figures.take(find(seated[1], keys), axis=1))
-            sums = _by_document(documents, [np.repeat(values, repeats) for values in costs])
-            yield np.vstack([parcels.shard_of(sums[0], shards), sums])
+    samples, discount = outline.settings.samples, outline.settings.discount
+    for _, counted, seatings, answers, tokens in _sides(batches, 4):
+        _, contexts, dishes, counts = _unpack_all(counted, 4)
+        keys, weights = _keys(contexts, dishes), np.append(counts - discount, 0)
+        further = np.bincount(*_unpack_all(seatings, 5)[1:3])
+        weights[np.flatnonzero(counts > 1)] -= discount * further / samples
+        words, by_context, by_dish = _word_figures(answers, samples)
+
+        for _, contexts, dishes, documents in parcels.blocks_of(tokens):
+            starts, repeats = runs(contexts, dishes)
+            contexts, dishes = contexts[starts], dishes[starts]
+            pairs, places = np.repeat(np.arange(len(starts)), repeats), find(words, dishes)
+            context = by_context.take(find(words, contexts), axis=1)
+            own = weights[find(keys, _keys(contexts, dishes))]
+            costs = _costs(outline, roots, dishes, own, context, by_dish.take(places, axis=1))
+
+            here = places[pairs] >= 0
+            sums = _by_key(documents[here], list(costs.take(pairs[here], axis=1)))
+            yield _widen([home_lanes[-1] + parcels.shard_of(sums[0], count), sums], 5 + samples)
+
+            pairs, documents = pairs[~here], documents[~here]
+            homes = parcels.shard_of(dishes[pairs], outline.homes)
+            targets = _lane_of(homes, documents, home_lanes)
+            yield _widen([targets, dishes[pairs], documents, context[:, pairs]], 5 + samples)
+
+
+def _predict_in_homes(
+    outline: Outline, roots: np.ndarray, home_lanes: np.ndarray, count: int, batches: Batches
+) -> Iterator[np.ndarray]:
+    """Add up by document what the tokens that were passed on cost, and the parts of the others."""
+    for target, stored, passed in _sides(batches, 2):
+        if target >= home_lanes[-1]:
+            _, sums = _add_blocks(passed)
+            yield np.vstack([parcels.shard_of(sums[0], count), sums])
+            continue
+        words, _, by_dish = _word_figures(stored, outline.settings.samples)
+        for block in parcels.blocks_of(passed):
+            dishes, documents, context = block[1], block[2], block[3:-1]
+            dish = by_dish.take(find(words, dishes), axis=1)
+            sums = _by_key(documents, list(_costs(outline, roots, dishes, 0, context, dish)))
+            yield np.vstack([parcels.shard_of(sums[0], count), sums])
+
+
+def _add_blocks(own: Iterable[bytes]) -> tuple[int, np.ndarray]:
+    """The shard of some parcels, and the sums by key of the four values in their records."""
+    sums = np.empty((5, 0), np.int64)
+    for block in parcels.blocks_of(own):
+        keys, *values = np.hstack([sums, block[1:6]])
+        shard, sums = int(block[0, 0]), _by_key(keys, values)
+    return shard, sums
 
 
 def _add_parts(batches: Batches) -> Iterator[tuple]:
     for own in parcels.parcels_by_shard(batches):
-        sums = np.empty((5, 0), np.int64)
-        for block in parcels.blocks_of(own):
-            documents, *values = np.hstack([sums, block[1:]])
-            sums = _by_document(documents, values)
+        _, sums = _add_blocks(own)
         documents, tokens, unknown = sums[:3]
         yield documents, tokens, tokens - unknown, *(-sums[3:] / _FIXED_POINT)
 
 
-def _by_document(documents: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    """The distinct documents, ascending, above the sum of each column for them."""
-    rows, distinct = pd.factorize(documents, sort=True)
-    sums = np.zeros((len(columns), len(distinct)), np.int64)
-    for total, values in zip(sums, columns):
-        np.add.at(total, rows, values.astype(np.int64, copy=False))
-    return np.vstack([distinct, sums])
-
+def _costs(
+    outline: Outline,
+    roots: np.ndarray,
+    dishes: np.ndarray,
+    own: np.ndarray | float,
+    context: np.ndarray,
+    dish: np.ndarray,
+) -> np.ndarray:
+    """What each pair adds to the tokens, the unknown tokens, the base cost and the cost.
 
-def _costs(posterior: Posterior, keys: np.ndarray, counts: np.ndarray, tables: np.ndarray) -> tuple:
-    """What each key adds to the tokens, the unknown tokens, the base cost and the cost."""
-    menu, discount = posterior.menu, posterior.settings.discount
-    concentration, is_pair = posterior.settings.concentration, keys >= 0
-    contexts, dishes = menu.split(np.where(is_pair, keys, RARE << menu.dish_bits))
-
-    weights = posterior.back_off.take(contexts, axis=0), posterior.root.take(dishes, axis=0)
-    customers = concentration + menu.counts[contexts]
-    own = (counts - discount * tables / len(posterior.sweeps)) / customers
-    inherited = np.einsum("ij,ij->i", *weights) / len(posterior.sweeps)
-    unknown = (counts == 0) * (concentration + discount * menu.rare_words) / customers
-    likelihood = own + np.where(is_pair, inherited, unknown)
-
-    # A rare word is told by its own key, not by its pair's.
-    tells_word = dishes != RARE
-    seen = np.where(is_pair, menu.counts[dishes], counts)
-    distinct = np.count_nonzero(menu.counts[END]) + len(menu.words) + menu.rare_words
-    base = (seen + _BASE_SMOOTHING) / (menu.counts.sum() + _BASE_SMOOTHING * (distinct + 1))
-    base_cost, cost = (np.rint(-np.log10(share) * _FIXED_POINT) for share in (base, likelihood))
-    return is_pair, tells_word & (seen == 0), tells_word * base_cost, cost
+    `own` is its count less its tables' discounts, and `roots` the root's customers by sample.
+    """
+    discount, concentration = outline.settings.discount, outline.settings.concentration
+    seen = dish[0]
+    new_table = outline.unknown_weight * ((seen == 0) | (dishes == END))
+    inherited = np.zeros(len(seen))
+    for tables, customers, total in zip(context[1:], dish[1:], roots):
+        root = (np.maximum(customers - discount, 0) + new_table) / (concentration + total)
+        inherited += (concentration + discount * tables) * root
+    likelihood = (own + inherited / len(roots)) / (concentration + context[0])
+
+    base = (seen + _BASE_SMOOTHING) / (outline.tokens + _BASE_SMOOTHING * (outline.dishes + 1))
+    costs = (np.rint(-np.log10(share) * _FIXED_POINT) for share in (base, likelihood))
+    return np.array([np.ones_like(seen), seen == 0, *costs], np.int64)

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from leadledger.llm import language_model, seating
+from leadledger.llm import language_model, parcels, seating
 from leadledger.llm.language_model import ModelSettings, PitmanYorModel
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
@@ -62,8 +62,9 @@ def test_the_form_for_crowds_continues_the_exact_one(appeal):
     assert crowd.std() == pytest.approx(exact.std(), rel=0.15)
 
 
-@pytest.mark.parametrize("max_dishes", [40, 1 << 18])
-def test_counts_and_base_scores_are_exact_however_the_work_is_split(spark, monkeypatch, max_dishes):
+@pytest.mark.parametrize("codes", [40, 1 << 18])
+def test_counts_and_base_scores_are_exact_however_the_work_is_split(spark, monkeypatch, codes):
+    monkeypatch.setattr(language_model, "SHORT_CODES", codes)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 20_000)
     monkeypatch.setattr(language_model, "LANE_BYTES", 50_000)
     texts = [" ".join(prose(seed, 50, 30) + prose(seed, 20, 3000)) for seed in range(80)]
@@ -72,7 +73,7 @@ def test_counts_and_base_scores_are_exact_however_the_work_is_split(spark, monke
     counts = Counter(token for text in training for token in [*words_of(text), None])
     total = counts.total() + 0.1 * (len(counts) + 1)
 
-    settings = ModelSettings(max_dishes=max_dishes, **BRIEF)
+    settings = ModelSettings(**BRIEF)
     model = PitmanYorModel.fit(documents(spark, enumerate(training), "count"), settings)
     rows = [*enumerate(texts), (0, texts[0]), (0, None), (None, "no id")]
     scored = by_id(model.score(documents(spark, rows, "score", "shard")))
@@ -87,14 +88,18 @@ def test_counts_and_base_scores_are_exact_however_the_work_is_split(spark, monke
     assert by_id(model.score(documents(spark, enumerate(texts)).repartition(5))) == scored
 
 
-def test_predictions_add_up_to_one_over_common_rare_and_unknown_words(spark):
+def test_predictions_add_up_to_one_over_common_rare_and_unknown_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHORT_CODES", 4)
     # Every word is only ever followed by the end, so it is as likely after all of equal count.
     training = ["a"] * 4 + ["b"] * 4 + ["rare", "scarce", "scarce", "", ""]
-    settings = ModelSettings(max_dishes=4, discount=1e-9, concentration=2.0, burn_in=1, samples=1)
+    settings = ModelSettings(discount=1e-9, concentration=2.0, burn_in=1, samples=1)
     model = PitmanYorModel.fit(documents(spark, enumerate(training)), settings)
     scored = by_id(model.score(documents(spark, enumerate(["", "a", "b", "rare", "scarce", "?"]))))
-    end = model.posterior.root[language_model.END, 0]
-    endings = [1, *[(customers + 2 * end) / (customers + 2) for customers in (4, 4, 3, 3, 3)]]
+    # END and an unknown word share the root's new tables, and the dishes have all the rest.
+    words = parcels.unpack(model.words.first().parcel)
+    ((first, further),) = words[4::2, words[1] == language_model.END].T
+    end = (first + further + 1) / (model.root_customers[0] + 2)
+    endings = [1, *[(customers + 2 * end) / (customers + 2) for customers in (4, 4, 1, 2, 0)]]
     first_words = [10 ** scored[doc_id].score / ending for doc_id, ending in enumerate(endings)]
     assert sum(first_words) == pytest.approx(1, abs=1e-6)
 
@@ -123,6 +128,31 @@ def test_held_out_perplexity_nears_the_source_s_and_shuffled_text_scores_worse(s
     assert max(row.perplexity for row in fluent) < min(scored[n].perplexity for n in range(50, 100))
 
 
+def test_word_order_counts_for_every_word_of_a_large_vocabulary(spark):
+    size = 270_000
+    texts = [" ".join(f"w{n}" for n in range(at, at + 100)) for at in range(0, size, 100)]
+    model = PitmanYorModel.fit(documents(spark, enumerate(texts)), ModelSettings(**BRIEF))
+    scored = by_id(model.score(documents(spark, enumerate(["w5 w6 w7", "w7 w6 w5"]))))
+    # Every pair has one table. An unseen one gets only what its context leaves to the root.
+    inherited = 10.8 * 0.2 / (size + len(texts) + 10)
+    assert scored[0].score - scored[1].score == pytest.approx(2 * math.log10(1 + 0.2 / inherited))
+
+
+def test_many_shards_and_homes_sample_the_same_model_as_one(spark, monkeypatch):
+    texts = [" ".join(words + prose(n, 15, 3000)) for n, words in enumerate(walks(3, 330))]
+    training, docs = documents(spark, enumerate(texts[:300])), documents(spark, enumerate(texts))
+    whole = PitmanYorModel.fit(training, ModelSettings(**BRIEF))
+    expected = by_id(whole.score(docs))
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 800)
+    monkeypatch.setattr(language_model, "SHORT_CODES", 30)
+    split = PitmanYorModel.fit(training, ModelSettings(**BRIEF))
+    assert split.outline.homes == 3
+    assert split.root_customers == pytest.approx(whole.root_customers, rel=0.02)
+    for doc_id, row in by_id(split.score(docs)).items():
+        assert row[:4] == expected[doc_id][:4]
+        assert row.score == pytest.approx(expected[doc_id].score, rel=0.02)
+
+
 def test_without_training_rows_the_prior_scores_and_an_empty_table_gives_no_rows(spark):
     model = PitmanYorModel.fit(documents(spark, []), ModelSettings(**BRIEF))
     scored = model.score(documents(spark, [(1, "a b")]))
