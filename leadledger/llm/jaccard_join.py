@@ -201,7 +201,9 @@ def _tiles_of_set() -> Column:
 def _least_connected(links: DataFrame) -> DataFrame:
     """For each linked `doc_id`, as `label`, the least one that it is connected with."""
     edges = links.selectExpr("0L AS tenant_id", "string(left) AS left", "string(right) AS right")
-    nodes = materialize(connected_components(edges).selectExpr("bigint(node) doc_id", "component"))
+    # The whole corpus is one graph, so it is contracted to the end and no task labels it alone.
+    labelled = connected_components(edges, max_edges_per_task=0)
+    nodes = labelled.selectExpr("bigint(node) doc_id", "component")
     least = nodes.groupBy("component").agg(F.min("doc_id").alias("label"))
     return skew_join(nodes, least, ["component"]).select("doc_id", "label")
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadledger.llm import shingle_index
+from leadledger.llm import jaccard_join, shingle_index
 from leadledger.llm.arrays import mix
 from leadledger.llm.jaccard_join import (
     JaccardJoin,
@@ -19,6 +19,7 @@ from leadledger.llm.jaccard_join import (
     drop_near_duplicates,
     fold,
 )
+from leadledger.operators import components as graphs
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 
@@ -110,6 +111,16 @@ def test_a_large_group_of_near_copies_is_joined_without_its_pairs(spark, monkeyp
     assert sum(compared) < 5 * 1500
 
 
+def test_no_single_task_labels_the_graph_of_links(spark, monkeypatch):
+    def refuse(edges):
+        raise AssertionError(f"{len(edges)} links reached one task")
+
+    monkeypatch.setattr(graphs, "_label_graph", refuse)
+    pairs = [*((n, n + 1) for n in range(-3, 12)), (20, 100)]
+    labels = jaccard_join._least_connected(spark.createDataFrame(pairs, "left long, right long"))
+    assert_rows(labels, [*((n, -3) for n in range(-3, 13)), (20, 20), (100, 20)])
+
+
 def test_a_passage_in_every_document_fills_no_bucket(spark):
     passage = prose("everywhere", 60)
     rows = [(number, " ".join(prose(number, 40) + passage)) for number in range(300)]
