@@ -64,6 +64,19 @@ def annotate(
     return with_fields(frame, F.arrow_udf(run, struct)(*inputs), struct.names)
 
 
+def arrow_function(
+    spark: SparkSession, function: Callable[..., Sequence], result: str
+) -> Callable[..., Column]:
+    """A column function, from one that makes a list of values of the result type out of arrays."""
+    _supply_package(spark)
+    (field,) = to_arrow_schema(StructType.fromDDL(f"result {result}"))
+
+    def run(*arrays: pa.Array) -> pa.Array:
+        return pa.array(function(*arrays), field.type)
+
+    return F.arrow_udf(run, result)
+
+
 def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add a struct's fields as columns, in place of any that have those names.
 
