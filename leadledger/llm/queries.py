@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadledger.llm import quality_rules
 from leadledger.llm.decontamination import decontaminate
 from leadledger.llm.encoding import tokenizer_file
+from leadledger.llm.fill_in_middle import fill_in_middle, restored
 from leadledger.llm.jaccard_join import JaccardJoin
 from leadledger.llm.language_model import PitmanYorModel
 from leadledger.llm.packing import pack_documents
@@ -139,6 +140,19 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def infilling_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the output and of its undoing."""
+    return fill_in_middle(_documents(spark, sf_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of any documents under the production settings, with a checksum of their ids."""
     pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1)

@@ -160,3 +160,25 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     {_FAILURE_BITS} AS failed_rules, {STANDARD.version} AS policy_version
 FROM measured
 """
+
+INFILLING_DIGESTS = """
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS t, length(t) AS n,
+        [('0x' || sha256('1:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+),
+cuts AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN n = 0 OR regexp_matches(t, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+             WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        '<P>' || left(t, a) AS p, '<M>' || substr(t, a + 1, b - a) AS m, '<S>' || substr(t, b + 1) AS s
+    FROM texts
+)
+SELECT doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN a END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN b - a END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE t END)
+        AS output_sha256,
+    sha256(t) AS restored_sha256
+FROM cuts
+"""

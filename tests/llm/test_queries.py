@@ -38,6 +38,7 @@ def sha256(text):
         (queries.url_verdicts, statements.URL_VERDICTS),
         (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
         (queries.quality_verdicts, statements.QUALITY_VERDICTS),
+        (queries.infilling_digests, statements.INFILLING_DIGESTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
