@@ -55,6 +55,14 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early that `create_temporary_folder` made. Any other path raises."""
+    system, location = _locate(spark, path)
+    if not system.cancelDeleteOnExit(location):
+        raise ValueError(f"{path} is not a temporary folder of this application")
+    system.delete(location, True)
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as Spark resolves it."""
     system, location = _locate(spark, path)

@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.storage import files
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in spark.checkpoint.dir.
@@ -43,7 +46,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = temporary_folder(spark, "scratch")
     frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of frames that `materialize` returned, once nothing will read them again."""
+    for frame in stored:
+        files.remove_temporary_folder(frame.sparkSession, _FOLDERS.pop(frame))
 
 
 @contextmanager

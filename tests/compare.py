@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.plans.statements import statement
 from leadledger.sources.schemas import BY_TABLE
@@ -36,6 +38,21 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's figures for each stage that the block ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table in the folder."""
     connection = duckdb.connect()
