@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -53,6 +54,15 @@ def find(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ascending[places] == values, places, -1)
 
 
+def sums_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys, ascending, and each integer column's sums for them."""
+    rows, distinct = pd.factorize(keys, sort=True)
+    sums = np.zeros((len(columns), len(distinct)), np.int64)
+    for total, values in zip(sums, columns):
+        np.add.at(total, rows, values.astype(np.int64, copy=False))
+    return [distinct, *sums]
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of half-open spans, in order. Spans that touch become one."""
     merged: list[tuple[int, int]] = []

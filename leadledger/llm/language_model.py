@@ -1,155 +1,162 @@
 """A hierarchical Pitman-Yor bigram model (Teh, 2006), fitted and applied across the cluster.
 
-Each previous token has a restaurant. All of them share one parent, the root, to which each of
-their tables sends a customer. Every word of the training texts is a dish and a context of its own.
+Every word of the training texts is a dish and a context of its own. `bigrams` counts the pairs and
+`gibbs` samples their seating. A token is priced at the first place that knows enough about it:
 
-Pairs are counted in shards by context, and a hot context is split over several. The totals of a
-word lie in its home. In a Gibbs sweep the homes draw their words' variables and send them to the
-shards, which seat their pairs and report the tables back. Texts are scored by sending each token
-to the shard of its pair, and on to its home if that shard does not know the word.
+1. where its text is read, if its pair is among the commonest, whose prices are broadcast;
+2. in the shard of its pair, which knows its own rare words and all common ones;
+3. in the shard of its dish, if both its words are rare.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and then one END.
+All three use one formula and add up integers, so the route cannot change a score.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
-from itertools import chain, groupby
-from operator import itemgetter
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm import parcels
-from leadledger.llm.arrays import find, mix, offsets_of, runs
+from leadledger.llm import bigrams, parcels
+from leadledger.llm.arrays import runs, sums_by_key
+from leadledger.llm.bigrams import END, Pairs, common_keys, pair_keys
 from leadledger.llm.corpus import one_row_per_id, text_bytes, texts_of
-from leadledger.llm.seating import draw_tables
-from leadledger.llm.tasks import Batches, by_number, map_batches, text_batches
-from leadledger.llm.words import Words
+from leadledger.llm.gibbs import ModelSettings, Outline, WordFigures, sample_posterior
+from leadledger.llm.parcels import addressed, each_block, forward, gather, meet, pack, sides_of
+from leadledger.llm.tasks import Batches, map_batches, text_batches
 from leadledger.storage.scratch import materialize
 
-# END also stands before a text's first word. TOTAL is no token, but marks a sum over words.
-END, TOTAL = 0, 1
-
 SHARD_TOKENS = 1 << 20
+SHORT_CODES = bigrams.MAX_SHORT_CODES
+BROADCAST_PAIRS = 1 << 19
+
+# A shard is copied into a further lane for each so many bytes of text that it is to price.
 LANE_BYTES = 16 << 20
-SHORT_CODES = 1 << 18
 
-# Sums of logarithms are kept as integers, so that their order cannot change a score.
 _FIXED_POINT = float(1 << 32)
 _BASE_SMOOTHING = 0.1
-_SIGN_BIT = -(1 << 63)
-_SHARDS_PER_GROUP = 8
-_PARTS_PER_SHARD = 16
-_SHARDS = "shard int, parcel binary, repeated binary, tokens bigint"
-_HOMES = "shard int, parcel binary, repeated binary"
+_TOKENS_AT_ONCE = 1 << 16
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """The prior of every restaurant, and the sweeps to discard and to average."""
+class _Tokens(NamedTuple):
+    contexts: np.ndarray
+    dishes: np.ndarray
+    documents: np.ndarray
 
-    discount: float = 0.8
-    concentration: float = 10.0
-    burn_in: int = 4
-    samples: int = 4
-    seed: int = 0
 
-    def __post_init__(self) -> None:
-        if not 0 < self.discount < 1 or self.concentration <= 0:
-            raise ValueError("the discount must lie between 0 and 1, the concentration above 0")
-        if self.samples < 1:
-            raise ValueError("at least one sample is needed")
+class _Costs(NamedTuple):
+    """What some tokens add to their documents. Costs are negative logarithms in fixed point."""
 
+    documents: np.ndarray
+    tokens: np.ndarray
+    unknown: np.ndarray
+    base: np.ndarray
+    model: np.ndarray
 
-@dataclass(frozen=True)
-class Codebook:
-    """The code of every word, and the shard of every pair.
 
-    A word's code is its hash, made negative. Only so that records pack well, the commonest
-    `words` have short codes from 2 on instead. `parts` says how many ways each of those is split.
-    """
-
-    words: np.ndarray
-    parts: np.ndarray
-    shards: int
+@dataclass(frozen=True)
+class _Predictor:
+    """All that every task knows: the root's customers by sample, and the common words by code."""
 
-    @cached_property
-    def _places(self) -> pd.Index:
-        return pd.Index(self.words)
-
-    def pairs_of(self, texts: pa.Array) -> np.ndarray:
-        """The context, the dish and the text of each token."""
-        words = Words.of(texts)
-        hashes = words.hashes.view(np.int64)
-        places = self._places.get_indexer(hashes)
-        codes = np.where(places < 0, hashes | _SIGN_BIT, places + 2)
-        dishes = np.insert(codes, words.offsets[1:], END)
-        rows = np.repeat(np.arange(len(texts)), words.counts + 1)
-        return np.stack([np.roll(dishes, 1), dishes, rows])
-
-    def shard_of(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        """The shard of each pair."""
-        parts = np.where(contexts < 0, 1, self.parts[np.maximum(contexts, 0)])
-        keys = mix(contexts).view(np.int64) + parcels.shard_of(dishes, parts)
-        return parcels.shard_of(keys, self.shards)
+    outline: Outline
+    root_customers: np.ndarray
+    common: WordFigures
+
+    def price(self, pairs: Pairs, context: WordFigures, dish: WordFigures) -> np.ndarray:
+        """For each pair, the fields of _Costs that follow the document."""
+        outline, settings = self.outline, self.outline.settings
+        discount, concentration = settings.discount, settings.concentration
+        new_table = outline.unknown_weight * ((dish.counts == 0) | (pairs.dishes == END))
+        weight = settings.samples * np.maximum(pairs.counts - discount, 0)
+        weight -= discount * pairs.further_tables
+        samples = zip(context.context_tables, dish.dish_tables, self.root_customers)
+        for tables, guests, total in samples:
+            in_root = (np.maximum(guests - discount, 0) + new_table) / (concentration + total)
+            weight += (concentration + discount * tables) * in_root
+        likelihood = weight / settings.samples / (concentration + context.counts)
+        base = (dish.counts + _BASE_SMOOTHING) / (
+            outline.tokens + _BASE_SMOOTHING * (outline.dishes + 1)
+        )
+        costs = (np.rint(-np.log10(share) * _FIXED_POINT) for share in (base, likelihood))
+        return np.array([np.ones_like(dish.counts), dish.counts == 0, *costs], np.int64)
+
+
+class _Lexicon:
+    """The common words and one shard's rare ones. Any other word has no customers or tables."""
+
+    def __init__(self, common: WordFigures, own: Iterable[bytes]):
+        known = addressed(0, common)
+        block = np.hstack([known, np.zeros_like(known[:, :1]), *map(parcels.unpack, own)])
+        self._figures, self._first_rare = WordFigures.of(block), len(common.words) + 1
+        self._rare = pd.Index(self._figures.words[self._first_rare :])
+
+    def __getitem__(self, words: np.ndarray) -> WordFigures:
+        places, rare = words.copy(), words < 0
+        places[rare] = self._first_rare + self._rare.get_indexer(words[rare])
+        return self._figures.take(places)
 
 
 @dataclass(frozen=True)
-class Outline:
-    """The settings, and how many training tokens, distinct dishes and homes there are."""
-
-    settings: ModelSettings
-    tokens: int
-    dishes: int
-    homes: int
+class _PriceList:
+    keys: np.ndarray
+    base: np.ndarray
+    model: np.ndarray
 
-    @property
-    def unknown_weight(self) -> float:
-        """In the root each dish has one table, and a new table serves END or an unknown word."""
-        return (self.settings.concentration + self.settings.discount * self.dishes) / 2
+    @cached_property
+    def places(self) -> pd.Index:
+        return pd.Index(self.keys)
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A fitted model. Its pairs, their seatings and its words are stored tables of parcels.
-
-    `root_customers` has a number for each sample, and `shard_tokens` one for each shard.
-    """
+    """A fitted model. Its single pairs, repeated pairs and words are stored tables of parcels."""
 
     outline: Outline
-    codebook: Codebook
-    shard_tokens: np.ndarray
-    pairs: DataFrame
-    seatings: DataFrame
+    codebook: Broadcast
+    single: DataFrame
+    repeated: DataFrame
     words: DataFrame
-    root_customers: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> PitmanYorModel:
-        """Learn from every row's `text`. A null is an empty text, and no rows give the prior."""
+        """Learn from every row's whole `text`. A null is empty, and no rows give the prior."""
         texts = docs.select("text")
-        outline, codebook = _lay_out(texts, settings)
-        count, shared = codebook.shards, docs.sparkSession.sparkContext.broadcast(codebook)
-        counted = parcels.scatter(texts, partial(_count_pairs, shared), count)
-        shards = materialize(map_batches(by_number(counted, "shard", count), _add_counts, _SHARDS))
-        sizes = shards.select("shard", "tokens").toArrow()
-        tokens = np.bincount(sizes["shard"].to_numpy(), sizes["tokens"].to_numpy(), count)
-        pairs = shards.select("shard", "parcel")
-        return cls(outline, codebook, tokens, pairs, *_sample_posterior(shards, outline))
+        codebook = bigrams.build_codebook(texts, SHORT_CODES, SHARD_TOKENS)
+        outline = Outline(settings, codebook.tokens, codebook.dishes, codebook.shards)
+        shared = docs.sparkSession.sparkContext.broadcast(codebook)
+        counted = bigrams.count_pairs(texts, shared)
+        single = counted.selectExpr("shard", "single AS parcel")
+        return cls(outline, shared, single, *sample_posterior(counted, outline))
 
     @property
     def train_tokens(self) -> int:
         return self.outline.tokens
 
+    @cached_property
+    def root_customers(self) -> np.ndarray:
+        """The tables of all restaurants, in each sample."""
+        samples = range(self.outline.settings.samples)
+        totals = self.words.agg(*[F.sum(F.col("customers")[sample]) for sample in samples]).first()
+        return np.array([total or 0 for total in totals])
+
+    @cached_property
+    def common_words(self) -> WordFigures:
+        """The figures of END and of the common words, in the order of their codes."""
+        fields, codes = 3 + 2 * self.outline.settings.samples, 1 + len(self.codebook.value.common)
+        block = np.zeros((fields, codes), np.int64)
+        picked = map_batches(self.words.select("parcel"), _pick_common, "parcel binary")
+        for row in picked.collect():
+            found = parcels.unpack(row.parcel)
+            block[:, WordFigures.of(found).words] = found
+        return WordFigures.of(block)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each `doc_id` with `n_tokens`, `n_known` from training, and how likely its text is.
 
@@ -157,432 +164,141 @@ class PitmanYorModel:
         and `perplexity` follows from it. All unknown words count as one. `base_score` is the same
         under unigram counts plus 0.1, as a yardstick.
 
-        A null or empty text is END alone. Of rows that share an id only the greatest text is
-        scored, and rows without id are left out. Other columns are ignored.
+        A null or empty text is END alone, and a text of any length is scored whole. Of rows that
+        share an id only the greatest text is scored, and rows without id are left out. Other
+        columns are ignored, and an empty table gives no rows.
         """
         texts = one_row_per_id(texts_of(docs)).where(F.col("doc_id").isNotNull())
-        # A shard is copied into as many lanes as its share of the tokens needs, however hot it is.
-        shares = self.shard_tokens / max(self.shard_tokens.sum(), 1)
-        lanes = offsets_of((shares * text_bytes(texts) / LANE_BYTES).astype(np.int64) + 1)
-        count, homes = int(lanes[-1]), self.outline.homes
-        home_lanes = np.arange(homes + 1) * (count // self.codebook.shards)
-        codebook = docs.sparkSession.sparkContext.broadcast(self.codebook)
-        posterior = self.outline, self.root_customers
-
-        asked = parcels.scatter(self.pairs, partial(_ask_for_words, homes), homes)
-        answer = partial(_answer_with_words, self.outline, codebook)
-        answers = parcels.scatter(_meet(homes, self.words, asked), answer, self.codebook.shards)
-        known = [_in_lanes(side, lanes) for side in (self.pairs, self.seatings, answers)]
-        tokens = parcels.scatter(texts, partial(_route_tokens, codebook, lanes), count)
-
-        targets = int(home_lanes[-1]) + count
-        predict = partial(_predict_in_shards, *posterior, home_lanes, count)
-        passed = parcels.scatter(_meet(count, *known, tokens), predict, targets)
-        at_home = _meet(targets, _in_lanes(self.words, home_lanes), passed)
-        finish = partial(_predict_in_homes, *posterior, home_lanes, count)
-        parts = parcels.scatter(at_home, finish, count)
-        scored = map_batches(by_number(parts, "shard", count), _add_parts, _SCORES)
+        shards, share = self.outline.shards, docs.sparkSession.sparkContext.broadcast
+        copies = text_bytes(texts) // (shards * LANE_BYTES) + 1
+        lanes = shards * copies
+
+        def in_lanes(stored: DataFrame) -> DataFrame:
+            first = F.col("shard") * copies
+            return stored.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
+
+        predictor = share(_Predictor(self.outline, self.root_customers, self.common_words))
+        prices = share(self._price_list(predictor.value))
+        route = partial(_route_tokens, self.codebook, prices, copies)
+        words = in_lanes(forward(self.words, "parcel", shards))
+        pairs = in_lanes(self.single.union(forward(self.repeated, "parcel", shards)))
+        at_pairs = meet(2 * lanes, words, pairs, parcels.scatter(texts, route, 2 * lanes))
+        price = partial(_price_at_pairs, predictor, copies)
+        priced = materialize(map_batches(at_pairs, price, "costs binary, passed binary"))
+
+        at_dishes = meet(lanes, words, forward(priced, "passed", lanes))
+        rest = parcels.scatter(at_dishes, partial(_price_at_dishes, predictor, lanes), lanes)
+        costs = meet(lanes, forward(priced, "costs", lanes).union(rest))
+        scored = map_batches(costs, _total_by_document, _SCORES)
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
-
-def _lay_out(texts: DataFrame, settings: ModelSettings) -> tuple[Outline, Codebook]:
-    """Count all words, to size the shards and to choose those that get short codes."""
-    partial_counts = map_batches(texts, _count_words, "word bigint, count bigint")
-    vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    # N tokens have fewer than sqrt(2 N) different counts, so this list stays short.
-    spectrum = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    counts, words = (column.to_numpy() for column in spectrum.sort_by([("count", "descending")]))
-    rare = np.cumsum(words) > SHORT_CODES - 2
-    common = vocabulary.where(F.col("count") > int(counts[rare].max(initial=0))).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
-
-    ends = texts.count()
-    tokens = ends + int(counts @ words)
-    shards = tokens // SHARD_TOKENS + 1
-    parts = np.append([ends, 0], common["count"].to_numpy()) * _PARTS_PER_SHARD // SHARD_TOKENS + 1
-    homes = math.ceil(shards / _SHARDS_PER_GROUP)
-    outline = Outline(settings, tokens, bool(ends) + int(words.sum()), homes)
-    return outline, Codebook(common["word"].to_numpy(), parts, shards)
-
-
-def _sample_posterior(
-    shards: DataFrame, outline: Outline
-) -> tuple[DataFrame, DataFrame, np.ndarray]:
-    """Blocked Gibbs sampling, from a start in which every customer sits alone.
-
-    A pair's first table is certain, so sweeps only concern the repeated pairs and their words.
-    Shards take part in groups, as many as there are homes, so that each word is sent less often.
-    """
-    settings, homes = outline.settings, outline.homes
-    counted = parcels.scatter(shards.select("parcel"), partial(_count_customers, homes), homes)
-    words = materialize(map_batches(by_number(counted, "shard", homes), _add_customers, _HOMES))
-    repeated_words = words.selectExpr("shard", "repeated AS parcel")
-    groups = shards.selectExpr(f"int(shard div {_SHARDS_PER_GROUP}) shard", "repeated AS parcel")
-
-    drawn, reports, seatings = [], [], []
-    for number in range(settings.burn_in + settings.samples + 1):
-        seat = partial(_seat_pairs, outline, number)
-        targets = homes * (1 + _SHARDS_PER_GROUP)
-        seated = materialize(parcels.scatter(_meet(homes, groups, *drawn), seat, targets))
-        report = seated.where(F.col("shard") < homes)
-        draw = partial(_draw_words, outline, number + 1)
-        drawn = [parcels.scatter(_meet(homes, repeated_words, report), draw, homes)]
-        if number > settings.burn_in:
-            reports.append(report)
-            seatings.append(seated.withColumn("shard", F.col("shard") - homes).where("shard >= 0"))
-
-    sampled = _meet(homes, words.select("shard", "parcel"), *reports)
-    schema = f"{parcels.PARCELS}, tables array<bigint>"
-    words = materialize(map_batches(sampled, partial(_add_samples, settings.samples), schema))
-    tables = sum((row.tables for row in words.select("tables").collect()), np.zeros(len(reports)))
-    return _union(seatings), words.select("shard", "parcel"), tables
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.union(right), frames)
+    def _price_list(self, predictor: _Predictor) -> _PriceList:
+        """The prices of the commonest pairs of common words, BROADCAST_PAIRS of them at most."""
+        counts = map_batches(self.repeated, _tally_counts, "count bigint, items bigint")
+        least = bigrams.cutoff(*bigrams.count_spectrum(counts), BROADCAST_PAIRS)
+        picked = map_batches(self.repeated, partial(_pick_pairs, least), "parcel binary").collect()
+        pairs, common = gather((row.parcel for row in picked), Pairs), predictor.common
+        *_, base, model = predictor.price(pairs, *map(common.take, (pairs.contexts, pairs.dishes)))
+        keys = common_keys(pairs.contexts, pairs.dishes)
+        return _PriceList(keys, np.append(base, 0), np.append(model, 0))
 
 
-def _meet(count: int, *sides: DataFrame) -> DataFrame:
-    """Bring the parcels of several tables together by shard, in the order of the tables."""
-    turns = (side.withColumn("turn", F.lit(turn)) for turn, side in enumerate(sides))
-    return by_number(_union(turns), "shard", count, "turn")
+def _pick_common(batches: Batches) -> Iterator[list]:
+    for block in each_block(batches):
+        if (is_common := WordFigures.of(block).words >= 0).any():
+            yield [[pack(block[:, is_common])]]
 
 
-def _sides(batches: Batches, count: int) -> Iterator[tuple]:
-    """Each shard that has met, with its parcels from each table. The last one's are not held."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for shard, own in groupby(rows, itemgetter(0)):
-        held, last = [[] for _ in range(count - 1)], []
-        for _, parcel, turn in own:
-            if turn == count - 1:
-                last = chain([parcel], map(itemgetter(1), own))
-                break
-            held[turn].append(parcel)
-        yield shard, *held, last
+def _counts_if_common(block: np.ndarray) -> np.ndarray:
+    pairs = Pairs(*block[1:])
+    return pairs.counts * (common_keys(pairs.contexts, pairs.dishes) >= 0)
 
 
-def _in_lanes(stored: DataFrame, lanes: np.ndarray) -> DataFrame:
-    """A copy of each parcel for every lane of its shard."""
-    if lanes[-1] == len(lanes) - 1:
-        return stored
-    return map_batches(stored, partial(_copy_parcels, lanes), parcels.PARCELS)
+def _tally_counts(batches: Batches) -> Iterator[tuple]:
+    for block in each_block(batches):
+        yield np.unique(_counts_if_common(block), return_counts=True)
 
 
-def _copy_parcels(lanes: np.ndarray, batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        for shard, parcel in zip(batch["shard"].to_pylist(), batch["parcel"].to_pylist()):
-            for lane in range(lanes[shard], lanes[shard + 1]):
-                yield [lane], [parcel]
+def _pick_pairs(cutoff: int, batches: Batches) -> Iterator[list]:
+    for block in each_block(batches):
+        if (is_picked := _counts_if_common(block) > cutoff).any():
+            yield [[pack(block[:, is_picked])]]
 
 
-def _lane_of(shards: np.ndarray, documents: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    first = lanes[shards]
-    return first + parcels.shard_of(documents, lanes[shards + 1] - first)
+def _lane_of(shards: np.ndarray, documents: np.ndarray, copies: int) -> np.ndarray:
+    return shards * copies + parcels.shard_of(documents, copies)
 
 
-def _each_parcel(batches: Batches) -> Iterator[np.ndarray]:
-    return (parcels.unpack(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+def _to_documents(documents: np.ndarray, prices: np.ndarray, lanes: int) -> np.ndarray:
+    costs = _Costs(*sums_by_key(documents, *prices))
+    return addressed(parcels.shard_of(costs.documents, lanes), costs)
 
 
-def _unpack_all(own: Iterable[bytes], fields: int) -> np.ndarray:
-    return np.hstack([np.empty((fields, 0), np.int64), *map(parcels.unpack, own)])
-
-
-def _keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-    """One number for each pair: its two short codes side by side, or else a negative hash."""
-    keys, long = contexts << 32 | dishes, np.flatnonzero((contexts | dishes) < 0)
-    keys[long] = mix(mix(contexts[long]).view(np.int64) + dishes[long]).view(np.int64) | _SIGN_BIT
-    return keys
-
-
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
-    starts, counts = runs(keys)
-    return keys[starts], counts
-
-
-def _add_up(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*tallies))
-    order = np.argsort(keys, kind="stable")
-    starts, _ = runs(keys[order])
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-
-def _by_pair(contexts: np.ndarray, dishes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The distinct pairs in the order of their keys, above the sum of their counts."""
-    keys = _keys(contexts, dishes)
-    order = np.argsort(keys)
-    starts, _ = runs(keys[order])
-    firsts = order[starts]
-    return np.stack([contexts[firsts], dishes[firsts], np.add.reduceat(counts[order], starts)])
-
-
-def _by_key(keys: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    """The distinct keys, ascending, above the sum of each column for them."""
-    rows, distinct = pd.factorize(keys, sort=True)
-    sums = np.zeros((len(columns), len(distinct)), np.int64)
-    for total, values in zip(sums, columns):
-        np.add.at(total, rows, values.astype(np.int64, copy=False))
-    return np.vstack([distinct, sums])
-
-
-def _by_word(contexts: np.ndarray, dishes: np.ndarray, *columns: np.ndarray) -> np.ndarray:
-    """The pairs' distinct words, ascending, above each column's sums by context and by dish."""
-    places, words = pd.factorize(np.concatenate([contexts, dishes]), sort=True)
-    sides = np.split(places, 2)
-    sums = [np.bincount(side, values, len(words)) for values in columns for side in sides]
-    return np.vstack([words, np.array(sums, np.int64)])
-
-
-def _count_words(batches: Batches) -> Iterator[tuple]:
-    held = nothing = _tally(np.empty(0, np.int64))
-    for batch in text_batches(batches):
-        held = _add_up(held, _tally(Words.of(batch["text"]).hashes.view(np.int64)))
-        if len(held[0]) > SHARD_TOKENS:
-            yield held
-            held = nothing
-    yield held
-
-
-def _count_pairs(codebook: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
-    for batch in text_batches(batches):
-        contexts, dishes, _ = codebook.value.pairs_of(batch["text"])
-        pairs = _by_pair(contexts, dishes, np.ones_like(dishes))
-        yield np.vstack([codebook.value.shard_of(*pairs[:2]), pairs])
-
-
-def _add_counts(batches: Batches) -> Iterator[tuple]:
-    for own in parcels.parcels_by_shard(batches):
-        pairs = np.empty((3, 0), np.int64)
-        for block in parcels.blocks_of(own):
-            shard, pairs = block[0, 0], _by_pair(*np.hstack([pairs, block[1:]]))
-        records = np.vstack([np.full(pairs.shape[1], shard), pairs])
-        repeated = records[:, pairs[2] > 1]
-        yield [shard], [parcels.pack(records)], [parcels.pack(repeated)], [pairs[2].sum()]
-
-
-def _count_customers(homes: int, batches: Batches) -> Iterator[np.ndarray]:
-    for _, contexts, dishes, counts in _each_parcel(batches):
-        sums = _by_word(contexts, dishes, np.ones_like(counts), counts - 1)
-        yield np.vstack([parcels.shard_of(sums[0], homes), sums])
-
-
-def _add_customers(batches: Batches) -> Iterator[tuple]:
-    """Each home's words, with their counts and their first tables by context and by dish.
-
-    The second parcel has the words of repeated pairs and then the TOTAL of all others. In place
-    of a count, it gives the number of dishes that each record stands for.
-    """
-    for own in parcels.parcels_by_shard(batches):
-        home, sums = _add_blocks(own)
-        words, by_context, by_dish, *further = sums
-        homes = np.full(len(words), home)
-        records = np.stack([homes, words, by_dish + further[1], by_context, by_dish])
-        fixed = (sum(further) == 0) & (words != END)
-        total = [home, TOTAL, np.count_nonzero(fixed), 0, by_dish[fixed].sum()]
-        repeated = np.column_stack([records[:, ~fixed], total])
-        repeated[2, :-1] = 1
-        yield [home], [parcels.pack(records)], [parcels.pack(repeated)]
-
-
-def _draw_words(outline: Outline, number: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Draw each restaurant's gamma variable and each dish's weight in the root.
-
-    They go to the groups that reported the word, and the TOTAL of the weights to all. Every draw
-    is seeded by its sweep and place, so a lost task draws the same again.
-    """
-    settings = outline.settings
-    for home, (stored,), reports in _sides(batches, 2):
-        _, words, dishes, *firsts = parcels.unpack(stored)
-        _, reported, *further, groups = _unpack_all(reports, 5)
-        places = find(words[:-1], reported)
-        by_context, by_dish = np.add(firsts, [np.bincount(places, n, len(words)) for n in further])
-
-        random = np.random.default_rng([settings.seed, number, 1, home])
-        gammas = random.gamma(settings.concentration / settings.discount + by_context)
-        weights = by_dish - settings.discount * dishes + outline.unknown_weight * (words == END)
-        root = random.gamma(weights)
-        root[-1] = root.sum()
-
-        groups = np.append(groups, np.arange(outline.homes))
-        places = np.append(places, np.full(outline.homes, len(words) - 1))
-        bits = np.array([gammas, root], np.float32).view(np.int32)
-        yield np.vstack([groups, words[places], bits[:, places]])
-
-
-def _seat_pairs(outline: Outline, number: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Draw the further tables of the repeated pairs, and report them to their words' homes.
-
-    A sweep that is kept also addresses them to their shards, which are numbered after the homes.
-    """
-    settings = outline.settings
-    unknown = np.random.default_rng([settings.seed, number]).gamma(outline.unknown_weight)
-    for group, stored, drawn in _sides(batches, 2):
-        records = _unpack_all(drawn, 4)
-        _, words, *bits = records.take(np.argsort(records[1]), axis=1)
-        gammas, root = np.array(bits, np.int32).view(np.float32).astype(float)
-        root /= math.fsum(root[words == TOTAL]) + unknown
-
-        seated = [np.empty((3, 0), np.int64)]
-        for shards, contexts, dishes, tables in map(parcels.unpack, stored):
-            if number and len(shards):
-                random = np.random.default_rng([settings.seed, number, 2, shards[0]])
-                appeal = gammas[find(words, contexts)] * root[find(words, dishes)]
-                tables = draw_tables(tables, appeal, settings.discount, random)
-            seated.append(np.stack([contexts, dishes, tables - 1]))
-            if number > settings.burn_in:
-                yield _widen([outline.homes + shards, np.arange(len(shards)), tables - 1], 5)
-        sums = _by_word(*np.hstack(seated))
-        homes = parcels.shard_of(sums[0], outline.homes)
-        yield np.vstack([homes, sums, np.full(len(homes), group)])
-
-
-def _widen(rows: list[np.ndarray], fields: int) -> np.ndarray:
-    """Records filled up with zeros, as all that are scattered together must be equally wide."""
-    records = np.vstack(rows)
-    return np.pad(records, ((0, fields - len(records)), (0, 0)))
-
-
-def _add_samples(samples: int, batches: Batches) -> Iterator[tuple]:
-    """Add to each home's words their further tables by context and by dish, for each sample."""
-    for home, (stored,), *sampled in _sides(batches, 1 + samples):
-        records, further = parcels.unpack(stored), []
-        for reports in sampled:
-            _, reported, *tables, _ = _unpack_all(reports, 5)
-            places = find(records[1], reported)
-            further += [np.bincount(places, side, records.shape[1]) for side in tables]
-        further = np.array(further, np.int64)
-        totals = records[4].sum() + further[1::2].sum(axis=1)
-        yield [home], [parcels.pack(np.vstack([records, further]))], [totals.tolist()]
-
-
-def _ask_for_words(homes: int, batches: Batches) -> Iterator[np.ndarray]:
-    for records in _each_parcel(batches):
-        words, _ = _tally(records[1:3].ravel())
-        yield np.stack([parcels.shard_of(words, homes), words, np.full(len(words), records[0, 0])])
-
-
-def _answer_with_words(
-    outline: Outline, codebook: Broadcast, batches: Batches
+def _route_tokens(
+    codebook: Broadcast, prices: Broadcast, copies: int, batches: Batches
 ) -> Iterator[np.ndarray]:
-    """Send each shard the words of its pairs, and all split contexts, as it may lack a part."""
-    split, shards = np.flatnonzero(codebook.value.parts > 1), np.arange(codebook.value.shards)
-    for home, (stored,), asked in _sides(batches, 2):
-        records = parcels.unpack(stored)
-        own = split[parcels.shard_of(split, outline.homes) == home]
-        unasked = home, np.tile(own, len(shards)), np.repeat(shards, len(own))
-        for _, words, targets in chain([unasked], map(parcels.unpack, asked)):
-            yield np.vstack([targets, records[1:].take(find(records[1], words), axis=1)])
-
-
-def _route_tokens(codebook: Broadcast, lanes: np.ndarray, batches: Batches) -> Iterator[np.ndarray]:
+    """Send unlisted tokens to their lanes, and the others' costs to targets behind the lanes."""
+    codebook, prices = codebook.value, prices.value
+    lanes = codebook.shards * copies
     for batch in text_batches(batches):
-        tokens = codebook.value.pairs_of(batch["text"])
-        contexts, dishes, rows = tokens = tokens.take(np.argsort(_keys(*tokens[:2])), axis=1)
-        documents = batch["doc_id"].to_numpy()[rows]
-        targets = _lane_of(codebook.value.shard_of(contexts, dishes), documents, lanes)
-        yield np.stack([targets, contexts, dishes, documents])
-
-
-def _word_figures(own: Iterable[bytes], samples: int) -> tuple[np.ndarray, ...]:
-    """Ascending words, and their count above their tables in each sample, by context and by dish.
-
-    A last column of zeros stands for any other word.
-    """
-    records = _unpack_all(own, 5 + 2 * samples)
-    records = np.pad(records.take(np.argsort(records[1]), axis=1), ((0, 0), (0, 1)))
-    figures = (np.vstack([records[2], records[at] + records[at + 2 :: 2]]) for at in (3, 4))
-    return records[1, :-1].copy(), *figures
-
-
-def _predict_in_shards(
-    outline: Outline, roots: np.ndarray, home_lanes: np.ndarray, count: int, batches: Batches
-) -> Iterator[np.ndarray]:
-    """Add up by document what each lane's tokens cost, or pass them on with their context.
-
-    With many lanes, nearly every token of a document lies in another. So these parts can be as
-    many as the tokens, and travel as parcels too, to targets numbered after the homes' lanes.
-    """
-    samples, discount = outline.settings.samples, outline.settings.discount
-    for _, counted, seatings, answers, tokens in _sides(batches, 4):
-        _, contexts, dishes, counts = _unpack_all(counted, 4)
-        keys, weights = _keys(contexts, dishes), np.append(counts - discount, 0)
-        further = np.bincount(*_unpack_all(seatings, 5)[1:3])
-        weights[np.flatnonzero(counts > 1)] -= discount * further / samples
-        words, by_context, by_dish = _word_figures(answers, samples)
-
-        for _, contexts, dishes, documents in parcels.blocks_of(tokens):
-            starts, repeats = runs(contexts, dishes)
-            contexts, dishes = contexts[starts], dishes[starts]
-            pairs, places = np.repeat(np.arange(len(starts)), repeats), find(words, dishes)
-            context = by_context.take(find(words, contexts), axis=1)
-            own = weights[find(keys, _keys(contexts, dishes))]
-            costs = _costs(outline, roots, dishes, own, context, by_dish.take(places, axis=1))
-
-            here = places[pairs] >= 0
-            sums = _by_key(documents[here], list(costs.take(pairs[here], axis=1)))
-            yield _widen([home_lanes[-1] + parcels.shard_of(sums[0], count), sums], 5 + samples)
-
-            pairs, documents = pairs[~here], documents[~here]
-            homes = parcels.shard_of(dishes[pairs], outline.homes)
-            targets = _lane_of(homes, documents, home_lanes)
-            yield _widen([targets, dishes[pairs], documents, context[:, pairs]], 5 + samples)
-
-
-def _predict_in_homes(
-    outline: Outline, roots: np.ndarray, home_lanes: np.ndarray, count: int, batches: Batches
-) -> Iterator[np.ndarray]:
-    """Add up by document what the tokens that were passed on cost, and the parts of the others."""
-    for target, stored, passed in _sides(batches, 2):
-        if target >= home_lanes[-1]:
-            _, sums = _add_blocks(passed)
-            yield np.vstack([parcels.shard_of(sums[0], count), sums])
+        contexts, dishes, rows = codebook.tokens_of(batch["text"])
+        places = prices.places.get_indexer(common_keys(contexts, dishes))
+        ids, add = batch["doc_id"].to_numpy(), partial(np.add.reduceat, indices=runs(rows)[0])
+        base, model = add(prices.base[places]), add(prices.model[places])
+        listed = _Costs(ids, add((places >= 0).astype(np.int64)), np.zeros_like(ids), base, model)
+        yield addressed(lanes + parcels.shard_of(ids, lanes), listed)
+
+        rest = np.flatnonzero(places < 0)
+        rest = rest[np.argsort(pair_keys(contexts[rest], dishes[rest]))]
+        tokens = _Tokens(contexts[rest], dishes[rest], ids[rows[rest]])
+        shards = codebook.shard_of(tokens.contexts, tokens.dishes)
+        yield addressed(_lane_of(shards, tokens.documents, copies), tokens)
+
+
+def _price_at_pairs(predictor: Broadcast, copies: int, batches: Batches) -> Iterator[tuple]:
+    """The costs of each lane's tokens, and those of two rare words with all but their dish."""
+    predictor = predictor.value
+    shards = predictor.outline.shards
+    for lane, words, stored, arrivals in sides_of(batches, 3):
+        if lane >= shards * copies:
+            yield [pack(addressed(lane - shards * copies, _add_costs(arrivals)))], [None]
             continue
-        words, _, by_dish = _word_figures(stored, outline.settings.samples)
-        for block in parcels.blocks_of(passed):
-            dishes, documents, context = block[1], block[2], block[3:-1]
-            dish = by_dish.take(find(words, dishes), axis=1)
-            sums = _by_key(documents, list(_costs(outline, roots, dishes, 0, context, dish)))
-            yield np.vstack([parcels.shard_of(sums[0], count), sums])
-
-
-def _add_blocks(own: Iterable[bytes]) -> tuple[int, np.ndarray]:
-    """The shard of some parcels, and the sums by key of the four values in their records."""
-    sums = np.empty((5, 0), np.int64)
-    for block in parcels.blocks_of(own):
-        keys, *values = np.hstack([sums, block[1:6]])
-        shard, sums = int(block[0, 0]), _by_key(keys, values)
-    return shard, sums
-
-
-def _add_parts(batches: Batches) -> Iterator[tuple]:
-    for own in parcels.parcels_by_shard(batches):
-        _, sums = _add_blocks(own)
-        documents, tokens, unknown = sums[:3]
-        yield documents, tokens, tokens - unknown, *(-sums[3:] / _FIXED_POINT)
-
-
-def _costs(
-    outline: Outline,
-    roots: np.ndarray,
-    dishes: np.ndarray,
-    own: np.ndarray | float,
-    context: np.ndarray,
-    dish: np.ndarray,
-) -> np.ndarray:
-    """What each pair adds to the tokens, the unknown tokens, the base cost and the cost.
-
-    `own` is its count less its tables' discounts, and `roots` the root's customers by sample.
-    """
-    discount, concentration = outline.settings.discount, outline.settings.concentration
-    seen = dish[0]
-    new_table = outline.unknown_weight * ((seen == 0) | (dishes == END))
-    inherited = np.zeros(len(seen))
-    for tables, customers, total in zip(context[1:], dish[1:], roots):
-        root = (np.maximum(customers - discount, 0) + new_table) / (concentration + total)
-        inherited += (concentration + discount * tables) * root
-    likelihood = (own + inherited / len(roots)) / (concentration + context[0])
-
-    base = (seen + _BASE_SMOOTHING) / (outline.tokens + _BASE_SMOOTHING * (outline.dishes + 1))
-    costs = (np.rint(-np.log10(share) * _FIXED_POINT) for share in (base, likelihood))
-    return np.array([np.ones_like(seen), seen == 0, *costs], np.int64)
+        lexicon, known = _Lexicon(predictor.common, words), gather(stored, Pairs)
+        place_of = pd.Index(pair_keys(known.contexts, known.dishes)).get_indexer
+        seated = np.pad([known.counts, known.further_tables], ((0, 0), (0, 1)))
+        for _, *fields in parcels.blocks_of(arrivals, _TOKENS_AT_ONCE):
+            contexts, dishes, documents = _Tokens(*fields)
+            pairs = Pairs(contexts, dishes, *seated[:, place_of(pair_keys(contexts, dishes))])
+            context, here = lexicon[contexts], (contexts >= 0) | (dishes >= 0)
+            prices = predictor.price(pairs, context, lexicon[dishes])
+            costs = _to_documents(documents[here], prices[:, here], shards * copies)
+
+            away = np.flatnonzero(~here)
+            targets = _lane_of(parcels.shard_of(dishes[away], shards), documents[away], copies)
+            onward = [documents, dishes, pairs.counts, pairs.further_tables]
+            onward += [context.counts, *context.context_tables]
+            yield [pack(costs)], [pack(addressed(targets, [field[away] for field in onward]))]
+
+
+def _price_at_dishes(predictor: Broadcast, lanes: int, batches: Batches) -> Iterator[np.ndarray]:
+    for _, words, passed in sides_of(batches, 2):
+        lexicon = _Lexicon(predictor.value.common.take([END]), words)
+        for _, documents, dishes, counts, further, customers, *tables in parcels.blocks_of(passed):
+            context = WordFigures(None, customers, context_tables=tables, dish_tables=None)
+            pairs = Pairs(None, dishes, counts, further)
+            prices = predictor.value.price(pairs, context, lexicon[dishes])
+            yield _to_documents(documents, prices, lanes)
+
+
+def _add_costs(own: Iterable[bytes]) -> _Costs:
+    total = gather([], _Costs)
+    for _, *more in parcels.blocks_of(own):
+        total = _Costs(*sums_by_key(*np.hstack([total, more])))
+    return total
+
+
+def _total_by_document(batches: Batches) -> Iterator[tuple]:
+    for _, own in sides_of(batches, 1):
+        total = _add_costs(own)
+        scores = -total.base / _FIXED_POINT, -total.model / _FIXED_POINT
+        yield total.documents, total.tokens, total.tokens - total.unknown, *scores

@@ -7,22 +7,27 @@ record. Its first row names each record's shard, and its second packs best if it
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import groupby
+from functools import partial, reduce
+from itertools import chain, groupby
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadledger.llm.arrays import mix, runs
-from leadledger.llm.tasks import Batches, map_batches
+from leadledger.llm.tasks import Batches, by_number, map_batches
 
 PARCELS = "shard int, parcel binary"
 FAN_OUT = 1024
 BLOCK_RECORDS = 1 << 19
 
+Record = TypeVar("Record", bound=tuple)
+
 _COMPRESSOR = zstandard.ZstdCompressor(level=1)
 _DECOMPRESSOR = zstandard.ZstdDecompressor()
 
@@ -49,6 +54,47 @@ def scatter(
     return parcels
 
 
+def addressed(shards: np.ndarray | int, record: Iterable[np.ndarray]) -> np.ndarray:
+    """A block, from the shard of each record and the records' fields."""
+    first, *others = record
+    return np.vstack([np.broadcast_to(shards, len(first)), first, *others])
+
+
+def gather(own: Iterable[bytes], record: type[Record]) -> Record:
+    """All records of some parcels, as a named tuple with an array for each field."""
+    nothing = np.empty((1 + len(record._fields), 0), np.int64)
+    return record(*np.hstack([nothing, *map(unpack, own)])[1:])
+
+
+def forward(stored: DataFrame, column: str, shards: int) -> DataFrame:
+    """Scatter the packed blocks of a column to the shards that their records name."""
+    return scatter(stored.select(column).dropna(), each_block, shards)
+
+
+def each_block(batches: Batches) -> Iterator[np.ndarray]:
+    """The blocks that are packed in the first column."""
+    return (unpack(parcel.as_py()) for batch in batches for parcel in batch[0])
+
+
+def meet(shards: int, *sides: DataFrame) -> DataFrame:
+    """Bring the PARCELS of several tables together by shard, in the order of the tables."""
+    turns = (side.select("shard", "parcel", F.lit(n).alias("turn")) for n, side in enumerate(sides))
+    return by_number(reduce(lambda left, right: left.union(right), turns), "shard", shards, "turn")
+
+
+def sides_of(batches: Batches, count: int) -> Iterator[tuple]:
+    """Each shard that has met, with its parcels from each table. The last one's are not held."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for shard, own in groupby(rows, itemgetter(0)):
+        held, last = [[] for _ in range(count - 1)], []
+        for _, parcel, turn in own:
+            if turn == count - 1:
+                last = chain([parcel], map(itemgetter(1), own))
+                break
+            held[turn].append(parcel)
+        yield shard, *held, last
+
+
 def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
     """A number below `shards` for each 64-bit key, evenly spread."""
     return (mix(keys) >> 33).view(np.int64) * shards >> 31
@@ -71,17 +117,17 @@ def parcels_by_shard(batches: Batches) -> Iterator[Iterator[bytes]]:
         yield map(itemgetter(1), own)
 
 
-def blocks_of(parcels: Iterable[bytes]) -> Iterator[np.ndarray]:
-    """The parcels' records, in blocks of about BLOCK_RECORDS."""
-    held, size = [], 0
-    for parcel in parcels:
-        held.append(unpack(parcel))
-        size += held[-1].shape[1]
-        if size >= BLOCK_RECORDS:
-            yield np.concatenate(held, axis=1)
-            held, size = [], 0
-    if held:
-        yield np.concatenate(held, axis=1)
+def blocks_of(parcels: Iterable[bytes], size: int = BLOCK_RECORDS) -> Iterator[np.ndarray]:
+    """The parcels' records, in blocks of about `size` that each have one kind of record."""
+    held, sizes = defaultdict(list), Counter()
+    for block in map(unpack, parcels):
+        fields, count = block.shape
+        held[fields].append(block)
+        sizes[fields] += count
+        if sizes[fields] >= size:
+            del sizes[fields]
+            yield np.hstack(held.pop(fields))
+    yield from map(np.hstack, held.values())
 
 
 def pack(records: np.ndarray) -> bytes:

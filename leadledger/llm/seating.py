@@ -5,19 +5,30 @@ variable z and its parent's probability g of a dish, the dish's c customers sit
 probability in proportion to S(c, t) * (d * z * g) ** t, whatever the other dishes do. Here d is
 the discount, and the generalised Stirling number S adds up the weights of all such seatings
 (Teh, "A Bayesian interpretation of interpolated Kneser-Ney", 2006).
+
+Every draw comes from that distribution, at any c. Small counts look their Stirling numbers up, and
+large ones compute the few that a rejection sampler asks for.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
 from leadledger.llm.arrays import runs
 
-# With more customers than this, the distribution is taken in its saddle-point normal form.
 MAX_TABULATED_CUSTOMERS = 1024
 
+# A double-exponential rule for integrals from 0 to infinity (Takahasi and Mori, 1974).
+_STEPS = np.arange(-3.2, 5.6, 0.08)
+_NODES = np.exp(_STEPS - np.exp(-_STEPS))
+_WEIGHTS = 0.08 * _NODES * (1 + np.exp(-_STEPS))
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
 
 def draw_tables(
     customers: np.ndarray, appeal: np.ndarray, discount: float, random: np.random.Generator
@@ -30,9 +41,9 @@ def draw_tables(
         dishes = order[start : start + count]
         size = int(sizes[dishes[0]])
         if size > MAX_TABULATED_CUSTOMERS:
-            tables[dishes] = _draw_for_crowds(customers[dishes], appeal[dishes], discount, random)
+            tables[dishes] = _draw_by_rejection(customers[dishes], appeal[dishes], discount, random)
         elif size > 1:
-            tables[dishes] = _draw_exactly(size, appeal[dishes], discount, random)
+            tables[dishes] = _draw_by_inversion(size, appeal[dishes], discount, random)
     return tables
 
 
@@ -49,7 +60,33 @@ def log_stirling(discount: float) -> np.ndarray:
     return table
 
 
-def _draw_exactly(
+def log_seatings(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """log(S(c, t) * d ** t / (c - 1)!) for large c, to about nine places.
+
+    With F(s) = 1 - (1 - s) ** d, that is the coefficient of s ** (c - 1) in
+    F' * F ** (t - 1) / (t - 1)!. Cauchy's integral for it is taken along a ray from the saddle
+    point, tilted toward the side on which the integrand dies away.
+    """
+    is_alone, d = tables == customers, discount
+    c, others = customers.astype(float), np.minimum(tables, customers - 1) - 1.0
+
+    def expected_customers(s: np.ndarray, log_gap: np.ndarray) -> np.ndarray:
+        return s * np.exp(-log_gap) * (others * d / np.expm1(-d * log_gap) + 1 - d)
+
+    s, log_gap = _solve(expected_customers, c - 1)
+    odds, tail = s * np.exp(-log_gap), 1 / np.expm1(-d * log_gap)
+    width = (c - 1 + odds**2 * (others * d * tail * (1 - d - d * tail) + 1 - d)) ** -0.5
+    ray = width * np.exp(1j * np.pi * np.where(s < 0.5, 5 / 8, 3 / 8))
+    away = _NODES[:, None] * ray
+    gap_ratio = _log1p(-odds * away)
+    exponent = others * _log1p(-tail * np.expm1(d * gap_ratio)) + (d - 1) * gap_ratio
+    integral = (_WEIGHTS @ np.exp(exponent - c * _log1p(away)) * ray).imag / np.pi
+    at_saddle = -others * np.log1p(tail) + (d - 1) * log_gap + (c - 1) * np.log1p(1 / odds)
+    logs = np.where(is_alone, (c - 1) * math.log(d), at_saddle + np.log(integral))
+    return logs + math.log(d) - _log_gamma(tables)
+
+
+def _draw_by_inversion(
     size: int, appeal: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
     per_table = np.log(np.maximum(discount * appeal, np.finfo(float).tiny))
@@ -59,20 +96,67 @@ def _draw_exactly(
     return 1 + np.count_nonzero(weights < random.random(len(appeal)) * weights[-1], axis=0)
 
 
-def _draw_for_crowds(
+def _draw_by_rejection(
     customers: np.ndarray, appeal: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """The seatings' generating function is exp(appeal * (1 - gap ** d)), with gap = 1 - s.
+    """The weights are log-concave in t, so a line through two neighbours lies above all of them.
 
-    Bisection finds the gap at which it expects that many customers.
+    One such line on either side of the mode makes an envelope of two geometric runs. The estimate
+    of the mode only decides how often a proposal is accepted.
     """
-    low, high = np.full(len(customers), -600.0), np.zeros(len(customers))
-    for _ in range(48):
-        middle = (low + high) / 2
-        expected = -appeal * discount * np.expm1(middle) * np.exp((discount - 1) * middle)
-        low, high = np.where(expected > customers, [middle, high], [low, middle])
-    gap = np.exp(low)
-    mean = appeal * (1 - gap**discount)
-    variance = mean - customers * gap / (gap + (1 - discount) * (1 - gap))
-    drawn = random.normal(mean, np.sqrt(np.maximum(variance, 0)))
-    return np.clip(np.rint(drawn).astype(np.int64), 1, customers)
+    appeal = np.maximum(appeal, np.finfo(float).tiny)
+
+    def log_weight(tables: np.ndarray, dishes: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return log_seatings(customers[dishes], tables, discount) + tables * np.log(appeal[dishes])
+
+    mean, spread = _moments(customers, appeal, discount)
+    anchors = np.clip([mean - spread - 1, mean + spread + 1], 1, customers - 1).astype(np.int64)
+    heights, beside = (np.stack(list(map(log_weight, at))) for at in (anchors, anchors + 1))
+    slopes = np.where(beside == heights, 1e-30, beside - heights)
+    rise = heights[1] - heights[0] - slopes[1] * (anchors[1] - anchors[0])
+    meet = anchors[0] + rise / np.maximum(slopes[0] - slopes[1], 1e-30)
+    meet = np.clip(meet, *anchors).astype(np.int64)
+
+    # Each run starts at its higher end: 1 or the meeting point, and the next count or c.
+    sizes, rates = np.stack([meet, customers - meet]), -np.abs(slopes)
+    tops = np.where(slopes > 0, [meet, customers], [np.ones_like(meet), meet + 1])
+    masses = heights + slopes * (tops - anchors) + np.log(np.expm1(rates * sizes) / np.expm1(rates))
+    share_of_second = np.exp(masses[1] - np.logaddexp(*masses))
+
+    drawn, waiting = np.zeros(len(customers), np.int64), np.arange(len(customers))
+    while len(waiting):
+        choice, position, verdict = random.random((3, len(waiting)))
+        run = (choice < share_of_second[waiting]).astype(int), waiting
+        steps = np.log1p(position * np.expm1(rates[run] * sizes[run])) / rates[run]
+        steps = np.minimum(steps.astype(np.int64), sizes[run] - 1)
+        drawn[waiting] = tops[run] + np.where(slopes[run] > 0, -steps, steps)
+        envelope = heights[run] + slopes[run] * (drawn[waiting] - anchors[run])
+        waiting = waiting[np.log1p(-verdict) > log_weight(drawn[waiting], waiting) - envelope]
+    return drawn
+
+
+def _moments(customers: np.ndarray, appeal: np.ndarray, d: float) -> tuple[np.ndarray, np.ndarray]:
+    """The approximate mean and standard deviation of the tables."""
+
+    def expected_customers(s: np.ndarray, log_gap: np.ndarray) -> np.ndarray:
+        return s * np.exp(-log_gap) * (appeal * d * np.exp(d * log_gap) + 1 - d)
+
+    s, log_gap = _solve(expected_customers, customers - 1)
+    further, gap = -appeal * np.expm1(d * log_gap), np.exp(log_gap)
+    variance = further - customers * gap / (gap + (1 - d) * s)
+    return 1 + further, np.sqrt(np.maximum(variance, 0))
+
+
+def _solve(rising: Callable, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The s between 0 and 1, and log(1 - s), at which a function of both reaches each target."""
+    log_odds, step = np.zeros(len(targets)), 32.0
+    for _ in range(36):
+        s, log_gap = 1 / (1 + np.exp(-log_odds)), -np.logaddexp(0, log_odds)
+        log_odds += np.where(rising(s, log_gap) < targets, step, -step)
+        step /= 2
+    return s, log_gap
+
+
+def _log1p(z: np.ndarray) -> np.ndarray:
+    """NumPy's own loses the precision of small complex numbers."""
+    return np.log1p(z.real * (2 + z.real) + z.imag**2) / 2 + 1j * np.arctan2(z.imag, 1 + z.real)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from leadledger.llm import language_model, parcels, seating
+from leadledger.llm import language_model, seating
 from leadledger.llm.language_model import ModelSettings, PitmanYorModel
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
@@ -51,15 +53,87 @@ def test_table_counts_follow_the_weights_of_all_seatings():
     assert np.bincount(drawn[::2]) / 100_000 == pytest.approx(weights / weights.sum(), abs=0.006)
 
 
-@pytest.mark.parametrize("appeal", [30.0, 300.0, 3000.0])
-def test_the_form_for_crowds_continues_the_exact_one(appeal):
-    limit, rng = seating.MAX_TABULATED_CUSTOMERS, np.random.default_rng(1)
-    exact, crowd = (
-        seating.draw_tables(np.full(4000, size), np.full(4000, appeal), 0.8, rng)
-        for size in (limit, limit + 1)
+@cache
+def stirling_row(customers, discount):
+    """log S(c, t) for t from 1 to c, by seating one customer after another."""
+    row = np.zeros(1)
+    for seated in range(1, customers):
+        joins = row + np.log(seated - discount * np.arange(1, seated + 1))
+        row = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, row))
+    return row
+
+
+def sequential_scores(training, texts, settings, sweeps):
+    """Scores from the textbook sampler, which unseats and seats one customer at a time."""
+    rng, d, theta = random.Random(0), settings.discount, settings.concentration
+    customers, asked = (
+        [list(pairwise([None, *text.split(), None])) for text in own] for own in (training, texts)
     )
-    assert crowd.mean() == pytest.approx(exact.mean(), rel=0.03, abs=2)
-    assert crowd.std() == pytest.approx(exact.std(), rel=0.15)
+    counts = Counter(pair for text in customers for pair in text)
+    tables = {pair: [count] for pair, count in counts.items()}
+    by_context, by_dish = (Counter(pair[side] for pair in counts) for side in (0, 1))
+    seated, averages = Counter(u for u, _ in counts.elements()), Counter()
+
+    def new_table(context, dish):
+        is_open = dish is None or dish not in by_dish
+        weight = max(by_dish[dish] - d, 0) + is_open * (theta + d * len(by_dish)) / 2
+        return (theta + d * by_context[context]) * weight / (theta + by_dish.total())
+
+    def move(pair, table, step):
+        sizes = [*tables[pair], 0]
+        sizes[table] += step
+        change = sum(map(bool, sizes)) - len(tables[pair])
+        tables[pair] = list(filter(None, sizes))
+        by_context[pair[0]] += change
+        by_dish[pair[1]] += change
+
+    for _ in range(sweeps):
+        for pair in (pair for pair in counts.elements() if counts[pair] > 1):
+            move(pair, *rng.choices(range(len(tables[pair])), tables[pair]), -1)
+            weights = [*(size - d for size in tables[pair]), new_table(*pair)]
+            move(pair, *rng.choices(range(len(weights)), weights), 1)
+        for pair in set().union(*asked):
+            weight = counts[pair] - d * len(tables.get(pair, ())) + new_table(*pair)
+            averages[pair] += weight / (theta + seated[pair[0]]) / sweeps
+    return [sum(math.log10(averages[pair]) for pair in text) for text in asked]
+
+
+@pytest.mark.parametrize("discount", [1e-9, 0.1, 0.5, 0.8, 0.95])
+def test_integrated_stirling_numbers_are_those_of_the_recurrence(discount):
+    for size in (1025, 3000):
+        tables = np.arange(1, size + 1)
+        expected = stirling_row(size, discount) + tables * math.log(discount) - math.lgamma(size)
+        found = seating.log_seatings(np.full(size, size), tables, discount)
+        assert found == pytest.approx(expected, abs=1e-7, rel=0)
+
+
+def test_integrated_stirling_numbers_meet_the_closed_form_for_a_trillion_customers():
+    size, tables = 10**12, np.array([1, 2, 50, 10**4, 10**6, 10**7])
+    below, above = (seating.log_seatings(np.full(6, size), t, 0.5) for t in (tables, tables + 1))
+    ratios = 2 * (size - tables) / (2.0 * size - tables - 1) / tables
+    assert above - below == pytest.approx(np.log(ratios), abs=1e-6)
+
+
+@pytest.mark.parametrize("appeal", [1e-3, 2.0, 300.0, 3000.0, 1e5, 1e7, 1e12])
+def test_draws_for_a_crowd_follow_the_exact_distribution(appeal):
+    size, draws, rng = 10_000, 4000, np.random.default_rng(1)
+    weights = stirling_row(size, 0.8) + np.arange(size) * math.log(0.8 * appeal)
+    exact = np.exp(weights - np.logaddexp.reduce(weights)).cumsum()
+    drawn = seating.draw_tables(np.full(draws, size), np.full(draws, appeal), 0.8, rng)
+    observed = np.bincount(drawn - 1, minlength=size).cumsum() / draws
+    # This is the Kolmogorov-Smirnov bound at a level of one in a thousand.
+    assert np.abs(observed - exact).max() < 1.95 / math.sqrt(draws)
+
+
+def test_scores_are_those_of_a_sequential_sampler_where_the_seating_is_uncertain(spark):
+    training = [" ".join(prose(seed, 30, 40)) for seed in range(100)]
+    training += [" ".join(words) for words in walks(4, 30)]
+    texts = [" ".join(prose("new", 400, 45)), " ".join(sum(walks(5, 10), [])), training[0]]
+    settings = ModelSettings(discount=0.5, burn_in=6, samples=4)
+    model = PitmanYorModel.fit(documents(spark, enumerate(training)), settings)
+    scored = model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    expected = sequential_scores(training, texts, settings, sweeps=150)
+    assert [row.score for row in scored] == pytest.approx(expected, rel=0.005)
 
 
 @pytest.mark.parametrize("codes", [40, 1 << 18])
@@ -85,6 +159,7 @@ def test_counts_and_base_scores_are_exact_however_the_work_is_split(spark, monke
         assert -math.inf < row.score < 0
 
     monkeypatch.setattr(language_model, "LANE_BYTES", 1 << 30)
+    monkeypatch.setattr(language_model, "BROADCAST_PAIRS", 0)
     assert by_id(model.score(documents(spark, enumerate(texts)).repartition(5))) == scored
 
 
@@ -96,9 +171,8 @@ def test_predictions_add_up_to_one_over_common_rare_and_unknown_words(spark, mon
     model = PitmanYorModel.fit(documents(spark, enumerate(training)), settings)
     scored = by_id(model.score(documents(spark, enumerate(["", "a", "b", "rare", "scarce", "?"]))))
     # END and an unknown word share the root's new tables, and the dishes have all the rest.
-    words = parcels.unpack(model.words.first().parcel)
-    ((first, further),) = words[4::2, words[1] == language_model.END].T
-    end = (first + further + 1) / (model.root_customers[0] + 2)
+    (end_tables,) = model.common_words.dish_tables[:, language_model.END]
+    end = (end_tables + 1) / (model.root_customers[0] + 2)
     endings = [1, *[(customers + 2 * end) / (customers + 2) for customers in (4, 4, 1, 2, 0)]]
     first_words = [10 ** scored[doc_id].score / ending for doc_id, ending in enumerate(endings)]
     assert sum(first_words) == pytest.approx(1, abs=1e-6)
