@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +22,19 @@ def computed_once(value: Column) -> Column:
     Only one such column fits in a select.
     """
     return F.explode(F.array(value))
+
+
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression that a function builds from column names and settings.
+
+    Each part of an expression takes several calls to the JVM, which jobs and every batch of a
+    stream would otherwise repeat for the same few expressions.
+    """
+    remembered = lru_cache(maxsize=256, typed=True)(build)
+
+    @wraps(build)
+    def build_or_reuse(*arguments: object, **options: object) -> Column:
+        is_plain = all(isinstance(value, Hashable) for value in (*arguments, *options.values()))
+        return (remembered if is_plain else build)(*arguments, **options)
+
+    return build_or_reuse

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadledger.config import Cadence
-from leadledger.functions.columns import as_column
+from leadledger.functions.columns import as_column, reusable
 from leadledger.functions.text import matches
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -28,12 +28,14 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+@reusable
 def parse_iso_date(text: Column | str) -> Column:
     """A real day written exactly YYYY-MM-DD, else null."""
     text = as_column(text)
     return F.when(matches(text, _ISO_DAY), text.try_cast("date"))
 
 
+@reusable
 def parse_compact_date(text: Column | str) -> Column:
     """A real day written exactly YYYYMMDD, else null."""
     text = as_column(text)
@@ -41,6 +43,7 @@ def parse_compact_date(text: Column | str) -> Column:
     return F.when(matches(text, "(?!0000)[0-9]{8}"), dashed.try_cast("date"))
 
 
+@reusable
 def parse_iso_time(text: Column | str) -> Column:
     """A real time written YYYY-MM-DDThh:mm:ss[.ffffff][Z|+hh:mm|-hh:mm], else null.
 
@@ -52,6 +55,7 @@ def parse_iso_time(text: Column | str) -> Column:
     return wall_clock - offset.cast("interval hour to minute")
 
 
+@reusable
 def utc_day(time: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(time) / MICROS_PER_DAY).cast("int"))
@@ -67,22 +71,27 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+@reusable
 def week_label(day: Column | str) -> Column:
     """A day's ISO week, such as '2026-W01'."""
-    iso_year = F.extract(F.lit("YEAROFWEEK"), as_column(day))
-    return F.concat(_padded(iso_year, 4), F.lit("-W"), _padded(F.weekofyear(day), 2))
+    thursday = F.date_add(day, 3 - F.weekday(day))
+    week = F.floor((F.dayofyear(thursday) + 6) / 7)
+    return F.concat(_padded(F.year(thursday), 4), F.lit("-W"), _padded(week, 2))
 
 
+@reusable
 def month_key(year: Column | str, month: Column | str) -> Column:
     """A year and a month number as 'YYYY-MM'."""
     return F.concat(_padded(year, 4), F.lit("-"), _padded(month, 2))
 
 
+@reusable
 def month_label(day: Column | str) -> Column:
     """A day's calendar month as 'YYYY-MM'."""
     return month_key(F.year(day), F.month(day))
 
 
+@reusable
 def utc_month(time: Column | str) -> Column:
     """A timestamp's UTC calendar month as 'YYYY-MM'."""
     return month_label(utc_day(time))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
-from leadledger.functions.columns import as_column
+from leadledger.functions.columns import as_column, reusable
 from leadledger.functions.text import or_empty
 
 BRAND = "brand"
@@ -15,6 +15,7 @@ NON_BRAND = "non_brand"
 _WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
 
+@reusable
 def channel_of(group: Column | str, settings: Settings = DEFAULTS) -> Column:
     """The channel of an exactly spelled channel group; anything else gets the fallback."""
     group = as_column(group)
@@ -24,6 +25,7 @@ def channel_of(group: Column | str, settings: Settings = DEFAULTS) -> Column:
     return channel.otherwise(settings.fallback_channel)
 
 
+@reusable
 def online_leads(settings: Settings = DEFAULTS) -> Column:
     """A fact row's leads, but 0 on the fallback channel, which counts as offline."""
     return F.when(F.col("channel") != settings.fallback_channel, F.col("leads")).otherwise(0.0)
@@ -34,6 +36,7 @@ def is_branded(campaign_name: Column | str) -> Column:
     return F.lower(or_empty(campaign_name)).contains("brand")
 
 
+@reusable
 def campaign_type(campaign_name: Column | str) -> Column:
     """'brand' for a name that mentions brand without negating it, else 'non_brand'."""
     negated = F.lower(campaign_name).rlike("non[- ]?brand")

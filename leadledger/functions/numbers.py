@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadledger.functions.columns import as_column
+from leadledger.functions.columns import as_column, reusable
 from leadledger.functions.text import matches, trimmed
 
 MONEY = "decimal(18,6)"
@@ -21,6 +21,7 @@ _SETTLED = "decimal(38,8)"
 _LEAST_SETTLED = 5e-9
 
 
+@reusable
 def parse_number(cell: Column | str) -> Column:
     """A cell's decimal or exponent numeral below 1e15 in size, else null.
 
@@ -35,27 +36,32 @@ def parse_number(cell: Column | str) -> Column:
     )
 
 
+@reusable
 def number_or_zero(cell: Column | str) -> Column:
     """A cell's number, with anything unreadable as 0."""
     return or_zero(parse_number(cell))
 
 
+@reusable
 def integer_or_zero(cell: Column | str) -> Column:
     """A cell's number cut toward zero, with anything unreadable as 0."""
     return number_or_zero(cell).cast("bigint")
 
 
+@reusable
 def whole_number(value: Column | str, least: int, greatest: int) -> Column:
     """The value as an int if it is whole and within the bounds, else null."""
     value = as_column(value)
     return F.when(value.between(least, greatest) & (value % 1 == 0), value.cast("int"))
 
 
+@reusable
 def or_zero(value: Column | str) -> Column:
     """The value, with null as 0."""
     return F.coalesce(value, F.lit(0))
 
 
+@reusable
 def finite_or_zero(value: Column | str) -> Column:
     """The double, with null, NaN and infinities as 0."""
     return F.when(F.abs(value) < float("inf"), as_column(value)).otherwise(0.0)
@@ -71,6 +77,7 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+@reusable
 def money_sum(amount: Column | str) -> Column:
     """The exact sum of amounts, 0 if there are none."""
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
@@ -86,6 +93,7 @@ def is_settled_zero(value: Column | str) -> Column:
     return F.abs(value) < _LEAST_SETTLED
 
 
+@reusable
 def rounded(value: Column | str, places: int) -> Column:
     """The value settled at 8 places, then rounded half to even.
 
@@ -94,6 +102,7 @@ def rounded(value: Column | str, places: int) -> Column:
     return F.coalesce(F.bround(settled(value), places).cast("double"), value)
 
 
+@reusable
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """The quotient as a double; null unless the divisor is positive."""
     divisor = as_column(divisor).cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadledger.functions.columns import as_column
+from leadledger.functions.columns import as_column, reusable
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -14,6 +14,7 @@ WHITE_SPACE = (
 )
 
 
+@reusable
 def or_empty(text: Column | str) -> Column:
     """The text, with null as ''."""
     return F.coalesce(text, F.lit(""))
@@ -29,11 +30,13 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+@reusable
 def trimmed(text: Column | str) -> Column:
     """The text without white space at either end; Spark's own trim removes only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+@reusable
 def normalized_key(text: Column | str) -> Column:
     """The form in which typed names are compared: trimmed, lower-case and never null."""
     return F.lower(trimmed(or_empty(text)))
