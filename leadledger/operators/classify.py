@@ -16,36 +16,31 @@ from leadledger.functions.dates import period_labels, week_start
 from leadledger.functions.marketing import campaign_type, channel_of, has_word, is_branded
 from leadledger.functions.numbers import finite_or_zero, or_zero
 from leadledger.functions.text import or_empty
-from leadledger.operators.joins import skew_join
+from leadledger.operators.joins import held_if_small, skew_join
+from leadledger.operators.token_index import first_match
+from leadledger.sources.schemas import BUCKET_LABEL
 
 LABEL_KEY = ("tenant_id", "secondary", "label")
 
-# So many of a tenant's tokens are tried by compiled code, and any further ones by a lambda.
-COMPILED_TOKENS = 32
-
 
 def market_rules(markets: DataFrame, tenants: DataFrame | None = None) -> DataFrame:
     """One row per tenant: its active tokens in order as `rules`, and its `secondary_market`.
 
     The list is as long as the tenant's configuration, however much data the tenant has.
     """
-    rows = (
-        markets.where(~F.col("status").eqNullSafe(PENDING_STATUS))
-        .select("tenant_id", "priority", "market", F.explode("tokens").alias("token"))
-        .where(F.col("token") != "")
-        .select(
-            "tenant_id",
-            F.struct("priority", "market", F.lower("token").alias("token")).alias("rule"),
-            F.lit(None).cast("string").alias("secondary_market"),
-        )
+    active = f"filter(tokens, token -> token != '' AND NOT status <=> '{PENDING_STATUS}')"
+    rows = markets.selectExpr(
+        "tenant_id",
+        f"transform({active}, token -> struct(priority, market, lower(token) AS token)) AS rules",
+        "string(NULL) AS secondary_market",
     )
     if tenants is not None:
-        pins = tenants.select("tenant_id", "secondary_market")
-        rows = rows.unionByName(pins, allowMissingColumns=True)
-    return rows.groupBy("tenant_id").agg(
-        F.sort_array(F.collect_list("rule")).alias("rules"),
-        F.max("secondary_market").alias("secondary_market"),
+        rows = rows.union(tenants.selectExpr("tenant_id", "NULL", "secondary_market"))
+    rules = rows.groupBy("tenant_id").agg(
+        F.expr("sort_array(flatten(collect_list(rules))) AS rules"),
+        F.expr("max(secondary_market) AS secondary_market"),
     )
+    return held_if_small(rules)
 
 
 def with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -54,10 +49,10 @@ def with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.withColumn("lower_label", F.lower("label"))
 
 
-def matching_rules(whole_words: bool, rules: Column | str = "rules") -> Column:
+def matching_rules(whole_words: bool) -> Column:
     """The rules whose token occurs in the row's label, in order."""
     occurs = has_word if whole_words else F.contains
-    return F.filter(rules, lambda rule: occurs(F.col("lower_label"), rule["token"]))
+    return F.filter("rules", lambda rule: occurs(F.col("lower_label"), rule["token"]))
 
 
 def first_market(rules: Column) -> Column:
@@ -66,15 +61,12 @@ def first_market(rules: Column) -> Column:
 
 
 def match_market(rows: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add `market` by trying the tokens on every row. Where only sums are wanted, group first."""
+    """Add `market`: the pinned one, or that of the first rule whose token is in the label."""
     pinned = F.when(F.col("secondary"), F.col("secondary_market"))
-    if settings.whole_word_tokens:
-        matched = first_market(matching_rules(whole_words=True))
-    else:
-        matched = _market_of_first_token()
-    market = F.coalesce(pinned, matched).alias("market")
+    joined, matched = first_match(rows, rules, settings.whole_word_tokens)
+    market = F.coalesce(pinned, matched, F.lit(UNCLASSIFIED)).alias("market")
     # A projection is compiled, whereas a generator would interpret the whole expression.
-    placed = with_rules(rows, rules).select(*rows.columns, market)
+    placed = joined.select(*rows.columns, market)
     return placed.withColumn("market", computed_once(F.col("market")))
 
 
@@ -83,7 +75,7 @@ def label_traffic(traffic: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return traffic.withColumns(
         {
             "secondary": F.col("property").eqNullSafe(SECONDARY_PROPERTY),
-            "label": or_empty("city"),
+            "label": _label(traffic, "city"),
             "channel": channel_of("channel_group", settings),
             "sessions": or_zero("sessions"),
             "leads": finite_or_zero("conversions"),
@@ -96,7 +88,7 @@ def label_ads(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return ads.withColumns(
         {
             "secondary": F.lit(False),
-            "label": or_empty("campaign_name"),
+            "label": _label(ads, "campaign_name"),
             "channel": F.lit(settings.paid_channel),
             "clicks": or_zero("clicks"),
             "impressions": or_zero("impressions"),
@@ -131,19 +123,9 @@ def is_placed(day: str = "date") -> Column:
     return F.col(day).isNotNull() & (F.col("market") != UNCLASSIFIED)
 
 
-def _market_of_first_token() -> Column:
-    """The market of the first token that occurs anywhere in the label, or 'unclassified'.
-
-    Spark interprets a lambda, and runs it to the end of its list. Tests that are spelled out are
-    compiled and stop at the first hit, and for most tenants they cover the whole list.
-    """
-    tests = " ".join(
-        f"WHEN contains(lower_label, get(rules, {place}).token) THEN {place}"
-        for place in range(COMPILED_TOKENS)
-    )
-    early = F.get("rules", F.expr(f"CASE {tests} END"))["market"]
-    further = F.slice("rules", COMPILED_TOKENS + 1, F.array_size("rules"))
-    return F.coalesce(early, first_market(matching_rules(whole_words=False, rules=further)))
+def _label(rows: DataFrame, column: str) -> Column:
+    """Staged rows bring their label along, and only with that one do they keep their buckets."""
+    return F.col(BUCKET_LABEL) if BUCKET_LABEL in rows.columns else or_empty(column)
 
 
 def _with_week(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,27 @@ def skew_join(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's own size check would let a join broadcast this frame."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the size of all the tables that a frame reads."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
+def held_if_small(frame: DataFrame) -> DataFrame:
+    """A frame that would be broadcast anyway, computed once and held by the driver from then on."""
+    if not fits_broadcast(frame):
+        return frame
+    spark, rows = frame.sparkSession, frame._jdf
+    held = spark._jsparkSession.createDataFrame(rows.collectAsList(), rows.schema())
+    return DataFrame(held, spark)
+
+
 def of_tenants(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     """The rows whose tenant occurs in the other frame."""
     return skew_join(rows, tenants.select("tenant_id"), ["tenant_id"], "left_semi")

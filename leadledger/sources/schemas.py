@@ -60,6 +60,9 @@ BY_TABLE = {
     "mail_sends": MAIL_SENDS,
 }
 
+# Staged traffic and ads also have these two columns, by which they lie in buckets with the tenant.
+BUCKET_LABEL, BUCKET_SLICE = "bucket_label", "bucket_slice"
+
 # The columns that each source carries once it is staged.
 TRAFFIC_COLUMNS = (
     "date", "channel_group", "city", "source", "medium",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadledger import Cadence, Ledger, Settings, Tables
 from leadledger.config import ALL
-from leadledger.operators.classify import COMPILED_TOKENS
+from leadledger.operators.token_index import COMPILED_TOKENS
 from leadledger.operators.date_windows import tenant_windows
 from leadledger.operators.kpis import FIGURES, reporting_months
 from leadledger.operators.trends import monthly_roi
