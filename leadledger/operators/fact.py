@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Cadence, Settings
 from leadledger.functions.dates import period_labels, period_start, week_label, week_start
+from leadledger.functions.day_bitmaps import day_bit
 from leadledger.functions.marketing import campaign_type
 from leadledger.functions.numbers import MONEY, money_sum, ratio, sums
 from leadledger.operators.classify import (
@@ -16,11 +19,16 @@ from leadledger.operators.classify import (
     label_traffic,
     match_market,
 )
+from leadledger.operators.joins import fits_broadcast
+from leadledger.sources.schemas import BUCKET_SLICE
 
 CELL = ("tenant_id", "period_start", "market", "channel")
 GRAIN = ("tenant_id", "period", "period_start", "month", "market", "channel")
 MEASURES = ("sessions", "leads", "spend", "clicks", "impressions")
 
+# What the input checks need to know of some rows, beside their number, and how to merge it.
+EVIDENCE = {"days": F.bit_or, "negative_cost": F.sum, "negative_conversions": F.sum}
+
 
 def activity(traffic: DataFrame, ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Traffic and ad rows stacked in one labelled shape, each with 0 for the other's measures.
@@ -28,51 +36,83 @@ def activity(traffic: DataFrame, ads: DataFrame, settings: Settings = DEFAULTS)
     Summing the stack gives what a full outer join of the two sides would, in one aggregation.
     Leads come from traffic alone: the ad platform counts the same people again.
     """
-    zero = F.lit(0).cast("bigint")
-    columns = (*LABEL_KEY, "source", "kind", "date", "channel", *MEASURES)
-    visits = label_traffic(traffic, settings).withColumns(
-        {
-            "source": F.concat(F.lit("traffic_"), "property"),
-            "kind": F.lit("city"),
-            "spend": zero.cast(MONEY),
-            "clicks": zero,
-            "impressions": zero,
-        }
+    shared = [*LABEL_KEY, "date", "channel"]
+    shared += {BUCKET_SLICE}.intersection(traffic.columns, ads.columns)
+    visits = label_traffic(traffic, settings).selectExpr(
+        *(*shared, "'traffic_' || property AS source", "'city' AS kind", "sessions", "leads"),
+        *(f"cast(0 AS {MONEY}) AS spend", "0L AS clicks", "0L AS impressions"),
+        "leads AS conversions",
+    )
+    spending = label_ads(ads, settings).selectExpr(
+        *(*shared, "'ads' AS source", "'campaign' AS kind", "0L AS sessions", "0D AS leads"),
+        *("cost AS spend", "clicks", "impressions", "conversions"),
     )
-    spending = label_ads(ads, settings).withColumns(
+    return visits.unionByName(spending)
+
+
+def sides_of(rows: DataFrame) -> list[DataFrame]:
+    """The traffic and the ads of some activity. Each reads only its own table."""
+    return [rows.where(f"kind = '{kind}'") for kind in ("city", "campaign")]
+
+
+@cache
+def measure_sums() -> tuple[Column, ...]:
+    """Aggregates that sum each of the fact's measures under its own name."""
+    return tuple((money_sum if name == "spend" else F.sum)(name).alias(name) for name in MEASURES)
+
+
+def with_period(rows: DataFrame, cadence: Cadence = Cadence.WEEKLY) -> DataFrame:
+    """Activity with its `period_start`."""
+    return rows.withColumn("period_start", period_start("date", cadence))
+
+
+def with_evidence(rows: DataFrame, cadence: Cadence) -> DataFrame:
+    """Activity with its period, and with the EVIDENCE that all later sums then carry along."""
+    return with_period(rows, cadence).withColumns(
         {
-            "source": F.lit("ads"),
-            "kind": F.lit("campaign"),
-            "spend": F.col("cost"),
-            "sessions": zero,
-            "leads": F.lit(0.0),
+            "days": day_bit("date", "period_start"),
+            "negative_cost": (F.col("spend") < 0).cast("int"),
+            "negative_conversions": (F.col("conversions") < 0).cast("int"),
         }
     )
-    return visits.select(*columns).unionByName(spending.select(*columns))
 
 
-def measure_sums() -> list[Column]:
-    """Aggregates that sum each of the fact's measures under its own name."""
-    return [(money_sum(name) if name == "spend" else F.sum(name)).alias(name) for name in MEASURES]
+def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """The `row_count`, measures and any EVIDENCE of activity, or of earlier sums of it."""
+    held = rows.columns
+    count = F.sum("row_count") if "row_count" in held else F.count("*")
+    evidence = [merge(name).alias(name) for name, merge in EVIDENCE.items() if name in held]
+    return rows.groupBy(*keys).agg(count.alias("row_count"), *measure_sums(), *evidence)
 
 
-def label_sums(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Activity summed by label, channel and further columns, with its `row_count`.
+def label_sums(rows: DataFrame, *by: str) -> DataFrame:
+    """Activity summed by label, channel and further columns. Staged rows need no shuffle for it."""
+    if BUCKET_SLICE not in rows.columns:
+        return sum_by(rows, *LABEL_KEY, "channel", *by)
+    # A union forgets the buckets of its sides, so each is picked out again and summed alone.
+    traffic, ads = (sum_by(s, *LABEL_KEY, BUCKET_SLICE, "channel", *by) for s in sides_of(rows))
+    return traffic.unionByName(ads)
 
-    This is the one pass over raw rows. It needs no rules, so rows are summed where they are read.
-    """
-    groups = rows.groupBy(*LABEL_KEY, "channel", *by)
-    return groups.agg(F.count("*").alias("row_count"), *measure_sums())
+
+def label_periods(rows: DataFrame, cadence: Cadence = Cadence.WEEKLY) -> DataFrame:
+    """Activity summed by label, channel and period."""
+    return label_sums(with_period(rows, cadence), "period_start")
 
 
-def label_periods(rows: DataFrame, cadence: Cadence = Cadence.WEEKLY, *by: str) -> DataFrame:
-    """Activity summed by label, channel, period and any further columns."""
-    return label_sums(rows, period_start("date", cadence).alias("period_start"), *by)
+def market_sums(rows: DataFrame, rules: DataFrame, settings: Settings, *by: str) -> DataFrame:
+    """Activity summed by tenant, market, channel and further columns. No raw row is shuffled.
+
+    Rules that can be broadcast go to the rows. Otherwise the rows are first summed by label, as
+    they are too where their buckets make that free.
+    """
+    if BUCKET_SLICE in rows.columns or not fits_broadcast(rules):
+        rows = label_sums(rows, *by)
+    return sum_by(match_market(rows, rules, settings), "tenant_id", *by, "market", "channel")
 
 
 def period_cells(classified: DataFrame, *by: str) -> DataFrame:
     """Sums that have their market, added up by cell. Undated and unclassified ones are included."""
-    return classified.groupBy(*CELL, *by).agg(*sums("row_count"), *measure_sums())
+    return sum_by(classified, *CELL, *by)
 
 
 def build_fact(cells: DataFrame, cadence: Cadence = Cadence.WEEKLY) -> DataFrame:
@@ -86,10 +126,8 @@ def daily_performance(
 ) -> DataFrame:
     """The fact's measures of some activity by day, with cost per click and per lead."""
     return (
-        match_market(label_sums(rows, "date"), rules, settings)
+        market_sums(rows, rules, settings, "date")
         .where(is_placed())
-        .groupBy("tenant_id", "date", "market", "channel")
-        .agg(*measure_sums())
         .withColumns({"cpc": ratio("spend", "clicks"), "cost_per_lead": ratio("spend", "leads")})
     )
 

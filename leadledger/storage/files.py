@@ -63,6 +63,12 @@ def remove_temporary_folder(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, and with no character escaped."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as Spark resolves it."""
     system, location = _locate(spark, path)

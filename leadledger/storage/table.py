@@ -49,13 +49,17 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's folder, its columns, and the key by which its rows are replaced."""
+    """A table's folder, its columns, and the key by which its rows are replaced.
+
+    With a `bucket_label`, its rows lie in buckets by their tenant and that column.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ("tenant_id",)
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    bucket_label: str | None = None
 
 
 class _Load(NamedTuple):
@@ -77,6 +81,11 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.schema)
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns with which stored rows are read."""
+        return self.schema.names
+
     def exists(self) -> bool:
         """Whether any load has been completed."""
         return bool(self._loads())
@@ -99,7 +108,7 @@ class Table:
         if not loads:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        rows = self._scan("rows", [load.number for load in loads], self.schema)
+        rows = self._scan_rows([load.number for load in loads])
         upserts = [load.number for load in loads if load.kind == "upsert"]
         if upserts:
             key = self.spec.key
@@ -107,7 +116,7 @@ class Table:
             latest = replaced.groupBy(*key).agg(F.max("load").alias("replaced_by"))
             rows = skew_join(rows, latest, key, "left")
             rows = rows.where(F.col("load") >= F.coalesce("replaced_by", F.lit(0)))
-        return rows.select(*self.schema.names)
+        return rows.select(*self.columns)
 
     def read_range(self, column: str, values: DataFrame) -> DataFrame:
         """The current rows whose column lies within that column's range in another frame.
@@ -144,7 +153,7 @@ class Table:
             self._fold_if_due(_current(loads))
             number = self._write_rows(rows)
             if replacing is None:
-                replacing = self._scan("rows", [number], self.schema)
+                replacing = self._scan_rows([number])
             keys = replacing.select(*self.spec.key).distinct()
             self._save(keys, self._folder("replaces", number))
             self._finish(number, "upsert", label)
@@ -169,14 +178,14 @@ class Table:
         first = len(numbers) - 2
         while first > 0 and writes[first - 1] < sum(writes[first:]):
             first -= 1
-        merged = self._write_rows(self._scan("rows", numbers[first:], self.schema))
+        merged = self._write_rows(self._scan_rows(numbers[first:]))
         self._finish(merged, f"{_MERGE}{numbers[first]}", "")
 
     def _loads(self) -> list[_Load]:
         markers = (name.split(".", 2) for name in files.list_names(self.spark, f"{self.path}/done"))
         return sorted(_Load(int(number), kind, unquote(label)) for number, kind, label in markers)
 
-    def _folder(self, part: str, number: int) -> str:
+    def _folder(self, part: str, number: int | str) -> str:
         return f"{self.path}/{part}/load={number}"
 
     def _scan(self, part: str, numbers: list[int], schema: StructType) -> DataFrame:
@@ -192,11 +201,17 @@ class Table:
         writer = frame.write.format(self.spec.format).options(**_FORMAT_OPTIONS[self.spec.format])
         writer.partitionBy(*partition_by).save(folder)
 
+    def _scan_rows(self, numbers: list[int]) -> DataFrame:
+        return self._scan("rows", numbers, self.schema)
+
+    def _save_rows(self, rows: DataFrame, number: int) -> None:
+        self._save(rows, self._folder("rows", number), self.spec.partition_by)
+
     def _write_rows(self, rows: DataFrame) -> int:
         # Unfinished loads keep their numbers, so a retry never meets their files.
         taken = files.list_names(self.spark, f"{self.path}/rows")
         number = 1 + max((int(name.removeprefix("load=")) for name in taken), default=0)
-        self._save(rows.to(self.schema), self._folder("rows", number), self.spec.partition_by)
+        self._save_rows(rows.to(self.schema), number)
         return number
 
     def _finish(self, number: int, kind: str, label: str) -> None:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from leadledger.storage import files
+from leadledger.storage.buckets import BucketedTable
 from leadledger.storage.scratch import temporary_folder
 from leadledger.storage.table import Table, TableSpec
 
@@ -26,7 +27,8 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that layout."""
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+        kind = BucketedTable if spec.bucket_label else Table
+        return kind(self.spark, f"{self.root}/{spec.name}", spec)
 
     def section(self, folder: str) -> Warehouse:
         """A sub-folder as a warehouse of its own."""
@@ -51,6 +53,6 @@ class Warehouse:
                 return run_date
         return None
 
-    def latest_snapshot(self, holding: Iterable[TableSpec]) -> Warehouse:
-        """The latest snapshot that has all those tables, or else an empty one."""
-        return self.snapshot(self.latest_run_before(date.max, holding) or NEVER)
+    def latest_snapshot(self, holding: Iterable[TableSpec], day: date) -> Warehouse:
+        """The latest snapshot up to a day that has all those tables, or else an empty one."""
+        return self.snapshot(self.latest_run_before(day + timedelta(days=1), holding) or NEVER)

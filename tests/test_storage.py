@@ -9,8 +9,9 @@ from types import SimpleNamespace
 import pytest
 
 from leadledger import Warehouse
+from leadledger.storage import files
 from leadledger.storage import table as table_module
-from leadledger.storage.scratch import materialize, shared_folder
+from leadledger.storage.scratch import discard, materialize, shared_folder
 from leadledger.storage.table import TableSpec
 from tests.builders import frame, stopping_at
 from tests.compare import rows_of
@@ -98,6 +99,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark, notes):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in copy.inputFiles())
 
 
+def test_only_scratch_results_can_be_discarded(spark, notes, tmp_path):
+    copy = materialize(notes((1, "a")))
+    written = copy.inputFiles()
+    discard(copy)
+    assert written and not any(files.exists(spark, path) for path in written)
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
