@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from leadledger.functions.columns import computed_once
 from leadledger.functions.text import or_empty
@@ -31,25 +34,50 @@ def unquoted(cell: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column | str, members: str) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
     """Add a JSON text's members as a struct, which is null unless the text is one whole object.
 
-    A value of the wrong type becomes null, and its neighbours in a list keep their places.
+    `text` is a SQL expression. A value of the wrong type becomes null, and its neighbours in a list
+    keep their places.
 
     Spark's parsers ignore whatever follows the first value. So the text is parsed as a list with a
     seal after it, which comes second only if the text is exactly one well-formed value. The seal is
     the text's own hash, so no text can bring it along.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    schema = f"array<struct<{', '.join(filter(None, [members, '_seal bigint']))}>>"
-    typed = F.from_json(sealed, f"list {schema}, _corrupt_record string", _STRICT_JSON)
-    # The typed parser gives up a whole list over one element. A variant is cast value by value.
-    salvaged = F.try_variant_get(F.try_parse_json(sealed), "$.list", schema)
-    parsed = F.col(name)
-    values = F.when(parsed["_corrupt_record"].isNull(), parsed["list"]).otherwise(salvaged)
-    return (
-        rows.withColumn(name, computed_once(typed))
-        .withColumn(name, computed_once(values))
-        .withColumn(name, F.when(F.get(parsed, 1)["_seal"] == seal, F.get(parsed, 0)))
-    )
+    for step in _parsing_steps(name, text, members):
+        rows = rows.withColumn(name, step)
+    return rows
+
+
+@cache
+def _parsing_steps(name: str, expression: str, members: str) -> tuple[Column, Column]:
+    text, fields = F.expr(expression), StructType.fromDDL(members)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+
+    def parse(*kept: str) -> Column:
+        element = f"struct<{', '.join([*kept, '_seal string'])}>"
+        return F.from_json(sealed, f"list array<{element}>, _corrupt_record string", _STRICT_JSON)
+
+    def is_whole(parsed: Column) -> Column:
+        return F.get(parsed["list"], 1)["_seal"] == seal
+
+    typed = F.col(name)
+    at_once = F.when(is_whole(typed), F.get(typed["list"], 0).dropFields("_seal"))
+    # The typed parser gives up a whole list over one element, so such a text is read in parts.
+    in_parts = F.when(is_whole(parse()), _member_by_member(text, fields))
+    document = F.when(typed["_corrupt_record"].isNull(), at_once).otherwise(in_parts)
+    return computed_once(parse(members)), computed_once(document)
+
+
+def _member_by_member(text: Column, fields: StructType) -> Column:
+    """An object whose members, and the elements of whose lists of objects, are parsed alone."""
+
+    def member(field: StructField) -> Column:
+        kind = field.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+            elements = F.from_json(text, f"{field.name} array<string>", _STRICT_JSON)[field.name]
+            return F.transform(elements, lambda each: _member_by_member(each, kind.elementType))
+        return F.from_json(text, StructType([field]), _STRICT_JSON)[field.name]
+
+    return F.struct(*[member(field).alias(field.name) for field in fields])

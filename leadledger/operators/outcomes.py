@@ -12,6 +12,7 @@ from leadledger.functions.text import normalized_key
 from leadledger.sources.schemas import SUMMARY_MEASURES
 
 MARKET_MONTH = ("tenant_id", "month", "market")
+PERIOD_BOUNDS = {"year": (1000, 9999), "month": (1, 12)}
 
 
 def typed_summary(cells: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def typed_summary(cells: DataFrame) -> DataFrame:
 
 def dated_summary(typed: DataFrame) -> DataFrame:
     """The typed lines that name a real month, which becomes `month` as 'YYYY-MM'."""
-    real = typed.where(F.col("year").between(1000, 9999) & F.col("month").between(1, 12))
+    year, month = (F.col(name).between(*bounds) for name, bounds in PERIOD_BOUNDS.items())
+    real = typed.where(year & month)
     return real.withColumn("month", month_key("year", "month")).drop("year")
 
 

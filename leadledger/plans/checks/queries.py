@@ -12,6 +12,7 @@ from leadledger.operators import control
 from leadledger.operators.trends import monthly_roi
 from leadledger.plans import AS_OF
 from leadledger.quality import ingestion, output, report, transform
+from leadledger.quality.pulls import pull_completeness
 from leadledger.sources.sheets import check_required_columns
 from leadledger.sources.traffic_reports import pull_health
 
@@ -26,6 +27,12 @@ def report_data_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return pull_health(Tables(spark, data_dir)["traffic_pages"])
 
 
+def pull_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each newest traffic pull has the rows it announces, and the days that are staged."""
+    tables = Tables(spark, data_dir)
+    return pull_completeness(tables["traffic_pages"], tables["web_traffic"])
+
+
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether each of a tenant's producers last succeeded within 36 hours."""
     tables = Tables(spark, data_dir)
@@ -45,7 +52,7 @@ def ingestion_first_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether classification lost rows, costing multiplied any, or lead shares miss one."""
-    ledger = Ledger(Tables(spark, data_dir), reuse=["cells"])
+    ledger = Ledger(Tables(spark, data_dir), reuse=["source_cells"])
     return transform.transform_checks(ledger).drop("detail")
 
 

@@ -1,9 +1,3 @@
-WITH results AS (
-    SELECT
-        batch_id, tenant_id, fetched_at,
-        unnest(entries) AS result, generate_subscripts(entries, 1) AS row_no
-    FROM (SELECT *, report -> '$.results[*]' AS entries FROM {{parsed_batches}})
-)
 SELECT
     batch_id, row_no::INTEGER AS row_no, tenant_id, fetched_at,
     {{iso_day: (result ->> '$.segments.date')}} AS date,
@@ -14,4 +8,4 @@ SELECT
     {{cell_integer: result ->> '$.metrics.impressions'}} AS impressions,
     ({{cell_integer: result ->> '$.metrics.costMicros'}} * 0.000001)::DECIMAL(18, 6) AS cost,
     coalesce({{cell_number: result ->> '$.metrics.conversions'}}, 0) AS conversions
-FROM results
+FROM {{batch_results}}

@@ -13,9 +13,12 @@ from leadledger.jobs.extraction import run_extraction
 from leadledger.operators import control
 from leadledger.plans import AS_OF
 from leadledger.sources.campaign_reports import flatten_batches
+from leadledger.sources.schemas import BUCKET_LABEL, BUCKET_SLICE
 from leadledger.sources.traffic_reports import flatten_pages
 from leadledger.storage import layout
 
+_BOOKKEEPING = ("loaded_at", BUCKET_LABEL, BUCKET_SLICE)
+
 
 def traffic_report_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every readable traffic report page, typed and under the standard names."""
@@ -32,7 +35,7 @@ def traffic_staging_load(
 ) -> DataFrame:
     """Stage the latest traffic pull of each web property, and return the staged rows."""
     pages = Tables(spark, data_dir)["traffic_pages"]
-    return staging.stage_traffic(pages, Warehouse(spark, output_dir)).drop("loaded_at")
+    return staging.stage_traffic(pages, Warehouse(spark, output_dir)).drop(*_BOOKKEEPING)
 
 
 def ads_staging_load(
@@ -40,7 +43,7 @@ def ads_staging_load(
 ) -> DataFrame:
     """Stage the live campaigns of each tenant's own ad accounts, and return the staged rows."""
     staged = staging.stage_ads(Tables(spark, data_dir), Warehouse(spark, output_dir), as_of)
-    return staged.drop("loaded_at")
+    return staged.drop(*_BOOKKEEPING)
 
 
 def summary_file_load(
@@ -58,6 +61,13 @@ def staged_tabs_read(
     return staging.load_tabs(Tables(spark, data_dir)["sheet_files"], Warehouse(spark, output_dir))
 
 
+def unreadable_input_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every response, date and number that loading cannot read, with its place and text."""
+    return staging.quarantine_unreadable(Tables(spark, data_dir), Warehouse(spark, output_dir))
+
+
 def scheduled_extraction(
     spark: SparkSession,
     data_dir: str,

@@ -42,55 +42,52 @@ _REPORT = """
         metricValues array<struct<value string>>
     >>
 """
-_OUTLINE = "rows array<struct<>>, metadata struct<dataLossFromOtherRow boolean>"
+_OUTLINE = "rows array<struct<>>, rowCount bigint, metadata struct<dataLossFromOtherRow boolean>"
+_MAX_ANNOUNCED_ROWS = 10**15 - 1
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One typed row per report row. A redelivered page counts once; a failed one gives nothing."""
-    reports = _with_report(pages.dropDuplicates(["page_id"]), _REPORT)
-    positions = {
-        f"{column}_at": _last_position(f"report.{headers}.name", names)
-        for headers, columns in (
-            ("dimensionHeaders", DIMENSION_HEADERS),
-            ("metricHeaders", METRIC_HEADERS),
-        )
-        for column, names in columns.items()
-    }
-    rows = reports.withColumns(positions).select(
-        "page_id", *PULL, *positions, F.posexplode("report.rows").alias("index", "row")
+    parsers = {name: integer_or_zero for name in METRIC_HEADERS} | {"conversions": number_or_zero}
+    return page_cells(pages).where("row_no > 0").select(
+        "page_id",
+        "row_no",
+        *PULL,
+        parse_compact_date("date").alias("date"),
+        *[or_empty(name).alias(name) for name in DIMENSION_HEADERS if name != "date"],
+        *[parse(name).alias(name) for name, parse in parsers.items()],
     )
 
-    def dimension(column: str) -> Column:
-        return F.get("row.dimensionValues", f"{column}_at")["value"]
 
-    def metric(column: str) -> Column:
-        parse = number_or_zero if column == "conversions" else integer_or_zero
-        return parse(F.get("row.metricValues", f"{column}_at")["value"])
+def page_cells(pages: DataFrame) -> DataFrame:
+    """The raw cells of each distinct page's rows, by `row_no` from 1.
+
+    A page without rows has one with the number 0, which holds its `body` if it `failed`.
+    """
+    return _cells(pages.dropDuplicates(["page_id"]))
 
-    return rows.select(
-        "page_id",
-        (F.col("index") + 1).alias("row_no"),
-        *PULL,
-        parse_compact_date(dimension("date")).alias("date"),
-        *[or_empty(dimension(name)).alias(name) for name in DIMENSION_HEADERS if name != "date"],
-        *[metric(name).alias(name) for name in METRIC_HEADERS],
-    )
+
+def page_dates(pages: DataFrame) -> DataFrame:
+    """The distinct dates of each pull, found without shuffling any body."""
+    return _cells(pages).select(*PULL, parse_compact_date("date").alias("date")).distinct()
 
 
 def page_health(pages: DataFrame) -> DataFrame:
     """One row per distinct page: whether it `failed`, is `flagged`, and its `report_rows`.
 
-    Pages are inspected where they are read, so no body is shuffled.
+    `announced_rows` is what it says that its whole pull has, if it does. Pages are inspected where
+    they are read, so no body is shuffled.
     """
-    flagged = F.col("report.metadata.dataLossFromOtherRow").eqNullSafe(True)
+    flagged, announced = F.col("report.metadata.dataLossFromOtherRow"), F.col("report.rowCount")
     return (
         _with_report(pages, _OUTLINE)
         .select(
             "page_id",
             *PULL,
             F.col("report").isNull().alias("failed"),
-            flagged.alias("flagged"),
+            flagged.eqNullSafe(True).alias("flagged"),
             or_zero(F.array_size("report.rows")).alias("report_rows"),
+            F.when(announced.between(0, _MAX_ANNOUNCED_ROWS), announced).alias("announced_rows"),
         )
         .distinct()
     )
@@ -111,10 +108,28 @@ def pull_health(pages: DataFrame) -> DataFrame:
     )
 
 
+def _cells(pages: DataFrame) -> DataFrame:
+    kinds = {"dimension": DIMENSION_HEADERS, "metric": METRIC_HEADERS}
+    columns = [(kind, name, headers[name]) for kind, headers in kinds.items() for name in headers]
+    failed = F.isnull("report")
+    rows = _with_report(pages, _REPORT).select(
+        "page_id",
+        *PULL,
+        failed.alias("failed"),
+        F.when(failed, F.col("body")).alias("body"),
+        "report.rows",
+        *[_last_position(f"report.{kind}Headers.name", of).alias(n) for kind, n, of in columns],
+    )
+    return rows.select("*", F.posexplode_outer("rows").alias("index", "row")).select(
+        *("page_id", *PULL, "failed", "body"),
+        or_zero(F.col("index") + 1).alias("row_no"),
+        *[F.get(f"row.{kind}Values", name)["value"].alias(name) for kind, name, _ in columns],
+    )
+
+
 def _with_report(pages: DataFrame, members: str) -> DataFrame:
     """Pages with their parsed `report`, which is null for a failed page."""
-    body = F.when(F.col("http_status") == 200, F.col("body"))
-    return with_json_object(pages, "report", body, members)
+    return with_json_object(pages, "report", "if(http_status = 200, body, NULL)", members)
 
 
 def _last_position(headers: str, names: Sequence[str]) -> Column:
