@@ -4,29 +4,37 @@
     traffic/tenant_id=7/property=main/fetched=20260608T114951Z/<any name>.json
     ads/tenant_id=7/fetched=20260608T091100Z/<any name>.json
 
-Each file becomes one row of the sheet_files, traffic_pages or campaign_batches table. Its
-identifier is a hash of its path, so a file that is delivered again under its name counts once.
+Each file becomes one row of the sheet_files, traffic_pages or campaign_batches table, or several
+for a large traffic or ads tab. Its identifier is a hash of its path, so a file that is delivered
+again under its name counts once.
 Spark skips files of zero bytes, so a producer must write something for a response that failed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadledger.operators.joins import skew_join
+from leadledger.sources import sheets
 from leadledger.sources.tables import Tables
 from leadledger.storage import files
 
 
 def landed_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files under a folder. Each was uploaded when it was last modified."""
-    return _whole_files(spark, folder, "csv", "tab string").select(
-        _file_id().alias("file_id"),
-        "tenant_id",
-        "tab",
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("content"),
+    is_daily = F.col("tab").isin(*sheets.DAILY_TABS)
+    upload = [_file_id().alias("file_id"), "tenant_id", "tab"]
+    upload.append(F.col("_metadata.file_modification_time").alias("uploaded_at"))
+    whole = _whole_files(spark, folder, "csv", "tab string").where(~is_daily)
+    reader = spark.read.schema("value string, tenant_id bigint, tab string")
+    lines = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv").where(is_daily).select(
+        F.struct(*upload).alias("upload"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
     )
+    return whole.select(*upload, F.col("value").alias("content")).unionByName(_sheet_parts(lines))
 
 
 def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +73,21 @@ def with_landed_files(tables: Tables, root: str) -> Tables:
     return tables.replacing(**frames)
 
 
+def _sheet_parts(lines: DataFrame) -> DataFrame:
+    """The lines of files that Spark split into blocks, as CSV texts that each have the header."""
+    place = F.when(~F.col("line").isin("", "\r"), F.struct("block", "serial", "line"))
+    headers = lines.groupBy("upload").agg(F.min(place).alias("first"))
+    in_block = Window.partitionBy("upload", "block").orderBy("serial")
+    numbered = lines.where(place.isNotNull()).withColumn("number", F.row_number().over(in_block))
+    part = F.floor(F.col("number") / (sheets.PART_LINES + 2)).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"].alias("lines")
+    parts = skew_join(numbered.groupBy("upload", "block", part).agg(in_order), headers, ["upload"])
+    has_header = (F.col("block") == F.col("first.block")) & (F.col("part") == 0)
+    content = F.concat_ws("\n", F.when(~has_header, F.col("first.line")), "lines", F.lit(""))
+    blank = headers.where(F.isnull("first")).select("upload.*", F.lit("").alias("content"))
+    return parts.select("upload.*", content.alias("content")).unionByName(blank)
+
+
 def _whole_files(spark: SparkSession, folder: str, extension: str, partitions: str) -> DataFrame:
     reader = spark.read.schema(f"value string, tenant_id bigint, {partitions}")
     return reader.text(folder, wholetext=True, pathGlobFilter=f"*.{extension}")

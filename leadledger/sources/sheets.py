@@ -2,6 +2,9 @@
 
 Every file has its own column order, so Spark's CSV reader, which binds columns by position, does
 not apply. Files are split into lines and cells inside the query instead.
+
+A large traffic or ads tab is handled in parts: rows that share a `file_id`, and that each hold the
+header and some of the lines. A summary is typed by hand, and its order matters, so it stays whole.
 """
 
 from __future__ import annotations
@@ -15,19 +18,24 @@ from leadledger.functions.dates import parse_iso_date
 from leadledger.functions.documents import csv_cells, csv_lines, unquoted
 from leadledger.functions.numbers import integer_or_zero, number_or_zero, or_zero, parse_number
 from leadledger.functions.text import or_empty, trimmed
+from leadledger.operators.joins import of_tenants, skew_join
 from leadledger.operators.outcomes import typed_summary
+from leadledger.session import task_slots
 from leadledger.sources import schemas
 
 SUMMARY_TAB = "summary"
 ADS_TAB = "ads"
 SECONDARY_TAB = "traffic_secondary"
 TRAFFIC_TABS = ("traffic_main", SECONDARY_TAB)
+DAILY_TABS = (*TRAFFIC_TABS, ADS_TAB)
 TAB_COLUMNS = {
     **dict.fromkeys(TRAFFIC_TABS, schemas.TRAFFIC_COLUMNS),
     ADS_TAB: schemas.AD_COLUMNS,
     SUMMARY_TAB: schemas.SUMMARY_COLUMNS,
 }
 
+PART_LINES = 20_000
+
 # Wide enough for any number that a cell can hold.
 SHEET_MONEY = "decimal(21,6)"
 
@@ -44,14 +52,11 @@ def open_sheets(files: DataFrame) -> DataFrame:
 
 
 def latest_files(files: DataFrame, tabs: Sequence[str] | None = None) -> DataFrame:
-    """Each tenant's last upload of each of these tabs, or of every tab."""
-    upload = F.struct("file_id", "uploaded_at", "content")
-    return (
-        (files if tabs is None else files.where(F.col("tab").isin(*tabs)))
-        .groupBy("tenant_id", "tab")
-        .agg(F.max_by(upload, F.struct("uploaded_at", "file_id")).alias("upload"))
-        .select("tenant_id", "tab", "upload.*")
-    )
+    """The parts of each tenant's last upload of each of these tabs, or of every tab."""
+    files = files if tabs is None else files.where(F.col("tab").isin(*tabs))
+    last = F.max(F.struct("uploaded_at", "file_id")).alias("last")
+    uploads = files.groupBy("tenant_id", "tab").agg(last).select("tenant_id", "tab", "last.*")
+    return skew_join(files, uploads, uploads.columns, "left_semi")
 
 
 def missing_columns(required: Sequence[str]) -> Column:
@@ -106,6 +111,7 @@ def check_required_columns(files: DataFrame) -> DataFrame:
     return (
         open_sheets(files)
         .select("file_id", "tenant_id", "tab", missing.alias("missing_columns"))
+        .distinct()
         .withColumn("passed", F.size("missing_columns") == 0)
     )
 
@@ -114,9 +120,10 @@ def staged_tabs(files: DataFrame) -> DataFrame:
     """The four tabs of each tenant that stages traffic or ads as sheets, opened, with a `status`.
 
     The status is 'missing_tab', 'empty', 'missing_columns' or 'ok', the first that applies.
+    A tab has a row for each of its parts, and these are spread over the tasks.
     """
     expected = (
-        files.where(F.col("tab").isin(*TRAFFIC_TABS, ADS_TAB))
+        files.where(F.col("tab").isin(*DAILY_TABS))
         .select("tenant_id")
         .distinct()
         .withColumn("tab", F.explode(F.lit(list(TAB_COLUMNS))))
@@ -124,8 +131,9 @@ def staged_tabs(files: DataFrame) -> DataFrame:
     status = F.when(F.col("file_id").isNull(), "missing_tab").when(F.size("lines") == 0, "empty")
     for tab, columns in TAB_COLUMNS.items():
         status = status.when((F.col("tab") == tab) & has_columns(columns), "ok")
-    sheets = open_sheets(latest_files(files, list(TAB_COLUMNS)))
-    return expected.join(sheets, ["tenant_id", "tab"], "left").withColumn(
+    sheets = _in_parts(open_sheets(of_tenants(latest_files(files, list(TAB_COLUMNS)), expected)))
+    absent = expected.join(files.select(*expected.columns).distinct(), expected.columns, "anti")
+    return sheets.unionByName(absent, allowMissingColumns=True).withColumn(
         "status", status.otherwise("missing_columns")
     )
 
@@ -158,8 +166,16 @@ def summary_tab_rows(tabs: DataFrame) -> DataFrame:
     return lines.withColumns({"tab": F.lit(SUMMARY_TAB), **numbers})
 
 
+def _in_parts(sheets: DataFrame) -> DataFrame:
+    count = F.greatest(F.size("lines"), F.lit(1))
+    size = F.when(F.col("tab").isin(*DAILY_TABS), PART_LINES).otherwise(count)
+    parts = F.transform(F.sequence(F.lit(1), count, size), lambda at: F.slice("lines", at, size))
+    split = sheets.withColumn("lines", F.explode(parts))
+    return split.repartition(task_slots(sheets.sparkSession))
+
+
 def _daily_rows(cells: DataFrame, integers: Sequence[str]) -> DataFrame:
-    return cells.withColumns(
+    return cells.drop("line_no").withColumns(
         {
             "date": parse_iso_date(trimmed("date")),
             "conversions": number_or_zero("conversions"),

@@ -12,7 +12,7 @@ from leadledger.sources.landed import with_landed_files
 from leadledger.sources.schemas import AD_COLUMNS, TRAFFIC_COLUMNS
 from leadledger.sources.traffic_reports import flatten_pages, pull_health
 from tests.builders import SUMMARY_HEADER, batch, frame, page, result, sheet
-from tests.compare import physical_plan, rows_of
+from tests.compare import assert_rows, measured_stages, physical_plan, rows_of
 
 
 def test_values_pair_with_headers_and_the_later_header_wins(spark):
@@ -45,7 +45,8 @@ def test_failed_pages_give_no_rows_and_are_counted(spark):
 def test_a_body_is_parsed_once_whatever_is_filtered_later(spark, sample_dir):
     pages = spark.read.parquet(f"{sample_dir}/traffic_pages.parquet")
     plan = physical_plan(flatten_pages(pages).where("date is not null and sessions > 0"))
-    assert plan.count("from_json") == 1
+    salvage, typed = (step for step in plan.splitlines() if "from_json" in step)
+    assert typed.count("from_json") == 1 and "_corrupt_record" in salvage.partition("from_json")[0]
 
 
 def test_campaign_results_keep_their_place_and_exact_cost(spark):
@@ -115,6 +116,38 @@ def test_landed_files_stand_in_for_the_raw_tables(spark, tmp_path):
     ]
 
 
+def test_a_large_landed_tab_is_read_by_many_tasks_and_gives_the_same_rows(
+    spark, tmp_path, monkeypatch
+):
+    header = ",".join(reversed(TRAFFIC_COLUMNS))
+    lines = [f'{n},0.5,1,{n % 7},"a, ""b""",é,Bend,Direct,2026-03-0{n % 9}' for n in range(3000)]
+    lines[100:100] = [header, "", " ", "short", "\r"]
+    contents = {
+        "traffic_main": "\r\n" * 9000 + "\r\n".join([header, *lines]),
+        "traffic_secondary": header,
+        "ads": "\n\r\n",
+    }
+    for tab, content in contents.items():
+        (tmp_path / f"sheets/tenant_id=1/tab={tab}").mkdir(parents=True)
+        (tmp_path / f"sheets/tenant_id=1/tab={tab}/upload.csv").write_bytes(content.encode())
+    whole = [sheet(n, content, tab) for n, (tab, content) in enumerate(contents.items())]
+    expected = sheets.staged_tabs(frame(spark, "sheet_files", whole))
+
+    monkeypatch.setattr(sheets, "PART_LINES", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    landed = with_landed_files(Tables(session), str(tmp_path))["sheet_files"]
+    with measured_stages(spark) as stages:
+        assert max(len(part.content) for part in landed.collect()) < 12_000
+    assert max(stage.numTasks() for stage in stages if stage.inputRecords()) > 8
+    for files in (landed, frame(session, "sheet_files", whole)):
+        tabs = sheets.staged_tabs(files)
+        assert_rows(*(side.select("tab", "status").distinct() for side in (tabs, expected)))
+        assert_rows(*(sheets.traffic_tab_rows(side).drop("file_id") for side in (tabs, expected)))
+        tasks = sheets.traffic_tab_rows(tabs).selectExpr("spark_partition_id()")
+        assert tasks.distinct().count() > 1
+
+
 def test_a_stray_element_keeps_its_place_and_trailing_text_fails_the_response(spark):
     # The damaged bodies are made up for the test.
     good = page(1, [["20260601", "Direct", "Bend", "3", "1"]])
