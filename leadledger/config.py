@@ -132,6 +132,9 @@ class Settings:
     max_patient_drop: float = 0.2
     max_cpc_move: float = 0.15
 
+    # Pages
+    expand_trends: bool = False
+
     def __post_init__(self) -> None:
         named = {self.fallback_channel, self.paid_channel, *(p.channel for p in self.fee_pools)}
         if unknown := named - {channel.id for channel in self.channels}:

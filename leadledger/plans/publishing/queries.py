@@ -7,16 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger import Cadence, Ledger, Tables, Warehouse
+from leadledger import Cadence, Ledger, Settings, Tables, Warehouse
+from leadledger.config import DEFAULTS
 from leadledger.functions.dates import as_utc
 from leadledger.jobs.cycle import run_cycle
 from leadledger.jobs.exports import export_bundles
-from leadledger.jobs.refresh import publication, run_direct_refresh, run_refresh, run_tabs_refresh
-from leadledger.jobs.site import render_site
+from leadledger.jobs.refresh import (
+    REUSED_STEPS,
+    publication,
+    run_direct_refresh,
+    run_refresh,
+    run_tabs_refresh,
+)
+from leadledger.jobs.site import render_site, served_pages
 from leadledger.operators.bundle import bundle_figures
-from leadledger.operators.pages import page_grid
+from leadledger.operators.charts import charted_points
+from leadledger.operators.pages import TOPLINE_CARDS, page_grid, written_cards
+from leadledger.operators.panels import PAGE
 from leadledger.plans import AS_OF
-from leadledger.quality.assessment import HEADLINE
+from leadledger.quality.assessment import HEADLINE, check_everything
+from leadledger.session import run_together
 from leadledger.storage import layout
 from leadledger.storage.scratch import materialize
 
@@ -103,10 +113,51 @@ def dashboard_page_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_pages_render(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Write every tenant's static dashboard pages, and return their cards as read back."""
+    pages = written_cards(_rendered_pages(spark, data_dir, output_dir, as_of))
+    return pages.select(*PAGE, "path", "state", "bytes", "quality", *TOPLINE_CARDS)
+
+
+def dashboard_charts_render(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Draw the charts of every dashboard page, and return the points that the pages hold."""
+    points = charted_points(_rendered_pages(spark, data_dir, output_dir, as_of))
+    return points.select("tenant_id", "path", "chart", "series", "x", "value")
+
+
+def weekly_insights_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    max_cost_per_patient: float = DEFAULTS.max_cost_per_patient,
+    max_patient_drop: float = DEFAULTS.max_patient_drop,
+    max_cpc_move: float = DEFAULTS.max_cpc_move,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Run the weekly refresh with its pages, and return the exceptions and changes it stored."""
+    settings = Settings(
+        max_cost_per_patient=max_cost_per_patient,
+        max_patient_drop=max_patient_drop,
+        max_cpc_move=max_cpc_move,
+    )
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    run_refresh(tables, warehouse, as_of, settings=settings, dry_run=dry_run, with_pages=True)
+    return warehouse.table(layout.PUBLISHED_INSIGHTS).read()
+
+
+def _rendered_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None, as_of: datetime
 ) -> DataFrame:
-    """Write every tenant's static dashboard pages from its KPI bundle, and list the files."""
+    """Render the site straight from the tables. Failed checks give banners, but hold back none."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    ledger = Ledger(tables, reuse=["attributed", "intakes"])
-    ledger.prepare("attributed", "intakes")
-    return render_site(materialize(ledger.bundles), ledger, warehouse)
+    ledger = Ledger(tables, reuse=REUSED_STEPS)
+    ledger.prepare("kpis", "intakes", "campaign_weeks")
+    bundles, records = run_together(
+        spark, lambda: materialize(ledger.bundles), lambda: check_everything(ledger)
+    )
+    render_site(bundles, ledger, warehouse, as_utc(as_of).date(), records)
+    return served_pages(warehouse)

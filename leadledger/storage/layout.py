@@ -1,6 +1,7 @@
 """The tables that batch jobs write. Streams declare theirs, under live/, beside their code."""
 
 from leadledger.functions.numbers import MONEY
+from leadledger.operators import insights, panels
 from leadledger.operators.bundle import BUNDLE_SCHEMA
 from leadledger.operators.kpis import FIGURES_SCHEMA
 from leadledger.quality.report import RECORD_SCHEMA
@@ -31,14 +32,22 @@ _PROPERTY = ("tenant_id", "property")
 # Control and staging
 
 CONTROL = TableSpec("control", schemas.CONTROL_LOG, key=("tenant_id", "field"))
-STAGED_TRAFFIC = TableSpec("staging/web_traffic", schemas.WEB_TRAFFIC, key=_PROPERTY)
-STAGED_ADS = TableSpec("staging/ad_spend", schemas.AD_SPEND)
+STAGED_TRAFFIC = TableSpec(
+    "staging/web_traffic", schemas.WEB_TRAFFIC, key=_PROPERTY, bucket_label="city"
+)
+STAGED_ADS = TableSpec("staging/ad_spend", schemas.AD_SPEND, bucket_label="campaign_name")
 STAGED_SHEETS = TableSpec("staging/sheets", schemas.SHEET_FILES, key=("tenant_id", "tab"))
 SEEDED_OUTCOMES = TableSpec("staging/monthly_outcomes", schemas.MONTHLY_OUTCOMES)
 STAGED_SUMMARY = TableSpec("staging/summary", f"tenant_id bigint, {_SUMMARY}")
 REFUSED_SUMMARIES = TableSpec(
     "staging/refused_summaries", "tenant_id bigint, file_id bigint, missing_columns array<string>"
 )
+QUARANTINE = TableSpec(
+    "staging/quarantine",
+    """source string, record_id bigint, row_no int, field string, tenant_id bigint, reason string,
+    raw_value string""",
+    key=("source", "record_id"),
+)
 
 # Sheet tabs as typed tables
 
@@ -75,10 +84,13 @@ PUBLISHED_KPIS = TableSpec(
     "published/kpis", f"tenant_id bigint, {_LEVEL}, reporting_month string, {FIGURES_SCHEMA}"
 )
 PUBLISHED_BUNDLES = TableSpec("published/bundles", f"tenant_id bigint, {BUNDLE_SCHEMA}")
+PUBLISHED_INSIGHTS = TableSpec("published/insights", insights.SCHEMA)
+SITE_PANELS = TableSpec("published/panels", panels.SCHEMA)
 SITE_FOLDER = "published/site"
 SITE_PAGES = TableSpec(
     "published/pages",
-    "tenant_id bigint, market string, channel string, path string, state string, bytes bigint",
+    """tenant_id bigint, market string, channel string, path string, state string, quality string,
+    file string""",
 )
 
 # Exports

@@ -7,10 +7,12 @@ import re
 from pathlib import Path
 from urllib.parse import unquote
 
+import pytest
+
 from leadledger import Ledger, Tables, Warehouse
 from leadledger.jobs import exports
 from leadledger.jobs.site import current_site, render_site
-from leadledger.plans.publishing.queries import dashboard_page_grid, dashboard_pages_render
+from leadledger.plans.publishing.queries import dashboard_pages_render
 from leadledger.storage import layout
 from tests.awkward import TREE
 from tests.builders import (
@@ -26,7 +28,7 @@ from tests.builders import (
     tenant,
     visit,
 )
-from tests.compare import rows_of
+from tests.compare import assert_matches_statement, rows_of
 
 
 def documents(warehouse, spec, pattern: str = "**/*.json") -> list[dict]:
@@ -36,8 +38,8 @@ def documents(warehouse, spec, pattern: str = "**/*.json") -> list[dict]:
 
 
 def render(tables, warehouse):
-    ledger = Ledger(tables, reuse=["attributed", "intakes"])
-    return render_site(exports.export_bundles(tables, warehouse), ledger, warehouse)
+    ledger = Ledger(tables, reuse=["attributed", "intakes", "campaign_weeks"])
+    return render_site(exports.export_bundles(tables, warehouse), ledger, warehouse, NOW.date())
 
 
 def panel(page: Path, caption: str) -> list[list[str]]:
@@ -93,25 +95,28 @@ def test_each_tenants_conversions_lie_alone_and_once(spark, warehouse, awkward_d
     assert clicks and sorted(row["click_id"] for row in fetched) == sorted(clicks)
 
 
-def test_the_site_has_a_safe_linked_file_for_every_page(spark, tmp_path, awkward_dir):
-    root = tmp_path / "my site"
-    pages = dashboard_pages_render(spark, awkward_dir, str(root)).collect()
-    grid = {row[:3]: row for row in dashboard_page_grid(spark, awkward_dir).collect()}
-    site = Path(current_site(Warehouse(spark, str(root))))
-    assert sorted(page[:3] for page in pages) == sorted(grid)
-    assert len(list(site.glob("*/**/*.html"))) == len(grid)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_site_has_a_safe_linked_file_for_every_page(request, spark, tmp_path, tables):
+    folder, warehouse = request.getfixturevalue(tables), Warehouse(spark, str(tmp_path / "my site"))
+    cards = dashboard_pages_render(spark, folder, warehouse.root)
+    assert_matches_statement(cards.drop("bytes"), "page_cards", folder)
+    names = warehouse.table(layout.SITE_PAGES).read().select(*cards.columns[:3], "file")
+    pages, site = cards.join(names, cards.columns[:3]).collect(), Path(current_site(warehouse))
+    further = {f"{page.tenant_id}/exceptions.html" for page in pages}
+    assert len(list(site.glob("*/**/*.html"))) == len(pages) + len(further)
+    assert len(list(site.glob("*/methodology/quality.json"))) == len(further)
 
     linked = set()
     for page in pages:
-        content = (site / str(page.tenant_id) / page.path).read_bytes()
-        html, figures = content.decode(), grid[page[:3]]
-        assert len(content) == page.bytes and page.state == figures.state
+        content = (site / page.file).read_bytes()
+        html = content.decode()
+        assert len(content) == page.bytes and ("<aside" in html) == (page.quality != "ok")
         assert "<b>" not in html and ("not connected yet" in html) == (page.state == "tbd")
-        if figures.roi is not None:
-            assert f"<dt>ROI</dt><dd>{figures.roi:,.2%}</dd>" in html
-        linked |= {(page.tenant_id, unquote(href)) for href in re.findall('<a href="(.*?)"', html)}
-    assert linked <= {(page.tenant_id, page.path) for page in pages}
-    assert linked >= {(page.tenant_id, page.path) for page in pages if page.state != "tbd"}
+        if page.roi is not None:
+            assert f"<dt>ROI</dt><dd>{page.roi:,.2%}</dd>" in html
+        linked |= {f"{page.tenant_id}/{unquote(to)}" for to in re.findall('<a href="(.*?)"', html)}
+    assert linked <= {page.file for page in pages} | further
+    assert linked >= {page.file for page in pages if page.state != "tbd"} | further
 
 
 def test_only_halted_or_warned_tenants_get_a_banner(spark, warehouse):
@@ -123,7 +128,8 @@ def test_only_halted_or_warned_tenants_get_a_banner(spark, warehouse):
     stored = warehouse.snapshot(NOW.date()).table(layout.RUN_OUTCOMES)
     stored.replace(frame(spark, layout.RUN_OUTCOMES.schema, outcomes))
     tables = tables_of(spark, tenants=[tenant(n) for n in (1, 2, 3)])
-    render_site(warehouse.table(layout.PUBLISHED_BUNDLES).read(), Ledger(tables), warehouse)
+    no_bundles = warehouse.table(layout.PUBLISHED_BUNDLES).read()
+    render_site(no_bundles, Ledger(tables), warehouse, NOW.date())
 
     overviews = sorted(Path(current_site(warehouse)).glob("*/index.html"))
     banners = [re.findall("<aside.*?>(.*)</aside>", page.read_text()) for page in overviews]
@@ -138,9 +144,9 @@ def test_a_market_name_cannot_lead_out_of_the_site(spark, warehouse):
         web_traffic=[visit("2026-03-02", "Bend")],
     )
     pages = render(tables, warehouse)
-    assert ("detail/..%2F..%2Fa|b c--organic.html", "data") in rows_of(pages, "path", "state")
+    assert ("1/detail/..%2F..%2Fa|b c--organic.html", "data") in rows_of(pages, "file", "state")
     folder = Path(current_site(warehouse), "1")
-    assert len(list(folder.glob("**/*.html"))) == 12
+    assert len(list(folder.glob("**/*.html"))) == 13
     assert 'href="markets/..%252F..%252Fa%7Cb%20c.html"' in (folder / "index.html").read_text()
 
 
