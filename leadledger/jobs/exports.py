@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from leadledger.config import DEFAULTS, Settings
 from leadledger.ledger import Ledger
 from leadledger.operators.leads import match_patients, paid_conversions
-from leadledger.quality.assessment import check_inputs, check_results
+from leadledger.quality.assessment import check_everything
 from leadledger.quality.culprits import failure_culprits, failure_records
-from leadledger.session import run_together, task_slots
+from leadledger.session import task_slots
 from leadledger.sources.tables import Tables
 from leadledger.storage import layout
 from leadledger.storage.scratch import materialize
@@ -29,16 +29,16 @@ def export_quality_report(
     tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every check of every tenant as a JSON record, those after an error too."""
-    ledger = Ledger(tables, settings, reuse=["traffic_days", "cells", "kpis"])
-    return _export(_all_checks(ledger), warehouse, layout.QUALITY_RECORDS)
+    ledger = Ledger(tables, settings, reuse=["source_cells", "kpis"])
+    return _export(check_everything(ledger), warehouse, layout.QUALITY_RECORDS)
 
 
 def export_failures(
     tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write each failed check as a JSON record that names its culprits; return one row for each."""
-    ledger = Ledger(tables, settings, reuse=["traffic_days", "cells", "attributed", "kpis"])
-    culprits = materialize(failure_culprits(ledger, _all_checks(ledger)))
+    ledger = Ledger(tables, settings, reuse=["source_cells", "attributed", "kpis"])
+    culprits = materialize(failure_culprits(ledger, check_everything(ledger)))
     warehouse.table(layout.FAILURE_EXPORT).replace(failure_records(culprits))
     return culprits
 
@@ -54,14 +54,6 @@ def export_conversions(
     return _export(ranges, warehouse, layout.CONVERSION_EXPORT)
 
 
-def _all_checks(ledger: Ledger) -> DataFrame:
-    ledger.prepare("traffic_days", "cells")
-    inputs, results = run_together(
-        ledger.tables.spark, lambda: check_inputs(ledger), lambda: check_results(ledger)
-    )
-    return inputs.unionByName(results)
-
-
 def _export(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     table = warehouse.table(spec)
     table.replace(rows)

@@ -16,19 +16,21 @@ from leadledger.operators.attribution import attribute_patients
 from leadledger.operators.bundle import build_bundles
 from leadledger.operators.date_windows import in_any_window, keep_window
 from leadledger.operators.fees import allocate_fees
+from leadledger.operators.insights import weekly_insights
 from leadledger.operators.outcomes import clean_outcomes
 from leadledger.session import run_together
+from leadledger.sources.schemas import BUCKET_SLICE
 from leadledger.sources.tables import Tables
 from leadledger.storage.scratch import materialize
 
-Step = Literal["traffic_days", "source_cells", "cells", "attributed", "kpis", "intakes"]
+Step = Literal["source_cells", "cells", "attributed", "kpis", "intakes", "campaign_weeks"]
 
 
 class Ledger:
     """Every derived table of one set of inputs.
 
-    Raw rows are read once and summed by label before they are classified. From `cells` on a tenant
-    has at most periods x markets x channels rows, so later steps can be partitioned by tenant.
+    Raw rows are read once, and only their sums are shuffled. From `cells` on a tenant has at most
+    periods x markets x channels rows, so later steps can be partitioned by tenant.
 
     With `window_as_of`, the fact holds only the completed periods of each tenant's trend window.
 
@@ -88,7 +90,8 @@ class Ledger:
     @cached_property
     def campaign_weeks(self) -> DataFrame:
         """Ad spend by campaign and week."""
-        return fact.campaign_weeks(self.tables["ad_spend"], self.token_rules, self.settings)
+        weeks = fact.campaign_weeks(self.tables["ad_spend"], self.token_rules, self.settings)
+        return self._step("campaign_weeks", weeks)
 
     @cached_property
     def in_scope(self) -> Column:
@@ -98,15 +101,25 @@ class Ledger:
         return in_any_window(self.tenants, self.cadence.value, self.window_as_of, self.settings)
 
     @cached_property
-    def traffic_days(self) -> DataFrame:
-        """How many `rows` each property has on each date, which is all that most checks need."""
-        days = self.tables["web_traffic"].groupBy("tenant_id", "property", "date")
-        return self._step("traffic_days", days.agg(F.count("*").alias("rows")))
+    def source_cells(self) -> DataFrame:
+        """The cells with each `source` kept apart, and with the evidence for the input checks."""
+        return self._tallies.where(F.isnotnull("market"))
 
     @cached_property
-    def source_cells(self) -> DataFrame:
-        """The cells with each `source` kept apart."""
-        return self._step("source_cells", self._cells(self.activity.where(self.in_scope), "source"))
+    def source_totals(self) -> DataFrame:
+        """The same sums without a market, as they were before the rules were joined."""
+        return self._tallies.where(F.isnull("market"))
+
+    @cached_property
+    def source_evidence(self) -> DataFrame:
+        """Sums with evidence by source and period, over all dates. Those of ads have a market."""
+        if "source_cells" in self.reuse and self.window_as_of is None:
+            return self.source_cells
+        traffic, ads = fact.sides_of(fact.with_evidence(self.activity, Cadence.MONTHLY))
+        campaigns = fact.sum_by(ads, *classify.LABEL_KEY, "source", "period_start")
+        campaigns = classify.match_market(campaigns, self.token_rules, self.settings)
+        months = fact.sum_by(traffic, "tenant_id", "source", "period_start")
+        return campaigns.unionByName(months, allowMissingColumns=True)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -183,6 +196,11 @@ class Ledger:
         """The online share of self-referrals and their share of all patients, by month."""
         return referrals.self_referral_shares(self.intakes, self.settings)
 
+    def insights(self, as_of: date) -> DataFrame:
+        """The exceptions, weekly changes, click prices and campaigns of a run on that day."""
+        weeks = self.campaign_weeks
+        return weekly_insights(self.attributed, weeks, self.overview, as_of, self.settings)
+
     def prepare(self, *steps: Step) -> None:
         """Compute reused steps side by side. None of them may build on another."""
         run_together(self.tables.spark, *[partial(getattr, self, step) for step in steps])
@@ -199,9 +217,21 @@ class Ledger:
         """Attribute any costed rows that cover whole months of their tenants."""
         return attribute_patients(costed_rows, self.outcomes, self.settings)
 
-    def _cells(self, activity: DataFrame, *by: str) -> DataFrame:
-        labels = fact.label_periods(activity, self.cadence, *by)
-        return fact.period_cells(classify.match_market(labels, self.rules, self.settings), *by)
+    @cached_property
+    def _tallies(self) -> DataFrame:
+        """Sums from before and after classification. Both read the same shuffle of label sums."""
+        rows = fact.with_evidence(self.activity.where(self.in_scope), self.cadence)
+        labels = fact.label_sums(rows, "period_start", "source")
+        if BUCKET_SLICE in labels.columns and "source_cells" in self.reuse:
+            # Sums that needed no shuffle are stored instead, or their rows would be read twice.
+            labels = materialize(labels)
+        before = labels.withColumn("market", F.lit(None).cast("string"))
+        after = classify.match_market(labels, self.rules, self.settings)
+        return self._step("source_cells", fact.period_cells(after.unionByName(before), "source"))
+
+    def _cells(self, activity: DataFrame) -> DataFrame:
+        rows = fact.with_period(activity, self.cadence)
+        return fact.market_sums(rows, self.rules, self.settings, "period_start")
 
     def _reporting_kpis(self, levels: Sequence[str]) -> DataFrame:
         return kpis.monthly_kpis(self.reporting, self.outcomes, self.tenants, levels).select(

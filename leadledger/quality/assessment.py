@@ -43,6 +43,15 @@ def check_results(ledger: Ledger) -> DataFrame:
     return transform.unionByName(as_records(output, "output", "kpis"))
 
 
+def check_everything(ledger: Ledger) -> DataFrame:
+    """The report records of all three layers. The ledger should reuse its source cells."""
+    ledger.prepare("source_cells")
+    inputs, results = run_together(
+        ledger.tables.spark, lambda: check_inputs(ledger), lambda: check_results(ledger)
+    )
+    return inputs.unionByName(results)
+
+
 def freshness_records(state: DataFrame, as_of: datetime, settings: Settings) -> DataFrame:
     """One report record per tenant and gating producer, which fails unless that is fresh."""
     verdicts = source_freshness(state, as_of, settings)
@@ -87,7 +96,7 @@ def tab_records(tenants: DataFrame, tabs: DataFrame) -> DataFrame:
     problem = F.when((F.col("status") == "missing_tab") & is_needed, "the tab is missing").when(
         F.col("status") == "missing_columns", _lacking_columns()
     )
-    known = tabs.join(tenants, "tenant_id")
+    known = tabs.drop("lines").distinct().join(tenants, "tenant_id")
     return _gate_records(known, "source", COLUMNS_PRESENT, F.col("tab"), problem)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.config import ALL, ERROR
+from leadledger.functions.day_bitmaps import days_of
 from leadledger.ledger import Ledger
 from leadledger.operators.classify import label_ads
 from leadledger.operators.joins import of_tenants, skew_join
 from leadledger.quality.audits import date_gaps
-from leadledger.quality.ingestion import ADS, COLUMNS_PRESENT, SUMMARY
+from leadledger.quality.ingestion import ADS, COLUMNS_PRESENT, SUMMARY, checked_source
 from leadledger.quality.transform import share_groups
 from leadledger.sources import sheets
 
@@ -64,7 +65,8 @@ def _culprits(ledger: Ledger) -> DataFrame:
         .union(blame(negative, SUMMARY, "new_patients_non_negative", "month", "market"))
     )
 
-    gaps = date_gaps(ledger.traffic_days.withColumn("source", F.col("property")))
+    dated = ledger.source_evidence.withColumn("date", F.explode(days_of("days", "period_start")))
+    gaps = date_gaps(dated.withColumn("source", checked_source()))
     days = gaps.withColumn("day", F.explode(F.sequence("gap_start", "gap_end")))
     uneven = share_groups(ledger.attributed, ledger.settings).where("is_uneven")
     others = blame(days, F.col("source"), "date_continuity", "day").union(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadledger import Cadence, Ledger, Tables
+from leadledger.jobs.refresh import run_refresh
 from leadledger.operators.date_windows import keep_window
 from leadledger.operators.joins import skew_join
 from leadledger.operators.ordering import with_previous
@@ -93,6 +94,28 @@ def test_the_fact_scans_each_table_once_and_shuffles_only_sums(cluster, sample_d
     assert "Hint" not in fact._jdf.queryExecution().analyzed().toString()
 
 
+@pytest.mark.parametrize("dry_run, scans", [(True, 1), (False, 2)])
+def test_a_refresh_reads_each_raw_row_once_and_once_more_for_its_snapshot(
+    spark, sample_dir, warehouse, dry_run, scans
+):
+    tables, counters = Tables(spark, sample_dir), {}
+
+    def counted(name: str):
+        counter = counters[name] = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for rows in batches:
+                counter.add(len(rows))
+                yield rows
+
+        return tables[name].mapInArrow(count, tables[name].schema)
+
+    watched = tables.replacing(**{name: counted(name) for name in ("web_traffic", "ad_spend")})
+    run_refresh(watched, warehouse, NOW, dry_run=dry_run)
+    for name, counter in counters.items():
+        assert counter.value == scans * tables[name].count()
+
+
 @pytest.mark.parametrize("name", ["classified_traffic", "classified_ads"])
 def test_raw_rows_are_classified_where_they_are_read(spark, sample_dir, name):
     rows = QUERIES[name](spark, sample_dir)
@@ -123,7 +146,7 @@ def test_only_the_latest_pulls_are_parsed(spark):
     batches = frame(spark, "campaign_batches", batches)
     tenants = frame(spark, "tenants", [tenant()])
     for pulls in (extracts.traffic_pulls(pages), extracts.ad_pulls(batches, tenants)):
-        assert metric(pulls, "Generate.*from_json", "numOutputRows") == [1]
+        assert metric(pulls, "Generate.*from_json", "numOutputRows") == [1, 1]
 
 
 def test_matching_patients_takes_few_shuffles_and_reads_each_table_at_most_twice(
