@@ -17,6 +17,7 @@ from leadledger import Cadence, Ledger, Settings, Tables, Warehouse
 from leadledger.functions.dates import as_utc
 from leadledger.jobs import control, cycle, exports, extraction, history, refresh, site, staging
 from leadledger.operators.control import DASHBOARD_URL
+from leadledger.quality.pulls import pull_completeness
 from leadledger.session import build_session
 from leadledger.sources.landed import with_landed_files
 from leadledger.sources.sheets import staged_tabs
@@ -90,7 +91,21 @@ def refresh_staged(run: Run) -> None:
 
 def weekly_cycle(run: Run) -> None:
     """Stage ads, traffic and summaries, then refresh from what was staged."""
-    _print_counts(cycle.run_cycle(run.tables, run.warehouse, run.as_of, run.settings), "outcome")
+    as_of = run.options.resume and cycle.stopped_cycle(run.warehouse) or run.as_of
+    with_pages = run.options.with_pages
+    outcomes = cycle.run_cycle(run.tables, run.warehouse, as_of, run.settings, with_pages)
+    _print_counts(outcomes, "outcome")
+
+
+def quarantine(run: Run) -> None:
+    """Store the responses, dates and numbers that loading cannot read."""
+    _print_counts(staging.quarantine_unreadable(run.tables, run.warehouse), "reason")
+
+
+def check_pulls(run: Run) -> None:
+    """Count the newest traffic pulls by whether they seem whole."""
+    pulls = pull_completeness(run.tables["traffic_pages"], run.tables["web_traffic"], run.settings)
+    _print_counts(pulls, "verdict")
 
 
 def refresh_direct(run: Run) -> None:
@@ -102,7 +117,7 @@ def refresh_direct(run: Run) -> None:
 
 
 def render(run: Run) -> None:
-    """Write the dashboard pages of the published KPIs."""
+    """Publish the week's insights, and write the dashboard pages of the published KPIs."""
     cadence, tables = Cadence(run.options.cadence), run.tables
     if run.options.source == "staging":
         tables = staging.staged_tables(tables, run.warehouse)
@@ -110,10 +125,12 @@ def render(run: Run) -> None:
         tabs = staging.tab_tables(tables, staged_tabs(tables["sheet_files"]), run.as_of)
         tables = tabs.replacing(tenants=tables["tenants"])
     window_as_of = run.as_of.date() if cadence is Cadence.MONTHLY else None
-    ledger = Ledger(tables, run.settings, cadence, ["attributed", "intakes"], window_as_of)
+    reused = ["attributed", "intakes", "campaign_weeks"]
+    ledger = Ledger(tables, run.settings, cadence, reused, window_as_of)
+    ledger.prepare(*reused)
     warehouse = refresh.publication(run.warehouse, cadence)
     bundles = warehouse.table(layout.PUBLISHED_BUNDLES).read()
-    pages = site.render_site(bundles, ledger, warehouse)
+    pages = site.render_site(bundles, ledger, warehouse, run.as_of.date())
     logger.info("the pages to serve are in %s", site.current_site(warehouse))
     if run.options.base_url:
         url = F.concat(F.lit(run.options.base_url.rstrip("/") + "/"), "tenant_id", F.lit("/"))
@@ -204,7 +221,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--dry-run", **dry_run)
     add_sources(option)
 
-    command("cycle", weekly_cycle)
+    option = command("cycle", weekly_cycle)
+    option("--resume", action="store_true", help="finish the latest cycle instead, if it stopped")
+    option("--with-pages", action="store_true", help="also publish the insights and the pages")
+
+    command("quarantine", quarantine)
+    command("check-pulls", check_pulls)
 
     option = command("refresh-direct", refresh_direct)
     option("--dry-run", **dry_run)
