@@ -2,6 +2,9 @@
 
 Sums are kept by label and not by market. So the stream needs no rules, and a change to a tenant's
 market rules applies to all its history the next time that the fact is read.
+
+The running sums lie in Spark's state store. There is no watermark, so no row is too late, and a
+trigger reads and writes only the sums that its own rows touch.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from leadledger.functions.dates import week_start
 from leadledger.ledger import Ledger
 from leadledger.operators.classify import LABEL_KEY
-from leadledger.operators.fact import MEASURES, activity, measure_sums
+from leadledger.operators.fact import activity, measure_sums
 from leadledger.storage.table import TableSpec
 from leadledger.storage.warehouse import Warehouse
-from leadledger.streaming.runner import CATCH_UP, Pace, add_stored, follow
+from leadledger.streaming.runner import CATCH_UP, Pace, follow
 
 LABEL_WEEKS = TableSpec(
     "live/label_weeks",
@@ -35,13 +38,10 @@ def follow_weeks(ledger: Ledger, warehouse: Warehouse, pace: Pace = CATCH_UP) ->
         ledger.settings,
     )
     dated = landed.where(F.isnotnull("date")).withColumn("date", week_start("date"))
+    weeks = dated.groupBy(*LABEL_WEEKS.key).agg(*measure_sums())
 
-    def merge(batch: DataFrame, label: str) -> None:
-        weeks = batch.groupBy(*LABEL_WEEKS.key).agg(*measure_sums())
-        stored = table.read_range("date", batch)
-        table.upsert(add_stored(weeks, stored, LABEL_WEEKS.key, MEASURES), label=label)
-
-    return follow(dated.select(*LABEL_WEEKS.key, *MEASURES), merge, warehouse, "label_weeks", pace)
+    # A replayed batch must be computed for its state to be stored. Its totals are the same again.
+    return follow(weeks, lambda totals, _: table.upsert(totals), warehouse, "label_sums", pace)
 
 
 def current_fact(ledger: Ledger, warehouse: Warehouse) -> DataFrame:
