@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from leadledger.config import ALL, DEFAULTS, Settings
 from leadledger.functions.dates import hours_between, utc_day, utc_month, week_start
 from leadledger.functions.marketing import channel_of
-from leadledger.functions.numbers import ratio
 from leadledger.functions.text import is_present, normalized_key
 from leadledger.operators.ordering import as_of_join
 from leadledger.storage.scratch import materialize
@@ -68,55 +67,41 @@ def unique_contacts(leads: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def reactivation_engagement(
     sends: DataFrame, addresses: DataFrame, intakes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How lapsed patients respond to each tenant's mail `sequence`, and to '(all)' of them.
+    """Each mail sequence's `mails`, and how the lapsed patients among its recipients respond.
 
-    A mail counts if its recipient's latest intake lies at least `lapse_days` before it, so mails to
-    recent patients and to mere leads do not. A click implies an opening, and neither counts if it
-    is timed before the mail. A patient is reactivated by another intake within `return_days` after
-    a mail, and the days to that return run from the last such mail.
+    A recipient has lapsed if their latest intake lies at least `lapse_days` before the mail, so
+    recent patients and mere leads have not. An opening or a click counts unless it is timed before
+    the mail, and neither implies the other. A patient returns by another intake within
+    `return_days` after such a mail, opened or not.
     """
     known = addresses.where(is_present("email_key"))
     visits = known.join(intakes, ["tenant_id", "intake_id"]).select(*CONTACT, "intake_at")
     visits = materialize(visits.distinct())
 
-    def followed(time: str) -> Column:
-        return (F.col(time) >= F.col("sent_at")).eqNullSafe(True)
-
     def with_visit(mails: DataFrame, forward: bool) -> DataFrame:
         times = "sent_at", "intake_at"
-        return as_of_join(materialize(mails), visits, CONTACT, *times, F.col("intake_at"), forward)
+        return as_of_join(mails, visits, CONTACT, *times, F.col("intake_at"), forward)
 
-    mails = sends.where(is_present("email_key")).select(
+    mails = sends.select(
         "send_id",
         *CONTACT,
         "sent_at",
-        utm_tag("sequence_name").alias("sequence"),
-        (followed("opened_at") | followed("clicked_at")).alias("opened"),
-        followed("clicked_at").alias("clicked"),
+        normalized_key("sequence_name").alias("sequence_name"),
+        (F.col("opened_at") >= F.col("sent_at")).alias("openers"),
+        (F.col("clicked_at") >= F.col("sent_at")).alias("clickers"),
     )
+    mails, sequence = materialize(mails.distinct()), ["tenant_id", "sequence_name"]
     has_lapsed = hours_between("match", "sent_at") >= 24 * settings.lapse_days
-    to_lapsed = with_visit(mails.distinct(), forward=False).where(has_lapsed).drop("match")
-    days = hours_between("sent_at", "match") / 24
-    by_patient = (
-        with_visit(to_lapsed, forward=True)
-        .withColumn("sequence", F.explode(F.array_distinct(F.array("sequence", F.lit(ALL)))))
-        .groupBy(*CONTACT, "sequence")
-        .agg(
-            F.count("*").alias("mails"),
-            F.bool_or("opened").alias("opened"),
-            F.bool_or("clicked").alias("clicked"),
-            F.min(F.when(days <= settings.return_days, days)).alias("days_to_return"),
-        )
-    )
-    by_sequence = by_patient.groupBy("tenant_id", "sequence").agg(
-        F.sum("mails").alias("mails"),
-        F.count("*").alias("lapsed_patients"),
-        F.count_if("opened").alias("opened_patients"),
-        F.count_if("clicked").alias("clicked_patients"),
-        F.count("days_to_return").alias("reactivated_patients"),
-        F.avg("days_to_return").alias("mean_days_to_return"),
-    )
-    rates = {"open_rate": "opened", "click_rate": "clicked", "reactivation_rate": "reactivated"}
-    return by_sequence.withColumns(
-        {rate: ratio(f"{who}_patients", "lapsed_patients") for rate, who in rates.items()}
+    to_lapsed = with_visit(mails.where(is_present("email_key")), forward=False).where(has_lapsed)
+    returned = hours_between("sent_at", "match") <= 24 * settings.return_days
+    responses = ["openers", "clickers", "returned_patients"]
+    patients = (
+        with_visit(materialize(to_lapsed.drop("match")), forward=True)
+        .withColumn("returned_patients", returned)
+        .groupBy(*sequence, "email_key")
+        .agg(*[F.bool_or(name).alias(name) for name in responses])
+        .groupBy(*sequence)
+        .agg(F.count("*").alias("lapsed_patients"), *[F.count_if(n).alias(n) for n in responses])
     )
+    sent = mails.groupBy(*sequence).agg(F.count("*").alias("mails"))
+    return sent.join(patients, sequence, "left").fillna(0)

@@ -19,6 +19,9 @@ ROOT = "total_new_patients"
 SELF_REFERRALS = "self_referrals"
 ONLINE = "online"
 
+# A taxonomy of at most this many rows is climbed within one value, and a larger one by joins.
+MAX_GATHERED_NODES = 500
+
 # Each pass of the climb makes the known stretch above a node this many times as long.
 _HOPS_PER_PASS = 8
 
@@ -30,23 +33,12 @@ def lineages(tree: DataFrame) -> DataFrame:
 
     `sources` are those of them whose parent is the self-referrals category. Links may run to any
     depth, and may loop. The root is a node even if the taxonomy leaves it out.
-
-    Every node jumps along the stretches that the pass before found for the nodes above it, so
-    the number of passes grows only with the logarithm of the depth.
     """
-    root = tree.sparkSession.range(1).select(F.lit(ROOT).alias("category"))
-    tree = tree.unionByName(root, allowMissingColumns=True)
-    own, is_source = F.array("category"), F.col("next") == SELF_REFERRALS
-    stretches = tree.groupBy("category").agg(F.max("parent").alias("next")).select(
-        F.col("category").alias("node"),
-        own.alias("under"),
-        F.when(is_source, own).otherwise(F.array()).alias("sources"),
-        "next",
-    )
-    while True:
-        stretches = materialize(_climb(stretches))
-        if stretches.where(F.isnotnull("next")).isEmpty():
-            return stretches.drop("next")
+    root = tree.sparkSession.range(1, numPartitions=1).select(F.lit(ROOT).alias("category"))
+    links = tree.unionByName(root, allowMissingColumns=True)
+    if tree.count() <= MAX_GATHERED_NODES:
+        return _climb_gathered(_parents(links.coalesce(1)))
+    return _climb_by_jumps(_parents(links))
 
 
 def place_intakes(intakes: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -121,6 +113,38 @@ def self_referral_shares(placed: DataFrame, settings: Settings = DEFAULTS) -> Da
     )
 
 
+def _parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("category").agg(F.max("parent").alias("next"))
+
+
+def _climb_gathered(parents: DataFrame) -> DataFrame:
+    """Follow each node's links through a map of all of them."""
+    gathered = parents.selectExpr("map_from_entries(collect_list(struct(*))) AS parent")
+    step = "array_union(path, array_compact(array(parent[element_at(path, -1)])))"
+    return (
+        gathered.selectExpr("parent", "explode(map_keys(parent)) AS node")
+        .withColumn("under", F.expr("cast(array(node) AS array<string>)"))
+        .withColumn("under", F.expr(f"aggregate(map_keys(parent), under, (path, _) -> {step})"))
+        .withColumn("sources", F.expr(f"filter(under, name -> parent[name] = '{SELF_REFERRALS}')"))
+        .drop("parent")
+    )
+
+
+def _climb_by_jumps(parents: DataFrame) -> DataFrame:
+    """Jump along the stretches that the pass before found, so passes grow with the depth's log."""
+    own, is_source = F.array("category"), F.col("next") == SELF_REFERRALS
+    stretches = parents.select(
+        F.col("category").alias("node"),
+        own.alias("under"),
+        F.when(is_source, own).otherwise(F.array()).alias("sources"),
+        "next",
+    )
+    while True:
+        stretches = materialize(_climb(stretches))
+        if stretches.where(F.isnotnull("next")).isEmpty():
+            return stretches.drop("next")
+
+
 def _climb(stretches: DataFrame) -> DataFrame:
     """Lengthen each stretch. Its `next` name becomes null at the top, or once a loop is closed."""
     hops = stretches.selectExpr("node", "struct(under, sources, next) AS hop0")

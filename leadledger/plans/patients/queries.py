@@ -9,6 +9,7 @@ from leadledger.jobs.exports import export_conversions
 from leadledger.operators import contacts, kpis, leads, referrals
 from leadledger.operators.attribution import attribute_directly
 from leadledger.operators.identity import identity_groups
+from leadledger.operators.source_funnel import source_funnel
 
 
 def referral_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,12 @@ def campaign_patient_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.campaign_patient_cost(tables["ad_spend"], _matches(tables))
 
 
+def source_funnel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's leads, their confirmed patients and revenue, by channel, source and campaign."""
+    tables = Tables(spark, data_dir)
+    return source_funnel(tables["lead_captures"], _matches(tables), tables["tenants"])
+
+
 def offline_conversion_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

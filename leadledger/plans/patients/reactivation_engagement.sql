@@ -3,36 +3,22 @@ WITH visits AS (
     FROM intake_contacts JOIN patient_intakes USING (tenant_id, intake_id)
     WHERE email_key <> ''
 ),
-mails AS (
+sent AS (
     SELECT
-        send_id, tenant_id, email_key, sent_at,
-        coalesce(nullif({{typed_key: sequence_name}}, ''), '(not set)') AS name,
-        coalesce(clicked_at >= sent_at, false) AS clicked,
-        coalesce(opened_at >= sent_at OR clicked_at >= sent_at, false) AS opened,
+        send_id, tenant_id, email_key, sent_at, {{typed_key: sequence_name}} AS name,
+        opened_at >= sent_at AS opened, clicked_at >= sent_at AS clicked,
         max(intake_at) FILTER (intake_at <= sent_at) AS last_visit,
-        min(intake_at) FILTER (intake_at >= sent_at) AS next_visit
-    FROM mail_sends JOIN visits USING (tenant_id, email_key)
-    GROUP BY ALL
-),
-patients AS (
-    SELECT
-        tenant_id, email_key, sequence, count(*) AS mails, bool_or(opened) AS opened,
-        bool_or(clicked) AS clicked, min(wait) FILTER (wait <= 60) AS days_to_return
-    FROM (
-        SELECT
-            *, unnest(list_distinct([name, '(all)'])) AS sequence,
-            {{hours: sent_at; next_visit}} / 24 AS wait
-        FROM mails
-        WHERE {{hours: last_visit; sent_at}} >= 90 * 24
-    )
+        min(intake_at) FILTER (intake_at > sent_at) AS next_visit
+    FROM mail_sends LEFT JOIN visits USING (tenant_id, email_key)
     GROUP BY ALL
 )
 SELECT
-    tenant_id, sequence, sum(mails)::BIGINT AS mails, count(*) AS lapsed_patients,
-    count(*) FILTER (opened) AS opened_patients, count(*) FILTER (clicked) AS clicked_patients,
-    count(days_to_return) AS reactivated_patients, avg(days_to_return) AS mean_days_to_return,
-    opened_patients / lapsed_patients AS open_rate,
-    clicked_patients / lapsed_patients AS click_rate,
-    reactivated_patients / lapsed_patients AS reactivation_rate
-FROM patients
-GROUP BY tenant_id, sequence
+    tenant_id, name AS sequence_name, count(*) AS mails, count(DISTINCT lapsed) AS lapsed_patients,
+    count(DISTINCT lapsed) FILTER (opened) AS openers,
+    count(DISTINCT lapsed) FILTER (clicked) AS clickers,
+    count(DISTINCT lapsed) FILTER ({{hours: sent_at; next_visit}} <= 60 * 24) AS returned_patients
+FROM (
+    SELECT *, CASE WHEN {{hours: last_visit; sent_at}} >= 90 * 24 THEN email_key END AS lapsed
+    FROM sent
+)
+GROUP BY ALL

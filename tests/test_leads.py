@@ -131,8 +131,4 @@ def test_only_mail_to_a_lapsed_patient_counts_and_only_a_timely_return(spark):
     sends.append(mail(9, 96 * day, "returns", " Winter", clicked=96 * day))
     tables = {"mail_sends": sends, "intake_contacts": addresses, "patient_intakes": intakes}
     report = reactivation_engagement(*[frame(spark, name, tables[name] * 2) for name in tables])
-    assert rows_of(report) == [
-        (1, "(all)", 3, 2, 1, 1, 1, 60, 0.5, 0.5, 0.5),
-        (1, "recall", 2, 2, 0, 0, 0, None, 0, 0, 0),
-        (1, "winter", 1, 1, 1, 1, 1, 60, 1, 1, 1),
-    ]
+    assert rows_of(report) == [(1, "recall", 5, 2, 0, 0, 0), (1, "winter", 1, 1, 0, 1, 1)]
