@@ -9,14 +9,17 @@ for many passages, and only about 2 in every t nodes have room for a passage of
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from leadledger.llm.arrays import find, mix, offsets_of, ranges, runs
-from leadledger.llm.words import Words
 
 MAX_HASHES = 16
 
+# The tokens of several texts, and the offsets between the texts.
+Shingles = tuple[np.ndarray, np.ndarray]
+
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _POSITION_BITS = 32
@@ -43,6 +46,19 @@ class PassageRule:
         return self.min_words - self.shingle_words + 1
 
 
+class Windows(NamedTuple):
+    """The shortest passages of a window begin at its text's tokens from `start` up to `stop`.
+
+    The last of them ends before token `end`. A signature names a hash function and a token.
+    """
+
+    texts: np.ndarray
+    signatures: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    ends: np.ndarray
+
+
 def cartesian_nodes(hashes: np.ndarray, offsets: np.ndarray, min_width: int) -> np.ndarray:
     """The text, left end, position and exclusive right end of each node with a wide subtree.
 
@@ -63,25 +79,17 @@ def cartesian_nodes(hashes: np.ndarray, offsets: np.ndarray, min_width: int) ->
     return np.concatenate(levels, axis=1)
 
 
-def windows_of(words: Words, rule: PassageRule) -> np.ndarray:
-    """The text, signature, start, stop and end of the windows under every hash function.
-
-    The shortest passages of a window begin at the words from byte `start` up to byte `stop` of
-    its text, and the last of them ends at byte `end`. A signature modulo MAX_HASHES is the number
-    of its hash function.
-    """
-    tokens, offsets = words.shingles(rule.shingle_words)
+def windows_of(tokens: np.ndarray, offsets: np.ndarray, rule: PassageRule) -> Windows:
+    """The windows of all texts under every hash function."""
     found = []
     for number in range(rule.hashes):
         hashes = mix(tokens + number)
         texts, lefts, nodes, rights = cartesian_nodes(hashes, offsets, rule.min_tokens)
-        to_word, origins = words.offsets[texts] - offsets[texts], words.text_starts[texts]
-        first = np.maximum(lefts, nodes - rule.min_tokens + 1) + to_word
-        last = np.minimum(nodes, rights - rule.min_tokens) + to_word
+        starts = np.maximum(lefts, nodes - rule.min_tokens + 1) - offsets[texts]
+        lasts = np.minimum(nodes, rights - rule.min_tokens) - offsets[texts]
         signatures = tokens[nodes].view(np.int64) * MAX_HASHES + number
-        bounds = words.starts[first], words.starts[last + 1], words.ends[last + rule.min_words - 1]
-        found.append(np.stack([texts, signatures, *(bound - origins for bound in bounds)]))
-    return np.concatenate(found, axis=1)
+        found.append(np.stack([texts, signatures, starts, lasts + 1, lasts + rule.min_tokens]))
+    return Windows(*np.concatenate(found, axis=1))
 
 
 def deep_intervals(groups: np.ndarray, windows: np.ndarray, depth: int) -> np.ndarray:
@@ -113,83 +121,99 @@ def colliding_passages(
     return np.stack(spans)[:, np.unique(deep_intervals(chains, windows, depth)[0])]
 
 
-def similar_stretches(own: Words, source: Words, rule: PassageRule) -> np.ndarray:
-    """The row, start and end in bytes of what each text of `own` repeats of that of `source`.
+def surroundings(texts: np.ndarray, windows: np.ndarray, depth: int) -> np.ndarray:
+    """Each window that touches a stretch `depth` deep, and what it and its neighbours span."""
+    deep = deep_intervals(texts, windows, depth)
+    lows, highs = deep[0] << _POSITION_BITS | deep[1:3]
+    starts, stops, ends = texts << _POSITION_BITS | windows
+    kept = np.flatnonzero(np.searchsorted(lows, stops) > np.searchsorted(highs, starts, "right"))
+    order = np.argsort(starts)
+    ascending, reach = starts[order], np.maximum.accumulate(ends[order])
+    bounds = np.stack(
+        [
+            ascending[np.searchsorted(reach, starts[kept], "right")],
+            reach[np.searchsorted(ascending, ends[kept]) - 1],
+        ]
+    )
+    return np.vstack([kept, bounds & (1 << _POSITION_BITS) - 1])
+
+
+def similar_stretches(own: Shingles, source: Shingles, rule: PassageRule) -> np.ndarray:
+    """The first and last token of what each text of `own` repeats of that of `source`.
 
     Each occurrence of a token is paired with the same occurrence in the source. A shortest
     passage is then compared with the part of the source that its pairs span. Passages that reach
     the rule's Jaccard similarity are joined, and trimmed to their first and last paired token.
-    Longer ones are compared too, as they can be similar where no shortest one is.
+    Longer ones are compared too, as they can be similar where no shortest one is: each text from
+    its first pair to its last in whatever order, and the longest stretch from each pair on.
     """
-    size = rule.min_tokens
-    tokens, offsets = own.shingles(rule.shingle_words)
-    sought = _occurrences(tokens, offsets)
-    offered = _occurrences(*source.shingles(rule.shingle_words))
+    size, offsets, offered = rule.min_tokens, own[1], _occurrences(*source)
     order = np.argsort(offered)
-    places = find(offered[order], sought)
-    paired, partners = places >= 0, order[places].astype(np.int32)
-
+    found = find(offered[order], _occurrences(*own))
+    paired, partners = found >= 0, order[found].astype(np.int32)
     highest = _sliding_max(np.where(paired, partners, -1), size)
     lowest = -_sliding_max(np.where(paired, -partners, -len(order)), size)
-    before = offsets_of(paired)
+    shortest = _dense_passages(paired, offsets, np.maximum(highest - lowest + 1, size), rule)
+
+    places, partners = np.flatnonzero(paired), partners[paired].astype(np.int64)
+    firsts, common = runs(np.searchsorted(offsets, places, "right"))
+    steps = np.diff(places, prepend=0)
+    steps[firsts] = 1
+    # An edit that breaks shingles of one text breaks the overlapping ones of the other too.
+    least_steps = np.minimum(steps, rule.shingle_words)
+    span = np.maximum.reduceat(partners, firsts) - np.minimum.reduceat(partners, firsts) + 1
+    union = np.add.reduceat(steps, firsts) + np.maximum(span, np.add.reduceat(least_steps, firsts))
+    whole = np.stack([places[firsts], places[firsts + common - 1]])
+    whole = whole[:, 100 * common >= rule.percent * (union - common)]
+
+    # The steps between partners add up to their span if they keep their order, and else to more.
+    steps += np.maximum(np.abs(np.diff(partners, prepend=0)), least_steps)
+    longest = _longest_stretches(places, 100 - rule.percent * (steps - 1), firsts, rule)
+    return _joined([shortest, whole, longest], size)
+
+
+def possible_stretches(held: np.ndarray, offsets: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The first and last token of all that can be similar to a source with only `held` tokens."""
+    size, places = rule.min_tokens, np.flatnonzero(held)
+    firsts, _ = runs(np.searchsorted(offsets, places, "right"))
+    steps = np.diff(places, prepend=0)
+    gains = 100 - rule.percent * steps
+    # A source may lack a short run altogether, so its gap never costs more than the run gains.
+    begins, lengths = runs(places - np.arange(len(places)))
+    broken = np.minimum(steps[begins], rule.shingle_words) - 1
+    gains[begins] -= np.minimum(rule.percent * broken, 100 * lengths)
+    shortest = _dense_passages(held, offsets, np.broadcast_to(size, len(held)), rule)
+    return _joined([shortest, _longest_stretches(places, gains, firsts, rule)], size)
+
+
+def _dense_passages(
+    paired: np.ndarray, offsets: np.ndarray, source_spans: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """The first and last paired token of each run of similar shortest passages."""
+    size, before = rule.min_tokens, offsets_of(paired)
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - size + 1, 0))
     common = before[starts + size] - before[starts]
-    union = size + np.maximum(highest[starts] - lowest[starts] + 1, size) - common
-    starts = starts[100 * common >= rule.percent * union]
-
+    starts = starts[100 * common >= rule.percent * (size + source_spans[starts] - common)]
     firsts, lengths = _islands(starts, starts + size - 1)
-    paired_tokens = np.flatnonzero(paired)
-    first = paired_tokens[before[starts[firsts]]]
-    last = paired_tokens[before[starts[firsts + lengths - 1] + size] - 1]
-    longer = _long_stretches(paired_tokens, partners[paired].astype(np.int64), offsets, rule)
-    found = np.hstack([[first, last], longer])
-    found = found[:, found[1] - found[0] + 1 >= size]
-    first, last = found[:, np.argsort(found[0])]
-    reach = np.maximum.accumulate(last)
-    firsts, lengths = _islands(first, reach)
-    first, last = first[firsts], reach[firsts + lengths - 1]
+    numbers = before[starts[firsts]], before[starts[firsts + lengths - 1] + size] - 1
+    return np.flatnonzero(paired)[np.stack(numbers)]
 
-    rows = np.searchsorted(offsets, first, "right") - 1
-    to_word, origins = own.offsets[rows] - offsets[rows], own.text_starts[rows]
-    start, end = own.starts[first + to_word], own.ends[last + to_word + rule.shingle_words - 1]
-    return np.stack([rows, start - origins, end - origins])
 
-
-def possible_stretches(places: np.ndarray, rule: PassageRule) -> list[np.ndarray]:
-    """Of the ascending places of the tokens that any source has, those that can lie in a repeat.
-
-    A similar passage lacks at most (100 - percent) / (100 + percent) of its tokens, and joined
-    ones twice that share. Each array is one stretch that is long and dense enough for that.
-    """
-    if not len(places):
-        return []
-    missing = places - np.arange(len(places))
-    slack = 2 * (100 - rule.percent) * places - (100 + rule.percent) * missing
-    lasts = _furthest(slack, 2 * (100 - rule.percent))
-    starts = np.flatnonzero(places[lasts] - places + 1 >= rule.min_tokens)
-    reach = np.maximum.accumulate(lasts[starts])
-    return [places[starts[at] : reach[at + n - 1] + 1] for at, n in zip(*_islands(starts, reach))]
-
-
-def _long_stretches(
-    places: np.ndarray, partners: np.ndarray, offsets: np.ndarray, rule: PassageRule
+def _longest_stretches(
+    places: np.ndarray, gains: np.ndarray, firsts: np.ndarray, rule: PassageRule
 ) -> np.ndarray:
-    """The first and last token of similar stretches that begin and end with a pair.
+    """From each place, the furthest in its text up to which the gains add up to 0 or more."""
+    gains[firsts] = -100 * len(places)
+    return np.stack([places, places[_furthest(np.cumsum(gains), 100 - rule.percent)]])
 
-    Each text is tried from its first pair to its last, in whatever order the source has them. A
-    stray pair can spoil that, so the longest similar stretch from each pair on is taken as well.
-    """
-    firsts, common = runs(np.searchsorted(offsets, places, "right"))
-    whole = np.stack([places[firsts], places[firsts + common - 1]])
-    in_source = np.maximum.reduceat(partners, firsts) - np.minimum.reduceat(partners, firsts) + 1
-    union = whole[1] - whole[0] + 1 + in_source - common
 
-    # The steps between partners add up to their span if they keep their order, and else to more.
-    steps = np.diff(places, prepend=0) + np.abs(np.diff(partners, prepend=0))
-    gains = 100 - rule.percent * (steps - 1)
-    gains[firsts] = -100 * len(places)
-    lasts = _furthest(np.cumsum(gains), 100 - rule.percent)
-    return np.hstack([whole[:, 100 * common >= rule.percent * union], [places, places[lasts]]])
+def _joined(stretches: list[np.ndarray], min_tokens: int) -> np.ndarray:
+    found = np.hstack(stretches)
+    found = found[:, found[1] - found[0] + 1 >= min_tokens]
+    first, last = found[:, np.argsort(found[0], kind="stable")]
+    reach = np.maximum.accumulate(last)
+    firsts, lengths = _islands(first, reach)
+    return np.stack([first[firsts], reach[firsts + lengths - 1]])
 
 
 def _furthest(values: np.ndarray, margin: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadledger.storage.scratch import materialize
 
 MAX_BROADCAST_ROWS = 3_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -42,6 +43,13 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
+def broadcast_if_short(lists: DataFrame, column: str) -> DataFrame:
+    """Store ids that each have a list of bigints, and mark them for broadcast if they are small."""
+    stored = materialize(lists)
+    (size,) = stored.agg(F.sum(F.size(column).cast("bigint") * 8 + 48)).first()
+    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+
+
 def filter_by_id(docs: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
     """The documents whose `doc_id` is among the ids, or with `keep` false, all the others."""
     listed = broadcast_if_small(materialize(ids.select("doc_id")))

@@ -1,39 +1,30 @@
 """Removing the passages that a document repeats, exactly or nearly, from earlier documents.
 
 1. Every text becomes compact windows, and those whose signature no other document has are dropped.
-2. Each window is paired with the first one of its signature, so a passage in a million documents
-   makes a million pairs, not their square.
-3. An interval join finds where enough windows point to the same earlier document, and both
-   passages are compared token by token.
-4. The first holder of a signature may have it by chance. Where all signatures of a passage are
-   older but step 3 confirmed nothing, all holders are compared word for word by grouping. So no
-   exact repeat is ever missed.
-5. Words that are still left can only go if nearly all shingles around them are older. There, step
-   3 is repeated with every earlier holder that could add to what was found.
+2. All holders of a signature meet at one place, which is named after the first of them. So the
+   many signatures of a copied passage share a place, and its text is sent there once, as a piece.
+3. In each place, an interval join finds where enough windows of two pieces agree, and those
+   passages are compared token by token. `passage_tiles` keeps a crowded place in bounded tiles.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.llm import compact_windows
-from leadledger.llm.arrays import merge_spans, offsets_of, ranges, replace_spans, runs
-from leadledger.llm.compact_windows import MAX_HASHES, PassageRule
-from leadledger.llm.corpus import (
-    broadcast_if_small,
-    filter_by_id,
-    one_row_per_id,
-    text_bytes,
-    texts_of,
-)
+from leadledger.llm.arrays import merge_spans, mix, offsets_of, replace_spans, runs
+from leadledger.llm.compact_windows import PassageRule
+from leadledger.llm.corpus import broadcast_if_short, one_row_per_id, text_bytes, texts_of
 from leadledger.llm.parcels import scatter, shard_of, whole_shards
+from leadledger.llm.passage_tiles import PIECES, find_repeats
 from leadledger.llm.tasks import Batches, annotate, by_number, map_batches, text_batches
 from leadledger.llm.words import Words
 from leadledger.operators.joins import skew_join
@@ -41,13 +32,7 @@ from leadledger.storage.scratch import materialize
 
 SHARD_BYTES = 8 << 20
 
-_WINDOWS = "doc_id bigint, signature bigint, start int, stop int, end int"
-_PROPOSALS = (
-    "doc_id bigint, start int, stop int, end int,"
-    " source_id bigint, source_start int, source_end int"
-)
-_REPEATS = "doc_id bigint, start int, end int, source_id bigint"
-_LEFTOVERS = "doc_id bigint, start int, end int, passage bigint, needed int"
+_WINDOWS = "doc_id bigint, signature bigint, start int, stop int"
 _RESULT = (
     "n_words bigint, n_removed_words bigint, spans array<struct<start: bigint, end: bigint>>,"
     " source_ids array<bigint>, clean_text string"
@@ -59,35 +44,30 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     Words lie between ASCII white space, with A to Z in lower case. Every exact repeat of
     `min_words` words goes. A near repeat goes if enough min-hashes propose it and its similarity
-    is confirmed. Repeats within one document stay. These columns are added, in place of any with
-    the same names:
+    is confirmed, whichever earlier document has it. Repeats within one document stay. These
+    columns are added, in place of any with the same names:
 
         n_words, n_removed_words    the text's words, and those that go
         spans                       the stretches that go, as (start, end) in code points
-        source_ids                  the earlier documents in which they were found, ascending
+        source_ids                  earlier documents that together account for them, ascending
         clean_text                  the text without them
 
-    A null, empty or short text stays as it is, and so does a row without id. Of rows that share
-    an id, only the one with the greatest text is returned. An empty table gives no rows.
+    A null, empty or short text stays as it is, and so does a row without id. A text of any length
+    is searched whole. Of rows that share an id, only the one with the greatest text is returned.
+    An empty table gives no rows.
     """
     docs = one_row_per_id(docs)
     texts = texts_of(docs)
-    windows = materialize(_shared_windows(texts, rule))
-    proposals = materialize(_proposals(windows, rule))
-
-    confirmed = materialize(_confirm(proposals.where("source_id IS NOT NULL"), texts, rule))
-    # Equal passages agree under every hash function, so the first one's windows find them all.
-    first_hash = windows.where(F.pmod("signature", MAX_HASHES) == 0)
-    doubtful = _doubtful_windows(first_hash, proposals.where("source_id IS NULL"), confirmed)
-    exact = _exact_repeats(doubtful, first_hash, texts, rule).select(*confirmed.columns)
-    found = confirmed.union(materialize(exact))
-    further = _proposals_between(_other_holders(windows, found, texts, rule), windows, rule)
-    repeats = _by_document(found.union(_confirm(further, texts, rule))).alias("found")
+    routes = broadcast_if_short(_routes(materialize(_shared_windows(texts, rule)), rule), "routes")
+    pieces = materialize(map_batches(texts.join(routes, "doc_id"), _cut_pieces, PIECES))
 
+    listed = F.flatten(F.collect_set(F.array("start", "end", "source_id"))).alias("repeats")
+    repeats = find_repeats(pieces, rule).groupBy("doc_id").agg(listed)
+    repeats = broadcast_if_short(repeats, "repeats")
     marked = docs.drop("spans").alias("doc")
-    marked = marked.join(repeats, F.expr("doc.doc_id <=> found.doc_id"), "left")
+    marked = marked.join(repeats.alias("found"), F.expr("doc.doc_id = found.doc_id"), "left")
     marked = marked.select("doc.*", F.col("found.repeats").alias("spans"))
-    cut = annotate(marked, _cut, _RESULT, "text", "spans")
+    cut = annotate(marked, _cut_repeats, _RESULT, "text", "spans")
     return cut.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
@@ -99,169 +79,12 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return map_batches(by_number(parcels, "shard", shards), _drop_lone_windows, _WINDOWS)
 
 
-def _proposals(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """Passages with a likely source, and without one, those whose signatures are all older."""
-    firsts = windows.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("source")
-    )
-    paired = skew_join(windows, firsts, ["signature"]).where("source.doc_id < doc_id")
-    return _propose(paired, rule, "doc_id")
-
-
-def _proposals_between(pairs: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """The passages that each `doc_id` and `source_id` would propose if they were alone."""
-    own = filter_by_id(windows, pairs.select("doc_id").distinct())
-    offered = filter_by_id(windows, pairs.selectExpr("source_id AS doc_id").distinct())
-    signatures = own.groupBy("doc_id").agg(F.collect_set("signature").alias("signatures"))
-    held = offered.groupBy(F.col("doc_id").alias("source_id")).agg(
-        F.collect_set("signature").alias("held")
-    )
-    shared = (
-        skew_join(skew_join(pairs, signatures, ["doc_id"]), held, ["source_id"])
-        .select("doc_id", "source_id", F.array_intersect("signatures", "held").alias("shared"))
-        .where(F.size("shared") >= rule.min_collisions)
-        .select("doc_id", "source_id", F.explode("shared").alias("signature"))
-    )
-    firsts = offered.groupBy(F.col("doc_id").alias("source_id"), "signature").agg(
-        F.min(F.struct("doc_id", "start", "end")).alias("source")
-    )
-    paired = skew_join(shared, firsts, ["source_id", "signature"])
-    paired = skew_join(paired, own, ["doc_id", "signature"])
-    return materialize(_propose(paired, rule, "doc_id", "source_id").where("source_id IS NOT NULL"))
-
-
-def _propose(paired: DataFrame, rule: PassageRule, *keys: str) -> DataFrame:
-    pair = F.array("source.doc_id", "source.start", "source.end", "start", "stop", "end")
-    listed = paired.groupBy(*keys).agg(F.flatten(F.collect_list(pair)).alias("pairs"))
-    return map_batches(listed, partial(_join_intervals, rule), _PROPOSALS)
-
-
-def _confirm(proposals: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    own, source = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    offered = _with_passage(proposals.select(*source).toDF(*own), texts)
-    both = skew_join(proposals, _with_passage(proposals, texts), own)
-    both = skew_join(both, offered.toDF(*source, "source_text"), source)
-    compared = both.select("doc_id", "start", "source_id", "text", "source_text")
-    return map_batches(compared, partial(_compare, rule), _REPEATS)
-
-
-def _doubtful_windows(windows: DataFrame, older: DataFrame, confirmed: DataFrame) -> DataFrame:
-    """The parts of windows whose signatures are all older, but that were not confirmed."""
-    overlap = F.expr("w.doc_id = o.doc_id AND w.start < o.stop AND o.start < w.stop")
-    suspects = (
-        windows.alias("w")
-        .join(older.alias("o"), overlap)
-        .selectExpr(
-            "w.doc_id", "signature", "greatest(w.start, o.start) start", "least(w.end, o.end) end"
-        )
-    )
-    return _uncovered(suspects, confirmed)
-
-
-def _uncovered(suspects: DataFrame, repeats: DataFrame) -> DataFrame:
-    covered = F.expr("s.doc_id <=> r.doc_id AND r.start <= s.start AND s.end <= r.end")
-    return suspects.alias("s").join(repeats.alias("r"), covered, "anti")
-
-
-def _exact_repeats(
-    doubtful: DataFrame, windows: DataFrame, texts: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """The shortest passages of the doubtful windows that an earlier holder has word for word."""
-    holders = skew_join(windows, doubtful.select("signature").distinct(), ["signature"], "semi")
-    offered = _passages(_wordings(holders, texts), rule.min_words)
-    firsts = offered.groupBy("passage").agg(F.min("doc_id").alias("source_id"))
-    sought = _passages(_with_passage(doubtful, texts), rule.min_words)
-    return skew_join(sought, firsts, ["passage"]).where("source_id < doc_id")
-
-
-def _other_holders(
-    windows: DataFrame, found: DataFrame, texts: DataFrame, rule: PassageRule
-) -> DataFrame:
-    """Each `doc_id` with every earlier `source_id` that could make more of its words go.
-
-    Such a source has some of the shingles that are left, or bridges a gap between two repeats and
-    so holds a window there. The first holder of a wording stands for all of them.
-    """
-
-    def signatures(spans: DataFrame) -> DataFrame:
-        overlap = F.expr("w.doc_id = s.doc_id AND w.start < s.end AND s.start < w.end")
-        met = windows.alias("w").join(broadcast_if_small(spans).alias("s"), overlap, "semi")
-        return met.select("doc_id", "signature")
-
-    unsettled = materialize(_uncovered(_chains(windows, rule.min_collisions), found))
-    wanted = _narrow(signatures(unsettled).select("signature").distinct())
-    wordings = materialize(_wordings(_chains(windows.join(wanted, "signature", "semi"), 1), texts))
-    sought = materialize(_with_passage(unsettled, texts))
-    older = _older_shingles(sought, wordings, rule)
-    marked = sought.join(older, ["doc_id", "start"]).join(_by_document(found), "doc_id", "left")
-    left = materialize(map_batches(marked, partial(_leftovers, rule), _LEFTOVERS))
-
-    offered = _passages(wordings, rule.shingle_words).selectExpr("doc_id AS source_id", "passage")
-    offered = offered.join(_narrow(left.select("passage").distinct()), "passage", "semi")
-    by_shingle = (
-        skew_join(offered.distinct(), left.where("passage IS NOT NULL"), ["passage"])
-        .where("source_id < doc_id")
-        .groupBy("doc_id", "source_id", "needed")
-        .count()
-        .where("count >= needed")
-    )
-    gaps = signatures(left.where("passage IS NULL").select("doc_id", "start", "end"))
-    held = filter_by_id(windows, wordings.select("doc_id").distinct())
-    by_window = skew_join(held.selectExpr("doc_id AS source_id", "signature"), gaps, ["signature"])
-    pairs = by_shingle.select("doc_id", "source_id").union(by_window.select("doc_id", "source_id"))
-    return materialize(pairs.where("source_id < doc_id").distinct())
-
-
-def _older_shingles(sought: DataFrame, wordings: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each sought passage, as `older`, the places of the shingles that a lower id has too."""
-    offered = wordings.selectExpr("doc_id", "-1 AS start", "text")
-    both = sought.select("doc_id", "start", "text").union(offered)
-    # A text has several times as many shingles as windows.
-    shards = 4 * text_bytes(both) // SHARD_BYTES + 1
-    # What is sent depends on the batch, so a task that is run again needs the same order.
-    ordered = both.sortWithinPartitions("doc_id", "start")
-    parcels = scatter(ordered, partial(_address_shingles, rule, shards), shards)
-    schema = "doc_id bigint, start int, places array<int>"
-    parts = map_batches(by_number(parcels, "shard", shards), _keep_older_shingles, schema)
-    return parts.groupBy("doc_id", "start").agg(F.flatten(F.collect_list("places")).alias("older"))
-
-
-def _chains(windows: DataFrame, depth: int) -> DataFrame:
-    """The `start` and `end` of each run of overlapping windows that is `depth` deep somewhere."""
-    bounds = F.flatten(F.collect_list(F.array("start", "stop", "end"))).alias("windows")
-    listed = windows.groupBy("doc_id").agg(bounds)
-    return map_batches(listed, partial(_chain_windows, depth), "doc_id bigint, start int, end int")
-
-
-def _wordings(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct text of the spans, with the first document that has it."""
-    wordings = _with_passage(spans, texts).groupBy("text")
-    return wordings.agg(F.min("doc_id").alias("doc_id"), F.lit(0).alias("start"))
-
-
-def _passages(sliced: DataFrame, size: int) -> DataFrame:
-    """The hash of every run of `size` words."""
-    schema = "doc_id bigint, start int, end int, passage bigint"
-    return map_batches(sliced.select("doc_id", "start", "text"), partial(_word_runs, size), schema)
-
-
-def _with_passage(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct `doc_id`, `start` and `end`, with those bytes of the document as `text`."""
-    bounds = F.flatten(F.collect_set(F.array("start", "end"))).alias("bounds")
-    joined = texts.join(_narrow(spans.groupBy("doc_id").agg(bounds)), "doc_id")
-    each = joined.selectExpr("*", "explode(sequence(0, size(bounds) - 2, 2)) AS place")
-    start, end = F.expr("bounds[place]"), F.expr("bounds[place + 1]")
-    passage = F.substring(F.col("text").cast("binary"), start + 1, end - start)
-    return each.select("doc_id", start.alias("start"), end.alias("end"), passage.alias("text"))
-
-
-def _narrow(rows: DataFrame) -> DataFrame:
-    return broadcast_if_small(materialize(rows))
-
-
-def _by_document(repeats: DataFrame) -> DataFrame:
-    listed = F.collect_list(F.struct("start", "end", "source_id"))
-    return repeats.groupBy("doc_id").agg(listed.alias("repeats"))
+def _routes(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each document's `routes`: the place, start and end in words of each of its pieces."""
+    places = windows.groupBy("signature").agg(F.min("doc_id").alias("place"))
+    listed = F.flatten(F.collect_list(F.array("place", "start", "stop"))).alias("windows")
+    placed = skew_join(windows, places, ["signature"]).groupBy("doc_id").agg(listed)
+    return map_batches(placed, partial(_join_windows, rule), "doc_id bigint, routes array<bigint>")
 
 
 def _address_windows(rule: PassageRule, shards: int, batches: Batches) -> Iterator[np.ndarray]:
@@ -271,20 +94,20 @@ def _address_windows(rule: PassageRule, shards: int, batches: Batches) -> Iterat
     by document. So a hot signature brings its shard one record for each batch.
     """
     for batch in text_batches(batches):
-        windows = compact_windows.windows_of(Words.of(batch["text"]), rule)
-        rows, signatures, starts, stops, ends = windows[:, np.argsort(windows[0], kind="stable")]
+        shingles = Words.of(batch["text"]).shingles(rule.shingle_words)
+        windows = compact_windows.windows_of(*shingles, rule)
+        order = np.argsort(windows.texts, kind="stable")
+        rows, signatures, starts, stops, _ = (field[order] for field in windows)
         documents = batch["doc_id"].to_numpy()[rows]
         shared, is_first = _sharing(signatures, documents)
         targets = shard_of(np.where(shared & ~is_first, documents, signatures), shards)
-        extents = starts, stops - starts, ends - stops
-        yield np.stack([targets, documents, signatures, *extents, shared])
+        yield np.stack([targets, documents, signatures, starts, stops - starts, shared])
 
 
-def _drop_lone_windows(batches: Batches) -> Iterator[tuple]:
-    for records in whole_shards(batches):
-        shared, _ = _sharing(records[2], records[1])
-        kept = records[:, shared | (records[-1] > 0)]
-        yield kept[1], kept[2], *np.cumsum(kept[3:6], axis=0)
+def _drop_lone_windows(batches: Batches) -> Iterator[list]:
+    for _, documents, signatures, starts, widths, known_shared in whole_shards(batches):
+        kept = _sharing(signatures, documents)[0] | (known_shared > 0)
+        yield [field[kept] for field in (documents, signatures, starts, starts + widths)]
 
 
 def _sharing(signatures: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -295,132 +118,58 @@ def _sharing(signatures: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray,
     return shared[which], firsts[which] == np.arange(len(signatures))
 
 
-def _join_intervals(rule: PassageRule, batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        documents = batch["doc_id"].to_numpy()
-        pairs = batch["pairs"].flatten().to_numpy().reshape(-1, 6).T
-        rows = np.repeat(np.arange(len(batch)), batch["pairs"].value_lengths().to_numpy() // 6)
-        sources, partners, windows = pairs[0], pairs[1:3], pairs[3:]
-
-        found, *bounds = compact_windows.deep_intervals(rows, windows, rule.hashes)
-        yield documents[found], *bounds, *[pa.nulls(len(found))] * 3
-
-        numbered = rows << 32 | np.unique(sources, return_inverse=True)[1]
-        _, firsts, groups = np.unique(numbered, return_index=True, return_inverse=True)
-        found, starts, ends, *in_source = compact_windows.colliding_passages(
-            groups, windows, partners, rule.min_collisions
-        )
-        at = firsts[found]
-        yield documents[rows[at]], starts, pa.nulls(len(at)), ends, sources[at], *in_source
-
+def _triples(lists: pa.Array) -> tuple[np.ndarray, ...]:
+    """The row and the three members of each triple in flat lists of them."""
+    counts = lists.value_lengths().fill_null(0).to_numpy() // 3
+    return np.repeat(np.arange(len(lists)), counts), *lists.flatten().to_numpy().reshape(-1, 3).T
 
-def _compare(rule: PassageRule, batches: Batches) -> Iterator[tuple]:
-    for batch in text_batches(batches, "text", "source_text"):
-        own, source = Words.of(batch["text"]), Words.of(batch["source_text"])
-        rows, starts, ends = compact_windows.similar_stretches(own, source, rule)
-        found = batch.drop_columns(["text", "source_text"]).take(rows)
-        origins = found["start"].to_numpy()
-        yield found["doc_id"], origins + starts, origins + ends, found["source_id"]
 
-
-def _chain_windows(depth: int, batches: Batches) -> Iterator[tuple]:
+def _join_windows(rule: PassageRule, batches: Batches) -> Iterator[tuple]:
+    """Join the windows that go to one place. Neighbours come along, for the longer passages."""
     for batch in batches:
-        windows = batch["windows"].flatten().to_numpy().astype(np.int64).reshape(-1, 3).T
-        rows = np.repeat(np.arange(len(batch)), batch["windows"].value_lengths().to_numpy() // 3)
-        found, starts, ends, *_ = compact_windows.colliding_passages(rows, windows, windows, depth)
-        yield batch["doc_id"].to_numpy()[found], starts, ends
+        rows, places, starts, stops = _triples(batch["windows"])
+        windows = np.stack([starts, stops, stops + rule.min_tokens - 1])
+        kept, starts, ends = compact_windows.surroundings(rows, windows, rule.min_collisions)
+        numbered = rows[kept] << 32 | np.unique(places[kept], return_inverse=True)[1]
+        _, firsts, groups = np.unique(numbered, return_index=True, return_inverse=True)
+        spans = np.stack([starts, ends, ends])
+        groups, starts, ends, *_ = compact_windows.colliding_passages(groups, spans, spans, 1)
 
+        members = kept[firsts[groups]]
+        routes = np.column_stack([places[members], starts, ends + rule.shingle_words - 1])
+        begins, counts = runs(rows[members])
+        listed = pa.LargeListArray.from_arrays(3 * offsets_of(counts), routes.ravel())
+        yield batch["doc_id"].take(rows[members[begins]]), listed
 
-def _address_shingles(rule: PassageRule, shards: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Send each shingle to its shard, with its passage's start plus one, or 0 if it is offered.
 
-    Those that the batch already shows to be older are spread by document, as hot windows are.
-    """
-    for batch in text_batches(batches):
-        tokens, offsets = Words.of(batch["text"]).shingles(rule.shingle_words)
-        rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
-        # Shorter hashes pack better, and a clash can only cause a needless comparison.
-        keys = (tokens >> 24).view(np.int64)
-        order = np.argsort(keys)
-        keys, rows = keys[order], rows[order]
-        documents, starts = batch["doc_id"].to_numpy()[rows], batch["start"].to_numpy()[rows] + 1
-        older, sought = _follows_another(keys, documents), starts > 0
-        targets = shard_of(np.where(older, documents, keys), shards)
-        places = (order - offsets[rows]) * sought
-        yield np.stack([targets, keys, documents, starts, places, older])[:, sought | ~older]
-
-
-def _keep_older_shingles(batches: Batches) -> Iterator[tuple]:
-    for records in whole_shards(batches):
-        order = np.argsort(records[1])
-        older = _follows_another(records[1, order], records[2, order]) | (records[5, order] > 0)
-        kept = records[2:5, order[older & (records[3, order] > 0)]]
-        documents, starts, places = kept[:, np.lexsort(kept[1::-1])]
-        firsts, counts = runs(documents, starts)
-        listed = pa.LargeListArray.from_arrays(offsets_of(counts), np.ascontiguousarray(places))
-        yield documents[firsts], starts[firsts] - 1, listed
-
-
-def _follows_another(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Whether a lower document has the same key. The keys ascend."""
-    firsts, counts = runs(keys)
-    return documents > np.repeat(np.minimum.reduceat(documents, firsts), counts)
-
-
-def _leftovers(rule: PassageRule, batches: Batches) -> Iterator[tuple]:
-    """The older shingles that could still go, and without `passage`, the gaps between repeats.
-
-    A source must have `needed` of a stretch's shingles that are left, even if it has all others.
-    """
-    least = -(-rule.percent * rule.min_tokens // 100)
-    for batch in text_batches(batches):
-        words = Words.of(batch["text"])
-        tokens, offsets = words.shingles(rule.shingle_words)
-        shifts = batch["start"].to_numpy() - words.text_starts[:-1]
-        left = []
-        for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
-            older = np.sort(batch["older"][row].values.to_numpy()).astype(np.int64)
-            for places in compact_windows.possible_stretches(older, rule):
-                repeats = batch["repeats"][row].as_py() or []
-                gone = merge_spans((repeat["start"], repeat["end"]) for repeat in repeats)
-                firsts = words.offsets[row] + places
-                starts = words.starts[firsts] + shifts[row]
-                ends = words.ends[firsts + rule.shingle_words - 1] + shifts[row]
-                lows, highs = np.array([(-1, -1), *gone]).T
-                stays = ends > highs[np.searchsorted(lows, starts, "right") - 1]
-                hashes = np.unique(tokens[offsets[row] + places[stays]]).view(np.int64)
-                needed = max(least - len(places) + len(hashes), 1)
-                left += [(doc_id, None, None, token, needed) for token in hashes.tolist()]
-                for gap in zip(highs[1:-1].tolist(), lows[2:].tolist()):
-                    first, last = np.searchsorted(words.starts, np.array(gap) - shifts[row])
-                    if starts[0] < gap[0] and gap[1] < ends[-1] and first < last:
-                        left.append((doc_id, *gap, None, None))
-        if left:
-            yield tuple(zip(*left))
-
-
-def _word_runs(size: int, batches: Batches) -> Iterator[tuple]:
+def _cut_pieces(batches: Batches) -> Iterator[tuple]:
     for batch in text_batches(batches):
-        words = Words.of(batch["text"])
-        passages, offsets = words.shingles(size)
-        each = partial(np.repeat, repeats=np.diff(offsets))
-        firsts = ranges(words.offsets[:-1], np.diff(offsets))
-        shift = each(batch["start"].to_numpy() - words.text_starts[:-1])
-        starts, ends = words.starts[firsts], words.ends[firsts + size - 1]
-        yield each(batch["doc_id"].to_numpy()), starts + shift, ends + shift, passages.view("i8")
-
-
-def _cut(texts: pa.Array, repeats: pa.Array) -> tuple:
+        words, (rows, places, starts, ends) = Words.of(batch["text"]), _triples(batch["routes"])
+        origins, data = words.offsets[rows], words.data.tobytes()
+        lows, highs = words.starts[origins + starts], words.ends[origins + ends - 1]
+        texts = [data[low:high] for low, high in zip(lows.tolist(), highs.tolist())]
+        # A document's own equal pieces stay apart, as none of them is a repeat of another.
+        hashes, seen = [], Counter()
+        for piece in zip(rows.tolist(), places.tolist(), texts):
+            hashes.append(xxhash.xxh3_64_intdigest(piece[2], seen[piece]))
+            seen[piece] += 1
+        wordings = (np.array(hashes, np.uint64) + mix(places.copy())).view(np.int64)
+        yield places, wordings, batch["doc_id"].take(rows), starts, ends, highs - lows, texts
+
+
+def _cut_repeats(texts: pa.Array, repeats: pa.Array) -> tuple:
     words = Words.of(texts)
     removed, clean = [0] * len(texts), [None] * len(texts)
     spans, sources = [[]] * len(texts), [[]] * len(texts)
-    rows = pc.list_parent_indices(repeats).to_numpy()
-    starts, ends, source_ids = (field.to_pylist() for field in repeats.flatten().flatten())
+    rows, *fields = _triples(repeats)
+    starts, ends, source_ids = (field.tolist() for field in fields)
     for first, count in zip(*runs(rows)):
         row, own = rows[first], slice(first, first + count)
-        merged = np.array(merge_spans(zip(starts[own], ends[own])))
-        removed[row] = np.diff(np.searchsorted(words.starts, merged + words.text_starts[row])).sum()
-        spans[row] = list(map(tuple, words.code_points(row, merged).tolist()))
+        lows, highs = np.array(merge_spans(zip(starts[own], ends[own]))).T + words.offsets[row]
+        bounds = np.column_stack([words.starts[lows], words.ends[highs - 1]])
+        removed[row] = (highs - lows).sum()
+        bounds = words.code_points(row, bounds - words.text_starts[row])
+        spans[row] = list(map(tuple, bounds.tolist()))
         sources[row] = sorted(set(source_ids[own]))
         clean[row] = replace_spans(texts[row].as_py(), spans[row], "")
     return words.counts, removed, spans, sources, clean

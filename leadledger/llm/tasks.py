@@ -99,6 +99,22 @@ def text_batches(
             yield batch[part]
 
 
+def whole_groups(batches: Batches, key: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows that are in order of a key, in batches of about `limit` bytes that split no group."""
+    held, size = [], 0
+    for batch in text_batches(batches, limit=limit):
+        keys = batch[key].to_numpy()
+        if size >= limit:
+            rest = int(np.searchsorted(keys, held[-1][key][-1].as_py(), "right"))
+            if rest < len(batch):
+                yield pa.concat_batches([*held, batch[:rest]])
+                held, size, batch = [], 0, batch[rest:]
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def even_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of items whose sizes add up to the limit at most, or of one larger."""
     start = 0

@@ -11,17 +11,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadledger.llm import substring_dedup
+from leadledger.llm import passage_tiles, substring_dedup
 from leadledger.llm.arrays import mix, offsets_of
 from leadledger.llm.compact_windows import (
     PassageRule,
     cartesian_nodes,
     deep_intervals,
+    possible_stretches,
     similar_stretches,
 )
 from leadledger.llm.substring_dedup import remove_repeated_passages
 from leadledger.llm.words import Words
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
+from tests.compare import measured_stages
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, words_of
 
 
 def exact_repeats(texts, size):
@@ -115,6 +117,14 @@ def variant(doc_id, passage, changed):
     return doc_id, " ".join(words)
 
 
+def template_variants(count):
+    return [(n, " ".join(edited(prose("template", 100), n, 4))) for n in range(count)]
+
+
+def shingles_of(texts):
+    return Words.of(pa.array(texts)).shingles(5)
+
+
 def test_earlier_holders_that_do_not_match_hide_no_near_copy(spark):
     misleading, pairs = [], []
     for number in range(60):
@@ -142,13 +152,76 @@ def test_a_long_passage_is_similar_though_none_of_its_shortest_ones_is():
         (variant(1, passage, (20, 39, 40, 60))[1], source, None),
         (" ".join(passage[:49]), source, None),
     ]
-    own, sources = (Words.of(pa.array([case[side] for case in cases])) for side in (0, 1))
-    found = similar_stretches(own, sources, PassageRule()).T
-    assert [(row, cases[row][0].encode()[start:end].decode()) for row, start, end in found] == [
-        (row, case[2]) for row, case in enumerate(cases) if case[2]
-    ]
-    unrelated = (Words.of(pa.array([text])) for text in (source, stray))
-    assert not similar_stretches(*unrelated, PassageRule()).size
+    own, sources = (shingles_of([case[side] for case in cases]) for side in (0, 1))
+    found = []
+    for first, last in similar_stretches(own, sources, PassageRule()).T:
+        row = np.searchsorted(own[1], first, "right") - 1
+        words = cases[row][0].split()[first - own[1][row] : last - own[1][row] + 5]
+        found.append((row, " ".join(words)))
+    assert found == [(row, case[2]) for row, case in enumerate(cases) if case[2]]
+    assert not similar_stretches(shingles_of([source]), shingles_of([stray]), PassageRule()).size
+
+
+@given(st.integers(0, 10**6))
+@settings(deadline=None, max_examples=300)
+def test_the_bound_holds_all_that_any_source_with_fewer_tokens_confirms(seed):
+    rng, source = random.Random(seed), prose(seed, 300)
+    copy = list(source)
+    for edit in range(rng.randrange(8)):
+        at = rng.randrange(len(copy))
+        copy[at : at + rng.randrange(4)] = prose(f"edit{edit}", rng.choice([0, 1, 1, 12]))
+    own, offered = shingles_of([" ".join(copy)]), shingles_of([" ".join(source)])
+    held = np.isin(own[0], offered[0]) | np.array([rng.random() < 0.1 for _ in own[0]])
+    bounds = possible_stretches(held, own[1], PassageRule()).T
+    for first, last in similar_stretches(own, offered, PassageRule()).T:
+        assert any(low <= first and last <= high for low, high in bounds)
+
+
+def test_near_repeats_are_found_as_by_comparing_all_windows_of_all_pairs(spark):
+    rng, texts = random.Random(3), {}
+    for doc_id in range(150):
+        passage = edited(prose(f"family{doc_id % 15}", 90), doc_id, rng.randint(1, 3))
+        texts[doc_id] = " ".join(prose(doc_id, rng.randrange(20)) + passage)
+    windows, expected = [], {}
+    for doc_id, text in texts.items():
+        words = text.split()
+        tokens = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        own = [frozenset(tokens[at : at + 46]) for at in range(len(tokens) - 45)]
+        for at, window in enumerate(own):
+            fitting = (other for other in windows if {tokens[at], tokens[at + 45]} <= other)
+            if any(5 * len(window & other) >= 4 * len(window | other) for other in fitting):
+                expected.setdefault(doc_id, set()).update(range(at, at + 50))
+        windows += own
+    exact = exact_repeats(texts, 50)
+    near = {n: words - exact[n] for n, words in expected.items() if words - exact[n]}
+    result = by_id(remove_repeated_passages(documents(spark, texts.items())))
+    caught = sum(words <= removed_words(result[doc_id]) for doc_id, words in near.items())
+    assert len(near) > 80 and caught >= 0.95 * len(near)
+
+
+def test_a_crowded_place_loses_the_same_words_in_many_tiles_as_in_one(spark, monkeypatch):
+    rng, rows = random.Random(8), template_variants(150)
+    for doc_id in range(150, 400):
+        around = [prose(rng.random(), 30) + prose(rng.random(), 3, 4) for _ in range(2)]
+        shared = prose("hot", 45 + doc_id % 2 * 25)
+        rows.append((doc_id, " ".join(around[0] + shared + around[1][::-1])))
+    docs = documents(spark, rows + [(1000 + doc_id, text) for doc_id, text in rows[::9]])
+    whole = by_id(remove_repeated_passages(docs))
+    monkeypatch.setattr(passage_tiles, "TILE_BYTES", 12_000)
+    tiled = by_id(remove_repeated_passages(docs))
+    assert {n: row.spans for n, row in tiled.items()} == {n: row.spans for n, row in whole.items()}
+    must_go = exact_repeats({n: row.text for n, row in tiled.items()}, 50)
+    assert all(must_go[n] <= removed_words(row) for n, row in tiled.items())
+
+
+def test_shuffled_rows_grow_in_step_with_the_variants_of_a_template(spark):
+    def shuffled(count):
+        docs = documents(spark, template_variants(count))
+        with measured_stages(spark) as stages:
+            remove_repeated_passages(docs).collect()
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert 0 < shuffled(400) < 4.5 * shuffled(100)
 
 
 def test_the_length_limit_and_odd_rows(spark):
