@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Hashable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 _ROOT = 0
 
@@ -12,13 +15,13 @@ class SuffixAutomaton:
 
     A window is `window` consecutive words of an item, or the whole of a shorter item. A state
     stands for the suffixes of one run that are longer than the run of the state it links to.
+    Once built, it is kept in flat arrays of about 50 bytes for each word.
     """
 
     def __init__(self, items: Iterable[tuple[Hashable, Sequence[int]]], window: int):
         self._window = window
         self._next: list[dict[int, int]] = [{}]
-        self._link = [-1]
-        self._length = [0]
+        self._link, self._length = array("i", [-1]), array("i", [0])
         items = list(items)
         for _, words in items:
             state = _ROOT
@@ -26,15 +29,21 @@ class SuffixAutomaton:
                 state = self._extend(state, word)
         self._index_windows(items)
 
+        moves = [move for own in self._next for move in sorted(own.items())]
+        self._first_move = array("i", accumulate(map(len, self._next), initial=0))
+        self._move_words = array("Q", (word for word, _ in moves))
+        self._move_targets = array("i", (target for _, target in moves))
+        del self._next
+
     def windows_in(self, words: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
         """Stream words through, giving (start, end, window state, longest match) for each hit."""
-        moves, links, lengths = self._next, self._link, self._length
+        links, lengths = self._link, self._length
         state = matched = 0
         for end, word in enumerate(words, 1):
-            while state != _ROOT and word not in moves[state]:
+            while (target := self._move(state, word)) == _ROOT and state != _ROOT:
                 state = links[state]
                 matched = lengths[state]
-            state = moves[state].get(word, _ROOT)
+            state = target
             matched = matched + 1 if state != _ROOT else 0
 
             hit = self._nearest_window[state]
@@ -46,7 +55,15 @@ class SuffixAutomaton:
 
     def items_of(self, window_states: Iterable[int]) -> set:
         """The items that have any of the windows."""
-        return set().union(*(self._items[state] for state in window_states))
+        first, holders = self._first_holder, self._holders
+        numbers = (n for state in window_states for n in holders[first[state] : first[state + 1]])
+        return {self._item_ids[number] for number in numbers}
+
+    def _move(self, state: int, word: int) -> int:
+        """The state that a word leads to, or the root if it leads nowhere."""
+        stop = self._first_move[state + 1]
+        at = bisect_left(self._move_words, word, self._first_move[state], stop)
+        return self._move_targets[at] if at < stop and self._move_words[at] == word else _ROOT
 
     def _extend(self, last: int, word: int) -> int:
         if word in self._next[last]:
@@ -79,16 +96,17 @@ class SuffixAutomaton:
 
     def _index_windows(self, items: list[tuple[Hashable, Sequence[int]]]) -> None:
         """Find for each state the nearest one along its links that holds a window."""
-        ends = [(item, state) for item, words in items for state in self._window_ends(words)]
+        self._item_ids = [item for item, _ in items]
+        ends = [(n, end) for n, (_, words) in enumerate(items) for end in self._window_ends(words)]
         short = {state for _, state in ends if self._length[state] < self._window}
-        self._nearest_window = nearest = [_ROOT] * len(self._next)
+        self._nearest_window = nearest = array("i", [_ROOT]) * len(self._next)
         for state in sorted(range(1, len(nearest)), key=self._length.__getitem__):
             link = self._link[state]
             holds = state in short or self._length[link] < self._window <= self._length[state]
             nearest[state] = state if holds else nearest[link]
-        self._items: dict[int, list] = {}
-        for item, state in dict.fromkeys((item, nearest[state]) for item, state in ends):
-            self._items.setdefault(state, []).append(item)
+        held = sorted({(nearest[state], number) for number, state in ends})
+        self._holders = array("i", (number for _, number in held))
+        self._first_holder = array("i", (bisect_left(held, (n,)) for n in range(len(nearest) + 1)))
 
     def _window_ends(self, words: Sequence[int]) -> Iterator[int]:
         """The state that is reached at the last word of each of an item's windows."""

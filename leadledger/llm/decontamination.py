@@ -2,31 +2,51 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.llm.arrays import merge_spans, replace_spans
+from leadledger.llm.arrays import merge_spans, replace_spans, runs
 from leadledger.llm.automaton import SuffixAutomaton
 from leadledger.llm.corpus import text_bytes
-from leadledger.llm.tasks import annotate
+from leadledger.llm.tasks import (
+    Batches,
+    annotate,
+    by_number,
+    map_batches,
+    text_batches,
+    whole_groups,
+)
 from leadledger.llm.words import NOT_ALPHANUMERIC, Words
+from leadledger.operators.joins import skew_join
 from leadledger.storage.scratch import materialize
 
 MAX_AUTOMATON_BYTES = 2 << 20
+MAX_BROADCAST_BYTES = 256 << 20
+LANE_BYTES = 64 << 20
 
 # The ellipsis counts as a word, so the two sides of a cut do not join into a new window.
 CUT_MARK = "[…]"
 
 _SIEVE_BITS = 22
-_SPANS = "array<struct<start: bigint, end: bigint>>"
+_SIEVE_BYTES = 1 << _SIEVE_BITS - 3
+
+
+class _Match(NamedTuple):
+    """A run of a text's words that are hit, the longest match in it, and the items that hit it."""
+
+    start: int
+    end: int
+    longest: int
+    items: list
 
 
 def decontaminate(
@@ -35,6 +55,7 @@ def decontaminate(
     window: int = 10,
     max_hit_share: float = 0.5,
     max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Stream every text through a suffix automaton of the benchmark's `item_id` and `text`.
 
@@ -49,28 +70,37 @@ def decontaminate(
         clean_text        the text with CUT_MARK in place of each span
         kept              false if more than `max_hit_share` of the words are hit
 
-    The corpus is not shuffled. An automaton is broadcast only after its items are found to have
-    `max_automaton_bytes` at most. A larger benchmark is split, and takes a pass for each part.
+    Executors build one automaton for about every `max_automaton_bytes` of items. If all of them
+    fit into `max_broadcast_bytes`, they are run in one pass and nothing is shuffled. Otherwise only
+    their sieves go to the texts, and the stretches that pass go to their automaton. The texts are
+    never stored in between.
 
-    A null or empty text has no words, stays as it is and is kept. Each row is judged on its own,
-    whatever its id. Items without words match nothing, repeated ones count once, and one without
-    id hits words but is not listed. An empty benchmark leaves all texts alone.
+    A null or empty text has no words, stays as it is and is kept, and one of any length is searched
+    whole. Each row is judged on its own, whatever its id, and an empty table gives no rows. Items
+    without words match nothing, repeated ones count once, and one without id hits words but is not
+    listed. An empty benchmark leaves all texts alone.
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
     item_list = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
-    carried = {"longest_match": "bigint", "item_ids": item_list, "spans": _SPANS}
-    schema = ", ".join(f"{name} {kind}" for name, kind in carried.items())
-    schema = f"n_words bigint, n_hit bigint, {schema}, clean_text string"
-
-    items = benchmark.select("item_id", "text").distinct()
-    earlier = [F.lit(None).cast(kind) for kind in carried.values()]
-    for number, part in enumerate(_bounded_parts(items, max_automaton_bytes)):
-        matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(part.toArrow(), window))
-        docs = materialize(docs) if number else docs
-        docs = annotate(docs, partial(_scan, matcher), schema, "text", *earlier)
-        earlier = list(carried)
-    return docs.withColumns(
+    schema = f"""
+        n_words bigint, n_hit bigint, longest_match bigint, item_ids {item_list},
+        spans array<struct<start: bigint, end: bigint>>, clean_text string
+    """
+    parts, count = _build_parts(benchmark, window, max_automaton_bytes)
+    (size,) = parts.agg(F.sum(F.length("automaton") + F.length("sieve"))).first()
+    if (size or 0) <= max_broadcast_bytes:
+        loaded = [tuple(map(pickle.loads, row)) for row in parts.drop("part").collect()]
+        scan = partial(_scan, docs.sparkSession.sparkContext.broadcast(loaded))
+        scanned = annotate(docs, scan, schema, "text")
+    else:
+        per_pass = max(max_broadcast_bytes // _SIEVE_BYTES, 1)
+        found = _matches_at_parts(docs, parts, range(0, count, per_pass), item_list).alias("found")
+        marked = docs.drop("spans").alias("doc")
+        marked = marked.join(found, _digest("doc.text").eqNullSafe(F.col("found.digest")), "left")
+        marked = marked.select("doc.*", F.col("found.matches").alias("spans"))
+        scanned = annotate(marked, _apply_matches, schema, "text", "spans")
+    return scanned.withColumns(
         {
             "clean_text": F.coalesce("clean_text", "text"),
             "kept": F.col("n_hit") <= max_hit_share * F.col("n_words"),
@@ -78,84 +108,156 @@ def decontaminate(
     )
 
 
-def _bounded_parts(items: DataFrame, limit: int, depth: int = 0) -> Iterator[DataFrame]:
-    """Split the items by a hash until each part has at most `limit` bytes, or is one item."""
-    size = text_bytes(items)
-    if size <= limit or items.count() == 1:
-        yield items
-        return
-    parts = size // limit + 1
-    part_of = F.pmod(F.xxhash64(F.lit(depth), F.to_json(F.struct("item_id", "text"))), parts)
-    for part in range(parts):
-        yield from _bounded_parts(items.where(part_of == part), limit, depth + 1)
-
-
-class _Matcher:
-    """An automaton, with two sieves that spare it the stretches in which nothing can match."""
-
-    def __init__(self, items: pa.Table, window: int):
-        words = Words.of(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        sequences = [part.tolist() for part in np.split(words.hashes, words.offsets[1:-1])]
-        self.automaton = SuffixAutomaton(zip(items["item_id"].to_pylist(), sequences), window)
-        sizes = np.minimum(np.repeat(words.counts, words.counts), window)
-        self._shortest = int(sizes[sizes > 1].min(initial=window))
-        self._pairs, self._singles = np.zeros((2, 1 << _SIEVE_BITS), bool)
-        self._pairs[_pair_slots(words.hashes)] = True
-        self._singles[_slots(words.hashes[sizes == 1])] = True
-
-    def hits(self, words: Words) -> dict[int, list[tuple[int, int, int, int]]]:
-        """The automaton's hits by text, with start and end as numbers of the batch's words."""
-        found = defaultdict(list)
-        starts, stops = self._stretches(words)
-        texts = np.searchsorted(words.offsets, starts, "right") - 1
-        for text, base, stop in zip(texts.tolist(), starts.tolist(), stops.tolist()):
-            for start, end, *rest in self.automaton.windows_in(words.hashes[base:stop].tolist()):
-                found[text].append((base + start, base + end, *rest))
-        return found
-
-    def _stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The runs of words that may hold a window: no match spans a pair that no item has."""
-        begins = np.ones(len(words.hashes) + 1, bool)
-        begins[1:-1] = ~self._pairs[_pair_slots(words.hashes)]
+class _Sieve:
+    """Bits for the items' word pairs and one-word items. No match spans a pair that none has."""
+
+    def __init__(self, items: Words, window: int):
+        sizes = np.minimum(np.repeat(items.counts, items.counts), window)
+        self._shortest, self._has_singles = int(sizes[sizes > 1].min(initial=window)), 1 in sizes
+        marks = np.zeros(1 << _SIEVE_BITS, bool)
+        marks[_pair_slots(items)] = marks[_slots(items.hashes[sizes == 1])] = True
+        self._bits = np.packbits(marks)
+
+    def stretches(self, words: Words, pair_slots: np.ndarray) -> Iterator[tuple]:
+        """The text, the place in it, and the words of each run that may hold a window."""
+        marks, begins = np.unpackbits(self._bits).view(bool), np.ones(len(words.hashes) + 1, bool)
+        begins[1:-1] = ~marks[pair_slots]
         begins[words.offsets] = True
         edges = np.flatnonzero(begins)
         wanted = np.diff(edges) >= self._shortest
-        if self._singles.any():
-            singles = np.flatnonzero(self._singles[_slots(words.hashes)])
+        if self._has_singles:
+            singles = np.flatnonzero(marks[_slots(words.hashes)])
             wanted[np.searchsorted(edges, singles, "right") - 1] = True
-        return edges[:-1][wanted], edges[1:][wanted]
+        starts, stops = edges[:-1][wanted], edges[1:][wanted]
+        texts = np.searchsorted(words.offsets, starts, "right") - 1
+        for text, start, stop in zip(texts.tolist(), starts.tolist(), stops.tolist()):
+            yield text, start - int(words.offsets[text]), words.hashes[start:stop]
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - _SIEVE_BITS).view(np.int64)
 
 
-def _pair_slots(hashes: np.ndarray) -> np.ndarray:
-    return _slots(hashes[:-1] * 3 + hashes[1:])
-
-
-def _scan(
-    matcher: Broadcast, texts: pa.Array, longest: pa.Array, items: pa.Array, spans: pa.Array
-) -> tuple:
-    """Add one automaton's findings to those of the automata before it."""
-    words = Words.of(texts, NOT_ALPHANUMERIC)
-    hits = matcher.value.hits(words)
-    n_hit, clean = [0] * len(texts), [None] * len(texts)
-    all_longest, all_items, all_spans = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)
-
-    for row in {*hits, *pc.indices_nonzero(longest).to_pylist()}:
-        own = slice(words.offsets[row], words.offsets[row + 1])
-        starts = words.code_points(row, words.starts[own] - words.text_starts[row])
-        ends = words.code_points(row, words.ends[own] - words.text_starts[row])
-        stretches = [(start - own.start, end - own.start) for start, end, _, _ in hits[row]]
-        for span in spans[row].as_py() or ():
-            stretches.append(tuple(np.searchsorted(starts, [span["start"], span["end"]])))
-        stretches = merge_spans(stretches)
-        found = matcher.value.automaton.items_of({state for _, _, state, _ in hits[row]})
-
-        n_hit[row] = sum(end - start for start, end in stretches)
-        all_longest[row] = max([longest[row].as_py() or 0, *(hit[3] for hit in hits[row])])
-        all_items[row] = sorted(found.union(items[row].as_py() or ()) - {None})
-        all_spans[row] = [(int(starts[start]), int(ends[end - 1])) for start, end in stretches]
-        clean[row] = replace_spans(texts[row].as_py(), all_spans[row], CUT_MARK)
-    return words.counts, n_hit, all_longest, all_items, all_spans, clean
+def _pair_slots(words: Words) -> np.ndarray:
+    return _slots(words.hashes[:-1] * 3 + words.hashes[1:])
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _build_parts(benchmark: DataFrame, window: int, limit: int) -> tuple[DataFrame, int]:
+    """Each `part` with its pickled `sieve` and `automaton`, and the number that parts lie below."""
+    count = text_bytes(benchmark) // limit + 1
+    items = benchmark.select("item_id", "text").distinct()
+    items = items.withColumn("part", F.pmod(F.hash("item_id", "text"), F.lit(count)))
+    schema = "part int, sieve binary, automaton binary"
+    built = map_batches(by_number(items, "part", count), partial(_build, window), schema)
+    return materialize(built), count
+
+
+def _build(window: int, batches: Batches) -> Iterator[tuple]:
+    for batch in whole_groups(batches, "part", MAX_AUTOMATON_BYTES):
+        numbers = batch["part"].to_numpy()
+        for first, size in zip(*runs(numbers)):
+            items = batch.slice(first, size)
+            words = Words.of(items["text"], NOT_ALPHANUMERIC)
+            sequences = (own.tolist() for own in np.split(words.hashes, words.offsets[1:-1]))
+            automaton = SuffixAutomaton(zip(items["item_id"].to_pylist(), sequences), window)
+            sieve = _Sieve(words, window)
+            yield [numbers[first]], [pickle.dumps(sieve)], [pickle.dumps(automaton)]
+
+
+def _matches_at_parts(
+    docs: DataFrame, parts: DataFrame, passes: range, item_list: str
+) -> DataFrame:
+    """The `matches` of each text that has any, by its `digest`. A busy part gets more lanes."""
+    texts = docs.select(_digest("text").alias("digest"), "text")
+
+    def sift(first: int) -> DataFrame:
+        own = parts.where(F.col("part").between(first, first + passes.step - 1)).drop("automaton")
+        sieves = {row.part: pickle.loads(row.sieve) for row in own.collect()}
+        shared = docs.sparkSession.sparkContext.broadcast(sieves)
+        schema = "part int, digest binary, base int, words binary"
+        sifted = materialize(map_batches(texts, partial(_sift, shared), schema).distinct())
+        shared.unpersist()
+        return sifted
+
+    stretches = reduce(DataFrame.unionByName, map(sift, passes))
+    needed = F.ceil(F.sum(F.length("words")) / LANE_BYTES)
+    lanes = stretches.groupBy("part").agg(needed.alias("lanes"))
+    hosts = parts.join(lanes, "part").selectExpr(
+        "part", "explode(sequence(0, lanes - 1)) AS lane", "automaton"
+    )
+    lane = F.pmod(F.hash("digest", "base"), "lanes")
+    guests = skew_join(stretches, lanes, ["part"]).withColumn("lane", lane).drop("lanes")
+    met = hosts.unionByName(guests, allowMissingColumns=True).repartition("part", "lane")
+    schema = f"digest binary, match struct<start: int, end: int, longest: int, items: {item_list}>"
+    found = map_batches(met.sortWithinPartitions("part", "lane", "base"), _match_stretches, schema)
+    return materialize(found.groupBy("digest").agg(F.collect_list("match").alias("matches")))
+
+
+def _sift(sieves: Broadcast, batches: Batches) -> Iterator[tuple]:
+    for batch in text_batches(batches):
+        words, digests = Words.of(batch["text"], NOT_ALPHANUMERIC), batch["digest"].to_pylist()
+        slots = _pair_slots(words)
+        for part, sieve in sieves.value.items():
+            passed = sieve.stretches(words, slots)
+            if rows := [(part, digests[text], base, run.tobytes()) for text, base, run in passed]:
+                yield tuple(zip(*rows))
+
+
+def _match_stretches(batches: Batches) -> Iterator[tuple]:
+    """Each lane's automaton has no `base`, and so comes before its stretches."""
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            if row["automaton"]:
+                automaton = pickle.loads(row["automaton"])
+            else:
+                run = np.frombuffer(row["words"], np.uint64)
+                found += [(row["digest"], match) for match in _matches(automaton, row["base"], run)]
+        if found:
+            yield tuple(zip(*found))
+
+
+def _matches(automaton: SuffixAutomaton, base: int, run: np.ndarray) -> list[_Match]:
+    """The matches in a stretch. The first of them lists the items of all."""
+    hits = list(automaton.windows_in(run.tolist()))
+    if not hits:
+        return []
+    starts, ends, states, lengths = zip(*hits)
+    items, longest = list(automaton.items_of(set(states)) - {None}), max(lengths)
+    spans = merge_spans((base + start, base + end) for start, end in zip(starts, ends))
+    return [_Match(*span, longest, [] if n else items) for n, span in enumerate(spans)]
+
+
+def _scan(parts: Broadcast, texts: pa.Array) -> tuple:
+    words, found = Words.of(texts, NOT_ALPHANUMERIC), defaultdict(list)
+    slots = _pair_slots(words)
+    for sieve, automaton in parts.value:
+        for text, base, run in sieve.stretches(words, slots):
+            found[text] += _matches(automaton, base, run)
+    return _report(texts, words, found)
+
+
+def _apply_matches(texts: pa.Array, matches: pa.Array) -> tuple:
+    listed = enumerate(matches.to_pylist())
+    found = {row: [_Match(**match) for match in own] for row, own in listed if own}
+    return _report(texts, Words.of(texts, NOT_ALPHANUMERIC), found)
+
+
+def _report(texts: pa.Array, words: Words, found: Mapping[int, Iterable[_Match]]) -> tuple:
+    n_hit, longest, clean = [0] * len(texts), [0] * len(texts), [None] * len(texts)
+    items, spans = [[]] * len(texts), [[]] * len(texts)
+    for row, matches in found.items():
+        if not matches:
+            continue
+        firsts, stops = np.array(merge_spans(match[:2] for match in matches)).T + words.offsets[row]
+        bounds = np.column_stack([words.starts[firsts], words.ends[stops - 1]])
+        bounds -= words.text_starts[row]
+        n_hit[row], longest[row] = (stops - firsts).sum(), max(match.longest for match in matches)
+        items[row] = sorted({item for match in matches for item in match.items})
+        spans[row] = list(map(tuple, words.code_points(row, bounds).tolist()))
+        clean[row] = replace_spans(texts[row].as_py(), spans[row], CUT_MARK)
+    return words.counts, n_hit, longest, items, spans, clean

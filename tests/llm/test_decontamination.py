@@ -8,8 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leadledger.llm import decontamination
 from leadledger.llm.automaton import SuffixAutomaton
 from leadledger.llm.decontamination import decontaminate
+from leadledger.storage.scratch import materialize
 from tests.compare import assert_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
 
@@ -73,6 +75,27 @@ def test_counts_match_a_plain_search_and_clean_texts_are_clean(spark, max_bytes)
         assert row.clean_text == row.text if not hit else not occurrences(left, items, 10)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 30, 3 << 20])
+def test_ten_parts_give_the_same_rows_and_store_no_text(spark, monkeypatch, broadcast_bytes):
+    items = [(n, " ".join(prose(f"item{n}", 1 + n % 30))) for n in range(200)]
+    texts = [" ".join([*prose(n, 50), items[n][1], "é", items[-n][1]]) for n in range(100)]
+    rows = [*enumerate(texts + ODD_TEXTS), (None, texts[20]), (3, texts[3])]
+    docs, tests = documents(spark, rows, "digest", "matches", "spans"), benchmark(spark, items)
+    expected, stored = decontaminate(docs, tests).collect(), []
+
+    def watched(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    monkeypatch.setattr(decontamination, "LANE_BYTES", 1000)
+    limits = {"max_automaton_bytes": 5000, "max_broadcast_bytes": broadcast_bytes}
+    result = decontaminate(docs, tests, **limits)
+    assert sorted(result.collect(), key=repr) == sorted(expected, key=repr)
+    assert stored[0].count() == 10 and not any("text" in frame.columns for frame in stored)
+    assert physical_plan(result).partition("Initial Plan")[0].count("ArrowEvalPython") == 1
+
+
 def test_spans_count_code_points_and_odd_rows_have_their_stated_fate(spark):
     rows = [(None, "é👍 Red, fox! ok"), (1, "a red dog"), (1, "a red dog"), (2, "grey owl")]
     docs = documents(spark, rows, "spans", "item_ids", "kept")
