@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass
+from functools import partial, reduce
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.llm.tasks import annotate
+from leadledger.operators.joins import skew_join
+from leadledger.storage.scratch import materialize
+
+# So many rules are tested in place, and more are joined.
+MAX_INLINE_RULES = 64
+
+# An automaton takes about 40 bytes for each character of its terms.
+MAX_AUTOMATON_CHARACTERS = 4_000_000
 
 # Words that alone mark adult, gambling, pill-selling or pirate sites.
 STRICT_TERMS = (
@@ -32,7 +41,7 @@ SOFT_TERMS = (
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_HITS = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
+_HITS = "soft_terms array<struct<term: string, is_strict: boolean, weight: double>>"
 
 
 @dataclass(frozen=True)
@@ -54,77 +63,155 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlVocabulary:
-    """Blocks on one strict term, or on enough distinct soft terms of enough weight."""
+    """Blocks on one strict term, or on enough distinct soft terms of enough weight.
+
+    A `table` of `term`, `is_strict` and `weight`, of any size, takes the place of the two lists.
+    Of terms that are equal in lower case, a strict one counts, or else the heaviest.
+    """
 
     strict: tuple[str, ...] = STRICT_TERMS
     soft: tuple[tuple[str, float], ...] = SOFT_TERMS
     min_soft_terms: int = 2
     min_soft_weight: float = 2.0
+    table: DataFrame | None = None
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
+    pages: DataFrame,
+    rules: Sequence[UrlRule] | DataFrame = (),
+    vocabulary: UrlVocabulary = UrlVocabulary(),
 ) -> DataFrame:
     """Add each `url`'s `host`, `path`, fitting `rule` and `verdict`, allow or block.
 
-    The longest fitting rule decides, and of equally long ones the first. Without one, the
-    vocabulary does; `strict_terms`, `soft_terms` and `soft_weight` say what it found. A term
-    counts anywhere in the percent-decoded URL, in any case, unless a letter stands next to it.
-    Nothing is shuffled.
+    The longest fitting rule decides. Of equally long ones it is the first in a list, and in a table
+    of `verdict`, `host` and `path` one that blocks. Without a rule the vocabulary decides;
+    `strict_terms`, `soft_terms` and `soft_weight` say what it found. A term counts anywhere in the
+    percent-decoded URL, however long, in any case, unless a letter stands next to it. Nothing is
+    shuffled for a short list of rules and a vocabulary that fits into one automaton.
 
     A URL that is null or lacks `://` has an empty host and path, and a null one is allowed. Each
-    row is judged on its own. Other columns are kept, unless they have the name of a new one.
+    row is judged on its own, and an empty table gives no rows. Other columns are kept, unless they
+    have the name of a new one. Rules and terms with a null are ignored, but a null weight is 0.
     """
-    host, path = (
-        F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2)
-    )
-    parsed = annotate(pages, partial(_find_terms, vocabulary), _HITS, "url").withColumns(
-        {"host": F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()), "path": path}
+    parsed = _with_hits(pages, vocabulary).withColumns(_address())
+    hits = F.col("soft_terms")
+    soft = F.filter(hits, lambda hit: ~hit["is_strict"])
+    weighed = parsed.withColumns(
+        {
+            "strict_terms": F.filter(hits, lambda hit: hit["is_strict"])["term"],
+            "soft_terms": soft["term"],
+            "soft_weight": F.aggregate(soft["weight"], F.lit(0.0), lambda total, one: total + one),
+        }
     )
+    if isinstance(rules, Sequence) and len(rules) <= MAX_INLINE_RULES:
+        ruled = weighed.withColumn("rule", _first_fitting(rules))
+    else:
+        rulings = _rulings(pages.withColumns(_address()), _rule_table(pages, rules))
+        ruled = _beside(weighed, rulings, ["host", "path"], "rule")
     suspect = (F.size("strict_terms") > 0) | (
         (F.size("soft_terms") >= vocabulary.min_soft_terms)
         & (F.col("soft_weight") >= vocabulary.min_soft_weight)
     )
-    ranked = sorted(rules, key=lambda rule: -len(rule.name))
-    names = [F.when(_fits(rule), rule.name) for rule in ranked]
-    verdicts = [F.when(_fits(rule), rule.verdict) for rule in ranked]
-    return parsed.withColumns(
-        {
-            "rule": F.coalesce(*names, F.lit(None).cast("string")),
-            "verdict": F.coalesce(*verdicts, F.when(suspect, "block").otherwise("allow")),
-        }
+    verdict = F.coalesce("rule.verdict", F.when(suspect, "block").otherwise("allow"))
+    return ruled.withColumns({"rule": F.col("rule.name"), "verdict": verdict})
+
+
+def _address() -> dict[str, Column]:
+    host, path = (
+        F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2)
     )
+    return {"host": F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()), "path": path}
 
 
-def _fits(rule: UrlRule) -> Column:
-    on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-    return on_host & F.col("path").startswith(rule.path)
+def _beside(pages: DataFrame, found: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The pages with one column of what was found for their keys. A hot key can be split."""
+    same = [F.expr(f"page.{key} <=> found.{key}") for key in keys]
+    joined = pages.drop(name).alias("page").join(materialize(found).alias("found"), same, "left")
+    return joined.select("page.*", f"found.{name}")
 
 
-def _find_terms(vocabulary: UrlVocabulary, urls: pa.Array) -> tuple[list, list, list]:
-    automaton, strict = _automaton(vocabulary), set(vocabulary.strict)
-    weights = dict(vocabulary.soft)
-    found = [_whole_terms(automaton, unquote(url or "").lower()) for url in urls.to_pylist()]
-    soft = [sorted(terms - strict) for terms in found]
-    weight = [sum(weights[term] for term in terms) for terms in soft]
-    return [sorted(terms & strict) for terms in found], soft, weight
+def _first_fitting(rules: Sequence[UrlRule]) -> Column:
+    def ruling(rule: UrlRule) -> Column:
+        on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
+        fields = F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")
+        return F.when(on_host & F.col("path").startswith(rule.path), F.struct(*fields))
 
+    ranked = sorted(rules, key=lambda rule: -len(rule.name))
+    no_rule = F.lit(None).cast("struct<name: string, verdict: string>")
+    return F.coalesce(*map(ruling, ranked), no_rule)
 
-def _whole_terms(automaton: ahocorasick.Automaton, url: str) -> set[str]:
-    if not len(automaton):
-        return set()
-    padded = f" {url} "
-    return {
-        term
-        for last, (length, term) in automaton.iter(padded, 1, len(padded) - 1)
-        if not (padded[last - length].isalpha() or padded[last + 1].isalpha())
-    }
 
+def _rule_table(pages: DataFrame, rules: Sequence[UrlRule] | DataFrame) -> DataFrame:
+    """The rules with a `rank` that breaks ties."""
+    if isinstance(rules, Sequence):
+        rows = [(*astuple(rule), rank) for rank, rule in enumerate(rules)]
+        schema = "verdict string, host string, path string, rank int"
+        return pages.sparkSession.createDataFrame(rows, schema)
+    ranked = rules.select("verdict", "host", "path", F.expr("int(verdict = 'allow') AS rank"))
+    return ranked.where("verdict IN ('allow', 'block')").dropna().distinct()
 
-@lru_cache(maxsize=4)
-def _automaton(vocabulary: UrlVocabulary) -> ahocorasick.Automaton:
+
+def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The deciding `rule` of each address that has one, by equal suffixes and then equal prefixes.
+
+    Only the depths and lengths that rules have are tried, so a host may have any number of rules.
+    """
+    depth = F.size(F.split("host", r"\."))
+    (deepest,) = rules.agg(F.max(depth)).first()
+    rules = rules.withColumnsRenamed({"host": "suffix", "path": "prefix"})
+    lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    suffixes = (
+        addresses.select("host", "path")
+        .distinct()
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(depth, F.lit(deepest or 1)))))
+        .withColumn("suffix", F.expr("substring_index(host, '.', -depth)"))
+    )
+    prefixes = skew_join(suffixes, lengths, ["suffix"]).withColumn(
+        "prefix", F.explode(F.array_distinct(F.transform("lengths", lambda n: F.left("path", n))))
+    )
+    name = F.concat("suffix", "prefix")
+    best = F.min(F.struct(-F.length(name), "rank", name.alias("name"), "verdict")).alias("rule")
+    return skew_join(prefixes, rules, ["suffix", "prefix"]).groupBy("host", "path").agg(best)
+
+
+def _with_hits(pages: DataFrame, vocabulary: UrlVocabulary) -> DataFrame:
+    """Add all terms that each URL has, in order, as `soft_terms`."""
+    if vocabulary.table is None:
+        soft = ((term, False, weight) for term, weight in vocabulary.soft)
+        return _search(pages, [*soft, *((term, True, 0.0) for term in vocabulary.strict)])
+    terms = vocabulary.table.selectExpr("term", "is_strict", "coalesce(double(weight), 0)").dropna()
+    (characters,) = terms.agg(F.sum(F.length("term") + 1)).first()
+    parts = (characters or 0) // MAX_AUTOMATON_CHARACTERS + 1
+    if parts == 1:
+        return _search(pages, terms.collect())
+
+    # Each part of a larger vocabulary takes its own pass, over the distinct URLs alone.
+    urls = materialize(pages.select("url").distinct())
+    part_of = F.pmod(F.hash(F.lower("term")), F.lit(parts))
+    passes = (_search(urls, terms.where(part_of == part).collect()) for part in range(parts))
+    found = (materialize(own.where("size(soft_terms) > 0")) for own in passes)
+    hits = reduce(DataFrame.unionByName, found)
+    merged = F.sort_array(F.flatten(F.collect_list("soft_terms"))).alias("soft_terms")
+    return _beside(pages, hits.groupBy("url").agg(merged), ["url"], "soft_terms")
+
+
+def _search(pages: DataFrame, terms: Iterable[tuple[str, bool, float]]) -> DataFrame:
     automaton = ahocorasick.Automaton()
-    for term in (*dict(vocabulary.soft), *vocabulary.strict):
-        automaton.add_word(term.lower(), (len(term.lower()), term))
+    for entry in sorted((term.lower(), *figures) for term, *figures in terms if term):
+        automaton.add_word(entry[0], entry)
     automaton.make_automaton()
-    return automaton
+    shared = pages.sparkSession.sparkContext.broadcast(automaton if len(automaton) else None)
+    return annotate(pages, partial(_find_terms, shared), _HITS, "url")
+
+
+def _find_terms(automaton: Broadcast, urls: pa.Array) -> list[list]:
+    def whole_terms(url: str | None) -> list[tuple]:
+        padded = f" {unquote(url or '').lower()} "
+        found = {
+            entry
+            for last, entry in automaton.value.iter(padded, 1, len(padded) - 1)
+            if not (padded[last - len(entry[0])].isalpha() or padded[last + 1].isalpha())
+        }
+        return sorted(found)
+
+    return [list(map(whole_terms, urls.to_pylist())) if automaton.value else [[]] * len(urls)]

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
+from leadledger.llm import url_filter
 from leadledger.llm.queries import URL_RULES
 from leadledger.llm.url_filter import UrlRule, UrlVocabulary, judge_urls
+from tests.builders import frame
 from tests.compare import assert_rows, physical_plan
 
 
@@ -61,3 +66,58 @@ def test_ties_go_to_the_first_rule_and_nothing_needs_to_be_given(spark):
     assert judge_urls(pages(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         UrlRule("deny", "example")
+
+
+def plain_judgement(url, rules, terms):
+    """The rule, verdict, strict terms and soft terms, by trying every substring."""
+    host, path = re.search("://([^/]*)(.*)", url).groups()
+    suffixes = [host.split(".", cut)[-1] for cut in range(host.count(".") + 1)]
+    names = {suffix + path[:end] for suffix in suffixes for end in range(len(path) + 1)}
+    rule = min(names & rules.keys(), key=lambda n: (-len(n), rules[n] == "allow", n), default=None)
+    edges = [at for at, character in enumerate(f" {url} ") if not character.isalpha()]
+    found = sorted({url[start : end - 1] for start in edges for end in edges[1:]} & terms.keys())
+    strict, soft = ([term for term in found if terms[term][0] == kind] for kind in (True, False))
+    suspect = strict or len(soft) >= 2 and sum(terms[term][1] for term in soft) >= 2
+    return rule, rules.get(rule, "block" if suspect else "allow"), strict, soft
+
+
+@pytest.mark.parametrize("characters", [4_000_000, 400_000])
+def test_large_tables_of_terms_and_rules_judge_as_a_plain_search(spark, monkeypatch, characters):
+    monkeypatch.setattr(url_filter, "MAX_AUTOMATON_CHARACTERS", characters)
+    rng, terms, rules = Random(1), {}, {}
+
+    def text(alphabet, shortest, longest):
+        return "".join(rng.choices(alphabet, k=rng.randint(shortest, longest)))
+
+    def address():
+        labels = [text("abcd", 1, 3) for _ in range(rng.randint(2, 3))]
+        host = rng.choice(["hot.test", ".".join(labels)])
+        return f"{host}/{text('abcdé-/', 2, 8)}"
+
+    while len(rules) < 100_000:
+        rules[address()] = rng.choice(["allow", "block"])
+    while len(terms) < 100_000:
+        terms[text("abcdé-7", 4, 9)] = rng.random() < 0.1, rng.choice([0.5, 1.0, 1.5])
+    openings = rng.choices(["http://x.", "http://x", "http://"], k=2000)
+    urls = [opening + address() + text("abcdé-7/", 0, 25) for opening in openings]
+    rule_rows = [(rules[name], *re.match("([^/]*)(.*)", name).groups()) for name in rules]
+    rule_rows.append(("block", None, "/"))
+    term_rows = [(term, *figures) for term, figures in terms.items()]
+    judged = judge_urls(
+        pages(spark, urls),
+        frame(spark, "verdict string, host string, path string", rule_rows),
+        UrlVocabulary(table=frame(spark, "term string, is_strict boolean, weight real", term_rows)),
+    )
+    expected = [(url, *plain_judgement(url, rules, terms)) for url in urls]
+    assert_rows(judged.select("url", "rule", "verdict", "strict_terms", "soft_terms"), expected)
+    assert len({(rule is None, verdict) for _, rule, verdict, *_ in expected}) == 4
+
+
+def test_a_long_list_of_rules_keeps_its_order_in_ties(spark):
+    rules = [UrlRule("allow", "example", "/ab"), UrlRule("block", "a.example", "/")]
+    rules += [UrlRule("block", f"host{number}") for number in range(100)]
+    judged = judge_urls(pages(spark, ["http://a.example/ab", "http://w.host99/", None]), rules)
+    assert_rows(
+        judged.select("rule", "verdict"),
+        [("example/ab", "allow"), ("host99/", "block"), (None, "allow")],
+    )
