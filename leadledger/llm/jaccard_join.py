@@ -9,7 +9,8 @@ sorted arrays intersected. Shingles are compared by 64-bit hashes.
 Words lie between ASCII white space, with A to Z in lower case. A text with fewer words than a
 shingle has them all as its only one. A null or blank text has none and links with nothing. Of
 rows that share an id only the greatest text counts, and a row without id links with nothing and
-is in no class. An empty table gives empty results. Other columns are ignored.
+is in no class. A text of any length counts with all its shingles. An empty table gives empty
+results. Other columns are ignored.
 """
 
 from __future__ import annotations

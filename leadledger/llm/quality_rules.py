@@ -93,8 +93,9 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
     count. `n_dup_lines` are equal to an earlier line. `n_repeat_words` lie in a run of three words
     that the text has more than once.
 
-    A null or empty text measures 0 throughout and is too short. Each row is measured on its own,
-    whatever its id. Other columns are kept, unless they have the name of a new one.
+    A null or empty text measures 0 throughout and is too short, and one of any length is measured
+    whole. Each row stands alone, whatever its id, and an empty table gives no rows. Other columns
+    are kept, unless they have the name of a new one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     parts = F.struct(

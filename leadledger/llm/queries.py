@@ -66,7 +66,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document repeats the benchmark, and which of its items."""
+    """How much of each document repeats the benchmark, which of its items, and what is to go."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return decontaminate(_documents(spark, sf_dir), benchmark).select(
@@ -76,6 +76,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        _listed(F.col("spans"), "start", "end").alias("spans"),
+        "longest_match",
+        "kept",
     )
 
 
@@ -98,9 +101,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the rule ledger, and judge each document from it by the standard policy."""
-    path = f"{temporary_folder(spark, 'quality')}/ledger"
-    ledger = quality_rules.write_ledger(_documents(spark, sf_dir), path)
-    return quality_rules.apply_policy(ledger).select(
+    return quality_rules.apply_policy(_quality_ledger(spark, sf_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -114,6 +115,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents and words that each rule of each quality policy costs, alone or with others."""
+    return quality_rules.ablations(_quality_ledger(spark, sf_dir))
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets in each document, with counts and a digest of those that have a known shape."""
 
@@ -166,6 +172,11 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
 
 
+def _quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    path = f"{temporary_folder(spark, 'quality')}/ledger"
+    return quality_rules.write_ledger(_documents(spark, sf_dir), path)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """Spans as one string, with colons between their fields and commas between them."""
     each = F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields]))

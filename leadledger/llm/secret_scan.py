@@ -124,8 +124,9 @@ def scan_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     masked as one. The span of an assignment is its value. A random stretch is listed unless shapes
     cover it. Nothing is shuffled.
 
-    A null or empty text has no secrets and stays as it is. Each row is scanned on its own,
-    whatever its id. Other columns are kept, unless they have one of the two names.
+    A null or empty text has no secrets and stays as it is, and one of any length is scanned whole.
+    Each row stands alone, whatever its id, and an empty table gives no rows. Other columns are
+    kept, unless they have one of the two names.
     """
     scanned = annotate(docs, partial(_scan, scanner), _FINDINGS, "text")
     return scanned.withColumn("masked_text", F.coalesce("masked_text", "text"))

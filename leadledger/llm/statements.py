@@ -168,10 +168,12 @@ WITH texts AS (
     FROM documents
 ),
 cuts AS (
-    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
         CASE WHEN n = 0 OR regexp_matches(t, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
              WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
-        '<P>' || left(t, a) AS p, '<M>' || substr(t, a + 1, b - a) AS m, '<S>' || substr(t, b + 1) AS s
+        '<P>' || left(t, a) AS p, '<M>' || substr(t, a + 1, b - a) AS m,
+        '<S>' || substr(t, b + 1) AS s
     FROM texts
 )
 SELECT doc_id, n, form,

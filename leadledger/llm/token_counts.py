@@ -16,7 +16,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     sends back lengths only. Nothing is shuffled. Every executor must see the tokenizer's file.
 
     A null or empty text has 0 bytes and 0 tokens. Each row is counted on its own, whatever its
-    id. Other columns are kept, unless they have one of the three names.
+    id, and an empty table gives no rows. Other columns are kept, unless they have one of the three
+    names.
     """
     counted = annotate(
         docs, lambda texts: [encoder_for(tokenizer_path).lengths(texts)], "n_tokens bigint", "text"

@@ -1,4 +1,4 @@
-"""The auction and the repair against exhaustive search. All chat turns are made up for the tests."""
+"""The auction and the repair against exhaustive search. Chat turns are made up for the tests."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def plain_repair(rows):
     judged, seen = [], set()
     for _, role, text in rows:
         last = text.rstrip(" \t\n\v\f\r")[-1:]
-        found = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        found = {"blank": not last, "duplicate": (role, text) in seen}
+        found["truncated"] = last not in ".!?"
         judged.append((role, text, next(filter(found.get, found), None)))
         seen.add((role, text))
     turns = {turn for turn, _, _ in rows} - {None}
@@ -108,7 +109,7 @@ def test_repairs_are_the_plain_ones_however_conversations_are_split(spark, part_
     rows, by_conversation = messy_conversations(), defaultdict(list)
     for conv_id, *row in rows:
         by_conversation[conv_id].append(row)
-    table = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 AS part", "2 AS cost", "3 AS seen")
+    table = spark.createDataFrame(rows, TURNS).selectExpr("*", "1 part", "2 cost", "3 seen")
     repaired = repair_conversations(table, part_rows).cache()
     expected = {conv_id: plain_repair(own) for conv_id, own in by_conversation.items()}
     assert joined_parts(repaired) == expected

@@ -12,8 +12,9 @@ import pytest
 
 import corpus_pipeline
 from leadledger.llm import queries, statements
+from leadledger.llm.quality_rules import STANDARD
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import by_id, edited, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from tests.llm.test_tokens import library
 
 DOCUMENTS = "doc_id bigint, text string, kept string, document string, n_chars bigint"
@@ -69,6 +70,37 @@ def test_token_files_and_counts_agree_with_the_library_on_the_sample(spark, samp
         start += len(ids)
 
 
+def test_packed_pieces_carry_the_checksums_of_the_library_s_ids(spark, sample_dir):
+    texts = by_id(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    encode = library(queries.BYTE_TOKENIZER)
+    ids = {doc_id: np.array([*encode(row.text), 1], "<u4") for doc_id, row in texts.items()}
+    packed = Counter()
+    for piece in queries.packed_pieces(spark, sample_dir).orderBy("start").collect():
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
+        packed[piece.doc_id] += piece.length
+    assert packed == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
+def test_repeated_passages_are_listed_with_their_sources(spark, tmp_path):
+    passage = " ".join(prose("shared", 60))
+    folder = write_corpus(spark, tmp_path, [(1, passage), (2, f"é {passage} end"), (3, None)], [])
+    assert rows_of(queries.repeated_passages(spark, folder)) == [
+        (1, 60, 0, False, [], "", passage),
+        (2, 62, 60, True, [1], f"2:{2 + len(passage)}", "é  end"),
+        (3, 0, 0, False, [], "", None),
+    ]
+
+
+def test_ablations_count_the_documents_that_only_one_rule_rejects(spark, sample_dir):
+    verdicts = queries.quality_verdicts(spark, sample_dir)
+    alone = verdicts.where(f"bit_count(failed_rules & {STANDARD.mask}) = 1").count()
+    costs = queries.quality_rule_ablations(spark, sample_dir).collect()
+    regained = sum(row.n_regained for row in costs if row.policy_version == STANDARD.version)
+    assert regained == alone > 0
+
+
 def test_the_model_beats_the_unigram_yardstick_on_the_held_out_tenth(spark, sample_dir):
     rows = queries.language_model_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 10 == 0) for row in rows)
@@ -82,7 +114,10 @@ def test_digests_list_items_as_strings_and_spans_by_start(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, texts, [(9, "red"), (10, "fox")])
     assert_rows(
         queries.benchmark_overlap(spark, folder),
-        [(1, 4, 2, 2, sha256("10,9"), True), (2, 0, 0, 0, sha256(""), False)],
+        [
+            (1, 4, 2, 2, sha256("10,9"), True, "0:7", 1, True),
+            (2, 0, 0, 0, sha256(""), False, "", 0, True),
+        ],
     )
     spans = "assign:15:31,hex:15:31"
     assert_rows(
@@ -123,5 +158,22 @@ def test_every_stage_s_decisions_reach_the_packed_tokens(spark, tmp_path):
     assert lengths == {n: len(library(queries.BYTE_TOKENIZER)(t)) + 1 for n, t in kept.items()}
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, stage):
+    folder = write_corpus(spark, tmp_path, [], [(1, "no such words")])
+    long = " ".join(prose(0, 40_000, 9000))
+    good = [(50, long), (51, " ".join(prose(1, 200, 9000))), (None, " ".join(prose(2, 200, 9000)))]
+    rows = [*enumerate(ODD_TEXTS), *good, good[1]]
+    clashing = ["kept", "document", "spans", "secrets", "clean_text", "n_words", "ids", "offset"]
+    result = stage(spark, documents(spark, rows, *clashing), folder)
+    if name == "packing":
+        tokens = sum(len(library(queries.BYTE_TOKENIZER)(text or "")) + 1 for _, text in rows)
+        assert result.groupBy().sum("length").first()[0] == tokens
+    else:
+        kept = {"quality_rules": [*good, good[1]], "jaccard_join": rows[:-1]}.get(name, rows)
+        assert_rows(result, [(*row, *["own"] * len(clashing)) for row in kept])
+    assert stage(spark, documents(spark, [], *clashing), folder).isEmpty()
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
