@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept. All but the last return documents again,
-with `n_chars` kept true where a text changes.
+with `n_chars` kept true where a text changes. Every stage reads texts of any length whole and
+gives no rows for an empty table. Extra columns never clash, whatever their names: packing ignores
+them, and the other stages pass them on unchanged.
 """
 
 from __future__ import annotations
@@ -18,28 +20,44 @@ from leadledger.storage.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard quality policy rejects, which includes null and empty texts."""
+    """Drop what the standard quality policy rejects, which includes null and empty texts.
+
+    Each row is judged alone, so repeated rows and rows without id stay if their texts pass.
+    """
     return evaluate_rules(_boxed(docs)).where(STANDARD.keeps()).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the least id. Rows without id stay."""
+    """Of each group of exact and near copies, keep the least id.
+
+    Null and empty texts are copies of nothing, and rows without id stay too. Of rows that share an
+    id, the one with the greatest text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the benchmark's passages, and drop the documents that consist mostly of them."""
+    """Cut out the benchmark's passages, and drop the documents that consist mostly of them.
+
+    Null and empty texts stay as they are. Each row is treated alone, repeated or without id.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _rewritten(decontaminate(_boxed(docs), benchmark).where("kept"), "clean_text")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a mask in place of every secret. All documents stay."""
+    """Put a mask in place of every secret. Overlapping secrets share one mask.
+
+    All rows stay, repeated ones and those without id too, and null and empty texts are unchanged.
+    """
     return _rewritten(scan_secrets(_boxed(docs)), "masked_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and their places in the sequences."""
+    """The pieces of all documents, with their token ids and their places in the sequences.
+
+    A null or empty text is its end id alone. Each row is packed, repeated or without id.
+    """
     return pack_for_training(docs)
 
 
