@@ -128,6 +128,7 @@ def daily_performance(
     return (
         market_sums(rows, rules, settings, "date")
         .where(is_placed())
+        .drop("row_count")
         .withColumns({"cpc": ratio("spend", "clicks"), "cost_per_lead": ratio("spend", "leads")})
     )
 

@@ -1,8 +1,9 @@
 """Finding the first of a tenant's ordered tokens that occurs in a label, however many there are.
 
-A short list of tokens is simply tried, by compiled code. A longer one is filed in a hash table,
-each token under its rarest run of three characters. A label looks up its own runs, and tries only
-the tokens that it finds there. So the cost follows the label's length, and not the number of rules.
+A short list of tokens is simply tried, by compiled code. Of a long list only the codes are, and the
+other tokens are filed in a hash table, each under its rarest run of characters. A label looks up
+its own runs, and tries only the tokens that it finds there. So the cost follows the label's length,
+and not the number of rules.
 """
 
 from __future__ import annotations
@@ -14,25 +15,23 @@ from leadledger.functions.columns import reusable
 from leadledger.functions.marketing import has_word
 from leadledger.operators.joins import fits_broadcast, skew_join
 
-# Trying about this many tokens takes as long as one look-up.
 COMPILED_TOKENS = 100
 
+# A run of four characters is filed under both its keys of three, so a label can skip every other.
+_RUN, _KEY = 4, 3
+_SLOTS = "16 * size(filed)"
 _IN_ORDER = "sort_array(collect_list(struct(tenant_id, slots)))"
-_KEY_WIDTH = 3
-_SLOTS = "8 * size(rules)"
 
 
 def first_match(rows: DataFrame, rules: DataFrame, whole_words: bool) -> tuple[DataFrame, Column]:
     """The rows joined to their tenant's rules, and the market of the first rule that fits each."""
     limit = 0 if whole_words else COMPILED_TOKENS
-    is_indexed = f"size(rules) > {limit}"
-    widths = f"array_distinct(transform(rules.token, token -> least(length(token), {_KEY_WIDTH})))"
-    outlines = rules.selectExpr(
+    outlines = _divided(rules, limit).selectExpr(
         "tenant_id",
         "secondary_market",
-        f"if({is_indexed}, NULL, rules.token) AS _tokens",
-        f"if({is_indexed}, NULL, rules.market) AS _markets",
-        f"if({is_indexed}, {widths}, NULL) AS _widths",
+        "tried.token AS _tokens",
+        "transform(tried, rule -> struct(rule.priority, rule.market)) AS _ranked",
+        f"array_distinct(transform(filed.token, token -> least(length(token), {_RUN}))) AS _runs",
         f"{_SLOTS} AS _size",
     )
     if fits_broadcast(rules):
@@ -49,25 +48,25 @@ def first_match(rows: DataFrame, rules: DataFrame, whole_words: bool) -> tuple[D
         slots = F.col("slots")
     joined = skew_join(rows, outlines, ["tenant_id"], "left")
     joined = joined.select("*", F.lower("label").alias("_text"), slots.alias("_slots"))
-    return joined, F.coalesce(_tried(limit), _looked_up(whole_words))
+    return joined, F.least(_tried(limit), _looked_up(whole_words))["market"]
 
 
 def build_indexes(rules: DataFrame, limit: int = COMPILED_TOKENS) -> DataFrame:
     """For each tenant with more rules than the limit, the `slots` in which they are filed."""
-    each = rules.where(f"size(rules) > {limit}").selectExpr(
-        "tenant_id", f"{_SLOTS} AS size", "explode(rules) AS rule"
-    )
-    options = each.selectExpr(
-        "*",
-        f"""explode(transform(
-            sequence(1, greatest(length(rule.token) - {_KEY_WIDTH - 1}, 1)),
-            at -> pmod(hash(substr(rule.token, at, {_KEY_WIDTH})), size)
-        )) AS slot""",
-    )
+
+    def demand(side: str) -> str:
+        return f"count(*) OVER (PARTITION BY tenant_id, {side}(run, {_KEY}))"
+
+    each = _divided(rules, limit).selectExpr("tenant_id", f"{_SLOTS} AS size", "filed")
     filed = (
-        options.selectExpr("*", "count(*) OVER (PARTITION BY tenant_id, slot) AS demand")
+        each.selectExpr("tenant_id", "size", "explode(filed) AS rule")
+        .repartition("tenant_id")
+        .selectExpr("*", f"explode({_parts('rule.token', _RUN)}) AS run")
+        .selectExpr("*", f"{demand('left')} + {demand('right')} AS demand")
         .groupBy("tenant_id", "size", "rule")
-        .agg(F.expr("min(struct(demand, slot)).slot AS slot"))
+        .agg(F.expr("min(struct(demand, run)).run AS run"))
+        .selectExpr("*", f"explode({_parts('run', _KEY)}) AS key")
+        .selectExpr("*", "pmod(hash(key), size) AS slot")
         .groupBy("tenant_id", "size", "slot")
         .agg(F.expr("collect_list(rule) AS rules"))
         .groupBy("tenant_id", "size")
@@ -85,6 +84,22 @@ def build_indexes(rules: DataFrame, limit: int = COMPILED_TOKENS) -> DataFrame:
     )
 
 
+def _divided(rules: DataFrame, limit: int) -> DataFrame:
+    """Add the rules that are `tried`, at most `limit` of them, and any others as `filed`."""
+    return rules.selectExpr(
+        "*",
+        f"slice(filter(rules, rule -> length(rule.token) < {_RUN}), 1, {limit}) AS codes",
+        f"if(size(rules) > {limit}, codes, rules) AS tried",
+        f"if(size(rules) > {limit}, filter(rules, r -> !array_contains(codes, r)), NULL) AS filed",
+    )
+
+
+def _parts(text: str, width: int) -> str:
+    """A text's runs of so many characters, or the whole of a shorter one."""
+    starts = f"sequence(1, greatest(length({text}) - {width - 1}, 1))"
+    return f"transform({starts}, at -> substr({text}, at, {width}))"
+
+
 def _tried(count: int) -> Column:
     """Tests that are spelled out are compiled, and stop at the first hit or the end of the list."""
     tests = [
@@ -92,17 +107,19 @@ def _tried(count: int) -> Column:
         + f"WHEN contains(_text, get(_tokens, {at})) THEN {at}"
         for at in range(max(count, 1))
     ]
-    return F.expr(f"get(_markets, CASE {' '.join(tests)} END)")
+    return F.expr(f"get(_ranked, CASE {' '.join(tests)} END)")
 
 
 @reusable
 def _looked_up(whole_words: bool) -> Column:
     text, occurs = F.col("_text"), has_word if whole_words else F.contains
+    width = f"least(run, {_KEY})"
     # The table is named only once, so that the optimizer puts it here and into no row.
     filed = F.expr(
-        """flatten(transform(_widths, width -> flatten(array_compact(transform(
-            sequence(1, length(_text) - width + 1),
-            at -> get(_slots, pmod(hash(substr(_text, at, width)), _size))
+        f"""flatten(transform(_runs, run -> flatten(array_compact(transform(
+            sequence(1, greatest(length(_text) - {width} + 1, 1), run - {width} + 1),
+            at -> get(_slots, pmod(hash(substr(_text, at, {width})), _size))
         )))))"""
     )
-    return F.array_min(F.filter(filed, lambda rule: occurs(text, rule["token"])))["market"]
+    fitting = F.filter(filed, lambda rule: occurs(text, rule["token"]))
+    return F.array_min(F.transform(fitting, lambda rule: rule.dropFields("token")))
