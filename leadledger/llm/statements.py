@@ -113,14 +113,56 @@ document_windows AS (
     )
     QUALIFY place + size - 1 <= n_words
 ),
+hits AS (SELECT * FROM document_windows JOIN item_windows USING (run)),
 hit_words AS (
-    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS word
-    FROM document_windows JOIN item_windows USING (run)
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS word FROM hits
+),
+counts AS (
+    SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+        count(word) > 0 AS contaminated
+    FROM (SELECT doc_id, len(w) AS n_words FROM words) LEFT JOIN hit_words USING (doc_id)
+    GROUP BY ALL
+),
+word_bounds AS (
+    SELECT doc_id, word, length(own) AS width,
+        sum(length(gap || own)) OVER (PARTITION BY doc_id ORDER BY word) AS stop
+    FROM (
+        SELECT doc_id, unnest(w) AS own, generate_subscripts(w, 1) AS word,
+            unnest(regexp_split_to_array({_LOWERED_TEXT}, {_ALPHANUMERIC_WORD})) AS gap
+        FROM documents JOIN words USING (doc_id) SEMI JOIN hits USING (doc_id)
+    )
+),
+islands AS (
+    SELECT doc_id, min(stop - width) AS start, max(stop) AS stop
+    FROM (
+        SELECT *, word - row_number() OVER (PARTITION BY doc_id ORDER BY word) AS island
+        FROM word_bounds SEMI JOIN hit_words USING (doc_id, word)
+    )
+    GROUP BY doc_id, island
+),
+equal_words AS (
+    SELECT doc_id, item_id, place, place - item_place AS diagonal,
+        place - row_number() OVER (PARTITION BY doc_id, item_id, diagonal ORDER BY place) AS island
+    FROM ({_NUMBERED_WORDS}) SEMI JOIN hits USING (doc_id)
+    JOIN (SELECT item_id, unnest(w) AS word, generate_subscripts(w, 1) AS item_place FROM items)
+        USING (word)
+),
+longest AS (
+    SELECT doc_id, max(place + size - first_place) AS matched
+    FROM hits JOIN (
+        SELECT doc_id, min(place) AS first_place, max(place) AS last_place
+        FROM equal_words GROUP BY doc_id, item_id, diagonal, island
+    ) USING (doc_id)
+    WHERE place + size - 1 BETWEEN first_place AND last_place
+    GROUP BY doc_id
 )
-SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
-    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
-    count(word) > 0 AS contaminated
-FROM (SELECT doc_id, len(w) AS n_words FROM words) LEFT JOIN hit_words USING (doc_id) GROUP BY ALL
+SELECT counts.*, coalesce(listed, '') AS spans, coalesce(matched, 0) AS longest_match,
+    2 * n_hit <= n_words AS kept
+FROM counts LEFT JOIN longest USING (doc_id) LEFT JOIN (
+    SELECT doc_id, string_agg(start || ':' || stop, ',' ORDER BY start) AS listed
+    FROM islands GROUP BY doc_id
+) USING (doc_id)
 """
 
 _FAILURE_BITS = " + ".join(

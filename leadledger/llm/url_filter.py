@@ -94,7 +94,7 @@ def judge_urls(
     have the name of a new one. Rules and terms with a null are ignored, but a null weight is 0.
     """
     parsed = _with_hits(pages, vocabulary).withColumns(_address())
-    hits = F.col("soft_terms")
+    hits = F.coalesce("soft_terms", F.array())
     soft = F.filter(hits, lambda hit: ~hit["is_strict"])
     weighed = parsed.withColumns(
         {
