@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.storage import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -57,6 +58,21 @@ def discard(*stored: DataFrame) -> None:
         files.remove_temporary_folder(frame.sparkSession, _FOLDERS.pop(frame))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within a block, let Spark drop each action's shuffle files as soon as it has finished.
+
+    They would otherwise wait for the driver's garbage collector, though a stored result never
+    needs them again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. It leaves nothing behind, so streams can use it.
