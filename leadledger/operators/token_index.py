@@ -46,9 +46,9 @@ def first_match(rows: DataFrame, rules: DataFrame, whole_words: bool) -> tuple[D
     else:
         outlines = outlines.join(build_indexes(rules, limit), "tenant_id", "left")
         slots = F.col("slots")
-    joined = skew_join(rows, outlines, ["tenant_id"], "left")
-    joined = joined.select("*", F.lower("label").alias("_text"), slots.alias("_slots"))
-    return joined, F.least(_tried(limit), _looked_up(whole_words))["market"]
+    joined = skew_join(rows.withColumn("_text", F.lower("label")), outlines, ["tenant_id"], "left")
+    first = F.least(_tried(limit), _looked_up(whole_words))
+    return joined.withColumn("_slots", slots), first["market"]
 
 
 def build_indexes(rules: DataFrame, limit: int = COMPILED_TOKENS) -> DataFrame:
@@ -122,4 +122,5 @@ def _looked_up(whole_words: bool) -> Column:
         )))))"""
     )
     fitting = F.filter(filed, lambda rule: occurs(text, rule["token"]))
-    return F.array_min(F.transform(fitting, lambda rule: rule.dropFields("token")))
+    first = F.array_min(F.transform(fitting, lambda rule: rule.dropFields("token")))
+    return F.when(F.isnotnull("_runs"), first)
