@@ -118,19 +118,19 @@ def refresh_direct(run: Run) -> None:
 
 def render(run: Run) -> None:
     """Publish the week's insights, and write the dashboard pages of the published KPIs."""
-    cadence, tables = Cadence(run.options.cadence), run.tables
+    cadence, tables, covered = Cadence(run.options.cadence), run.tables, None
     if run.options.source == "staging":
         tables = staging.staged_tables(tables, run.warehouse)
     elif run.options.source == "tabs":
         tabs = staging.tab_tables(tables, staged_tabs(tables["sheet_files"]), run.as_of)
-        tables = tabs.replacing(tenants=tables["tenants"])
+        tables, covered = tabs.replacing(tenants=tables["tenants"]), tabs["tenants"]
     window_as_of = run.as_of.date() if cadence is Cadence.MONTHLY else None
     reused = ["attributed", "intakes", "campaign_weeks"]
     ledger = Ledger(tables, run.settings, cadence, reused, window_as_of)
     ledger.prepare(*reused)
     warehouse = refresh.publication(run.warehouse, cadence)
     bundles = warehouse.table(layout.PUBLISHED_BUNDLES).read()
-    pages = site.render_site(bundles, ledger, warehouse, run.as_of.date())
+    pages = site.render_site(bundles, ledger, warehouse, run.as_of.date(), covered=covered)
     logger.info("the pages to serve are in %s", site.current_site(warehouse))
     if run.options.base_url:
         url = F.concat(F.lit(run.options.base_url.rstrip("/") + "/"), "tenant_id", F.lit("/"))

@@ -107,7 +107,7 @@ class Ledger:
 
     @cached_property
     def source_totals(self) -> DataFrame:
-        """The same sums without a market, as they were before the rules were joined."""
+        """The sums of each tenant's sources, as they were before the rules were joined."""
         return self._tallies.where(F.isnull("market"))
 
     @cached_property
@@ -225,7 +225,7 @@ class Ledger:
         if BUCKET_SLICE in labels.columns and "source_cells" in self.reuse:
             # Sums that needed no shuffle are stored instead, or their rows would be read twice.
             labels = materialize(labels)
-        before = labels.withColumn("market", F.lit(None).cast("string"))
+        before = labels.withColumns(dict.fromkeys(fact.CELL[1:], F.lit(None)))
         after = classify.match_market(labels, self.rules, self.settings)
         return self._step("source_cells", fact.period_cells(after.unionByName(before), "source"))
 
