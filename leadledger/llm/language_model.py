@@ -30,7 +30,7 @@ from leadledger.llm.corpus import one_row_per_id, text_bytes, texts_of
 from leadledger.llm.gibbs import ModelSettings, Outline, WordFigures, sample_posterior
 from leadledger.llm.parcels import addressed, each_block, forward, gather, meet, pack, sides_of
 from leadledger.llm.tasks import Batches, map_batches, text_batches
-from leadledger.storage.scratch import materialize
+from leadledger.storage.scratch import materialize, shuffles_released
 
 SHARD_TOKENS = 1 << 20
 SHORT_CODES = bigrams.MAX_SHORT_CODES
@@ -128,12 +128,13 @@ class PitmanYorModel:
     def fit(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> PitmanYorModel:
         """Learn from every row's whole `text`. A null is empty, and no rows give the prior."""
         texts = docs.select("text")
-        codebook = bigrams.build_codebook(texts, SHORT_CODES, SHARD_TOKENS)
-        outline = Outline(settings, codebook.tokens, codebook.dishes, codebook.shards)
-        shared = docs.sparkSession.sparkContext.broadcast(codebook)
-        counted = bigrams.count_pairs(texts, shared)
-        single = counted.selectExpr("shard", "single AS parcel")
-        return cls(outline, shared, single, *sample_posterior(counted, outline))
+        with shuffles_released(docs.sparkSession):
+            codebook = bigrams.build_codebook(texts, SHORT_CODES, SHARD_TOKENS)
+            outline = Outline(settings, codebook.tokens, codebook.dishes, codebook.shards)
+            shared = docs.sparkSession.sparkContext.broadcast(codebook)
+            counted = bigrams.count_pairs(texts, shared)
+            single = counted.selectExpr("shard", "single AS parcel")
+            return cls(outline, shared, single, *sample_posterior(counted, outline))
 
     @property
     def train_tokens(self) -> int:
@@ -184,7 +185,8 @@ class PitmanYorModel:
         pairs = in_lanes(self.single.union(forward(self.repeated, "parcel", shards)))
         at_pairs = meet(2 * lanes, words, pairs, parcels.scatter(texts, route, 2 * lanes))
         price = partial(_price_at_pairs, predictor, copies)
-        priced = materialize(map_batches(at_pairs, price, "costs binary, passed binary"))
+        with shuffles_released(docs.sparkSession):
+            priced = materialize(map_batches(at_pairs, price, "costs binary, passed binary"))
 
         at_dishes = meet(lanes, words, forward(priced, "passed", lanes))
         rest = parcels.scatter(at_dishes, partial(_price_at_dishes, predictor, lanes), lanes)
