@@ -37,16 +37,19 @@ _PARAGRAPHS_AT_ONCE = 1 << 14
 _LANE = np.dtype("<u2")
 
 
-def fingerprint(
-    docs: DataFrame, text: Column | str = "text", name: str = "fingerprint"
-) -> DataFrame:
-    """Add each text's fingerprint as a binary column, in place of any with that name.
+def fingerprint(docs: DataFrame, **texts: Column | str) -> DataFrame:
+    """Add the binary `fingerprint` of `text`, or else that of each keyword's text under its name.
 
     Nothing is shuffled. A null, empty or blank text gets EMPTY. A text of any length is read
     whole. Each row stands alone, so repeated rows get equal fingerprints and ids do not matter.
-    Other columns are kept, and an empty table gives no rows.
+    Columns with other names are kept, and an empty table gives no rows.
     """
-    return annotate(docs, lambda texts: [_as_binary(_text_sums(texts))], f"{name} binary", text)
+
+    def hashed(*columns: pa.Array) -> list[pa.Array]:
+        return [_as_binary(_text_sums(column)) for column in columns]
+
+    texts = texts or {"fingerprint": "text"}
+    return annotate(docs, hashed, ", ".join(f"{name} binary" for name in texts), *texts.values())
 
 
 def revise(
@@ -68,22 +71,26 @@ def revise(
     return annotate(docs, apply, f"{name} binary", or_empty(removed), or_empty(inserted), of)
 
 
-def compare(docs: DataFrame, left: str, right: str, name: str = "likeness") -> DataFrame:
-    """Add the likeness of two fingerprints: 1 if they are equal, and about 0 if unrelated.
+def compare(docs: DataFrame, of: str, **others: str) -> DataFrame:
+    """Add under each keyword the likeness to that fingerprint: 1 if equal, about 0 if unrelated.
 
     It estimates the Jaccard similarity of the paragraphs, with a standard error of 0.05 at most.
     Repeats weigh as in the Tanimoto coefficient of their counts. A null fingerprint is EMPTY.
     """
 
-    def likeness(first: pa.Array, second: pa.Array) -> list[np.ndarray]:
+    def likeness(first: pa.Array, second: pa.Array) -> np.ndarray:
         lanes = _as_lanes(first), _as_lanes(second)
         a, b = (side[:, UNIFORM_LANES:].view("<i2").astype(np.int64) for side in lanes)
         shared = (a * b).sum(axis=1)
         either = (a * a).sum(axis=1) + (b * b).sum(axis=1) - shared
         estimate = np.clip(shared / np.maximum(either, 1), 0, np.nextafter(1, 0))
-        return [np.where((lanes[0] == lanes[1]).all(axis=1), 1.0, estimate)]
+        return np.where((lanes[0] == lanes[1]).all(axis=1), 1.0, estimate)
+
+    def compared(own: pa.Array, *columns: pa.Array) -> list[np.ndarray]:
+        return [likeness(own, column) for column in columns]
 
-    return annotate(docs, likeness, f"{name} double", left, right)
+    schema = ", ".join(f"{name} double" for name in others)
+    return annotate(docs, compared, schema, of, *others.values())
 
 
 def equal_classes(fingerprinted: DataFrame) -> DataFrame:
