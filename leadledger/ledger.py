@@ -115,11 +115,12 @@ class Ledger:
         """Sums with evidence by source and period, over all dates. Those of ads have a market."""
         if "source_cells" in self.reuse and self.window_as_of is None:
             return self.source_cells
-        traffic, ads = fact.sides_of(fact.with_evidence(self.activity, Cadence.MONTHLY))
-        campaigns = fact.sum_by(ads, *classify.LABEL_KEY, "source", "period_start")
+        traffic, ads = fact.sides_of(self.activity)
+        by = ("source", "period_start")
+        weeks = fact.sum_by(fact.with_evidence(traffic, Cadence.WEEKLY), "tenant_id", *by)
+        campaigns = fact.sum_by(fact.with_evidence(ads, Cadence.MONTHLY), *classify.LABEL_KEY, *by)
         campaigns = classify.match_market(campaigns, self.token_rules, self.settings)
-        months = fact.sum_by(traffic, "tenant_id", "source", "period_start")
-        return campaigns.unionByName(months, allowMissingColumns=True)
+        return campaigns.unionByName(weeks, allowMissingColumns=True)
 
     @cached_property
     def cells(self) -> DataFrame:
