@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from leadledger.llm.arrays import binary_array, find, utf8
 from leadledger.llm.corpus import filter_by_id, one_row_per_id, texts_of
+from leadledger.llm.link_graph import least_connected
 from leadledger.llm.shingle_index import index_shingles, shingle_sets
 from leadledger.llm.tasks import Batches, annotate, map_batches, text_batches
-from leadledger.operators.components import connected_components
 from leadledger.operators.joins import skew_join
 from leadledger.storage.scratch import materialize
 
@@ -91,10 +91,10 @@ class JaccardJoin:
         large group of near copies then costs work in proportion to its size, not its square.
         """
         early = materialize(self._verified(self._pairs_with_centres()))
-        labelled = self._buckets.join(_least_connected(early), "doc_id", "left").withColumn(
+        labelled = self._buckets.join(least_connected(early), "doc_id", "left").withColumn(
             "label", F.coalesce("label", "doc_id")
         )
-        labels = _least_connected(early.union(self._verified(self._candidates(labelled))))
+        labels = least_connected(early.union(self._verified(self._candidates(labelled))))
         by_class = labels.withColumnRenamed("doc_id", "class_id")
         component = F.coalesce("label", "class_id").alias("component_id")
         return skew_join(self._members, by_class, ["class_id"], "left").select(
@@ -199,16 +199,6 @@ def _tiles_of_set() -> Column:
     return F.when(F.col("label") == F.col("bulk"), down).otherwise(F.concat(down, across))
 
 
-def _least_connected(links: DataFrame) -> DataFrame:
-    """For each linked `doc_id`, as `label`, the least one that it is connected with."""
-    edges = links.selectExpr("0L AS tenant_id", "string(left) AS left", "string(right) AS right")
-    # The whole corpus is one graph, so it is contracted to the end and no task labels it alone.
-    labelled = connected_components(edges, max_edges_per_task=0)
-    nodes = labelled.selectExpr("bigint(node) doc_id", "component")
-    least = nodes.groupBy("component").agg(F.min("doc_id").alias("label"))
-    return skew_join(nodes, least, ["component"]).select("doc_id", "label")
-
-
 def _signatures(size: int, batches: Batches) -> Iterator[tuple]:
     for batch in text_batches(batches):
         shingles, offsets = shingle_sets(batch["text"], size)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from leadledger.llm import jaccard_join, shingle_index
 from leadledger.llm.arrays import mix
@@ -19,7 +20,6 @@ from leadledger.llm.jaccard_join import (
     drop_near_duplicates,
     fold,
 )
-from leadledger.operators import components as graphs
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 
@@ -112,12 +112,13 @@ def test_a_large_group_of_near_copies_is_joined_without_its_pairs(spark, monkeyp
 
 
 def test_no_single_task_labels_the_graph_of_links(spark, monkeypatch):
-    def refuse(edges):
-        raise AssertionError(f"{len(edges)} links reached one task")
+    def refuse(*arguments):
+        raise AssertionError("links were gathered in one place")
 
-    monkeypatch.setattr(graphs, "_label_graph", refuse)
+    for gather in ("applyInArrow", "applyInPandas"):
+        monkeypatch.setattr(GroupedData, gather, refuse)
     pairs = [*((n, n + 1) for n in range(-3, 12)), (20, 100)]
-    labels = jaccard_join._least_connected(spark.createDataFrame(pairs, "left long, right long"))
+    labels = jaccard_join.least_connected(spark.createDataFrame(pairs, "left long, right long"))
     assert_rows(labels, [*((n, -3) for n in range(-3, 13)), (20, 20), (100, 20)])
 
 
