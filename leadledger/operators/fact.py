@@ -19,7 +19,7 @@ from leadledger.operators.classify import (
     label_traffic,
     match_market,
 )
-from leadledger.operators.joins import fits_broadcast
+from leadledger.operators.token_index import matches_in_place
 from leadledger.sources.schemas import BUCKET_SLICE
 
 CELL = ("tenant_id", "period_start", "market", "channel")
@@ -102,10 +102,10 @@ def label_periods(rows: DataFrame, cadence: Cadence = Cadence.WEEKLY) -> DataFra
 def market_sums(rows: DataFrame, rules: DataFrame, settings: Settings, *by: str) -> DataFrame:
     """Activity summed by tenant, market, channel and further columns. No raw row is shuffled.
 
-    Rules that can be broadcast go to the rows. Otherwise the rows are first summed by label, as
-    they are too where their buckets make that free.
+    Short lists of rules that can be broadcast go to the rows. Otherwise the rows are first summed
+    by label, as they are too where their buckets make that free.
     """
-    if BUCKET_SLICE in rows.columns or not fits_broadcast(rules):
+    if BUCKET_SLICE in rows.columns or not matches_in_place(rules):
         rows = label_sums(rows, *by)
     return sum_by(match_market(rows, rules, settings), "tenant_id", *by, "market", "channel")
 

@@ -1,9 +1,9 @@
 """Finding the first of a tenant's ordered tokens that occurs in a label, however many there are.
 
-A short list of tokens is simply tried, by compiled code. Of a long list only the codes are, and the
-other tokens are filed in a hash table, each under its rarest run of characters. A label looks up
-its own runs, and tries only the tokens that it finds there. So the cost follows the label's length,
-and not the number of rules.
+A short list of tokens goes to the rows and is simply tried. A long one becomes an index, a table
+that files each token under its rarest run of UTF-8 bytes. Each distinct label of such a tenant is
+joined to the index by its own runs, and tries only the tokens that it meets there. So the cost
+follows the length of the distinct labels, and a row costs one lookup whatever the number of rules.
 """
 
 from __future__ import annotations
@@ -13,114 +13,106 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.columns import reusable
 from leadledger.functions.marketing import has_word
-from leadledger.operators.joins import fits_broadcast, skew_join
+from leadledger.operators.joins import fits_broadcast, held_if_small, of_tenants, skew_join
+from leadledger.storage.scratch import discard, materialize
 
 COMPILED_TOKENS = 100
 
-# A run of four characters is filed under both its keys of three, so a label can skip every other.
-_RUN, _KEY = 4, 3
-_SLOTS = "16 * size(filed)"
-_IN_ORDER = "sort_array(collect_list(struct(tenant_id, slots)))"
+# A token is filed under a run of the greatest of these widths that it has.
+_WIDTHS = "array(1, 2, 4)"
+_LABEL = ("tenant_id", "_text")
 
 
 def first_match(rows: DataFrame, rules: DataFrame, whole_words: bool) -> tuple[DataFrame, Column]:
-    """The rows joined to their tenant's rules, and the market of the first rule that fits each."""
-    limit = 0 if whole_words else COMPILED_TOKENS
-    outlines = _divided(rules, limit).selectExpr(
-        "tenant_id",
-        "secondary_market",
-        "tried.token AS _tokens",
-        "transform(tried, rule -> struct(rule.priority, rule.market)) AS _ranked",
-        f"array_distinct(transform(filed.token, token -> least(length(token), {_RUN}))) AS _runs",
-        f"{_SLOTS} AS _size",
+    """The rows joined to their tenant's rules, and the market of the first rule that fits each.
+
+    If a tenant has a long list, its labels are read and matched at once. Their markets are
+    broadcast if Spark finds them small enough, and are otherwise joined by a shuffle.
+    """
+    longest = _longest_list(rules)
+    tried = f"if(size(rules) > {COMPILED_TOKENS}, NULL, rules)"
+    outlines = rules.selectExpr(
+        "tenant_id", "secondary_market", f"{tried}.token AS _tokens", f"{tried}.market AS _markets"
     )
-    if fits_broadcast(rules):
-        longest = max((size for (size,) in rules.select(F.size("rules")).collect()), default=0)
-        slots = F.expr(f"cast(NULL AS array<{rules.schema['rules'].dataType.simpleString()}>)")
-        if longest > limit:
-            # A join would copy the table into every row. A subquery's value is only pointed to.
-            shared = build_indexes(rules, limit).agg(F.expr(_IN_ORDER)).scalar()
-            number = F.array_position(shared["tenant_id"], F.col("tenant_id")).cast("int") - 1
-            outlines, slots = outlines.withColumn("_at", number), F.get(shared, "_at")["slots"]
-        limit = min(limit, longest)
-    else:
-        outlines = outlines.join(build_indexes(rules, limit), "tenant_id", "left")
-        slots = F.col("slots")
-    joined = skew_join(rows.withColumn("_text", F.lower("label")), outlines, ["tenant_id"], "left")
-    first = F.least(_tried(limit), _looked_up(whole_words))
-    return joined.withColumn("_slots", slots), first["market"]
-
-
-def build_indexes(rules: DataFrame, limit: int = COMPILED_TOKENS) -> DataFrame:
-    """For each tenant with more rules than the limit, the `slots` in which they are filed."""
-
-    def demand(side: str) -> str:
-        return f"count(*) OVER (PARTITION BY tenant_id, {side}(run, {_KEY}))"
-
-    each = _divided(rules, limit).selectExpr("tenant_id", f"{_SLOTS} AS size", "filed")
-    filed = (
-        each.selectExpr("tenant_id", "size", "explode(filed) AS rule")
-        .repartition("tenant_id")
-        .selectExpr("*", f"explode({_parts('rule.token', _RUN)}) AS run")
-        .selectExpr("*", f"{demand('left')} + {demand('right')} AS demand")
-        .groupBy("tenant_id", "size", "rule")
+    rows = rows.withColumn("_text", F.lower("label"))
+    market = _tried(0 if whole_words else min(longest, COMPILED_TOKENS), whole_words)
+    if longest > COMPILED_TOKENS:
+        long_lists = rules.where(F.size("rules") > COMPILED_TOKENS)
+        matches = _sized(_indexed_matches(of_tenants(rows, long_lists), long_lists, whole_words))
+        rows, market = skew_join(rows, matches, _LABEL, "left"), F.coalesce("_indexed", market)
+    return skew_join(rows, outlines, ["tenant_id"], "left"), market
+
+
+def matches_in_place(rules: DataFrame) -> bool:
+    """Whether rows of any number can be matched against these rules without being shuffled."""
+    return fits_broadcast(rules) and _longest_list(rules) <= COMPILED_TOKENS
+
+
+def build_index(rules: DataFrame) -> DataFrame:
+    """Each tenant's every `rule`, with the `run` of its token that the fewest others share."""
+    return (
+        rules.selectExpr("tenant_id", "explode(rules) AS rule")
+        .selectExpr("*", "binary(rule.token) AS bytes")
+        .selectExpr("*", f"array_max(filter({_WIDTHS}, width -> width <= length(bytes))) AS width")
+        .transform(_with_runs)
+        .selectExpr("*", "count(*) OVER (PARTITION BY tenant_id, run) AS demand")
+        .groupBy("tenant_id", "rule")
         .agg(F.expr("min(struct(demand, run)).run AS run"))
-        .selectExpr("*", f"explode({_parts('run', _KEY)}) AS key")
-        .selectExpr("*", "pmod(hash(key), size) AS slot")
-        .groupBy("tenant_id", "size", "slot")
-        .agg(F.expr("collect_list(rule) AS rules"))
-        .groupBy("tenant_id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(slot, rules))) AS used"))
     )
-    return filed.selectExpr(
-        "tenant_id",
-        """concat(
-            flatten(transform(used, (this, n) -> concat(
-                array_repeat(NULL, this.slot - coalesce(get(used, n - 1).slot, -1) - 1),
-                array(this.rules)
-            ))),
-            array_repeat(NULL, size - element_at(used, -1).slot - 1)
-        ) AS slots""",
+
+
+def _longest_list(rules: DataFrame) -> int:
+    sizes = rules.select(F.size("rules").alias("size"))
+    if not fits_broadcast(rules):
+        sizes = sizes.agg(F.max("size"))
+    return max((size or 0 for (size,) in sizes.collect()), default=0)
+
+
+def _indexed_matches(rows: DataFrame, rules: DataFrame, whole_words: bool) -> DataFrame:
+    """Each distinct label that some rule fits, with the market of the first as `_indexed`."""
+    labels = rows.select(*_LABEL).distinct()
+    runs = _with_runs(labels.selectExpr("*", "binary(_text) bytes", f"explode({_WIDTHS}) width"))
+    occurs = has_word if whole_words else F.contains
+    return (
+        skew_join(runs, _sized(build_index(rules)), ["tenant_id", "run"])
+        .where(occurs(F.col("_text"), F.col("rule.token")))
+        .groupBy(*_LABEL)
+        .agg(F.min("rule")["market"].alias("_indexed"))
     )
 
 
-def _divided(rules: DataFrame, limit: int) -> DataFrame:
-    """Add the rules that are `tried`, at most `limit` of them, and any others as `filed`."""
-    return rules.selectExpr(
-        "*",
-        f"slice(filter(rules, rule -> length(rule.token) < {_RUN}), 1, {limit}) AS codes",
-        f"if(size(rules) > {limit}, codes, rules) AS tried",
-        f"if(size(rules) > {limit}, filter(rules, r -> !array_contains(codes, r)), NULL) AS filed",
+def _with_runs(rows: DataFrame) -> DataFrame:
+    """A row for each `run` of `width` among the `bytes`."""
+    return (
+        rows.where("length(bytes) >= width")
+        .selectExpr("*", "explode(sequence(1, length(bytes) - width + 1)) AS start")
+        .selectExpr("*", "substr(bytes, start, width) AS run")
     )
 
 
-def _parts(text: str, width: int) -> str:
-    """A text's runs of so many characters, or the whole of a shorter one."""
-    starts = f"sequence(1, greatest(length({text}) - {width - 1}, 1))"
-    return f"transform({starts}, at -> substr({text}, at, {width}))"
+def _sized(frame: DataFrame) -> DataFrame:
+    """Compute a frame to learn its size. A small one, as of a stream's batch, leaves no files."""
+    stored = materialize(frame)
+    held = held_if_small(stored)
+    if held is not stored:
+        discard(stored)
+    return held
+
 
+@reusable
+def _tried(spelled_out: int, whole_words: bool) -> Column:
+    """Tests that are spelled out are compiled, and stop at the first hit or the end of the list.
 
-def _tried(count: int) -> Column:
-    """Tests that are spelled out are compiled, and stop at the first hit or the end of the list."""
+    A loop tries any further tokens. It also keeps the tests out of their stage's one generated
+    method, which they would make too large for the JVM to compile.
+    """
     tests = [
-        f"WHEN get(_tokens, {at}) IS NULL THEN NULL " * (at.bit_count() <= 1)
+        f"WHEN get(_tokens, {at}) IS NULL THEN -1 " * (at.bit_count() <= 1)
         + f"WHEN contains(_text, get(_tokens, {at})) THEN {at}"
-        for at in range(max(count, 1))
+        for at in range(spelled_out)
     ]
-    return F.expr(f"get(_ranked, CASE {' '.join(tests)} END)")
-
-
-@reusable
-def _looked_up(whole_words: bool) -> Column:
-    text, occurs = F.col("_text"), has_word if whole_words else F.contains
-    width = f"least(run, {_KEY})"
-    # The table is named only once, so that the optimizer puts it here and into no row.
-    filed = F.expr(
-        f"""flatten(transform(_runs, run -> flatten(array_compact(transform(
-            sequence(1, greatest(length(_text) - {width} + 1, 1), run - {width} + 1),
-            at -> get(_slots, pmod(hash(substr(_text, at, {width})), _size))
-        )))))"""
-    )
-    fitting = F.filter(filed, lambda rule: occurs(text, rule["token"]))
-    first = F.array_min(F.transform(fitting, lambda rule: rule.dropFields("token")))
-    return F.when(F.isnotnull("_runs"), first)
+    compiled = f"CASE {' '.join(tests)} WHEN get(_tokens, {spelled_out}) IS NULL THEN -1 END"
+    occurs = has_word if whole_words else F.contains
+    fits = F.transform("_tokens", lambda token: occurs(F.col("_text"), token))
+    looped = F.array_position(fits, True).cast("int") - 1
+    return F.get("_markets", F.coalesce(F.expr(compiled), looped))
