@@ -119,13 +119,21 @@ def test_digests_list_items_as_strings_and_spans_by_start(spark, tmp_path):
             (2, 0, 0, 0, sha256(""), False, "", 0, True),
         ],
     )
-    spans = "assign:15:31,hex:15:31"
+    spans = "assign:9:31,hex:15:31"
     assert_rows(
         queries.secret_findings(spark, folder),
         [(1, 1, 0, 1, sha256(spans), spans), (2, 0, 0, 0, sha256(""), "")],
     )
 
 
+def test_an_assignment_is_reported_and_ordered_from_its_key_on(spark, tmp_path):
+    # The keys are made up for the test. One hex run ends in the first letter of 'apikey'.
+    texts = [(1, f'👍 Passwd" : "AKIA{"Z" * 14}"'), (2, f"{'0' * 15}apikey={'f' * 16}")]
+    first, second = "assign:2:31,access:13:31", "hex:0:16,assign:15:38,hex:22:38"
+    found = queries.secret_findings(spark, write_corpus(spark, tmp_path, texts, []))
+    assert_rows(found, [(1, 1, 1, 0, sha256(first), first), (2, 1, 0, 2, sha256(second), second)])
+
+
 def test_every_stage_s_decisions_reach_the_packed_tokens(spark, tmp_path):
     own = [" ".join(prose(seed, 200, 9000)) for seed in range(5)]
     item, long_item = (" ".join(prose("item", count, 9000)) for count in (12, 80))
