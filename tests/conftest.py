@@ -22,6 +22,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
+        # Skipped stages are forgotten first, even those of a job that a test is measuring.
+        "spark.ui.retainedStages": "100000",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -50,6 +52,14 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def outgrown(spark) -> SparkSession:
+    """A session in which Spark broadcasts nothing by itself, as when all tables have grown."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    return session
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
