@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
@@ -31,15 +31,19 @@ def attribute_patients(
     leads = online_leads(settings)
     month_leads = F.sum(leads).over(Window.partitionBy(*MARKET_MONTH))
     period_leads = F.sum(leads).over(Window.partitionBy(*MARKET_MONTH, "period_start"))
-    methods = outcomes.groupBy("tenant_id").agg(F.lit(PROPORTIONAL).alias("method"))
+    patients = F.try_element_at(F.try_element_at("reported", "month"), "market")
+    method = F.when(F.col("has_summary"), PROPORTIONAL).otherwise(UNAVAILABLE)
     return (
-        costed.join(methods, "tenant_id", "left")
-        .join(reported_patients(outcomes), list(MARKET_MONTH), "left")
+        costed.join(_reported_by_tenant(outcomes), "tenant_id", "left")
+        .withColumns({"new_patients": patients, "has_summary": F.isnotnull("reported")})
+        .drop("reported")
+        # This one order serves both windows.
+        .sortWithinPartitions(*MARKET_MONTH, "period_start")
         .select(
             *costed.columns,
             or_zero(ratio(leads, period_leads)).alias("online_lead_share"),
             or_zero(F.col("new_patients") * ratio(leads, month_leads)).alias("attributed_patients"),
-            F.coalesce("method", F.lit(UNAVAILABLE)).alias("attribution_method"),
+            method.alias("attribution_method"),
         )
     )
 
@@ -64,3 +68,18 @@ def attribute_directly(matches: DataFrame, attributed: DataFrame) -> DataFrame:
         .where(is_direct == F.col("any_direct"))
         .drop("any_direct")
     )
+
+
+def _reported_by_tenant(outcomes: DataFrame) -> DataFrame:
+    """Each tenant's `reported` patients as a map by month, and within that by market.
+
+    Joined on the tenant alone, they leave a fact that is partitioned by tenant where it lies.
+    """
+
+    def mapped(key: str, value: str) -> Column:
+        entry = F.when(F.isnotnull(key), F.struct(key, value))
+        return F.map_from_entries(F.collect_list(entry)).alias("reported")
+
+    lines = reported_patients(outcomes).repartition("tenant_id")
+    months = lines.groupBy("tenant_id", "month").agg(mapped("market", "new_patients"))
+    return months.groupBy("tenant_id").agg(mapped("month", "reported"))
