@@ -17,6 +17,7 @@ from leadledger.operators.bundle import build_bundles
 from leadledger.operators.date_windows import in_any_window, keep_window
 from leadledger.operators.fees import allocate_fees
 from leadledger.operators.insights import weekly_insights
+from leadledger.operators.joins import by_tenant
 from leadledger.operators.outcomes import clean_outcomes
 from leadledger.session import run_together
 from leadledger.sources.schemas import BUCKET_SLICE
@@ -136,7 +137,7 @@ class Ledger:
         if self.window_as_of:
             kind, as_of = self.cadence.value, self.window_as_of
             rows = keep_window(rows, self.tenants, kind, as_of, self.settings, day="period_start")
-        return rows.repartition("tenant_id")
+        return by_tenant(rows)
 
     @cached_property
     def costed(self) -> DataFrame:
@@ -161,7 +162,7 @@ class Ledger:
         """
         if "attributed" not in self.reuse:
             return self.with_patients(self.reporting_costed)
-        return kpis.keep_reporting_month(self.attributed.repartition("tenant_id"), self.settings)
+        return kpis.keep_reporting_month(by_tenant(self.attributed), self.settings)
 
     @cached_property
     def kpis(self) -> DataFrame:

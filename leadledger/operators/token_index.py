@@ -13,11 +13,21 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.columns import reusable
 from leadledger.functions.marketing import has_word
-from leadledger.operators.joins import fits_broadcast, held_if_small, of_tenants, skew_join
+from leadledger.operators.joins import (
+    fits_broadcast,
+    held_if_small,
+    lookup_limit,
+    measured_bytes,
+    of_tenants,
+    skew_join,
+)
 from leadledger.storage.scratch import discard, materialize
 
 COMPILED_TOKENS = 100
 
+# Rules that are too many to broadcast are copied so often, and a tenant's labels dealt among them.
+RULE_COPIES = 16
+
 # A token is filed under a run of the greatest of these widths that it has.
 _WIDTHS = "array(1, 2, 4)"
 _LABEL = ("tenant_id", "_text")
@@ -27,25 +37,27 @@ def first_match(rows: DataFrame, rules: DataFrame, whole_words: bool) -> tuple[D
     """The rows joined to their tenant's rules, and the market of the first rule that fits each.
 
     If a tenant has a long list, its labels are read and matched at once. Their markets are
-    broadcast if Spark finds them small enough, and are otherwise joined by a shuffle.
+    broadcast if Spark finds them small enough, and are otherwise joined by a shuffle. The short
+    lists are broadcast up to the `lookup_limit`; beyond it, each tenant's rows spread by label.
     """
-    longest = _longest_list(rules)
-    tried = f"if(size(rules) > {COMPILED_TOKENS}, NULL, rules)"
-    outlines = rules.selectExpr(
-        "tenant_id", "secondary_market", f"{tried}.token AS _tokens", f"{tried}.market AS _markets"
-    )
+    longest, is_small = _measure(rules)
     rows = rows.withColumn("_text", F.lower("label"))
     market = _tried(0 if whole_words else min(longest, COMPILED_TOKENS), whole_words)
     if longest > COMPILED_TOKENS:
         long_lists = rules.where(F.size("rules") > COMPILED_TOKENS)
         matches = _sized(_indexed_matches(of_tenants(rows, long_lists), long_lists, whole_words))
         rows, market = skew_join(rows, matches, _LABEL, "left"), F.coalesce("_indexed", market)
-    return skew_join(rows, outlines, ["tenant_id"], "left"), market
+    if is_small:
+        return skew_join(rows, F.broadcast(_outlines(rules)), ["tenant_id"], "left"), market
+    dealt = rows.withColumn("_copy", F.pmod(F.hash("_text"), F.lit(RULE_COPIES)))
+    copies = _outlines(rules).selectExpr("*", f"explode(sequence(0, {RULE_COPIES - 1})) AS _copy")
+    return skew_join(dealt, copies, ["tenant_id", "_copy"], "left"), market
 
 
 def matches_in_place(rules: DataFrame) -> bool:
     """Whether rows of any number can be matched against these rules without being shuffled."""
-    return fits_broadcast(rules) and _longest_list(rules) <= COMPILED_TOKENS
+    longest, is_small = _measure(rules)
+    return is_small and longest <= COMPILED_TOKENS
 
 
 def build_index(rules: DataFrame) -> DataFrame:
@@ -61,11 +73,20 @@ def build_index(rules: DataFrame) -> DataFrame:
     )
 
 
-def _longest_list(rules: DataFrame) -> int:
-    sizes = rules.select(F.size("rules").alias("size"))
-    if not fits_broadcast(rules):
-        sizes = sizes.agg(F.max("size"))
-    return max((size or 0 for (size,) in sizes.collect()), default=0)
+def _outlines(rules: DataFrame, *more: str) -> DataFrame:
+    """What the rows need of their tenant's rules: its pin, and its list if that is short."""
+    tried = f"if(size(rules) > {COMPILED_TOKENS}, NULL, rules)"
+    lists = f"{tried}.token AS _tokens", f"{tried}.market AS _markets"
+    return rules.selectExpr("tenant_id", "secondary_market", *lists, *more)
+
+
+def _measure(rules: DataFrame) -> tuple[int, bool]:
+    """The length of the longest list, and whether the outlines are small enough to broadcast."""
+    if fits_broadcast(rules):
+        lengths = rules.select(F.size("rules")).collect()
+        return max((length or 0 for (length,) in lengths), default=0), True
+    longest, size = _outlines(rules, "size(rules) AS n").agg(F.max("n"), measured_bytes()).first()
+    return longest or 0, size <= lookup_limit(rules.sparkSession)
 
 
 def _indexed_matches(rows: DataFrame, rules: DataFrame, whole_words: bool) -> DataFrame:
