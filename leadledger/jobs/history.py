@@ -24,7 +24,7 @@ from leadledger.operators.fact import (
     measure_sums,
     period_cells,
 )
-from leadledger.operators.joins import skew_join
+from leadledger.operators.joins import by_tenant, skew_join
 from leadledger.sources import campaign_reports, extracts, traffic_reports
 from leadledger.sources.tables import Tables
 from leadledger.storage import layout
@@ -150,12 +150,12 @@ def add_to_attribution(arrivals: DataFrame, ledger: Ledger, table: Table, label:
         table.upsert(attributed.withColumn("written_by", F.lit(label)), label=label)
 
     if not table.exists():
-        attribute(arrivals.repartition("tenant_id"))
+        attribute(by_tenant(arrivals))
     elif not table.holds(label):
         with cached(arrivals):
             stored = table.read_range("month", arrivals).select(*arrivals.columns)
             touched = stored.join(arrivals, list(table.spec.key), "left_semi")
-            cells = touched.unionByName(arrivals).repartition("tenant_id")
+            cells = by_tenant(touched.unionByName(arrivals))
             attribute(cells.groupBy(*GRAIN).agg(*measure_sums()))
 
 
