@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time
 from functools import partial, reduce
 from itertools import product
@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.config import DEFAULTS, Settings
+from leadledger.functions.dates import as_utc
 from leadledger.ledger import Ledger
+from leadledger.operators import fact
 from leadledger.operators.changes import fact_drift
+from leadledger.operators.joins import by_tenant
 from leadledger.session import run_together
 from leadledger.sources.tables import Tables
 from leadledger.storage import layout
+from leadledger.storage.scratch import materialize
 from leadledger.storage.table import TableSpec
 from leadledger.storage.warehouse import NEVER, Warehouse
 
@@ -24,6 +28,7 @@ RUN_TIME = time(12)
 
 RAW_STAGE = tuple(layout.RAW.values())
 BOTH_STAGES = (*RAW_STAGE, layout.ATTRIBUTED_SNAPSHOT)
+_DERIVED = (layout.FACT_SNAPSHOT, layout.ATTRIBUTED_SNAPSHOT)
 
 
 def take_snapshots(
@@ -33,14 +38,32 @@ def take_snapshots(
     datasets: Iterable[TableSpec] = BOTH_STAGES,
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Store the datasets as each day's run saw them, replacing what that day had stored."""
+    """Store the datasets as each day's run saw them, replacing what that day had stored.
 
-    def store(run_date: date, spec: TableSpec) -> None:
-        seen = tables.loaded_before(datetime.combine(run_date, RUN_TIME))
-        warehouse.snapshot(run_date).table(spec).replace(_dataset(Ledger(seen, settings), spec))
+    A row is classified once, however many of the runs see it.
+    """
+    spark, ledger, days = warehouse.spark, Ledger(tables, settings), sorted(set(run_dates))
+    writes = list(product(days, datasets))
+    derived = [(run_date, spec) for run_date, spec in writes if spec in _DERIVED]
+
+    def copy(run_date: date, spec: TableSpec) -> None:
+        seen = tables.loaded_before(_cutoff(run_date))
+        warehouse.snapshot(run_date).table(spec).replace(seen[spec.name.removeprefix("raw/")])
+
+    def derive(cells: DataFrame, run_date: date, spec: TableSpec) -> None:
+        seen = by_tenant(cells.where(F.col("first_run") <= run_date))
+        rows = fact.build_fact(fact.period_cells(seen))
+        if spec == layout.ATTRIBUTED_SNAPSHOT:
+            rows = ledger.with_patients(ledger.with_fees(rows))
+        warehouse.snapshot(run_date).table(spec).replace(rows)
 
-    writes = product(sorted(set(run_dates)), datasets)
-    run_together(warehouse.spark, *[partial(store, run_date, spec) for run_date, spec in writes])
+    def derive_all() -> None:
+        if derived:
+            cells = materialize(_cells_by_first_run(ledger, days))
+            run_together(spark, *[partial(derive, cells, *write) for write in derived])
+
+    copies = [partial(copy, *write) for write in writes if write not in derived]
+    run_together(spark, derive_all, *copies)
 
 
 def snapshot_inventory(warehouse: Warehouse) -> DataFrame:
@@ -86,9 +109,14 @@ def drift_since_previous(
     return fact_drift(old, new, previous)
 
 
-def _dataset(ledger: Ledger, spec: TableSpec) -> DataFrame:
-    if spec == layout.FACT_SNAPSHOT:
-        return ledger.fact
-    if spec == layout.ATTRIBUTED_SNAPSHOT:
-        return ledger.attributed
-    return ledger.tables[spec.name.removeprefix("raw/")]
+def _cutoff(run_date: date) -> datetime:
+    return as_utc(datetime.combine(run_date, RUN_TIME))
+
+
+def _cells_by_first_run(ledger: Ledger, days: Sequence[date]) -> DataFrame:
+    """The sums by cell and `first_run`, the first of some ascending days whose run saw the rows."""
+    seen, settings = ledger.tables.loaded_before(_cutoff(days[-1])), ledger.settings
+    rows = fact.activity(seen["web_traffic"], seen["ad_spend"], settings, keeping=["loaded_at"])
+    runs = [F.when(F.col("loaded_at") < _cutoff(day), F.lit(day)) for day in days]
+    rows = fact.with_period(rows).withColumn("first_run", F.coalesce(*runs))
+    return fact.market_sums(rows, ledger.rules, settings, "period_start", "first_run")

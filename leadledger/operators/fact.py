@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,16 @@ MEASURES = ("sessions", "leads", "spend", "clicks", "impressions")
 EVIDENCE = {"days": F.bit_or, "negative_cost": F.sum, "negative_conversions": F.sum}
 
 
-def activity(traffic: DataFrame, ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def activity(
+    traffic: DataFrame, ads: DataFrame, settings: Settings = DEFAULTS, keeping: Sequence[str] = ()
+) -> DataFrame:
     """Traffic and ad rows stacked in one labelled shape, each with 0 for the other's measures.
 
     Summing the stack gives what a full outer join of the two sides would, in one aggregation.
-    Leads come from traffic alone: the ad platform counts the same people again.
+    Leads come from traffic alone: the ad platform counts the same people again. `keeping` names
+    further columns that both sides have.
     """
-    shared = [*LABEL_KEY, "date", "channel"]
+    shared = [*LABEL_KEY, "date", "channel", *keeping]
     shared += {BUCKET_SLICE}.intersection(traffic.columns, ads.columns)
     visits = label_traffic(traffic, settings).selectExpr(
         *(*shared, "'traffic_' || property AS source", "'city' AS kind", "sessions", "leads"),
