@@ -16,6 +16,7 @@ from leadledger.quality.audits import date_gaps
 from leadledger.quality.ingestion import ADS, COLUMNS_PRESENT, SUMMARY, checked_source
 from leadledger.quality.transform import share_groups
 from leadledger.sources import sheets
+from leadledger.storage.scratch import materialize
 
 CHECK = ("tenant_id", "source", "check_name")
 
@@ -27,7 +28,8 @@ def failure_culprits(ledger: Ledger, records: DataFrame) -> DataFrame:
     rows of a source.
     """
     failed = records.where("NOT passed").withColumnRenamed("name", "check_name")
-    named = skew_join(_culprits(ledger), failed.select(*CHECK, "severity"), CHECK)
+    failed = materialize(failed.select(*CHECK, "severity"))
+    named = materialize(skew_join(_culprits(ledger, failed), failed, CHECK))
     unnamed = failed.select(*CHECK, "severity", F.lit(ALL).alias("culprit")).join(
         named.select(*CHECK).distinct(), list(CHECK), "left_anti"
     )
@@ -42,8 +44,19 @@ def failure_records(culprits: DataFrame) -> DataFrame:
     return culprits.groupBy(*CHECK, "severity").agg(detail)
 
 
-def _culprits(ledger: Ledger) -> DataFrame:
-    """The culprits that the sources hold, whether or not their checks are configured and fail."""
+def absent_days(ledger: Ledger, sources: DataFrame) -> DataFrame:
+    """Each `day` that some tenants' sources lack between their first and last.
+
+    The bitmaps of a period's cells are merged first, so a day is listed once however many have it.
+    """
+    cells = ledger.source_evidence.groupBy("tenant_id", checked_source(), "period_start")
+    periods = skew_join(cells.agg(F.bit_or("days").alias("days")), sources, CHECK[:2], "left_semi")
+    gaps = date_gaps(periods.withColumn("date", F.explode(days_of("days", "period_start"))))
+    return gaps.withColumn("day", F.explode(F.sequence("gap_start", "gap_end")))
+
+
+def _culprits(ledger: Ledger, failed: DataFrame) -> DataFrame:
+    """The culprits that the sources hold: all those of the `failed` checks, and maybe others."""
 
     def blame(rows: DataFrame, source: Column | str, check: Column | str, *parts: str) -> DataFrame:
         return rows.select(
@@ -65,9 +78,7 @@ def _culprits(ledger: Ledger) -> DataFrame:
         .union(blame(negative, SUMMARY, "new_patients_non_negative", "month", "market"))
     )
 
-    dated = ledger.source_evidence.withColumn("date", F.explode(days_of("days", "period_start")))
-    gaps = date_gaps(dated.withColumn("source", checked_source()))
-    days = gaps.withColumn("day", F.explode(F.sequence("gap_start", "gap_end")))
+    days = absent_days(ledger, failed.where(F.col("check_name") == "date_continuity"))
     uneven = share_groups(ledger.attributed, ledger.settings).where("is_uneven")
     others = blame(days, F.col("source"), "date_continuity", "day").union(
         blame(uneven, "fact", "shares_sum_to_one", "period", "market")
