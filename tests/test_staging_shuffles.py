@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from leadledger import Tables, Warehouse
+from leadledger.sources import extracts, traffic_reports
 from leadledger.storage import buckets, layout, transport
-from tests.builders import ad, frame
+from tests.builders import NOW, ad, frame, page
 from tests.compare import assert_rows, measured_stages, physical_plan
 
 
@@ -28,3 +31,11 @@ def test_a_large_load_is_neither_written_nor_read_through_a_shuffle_of_rows(outg
         table.upsert(frame(outgrown, "ad_spend", ads[:1]))
         assert_rows(table.read().select("clicks"), [(n,) for n in (0, *range(1, 4000, 2))])
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2000
+
+
+def test_response_bodies_are_not_shuffled_to_find_the_latest(outgrown):
+    pages = [page(n, fetched_at=NOW - timedelta(weeks=n)) for n in range(3)]
+    pages = frame(outgrown, "traffic_pages", pages)
+    latest = extracts.latest_responses(pages, traffic_reports.SERIES)
+    assert "SortMergeJoin" not in physical_plan(latest)
+    assert_rows(latest.select("page_id"), [(0,)])
