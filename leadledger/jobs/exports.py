@@ -29,7 +29,7 @@ def export_quality_report(
     tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write every check of every tenant as a JSON record, those after an error too."""
-    ledger = Ledger(tables, settings, reuse=["source_cells", "kpis"])
+    ledger = Ledger(tables, settings, reuse=["source_cells", "cells", "attributed", "kpis"])
     return _export(check_everything(ledger), warehouse, layout.QUALITY_RECORDS)
 
 
@@ -37,7 +37,7 @@ def export_failures(
     tables: Tables, warehouse: Warehouse, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write each failed check as a JSON record that names its culprits; return one row for each."""
-    ledger = Ledger(tables, settings, reuse=["source_cells", "attributed", "kpis"])
+    ledger = Ledger(tables, settings, reuse=["source_cells", "cells", "attributed", "kpis"])
     culprits = materialize(failure_culprits(ledger, check_everything(ledger)))
     warehouse.table(layout.FAILURE_EXPORT).replace(failure_records(culprits))
     return culprits

@@ -20,7 +20,6 @@ from leadledger.operators.insights import weekly_insights
 from leadledger.operators.joins import by_tenant
 from leadledger.operators.outcomes import clean_outcomes
 from leadledger.session import run_together
-from leadledger.sources.schemas import BUCKET_SLICE
 from leadledger.sources.tables import Tables
 from leadledger.storage.scratch import materialize
 
@@ -104,12 +103,13 @@ class Ledger:
     @cached_property
     def source_cells(self) -> DataFrame:
         """The cells with each `source` kept apart, and with the evidence for the input checks."""
-        return self._tallies.where(F.isnotnull("market"))
+        placed = classify.match_market(self._label_sums, self.rules, self.settings)
+        return self._step("source_cells", fact.side_sums(placed, *fact.CELL, "source"))
 
     @cached_property
     def source_totals(self) -> DataFrame:
         """The sums of each tenant's sources, as they were before the rules were joined."""
-        return self._tallies.where(F.isnull("market"))
+        return fact.sum_by(self._label_sums, "tenant_id", "source")
 
     @cached_property
     def source_evidence(self) -> DataFrame:
@@ -220,16 +220,11 @@ class Ledger:
         return attribute_patients(costed_rows, self.outcomes, self.settings)
 
     @cached_property
-    def _tallies(self) -> DataFrame:
-        """Sums from before and after classification. Both read the same shuffle of label sums."""
+    def _label_sums(self) -> DataFrame:
+        """The sums before classification. They are stored with the cells, to be counted later."""
         rows = fact.with_evidence(self.activity.where(self.in_scope), self.cadence)
-        labels = fact.label_sums(rows, "period_start", "source")
-        if BUCKET_SLICE in labels.columns and "source_cells" in self.reuse:
-            # Sums that needed no shuffle are stored instead, or their rows would be read twice.
-            labels = materialize(labels)
-        before = labels.withColumns(dict.fromkeys(fact.CELL[1:], F.lit(None)))
-        after = classify.match_market(labels, self.rules, self.settings)
-        return self._step("source_cells", fact.period_cells(after.unionByName(before), "source"))
+        labels = fact.side_sums(rows, *fact.label_key(rows), "period_start", "source", "kind")
+        return materialize(labels) if "source_cells" in self.reuse else labels
 
     def _cells(self, activity: DataFrame) -> DataFrame:
         rows = fact.with_period(activity, self.cadence)

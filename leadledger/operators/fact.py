@@ -12,7 +12,7 @@ from leadledger.config import DEFAULTS, Cadence, Settings
 from leadledger.functions.dates import period_labels, period_start, week_label, week_start
 from leadledger.functions.day_bitmaps import day_bit
 from leadledger.functions.marketing import campaign_type
-from leadledger.functions.numbers import MONEY, money_sum, ratio, sums
+from leadledger.functions.numbers import MONEY, MONEY_TOTAL, money_sum, ratio, sums
 from leadledger.operators.classify import (
     LABEL_KEY,
     is_placed,
@@ -93,9 +93,24 @@ def label_sums(rows: DataFrame, *by: str) -> DataFrame:
     """Activity summed by label, channel and further columns. Staged rows need no shuffle for it."""
     if BUCKET_SLICE not in rows.columns:
         return sum_by(rows, *LABEL_KEY, "channel", *by)
-    # A union forgets the buckets of its sides, so each is picked out again and summed alone.
-    traffic, ads = (sum_by(s, *LABEL_KEY, BUCKET_SLICE, "channel", *by) for s in sides_of(rows))
-    return traffic.unionByName(ads)
+    return side_sums(rows, *label_key(rows), *by)
+
+
+def label_key(rows: DataFrame) -> list[str]:
+    """The columns that every sum by label keeps apart. Staged rows have their slice among them."""
+    return [*LABEL_KEY, *{BUCKET_SLICE}.intersection(rows.columns), "channel"]
+
+
+def side_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """The sums of the traffic and those of the ads, each picked out again and summed alone.
+
+    So each keeps its buckets, which a union forgets, and the many sums of traffic get their zeros
+    for the measures of ads only after their shuffle.
+    """
+    traffic, ads = (sum_by(side, *keys) for side in sides_of(rows))
+    counts = [name for name in ("clicks", "impressions", "negative_cost") if name in rows.columns]
+    zeros = {"spend": F.lit(0).cast(MONEY_TOTAL)} | dict.fromkeys(counts, F.lit(0).cast("bigint"))
+    return traffic.withColumns(zeros).unionByName(ads)
 
 
 def label_periods(rows: DataFrame, cadence: Cadence = Cadence.WEEKLY) -> DataFrame:
